@@ -8,6 +8,7 @@ from shoptrail.functions.values import translate
 from shoptrail.settings import Settings
 
 SESSION_PARAM = "ga_session_id"
+REVENUE = "ecommerce.purchase_revenue"
 
 
 def param(key: str, slot: str = "string_value") -> Column:
@@ -44,6 +45,11 @@ def item_count() -> Column:
     return F.coalesce(F.array_size(F.col("items.item_id")), F.lit(0)).cast("long")
 
 
+def item_fields(*names: str) -> Column:
+    """The list of items cut down to some fields, which lets the scan skip the others."""
+    return F.arrays_zip(*(F.col(f"items.{name}").alias(name) for name in names))
+
+
 def page(key: str) -> Column:
     """The URL in a parameter, without query and fragment."""
     return F.substring_index(F.substring_index(param(key), "?", 1), "#", 1)

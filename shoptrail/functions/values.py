@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shoptrail.vocabulary import PLACEHOLDERS
 
 
-def usable(name: str) -> Column:
+def usable(identifier: Column | str) -> Column:
     """Whether a SKU or transaction id is a real one. Never null."""
-    return F.col(name).isNotNull() & ~F.col(name).isin(*PLACEHOLDERS)
+    value = F.col(identifier) if isinstance(identifier, str) else identifier
+    return value.isNotNull() & ~value.isin(*PLACEHOLDERS)
 
 
 def translate(name: str, table: Mapping[str, object]) -> Column:
@@ -32,6 +33,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def conversion_rate() -> Column:
-    """Purchasing sessions per session with a product view; null without any views."""
-    return F.try_divide("purchase_sessions", "pdp_sessions").alias("conversion_rate")
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under the column's name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
+def maxima(*names: str) -> list[Column]:
+    """The maximum of each column, under the column's name."""
+    return [F.expr(f"max({name}) AS {name}") for name in names]

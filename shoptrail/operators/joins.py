@@ -33,6 +33,12 @@ def lookup(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(_DIGEST, *twins.values())
 
 
+def with_share(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add each row's share of its group's total `value`, without gathering the group."""
+    totals = rows.groupBy(*keys).agg(F.sum(value).alias(name))
+    return lookup(rows, totals, keys, nulls_match=True).withColumn(name, F.try_divide(value, name))
+
+
 def expand_range(
     rows: DataFrame, first: Column, last: Column, name: str, block: int = 50_000
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import TimestampType
 
 from shoptrail.functions.times import MINUTE, floor_to
 
-# A key has at most 144 such slices a day, and a task holds at most ten minutes of one key.
+# A key has at most 144 such slices a day, and a window holds at most ten minutes of one key.
 SLICE_WIDTH = 10 * MINUTE
 
 _SLICE = "_slice"
@@ -59,37 +59,47 @@ def later(combine: Aggregate, value: Column) -> Running:
     return Running(combine, value, backward=True, inclusive=False)
 
 
+def by_time(micros: Column) -> Column:
+    """Slices of equal duration."""
+    return floor_to(micros, SLICE_WIDTH)
+
+
+def by_magnitude(amount: Column) -> Column:
+    """Slices a thousandth of their value wide, for amounts from 0 up to any size."""
+    return F.floor(F.log1p(amount) * 1000)
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    width: int = SLICE_WIDTH,
+    slicer: Callable[[Column], Column] = by_time,
     **measures: Running,
 ) -> DataFrame:
     """Add one column per measure, computed along `order` within `keys`.
 
-    `order` begins with a non-null timestamp or integer, which is sliced every `width`
-    (microseconds for a timestamp). Null keys form a group. Group repeated rows beforehand: that
-    keeps a flood of copies out of one slice, and lets both passes share the grouping's shuffle.
+    `order` begins with a non-null timestamp or integer, which `slicer` maps to slices in the same
+    order. Null keys form a group. `rows` should come from a grouping: that keeps a flood of copies
+    out of one slice, and lets both passes over the rows read the grouping's shuffle.
     """
     axis = F.col(order[0])
     is_instant = isinstance(rows.schema[order[0]].dataType, TimestampType)
-    sliced = rows.withColumns(
-        {
-            _SLICE: floor_to(F.unix_micros(axis) if is_instant else axis, width),
-            **{name: measure.value for name, measure in measures.items()},
-        }
+    values = {name: measure.value for name, measure in measures.items()}
+    sliced = rows.withColumns({_SLICE: slicer(F.unix_micros(axis) if is_instant else axis)} | values)
+
+    # Spark shares a shuffle between two passes only if they need the same columns, so the seeds
+    # take the other columns along.
+    others = [name for name in rows.columns if name not in (*keys, *order, *measures)]
+    summaries = sliced.groupBy(*keys, _SLICE).agg(
+        *(measure.combine(name).alias(name) for name, measure in measures.items()),
+        *(F.first(name).alias(name) for name in others),
     )
     inherited = {
         name: measure.combine(name).over(_frame(keys, [_SLICE], measure.backward, False))
         for name, measure in measures.items()
     }
-    seeds = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(*(measure.combine(name).alias(name) for name, measure in measures.items()))
-        .withColumns(inherited)
-        .dropna(how="all", subset=list(measures))
-    )
+    seeds = summaries.withColumns(inherited).dropna(how="all", subset=list(measures))
+
     results = {
         name: measure.combine(name).over(
             _frame([*keys, _SLICE], order, measure.backward, measure.inclusive)
@@ -106,10 +116,7 @@ def _frame(
 ) -> WindowSpec:
     """A growing frame. Looking ahead reverses the order, as a shrinking frame is quadratic."""
     first, *ties = order
-    if backward:
-        sort = [F.desc_nulls_first(first), *map(F.desc, ties)]
-    else:
-        sort = [F.asc_nulls_first(first), *map(F.asc, ties)]
+    sort = [F.desc_nulls_first(first), *map(F.desc, ties)] if backward else order
     window = Window.partitionBy(*keys).orderBy(*sort)
     if inclusive:
         return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,11 +1,13 @@
 """From nested events to flat rows and to the timeline of discovery and funnel actions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import vocabulary as V
 from shoptrail.functions import events as E
+from shoptrail.functions.values import usable
 from shoptrail.settings import DEFAULTS, Settings
+from shoptrail.sources.export import web_events
 
 TRAITS = ("category", "region", "city", "source_medium", "campaign_name")
 
@@ -28,17 +30,13 @@ def reported_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def item_rows(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per event and item. The order figures are the event's, repeated on each item."""
-    pairs = F.arrays_zip(
-        F.col("items.item_id").alias("item_id"),
-        F.col("items.promotion_name").alias("promotion_name"),
-    )
     per_event = reported_events(events, settings).select(
         "event_date",
         E.event_time().alias("event_timestamp"),
         "user_pseudo_id",
         E.session_id().alias("session_id"),
         "event_name",
-        pairs.alias("pairs"),
+        E.item_fields("item_id", "promotion_name").alias("pairs"),
         "ecommerce",
     )
     return per_event.select(
@@ -75,6 +73,7 @@ def to_hits(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     reads only the nested fields behind the columns it uses.
     """
     return reported_events(events, settings).select(
+        "shard",
         "user_pseudo_id",
         E.session_id().alias("session_id"),
         E.event_time().alias("hit_time"),
@@ -88,6 +87,11 @@ def to_hits(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def read_hits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The hits of a data folder."""
+    return to_hits(web_events(spark, data_dir), settings)
+
+
 def is_discovery() -> Column:
     """Whether a hit is a discovery action. The test of the name can be pushed into the scan."""
     return E.named(*V.DISCOVERY_EVENTS) & F.col("disco_action").isNotNull()
@@ -117,14 +121,25 @@ def funnel_events(hits: DataFrame) -> DataFrame:
     )
 
 
+def in_session(rows: DataFrame) -> DataFrame:
+    """The rows that have a session id."""
+    return rows.where(F.col("session_id").isNotNull())
+
+
+def of_known_visitors(rows: DataFrame) -> DataFrame:
+    """The rows that have a visitor id."""
+    return rows.where(F.col("user_pseudo_id").isNotNull())
+
+
 def per_item(rows: DataFrame) -> DataFrame:
     """One row per entry of `skus`, as `sku`."""
     return rows.withColumn("sku", F.explode("skus")).drop("skus")
 
 
-def funnel_actions(hits: DataFrame) -> DataFrame:
-    """One row per item of a funnel event."""
-    return per_item(funnel_events(hits))
+def product_actions(hits: DataFrame, *steps: str) -> DataFrame:
+    """One row per item with a real SKU at one of these funnel steps."""
+    event_names = [name for name, step in V.STEP_OF_EVENT.items() if step in steps]
+    return per_item(funnel_events(hits.where(E.named(*event_names)))).where(usable("sku"))
 
 
 def action_log(hits: DataFrame) -> DataFrame:
@@ -148,4 +163,4 @@ def action_log(hits: DataFrame) -> DataFrame:
 
 def visit_events(events: DataFrame) -> DataFrame:
     """The events of all shards that belong to a visit, with their `session_id`."""
-    return events.withColumn("session_id", E.session_id()).dropna(subset=list(V.VISIT))
+    return in_session(of_known_visitors(events).withColumn("session_id", E.session_id()))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import expand_range, lookup
 from shoptrail.operators.timeline import so_far, with_running
-from shoptrail.plans.actions import discoveries, funnel_events, per_item
+from shoptrail.plans.actions import discoveries, funnel_events, in_session, per_item
+from shoptrail.sources.scratch import staged
 from shoptrail.vocabulary import NAVIGATION
 
 SESSION = ("session_id",)
@@ -40,7 +41,7 @@ def ranked_funnel(hits: DataFrame) -> DataFrame:
 
     An action that meets several discovery actions comes once for each of them.
     """
-    funnel, numbered = _in_session(funnel_events(hits)), _numbers(discoveries(hits))
+    funnel, numbered = in_session(funnel_events(hits)), _numbers(discoveries(hits))
     ranked = lookup(funnel, _ranks(funnel, numbered, SESSION), [*SESSION, "hit_time"], "inner")
     return _action_rows(ranked, "lvl_1_rank")
 
@@ -53,7 +54,7 @@ def multiplied_actions(hits: DataFrame) -> DataFrame:
     ranks = lookup(
         numbered.select(*instant, "lvl_1_rank"), crowded.where("discoveries > 1"), instant, "inner"
     )
-    multiplied = lookup(_in_session(funnel_events(hits)), ranks, instant, "inner")
+    multiplied = lookup(in_session(funnel_events(hits)), ranks, instant, "inner")
     return _action_rows(multiplied, "lvl_1_rank", "discoveries")
 
 
@@ -65,7 +66,7 @@ def label_funnel_events(
     `found` must hold the whole discovery history of every visitor in those sessions. Visitors who
     share a session can bear the same number there; an event then comes once for each label.
     """
-    funnel, numbered = _in_session(funnel), _numbers(found)
+    funnel, numbered = in_session(funnel), _numbers(found)
     by_visitor = "user_pseudo_id" in session
     number = [*session, "lvl_1_rank"]
     labels = numbered.select(*number, "disco_action").distinct()
@@ -101,11 +102,7 @@ def _ranks(funnel: DataFrame, numbered: DataFrame, session: Sequence[str]) -> Da
 
 
 def _numbers(found: DataFrame) -> DataFrame:
-    return _in_session(number_discoveries(found)).withColumnRenamed("lvl_1_rn", "lvl_1_rank")
-
-
-def _in_session(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("session_id").isNotNull())
+    return staged(in_session(number_discoveries(found)).withColumnRenamed("lvl_1_rn", "lvl_1_rank"))
 
 
 def _action_rows(events: DataFrame, *extra: str) -> DataFrame:

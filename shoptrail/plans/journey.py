@@ -2,21 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import named
-from shoptrail.functions.values import at_step
+from shoptrail.functions.values import at_step, maxima
 from shoptrail.operators.joins import lookup
 from shoptrail.plans.actions import TRAITS, discoveries, funnel_events, per_item, to_hits
 from shoptrail.plans.attribution import SESSION, label_funnel_events
 from shoptrail.settings import DEFAULTS, Settings
+from shoptrail.sources.export import web_events
 from shoptrail.vocabulary import PURCHASE, STEP_COLUMNS, VISIT
 
+TABLE_NAME = "journey_grouped"
+ROW_ORDER = ("session_id", "hit_time")
 
-def session_attributes(hits: DataFrame, session: Sequence[str] = SESSION) -> DataFrame:
+
+def session_attributes(
+    hits: DataFrame, session: Sequence[str] = SESSION, **extra: Column
+) -> DataFrame:
     """The greatest value of each trait per session. They may come from different events."""
-    return hits.groupBy(*session).agg(*(F.max(name).alias(name) for name in TRAITS))
+    further = (aggregate.alias(name) for name, aggregate in extra.items())
+    return hits.groupBy(*session).agg(*maxima(*TRAITS), *further)
 
 
 def purchase_totals(hits: DataFrame, session: Sequence[str] = SESSION) -> DataFrame:
@@ -41,16 +48,23 @@ def build_journey(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return journey_from_hits(hits, discoveries(hits), settings.user_scoped)
 
 
-def journey_from_hits(hits: DataFrame, found: DataFrame, user_scoped: bool = False) -> DataFrame:
+def read_journey(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The journey rows of a data folder."""
+    return build_journey(web_events(spark, data_dir), settings)
+
+
+def journey_from_hits(
+    hits: DataFrame, found: DataFrame, user_scoped: bool = False, **extra: Column
+) -> DataFrame:
     """The journey rows of the sessions in `hits`, given the discovery history of their visitors.
 
     Traits and purchase totals are unique per key, so Spark drops their scans and joins from any
-    query that does not use their columns.
+    query that does not use their columns. `extra` adds aggregates over each session's hits.
     """
     session = VISIT if user_scoped else SESSION
     labelled = label_funnel_events(funnel_events(hits), found, session)
     described = lookup(
-        labelled, session_attributes(hits, session), session, nulls_match=user_scoped
+        labelled, session_attributes(hits, session, **extra), session, nulls_match=user_scoped
     )
     bought = purchase_totals(hits, session).withColumnRenamed("item_id", "sku").dropna(subset="sku")
     rows = lookup(per_item(described), bought, [*session, "sku"], nulls_match=user_scoped)
@@ -69,6 +83,7 @@ def journey_from_hits(hits: DataFrame, found: DataFrame, user_scoped: bool = Fal
         "sku",
         "revenue",
         "items",
+        *extra,
     )
 
 

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 HOME_PAGE = "https://shop.quillmere.example/"
 
-# Models learn from what happened before this day (UTC) and are judged on what happened since.
-TRAINING_CUTOFF = date(2021, 1, 1)
-
 
 def shard_date(shard: str) -> date:
     """The day that a daily shard is named after."""
@@ -43,17 +40,21 @@ class Settings:
         shards: The reporting period.
         listing_title: Text in the title of home, listing and search pages; case is ignored.
         product_url: Text in the URL of product pages; case is ignored.
+        home_page: The URL of the home page, with which the URLs of all the shop's pages begin.
         strict: Fail on an event that sends a looked-up parameter twice, instead of taking the
             first entry.
         user_scoped: Key sessions by visitor and session id, so that visitors who happen to share
             an id do not share labels, attributes and revenue.
+        cutoff: Models learn from what happened before this day (UTC) and are judged on the rest.
     """
 
     shards: ShardRange = ShardRange()
     listing_title: str = "quillmere store"
     product_url: str = "quillmere+range"
+    home_page: str = HOME_PAGE
     strict: bool = False
     user_scoped: bool = False
+    cutoff: date = date(2021, 1, 1)
 
 
 DEFAULTS = Settings()

@@ -1,39 +1,58 @@
 """Readers for a data folder, which holds each input as `<name>.parquet`.
 
-An input can be one file, a folder of files, or a folder of `shard=<name>` folders. With the last
-layout a shard range skips whole folders.
+An input can be one file, a folder of files, a folder of `shard=<name>` folders, or a table that
+one of the jobs wrote. With the last two layouts a shard range skips whole folders.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoptrail.sources import schemas
+from shoptrail.sources.tables import Table
+
+
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """The events under `path`, with the declared nested schema."""
+    return _read(spark, path, schemas.EVENTS)
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema that the files under `path` really have."""
+    table = Table(spark, path)
+    return (table.read() if table.exists() else spark.read.parquet(path)).schema
+
+
+def events_path(data_dir: str) -> str:
+    return f"{data_dir}/web_events.parquet"
 
 
 def web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All collected events."""
-    return _read(spark, data_dir, "web_events", schemas.EVENTS)
+    return read_events(spark, events_path(data_dir))
 
 
 def restated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later, complete re-exports of some shards."""
-    return _read(spark, data_dir, "restated_events", schemas.RESTATED_EVENTS)
+    return _read(spark, f"{data_dir}/restated_events.parquet", schemas.RESTATED_EVENTS)
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events delivered as JSON text and not yet loaded."""
-    return _read(spark, data_dir, "export_lines", schemas.EXPORT_LINES)
+    return _read(spark, f"{data_dir}/export_lines.parquet", schemas.EXPORT_LINES)
 
 
 def product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's change log."""
-    return _read(spark, data_dir, "product_feed", schemas.PRODUCT_FEED)
+    return _read(spark, f"{data_dir}/product_feed.parquet", schemas.PRODUCT_FEED)
 
 
 def promotion_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked running times of on-site promotions."""
-    return _read(spark, data_dir, "promotion_flights", schemas.PROMOTION_FLIGHTS)
+    return _read(spark, f"{data_dir}/promotion_flights.parquet", schemas.PROMOTION_FLIGHTS)
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    table = Table(spark, path)
+    if table.exists():
+        return table.read().select(*schema.names)
+    return spark.read.schema(schema).parquet(path)

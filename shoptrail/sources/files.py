@@ -10,18 +10,26 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._to_hadoop(self.path)
+        self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._location)
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._location)
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without hidden ones; none if the folder is missing."""
-        folder = self._hadoop_path(self.path)
-        if not self._fs.exists(folder):
+        if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(folder))
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -45,13 +53,20 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._child(old), target):
             raise FileExistsError(f"could not create {self.path}/{new}")
 
-    def new_child(self, prefix: str, temporary: bool = False) -> str:
-        """Make a folder with a name of its own; a temporary one goes when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        if temporary:
-            self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
-
     def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._to_hadoop(f"{self.path}/{name}")
+
+
+class NewFolder(Folder):
+    """A folder that this run creates under a unique name. Only such folders can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+        self.create()
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._location)

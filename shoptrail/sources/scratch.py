@@ -1,14 +1,18 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.sources.files import Folder
+from shoptrail.sources.files import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -16,24 +20,44 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
     return context.getCheckpointDir()
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for the tables of a job that was given no output folder."""
-    return Folder(spark, shared_folder(spark)).new_child(name)
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
+    folder = NewFolder(spark, shared_folder(spark), "shoptrail-")
+    made_in_scope = _scope.get()
+    if made_in_scope is None:
+        folder.remove_at_exit()
+    else:
+        made_in_scope.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside, once the work that needed them is written out."""
+    made: list[NewFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into shared storage, and continue from there.
 
     This cuts the lineage in a way that outlives any executor. Parquet also gives the next steps
-    column pruning and a true size to plan joins with. The files go when the application ends.
+    column pruning and a true size to plan joins with. `spark` is the session to continue in, if it
+    is not that of `rows`.
     """
-    spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).new_child("staged", temporary=True)
+    spark = spark or rows.sparkSession
+    path = scratch_folder(spark)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
