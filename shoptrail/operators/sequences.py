@@ -8,7 +8,6 @@ gathered at full length.
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +40,39 @@ def timelines(
 
 
 def pattern_counts(distinct: DataFrame, symbols: Sequence[str], max_length: int) -> DataFrame:
-    """For the result of `timelines`: every contained `pattern`, and the `count` of its keys."""
-    count_in_task = partial(_count_patterns, symbols=list(symbols), max_length=max_length)
+    """For the result of `timelines`: every contained `pattern`, and the `count` of its keys.
+
+    Each task grows the patterns symbol by symbol, following their earliest matches in a whole batch
+    of timelines at once. Only one count per task and pattern is shuffled.
+    """
+
+    # A nested function is sent along with the task, so executors need not have this package.
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[tuple[str, ...], int] = defaultdict(int)
+        for batch in batches:
+            entries = batch["entries"].flatten().to_numpy()
+            lengths = batch["entries"].value_lengths().to_numpy()
+            weights, ends = batch["count"].to_numpy(), np.cumsum(lengths)
+
+            # For each place and symbol, the place after the symbol's next occurrence.
+            after = np.full((len(entries) + 1, len(symbols)), len(entries) + 1)
+            places, present = np.nonzero(entries[:, None] >> np.arange(len(symbols)) & 1)
+            after[places, present] = places + 1
+            after = np.minimum.accumulate(after[::-1])[::-1]
+
+            pending = [((), np.arange(len(ends)), ends - lengths)]
+            while pending:
+                prefix, members, resume_at = pending.pop()
+                reached = after[resume_at]
+                within = reached <= ends[members, None]
+                for index in np.flatnonzero(within.any(axis=0)):
+                    pattern, matches = (*prefix, symbols[index]), within[:, index]
+                    counts[pattern] += weights[members[matches]].sum()
+                    if len(pattern) < max_length:
+                        pending.append((pattern, members[matches], reached[matches, index]))
+        if counts:
+            yield pa.record_batch({"pattern": list(counts), "count": list(counts.values())})
+
     partial_counts = distinct.mapInArrow(count_in_task, "pattern array<string>, count long")
     return partial_counts.groupBy("pattern").agg(F.sum("count").alias("count"))
 
@@ -71,33 +101,3 @@ def _thinned(entries: Column, alphabet: int, max_length: int) -> Column:
     return F.when(F.size(entries) < _THIN_FROM, entries).otherwise(
         F.aggregate(entries, start, visit).kept
     )
-
-
-def _count_patterns(
-    batches: Iterator[pa.RecordBatch], symbols: list[str], max_length: int
-) -> Iterator[pa.RecordBatch]:
-    """Grow patterns symbol by symbol, following each one's earliest match in all timelines."""
-    counts: dict[tuple[str, ...], int] = defaultdict(int)
-    for batch in batches:
-        entries = batch["entries"].flatten().to_numpy()
-        lengths = batch["entries"].value_lengths().to_numpy()
-        weights, ends = batch["count"].to_numpy(), np.cumsum(lengths)
-
-        # For each place and symbol, the place after the symbol's next occurrence.
-        after = np.full((len(entries) + 1, len(symbols)), len(entries) + 1)
-        places, present = np.nonzero(entries[:, None] >> np.arange(len(symbols)) & 1)
-        after[places, present] = places + 1
-        after = np.minimum.accumulate(after[::-1])[::-1]
-
-        pending = [((), np.arange(len(ends)), ends - lengths)]
-        while pending:
-            prefix, members, resume_at = pending.pop()
-            reached = after[resume_at]
-            within = reached <= ends[members, None]
-            for index in np.flatnonzero(within.any(axis=0)):
-                pattern, matches = (*prefix, symbols[index]), within[:, index]
-                counts[pattern] += weights[members[matches]].sum()
-                if len(pattern) < max_length:
-                    pending.append((pattern, members[matches], reached[matches, index]))
-    if counts:
-        yield pa.record_batch({"pattern": list(counts), "count": list(counts.values())})

@@ -84,8 +84,9 @@ def with_running(
     """
     axis = F.col(order[0])
     is_instant = isinstance(rows.schema[order[0]].dataType, TimestampType)
+    place = F.unix_micros(axis) if is_instant else axis
     values = {name: measure.value for name, measure in measures.items()}
-    sliced = rows.withColumns({_SLICE: slicer(F.unix_micros(axis) if is_instant else axis)} | values)
+    sliced = rows.withColumns({_SLICE: slicer(place)} | values)
 
     # Spark shares a shuffle between two passes only if they need the same columns, so the seeds
     # take the other columns along.

@@ -13,14 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.values import translate
 from shoptrail.operators.joins import expand_range, lookup
 from shoptrail.operators.timeline import so_far, with_running
 from shoptrail.plans.actions import discoveries, funnel_events, in_session, per_item
 from shoptrail.sources.scratch import staged
-from shoptrail.vocabulary import NAVIGATION
+from shoptrail.vocabulary import DISCOVERY_METHODS, NAVIGATION
 
 SESSION = ("session_id",)
 
+# A set of discovery methods is written as one bit for each. The empty set stands for navigation.
+_METHOD_BIT = {method: 1 << index for index, method in enumerate(DISCOVERY_METHODS)}
+_METHOD_SETS = [
+    [method for method, bit in _METHOD_BIT.items() if bits & bit] or [NAVIGATION]
+    for bits in range(1 << len(DISCOVERY_METHODS))
+]
+
 
 def number_discoveries(found: DataFrame) -> DataFrame:
     """Number each visitor's discovery actions from 1, across sessions, as `lvl_1_rn`.
@@ -41,20 +49,17 @@ def ranked_funnel(hits: DataFrame) -> DataFrame:
 
     An action that meets several discovery actions comes once for each of them.
     """
-    funnel, numbered = in_session(funnel_events(hits)), _numbers(discoveries(hits))
-    ranked = lookup(funnel, _ranks(funnel, numbered, SESSION), [*SESSION, "hit_time"], "inner")
+    ranked = _with_rank(funnel_events(hits), _session_numbers(discoveries(hits)), SESSION)
     return _action_rows(ranked, "lvl_1_rank")
 
 
 def multiplied_actions(hits: DataFrame) -> DataFrame:
     """The ranked funnel actions that meet more than one discovery action, and how many."""
     instant = [*SESSION, "hit_time"]
-    numbered = _numbers(discoveries(hits))
+    numbered = staged(_session_numbers(discoveries(hits)).select(*instant, "lvl_1_rank"))
     crowded = numbered.groupBy(*instant).agg(F.count("*").alias("discoveries"))
-    ranks = lookup(
-        numbered.select(*instant, "lvl_1_rank"), crowded.where("discoveries > 1"), instant, "inner"
-    )
-    multiplied = lookup(in_session(funnel_events(hits)), ranks, instant, "inner")
+    ranks = lookup(numbered, crowded.where("discoveries > 1"), instant, "inner")
+    multiplied = lookup(funnel_events(hits), ranks, instant, "inner")
     return _action_rows(multiplied, "lvl_1_rank", "discoveries")
 
 
@@ -65,44 +70,48 @@ def label_funnel_events(
 
     `found` must hold the whole discovery history of every visitor in those sessions. Visitors who
     share a session can bear the same number there; an event then comes once for each label.
-    """
-    funnel, numbered = in_session(funnel), _numbers(found)
-    by_visitor = "user_pseudo_id" in session
-    number = [*session, "lvl_1_rank"]
-    labels = numbered.select(*number, "disco_action").distinct()
-    instants = lookup(_ranks(funnel, numbered, session), labels, number, nulls_match=by_visitor)
-    return lookup(
-        funnel,
-        instants.drop("lvl_1_rank").fillna({"disco_action": NAVIGATION}),
-        [*session, "hit_time"],
-        "inner",
-        nulls_match=by_visitor,
-    )
-
 
-def _ranks(funnel: DataFrame, numbered: DataFrame, session: Sequence[str]) -> DataFrame:
-    """The numbers that a funnel event takes at each instant: those found there, else inherited."""
+    The labels are looked up among the discovery actions, which are few, and travel in the low bits
+    of the number. That keeps the numbers in order and spares the funnel events a join.
+    """
+    numbered = _session_numbers(found).withColumn("methods", translate("disco_action", _METHOD_BIT))
+    if "user_pseudo_id" not in session:
+        number = [*session, "lvl_1_rank"]
+        borne = numbered.groupBy(*number).agg(F.bit_or("methods").alias("methods"))
+        numbered = lookup(numbered.drop("methods"), borne, number)
+    rank = F.col("lvl_1_rank")
+    tagged = numbered.withColumn("lvl_1_rank", rank * len(_METHOD_SETS) + F.col("methods"))
+    labels = F.lit(_METHOD_SETS)[(rank % len(_METHOD_SETS)).cast("int")]
+    ranked = _with_rank(funnel, tagged, session)
+    return ranked.withColumn("disco_action", F.explode(labels)).drop("lvl_1_rank")
+
+
+def _with_rank(funnel: DataFrame, numbered: DataFrame, session: Sequence[str]) -> DataFrame:
+    """Give funnel events each number found at their instant, or else the inherited one."""
     instant = [*session, "hit_time"]
-    own = numbered.select(*instant, "lvl_1_rank")
+    funnel, own = in_session(funnel), staged(numbered.select(*instant, "lvl_1_rank"))
     taken = (
         own.unionByName(funnel.select(*instant), allowMissingColumns=True)
         .groupBy(*instant)
         .agg(
             F.max("lvl_1_rank").alias("largest"),
-            F.bool_or(F.col("lvl_1_rank").isNull()).alias("has_funnel_event"),
+            F.bool_or(F.isnull("lvl_1_rank")).alias("has_funnel_event"),
         )
         .where("has_funnel_event")
+        .drop("has_funnel_event")
     )
     inherited = (
         with_running(taken, session, ["hit_time"], carried=so_far(F.max, F.col("largest")))
-        .where(F.col("largest").isNull())
+        .where("largest IS NULL")
         .select(*instant, F.coalesce("carried", F.lit(0)).alias("lvl_1_rank"))
     )
-    return own.unionByName(inherited)
+    by_visitor = "user_pseudo_id" in session
+    return lookup(funnel, own.unionByName(inherited), instant, "inner", nulls_match=by_visitor)
 
 
-def _numbers(found: DataFrame) -> DataFrame:
-    return staged(in_session(number_discoveries(found)).withColumnRenamed("lvl_1_rn", "lvl_1_rank"))
+def _session_numbers(found: DataFrame) -> DataFrame:
+    """Actions without a session use up a number, but can never take effect."""
+    return in_session(number_discoveries(found)).withColumnRenamed("lvl_1_rn", "lvl_1_rank")
 
 
 def _action_rows(events: DataFrame, *extra: str) -> DataFrame:

@@ -7,7 +7,7 @@ from shoptrail.functions.times import wall_clock_micros
 
 DELETED = "deleted"
 
-PRODUCT_COLUMNS = ("item_id", "revision_id", "updated_at", "item_name", "category_path", "list_price")
+ATTRIBUTES = ("revision_id", "updated_at", "item_name", "category_path", "list_price")
 
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:
@@ -15,14 +15,14 @@ def newest_revisions(revisions: DataFrame) -> DataFrame:
 
     Among revisions that take effect together, the last to arrive wins.
     """
-    content = F.struct(*PRODUCT_COLUMNS[1:], "status")
+    content = F.struct(*ATTRIBUTES, "status")
     newest = F.max_by(content, F.struct("updated_at", "revision_id")).alias("newest")
     return revisions.groupBy("item_id").agg(newest).select("item_id", "newest.*")
 
 
 def listed(newest: DataFrame) -> DataFrame:
     """The products whose newest revision is no deletion."""
-    return newest.where(F.col("status") != DELETED).select(*PRODUCT_COLUMNS)
+    return newest.where(F.col("status") != DELETED).select("item_id", *ATTRIBUTES)
 
 
 def current_products(revisions: DataFrame) -> DataFrame:

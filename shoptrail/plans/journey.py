@@ -2,13 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import named
+from shoptrail.functions.times import utc_day
 from shoptrail.functions.values import at_step, maxima
 from shoptrail.operators.joins import lookup
-from shoptrail.plans.actions import TRAITS, discoveries, funnel_events, per_item, to_hits
+from shoptrail.plans.actions import (
+    TRAITS,
+    discoveries,
+    funnel_events,
+    in_session,
+    per_item,
+    to_hits,
+)
 from shoptrail.plans.attribution import SESSION, label_funnel_events
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.export import web_events
@@ -18,12 +26,9 @@ TABLE_NAME = "journey_grouped"
 ROW_ORDER = ("session_id", "hit_time")
 
 
-def session_attributes(
-    hits: DataFrame, session: Sequence[str] = SESSION, **extra: Column
-) -> DataFrame:
+def session_attributes(hits: DataFrame, session: Sequence[str] = SESSION) -> DataFrame:
     """The greatest value of each trait per session. They may come from different events."""
-    further = (aggregate.alias(name) for name, aggregate in extra.items())
-    return hits.groupBy(*session).agg(*maxima(*TRAITS), *further)
+    return hits.groupBy(*session).agg(*maxima(*TRAITS))
 
 
 def purchase_totals(hits: DataFrame, session: Sequence[str] = SESSION) -> DataFrame:
@@ -53,19 +58,17 @@ def read_journey(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return build_journey(web_events(spark, data_dir), settings)
 
 
-def journey_from_hits(
-    hits: DataFrame, found: DataFrame, user_scoped: bool = False, **extra: Column
-) -> DataFrame:
+def journey_from_hits(hits: DataFrame, found: DataFrame, user_scoped: bool = False) -> DataFrame:
     """The journey rows of the sessions in `hits`, given the discovery history of their visitors.
 
     Traits and purchase totals are unique per key, so Spark drops their scans and joins from any
-    query that does not use their columns. `extra` adds aggregates over each session's hits.
+    query that does not use their columns.
     """
     session = VISIT if user_scoped else SESSION
     labelled = label_funnel_events(funnel_events(hits), found, session)
-    described = lookup(
-        labelled, session_attributes(hits, session, **extra), session, nulls_match=user_scoped
-    )
+    # Joining on the day as well spreads a session that never ends over many tasks.
+    traits = _daily_traits(hits, session)
+    described = lookup(_with_day(labelled), traits, [*session, "day"], nulls_match=user_scoped)
     bought = purchase_totals(hits, session).withColumnRenamed("item_id", "sku").dropna(subset="sku")
     rows = lookup(per_item(described), bought, [*session, "sku"], nulls_match=user_scoped)
     step_columns = (
@@ -83,7 +86,6 @@ def journey_from_hits(
         "sku",
         "revenue",
         "items",
-        *extra,
     )
 
 
@@ -92,3 +94,14 @@ def revenue_on_other_steps(journey: DataFrame) -> DataFrame:
     return journey.where(F.col("revenue").isNotNull() & ~at_step(PURCHASE)).drop(
         *TRAITS, *STEP_COLUMNS.values()
     )
+
+
+def _daily_traits(hits: DataFrame, session: Sequence[str]) -> DataFrame:
+    """The traits of the whole session, once for each day on which it has events."""
+    days = session_attributes(_with_day(in_session(hits)), [*session, "day"])
+    whole_session = Window.partitionBy(*session)
+    return days.withColumns({name: F.max(name).over(whole_session) for name in TRAITS})
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", utc_day("hit_time"))

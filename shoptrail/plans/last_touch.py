@@ -1,50 +1,48 @@
-"""The last-touch rule: credit goes to the visit's latest discovery action, however long ago."""
+"""The last-touch rule: credit goes to the visit's latest discovery action, however long ago.
+
+Among discovery actions at one microsecond the greatest label wins. Visits without a visitor are
+told apart by their session id alone.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import expand_range
 from shoptrail.operators.timeline import so_far, with_running
-from shoptrail.plans.actions import discoveries, funnel_events, in_session, per_item
+from shoptrail.plans.actions import action_hits, discoveries, in_session, per_item
 from shoptrail.vocabulary import NAVIGATION, VISIT
 
 
-def with_last_touch(moments: DataFrame, hits: DataFrame, time: str = "hit_time") -> DataFrame:
-    """Add `disco_action` and `disco_time` to grouped rows that name a visit and a time.
+def carry_last_touch(timeline: DataFrame) -> DataFrame:
+    """The rows without a `disco_action`, given that of their last touch and its `disco_time`.
 
-    Among discovery actions at one microsecond the greatest label wins. Visits without a visitor
-    are told apart by their session id alone.
+    `timeline` holds grouped rows with a visit and a `hit_time`, the discovery actions among them.
     """
-    touches = (
-        in_session(discoveries(hits))
-        .groupBy(*VISIT, "hit_time", "disco_action")
-        .agg(F.struct("hit_time", "disco_action").alias("touch"))
-        .select(*VISIT, F.col("hit_time").alias(time), "touch")
-    )
-    timeline = moments.unionByName(touches, allowMissingColumns=True)
-    marked = timeline.withColumn("is_moment", F.col("touch").isNull())
+    touch = F.when(F.isnotnull("disco_action"), F.struct("hit_time", "disco_action"))
+    credit = {
+        "disco_action": F.coalesce("touch.disco_action", F.lit(NAVIGATION)),
+        "disco_time": F.col("touch.hit_time"),
+    }
     return (
-        with_running(marked, VISIT, [time], touch=so_far(F.max, F.col("touch")))
-        .where("is_moment")
-        .select(
-            *moments.columns,
-            F.coalesce("touch.disco_action", F.lit(NAVIGATION)).alias("disco_action"),
-            F.col("touch.hit_time").alias("disco_time"),
-        )
+        with_running(timeline, VISIT, ["hit_time"], touch=so_far(F.max, touch))
+        .where("disco_action IS NULL")
+        .withColumns(credit)
+        .drop("touch")
     )
 
 
+def with_last_touch(moments: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add `disco_action` and `disco_time` to grouped rows with a visit and a `hit_time`."""
+    touches = in_session(discoveries(hits)).distinct()
+    return carry_last_touch(moments.unionByName(touches, allowMissingColumns=True))
+
+
 def last_touch_journey(hits: DataFrame) -> DataFrame:
-    """Every funnel action that has a session id, once, with its last touch."""
-    instant = [*VISIT, "hit_time"]
-    funnel = in_session(funnel_events(hits))
-    touches = with_last_touch(funnel.select(*instant).distinct(), hits)
-    return per_item(lookup(funnel, touches, instant, nulls_match=True)).select(
-        "user_pseudo_id",
-        "session_id",
-        "hit_time",
-        "funnel_action",
-        "sku",
-        "disco_action",
-        "disco_time",
-    )
+    """Every funnel action that has a session id, once, with its last touch.
+
+    The events are read once. Copies of an event pass the window as one row with a count.
+    """
+    event = ["user_pseudo_id", "session_id", "hit_time", "funnel_action"]
+    timeline = in_session(action_hits(hits)).groupBy(*event, "skus", "disco_action").count()
+    copies = expand_range(carry_last_touch(timeline), F.lit(1), F.col("count"), "copy")
+    return per_item(copies).select(*event, "sku", "disco_action", "disco_time")

@@ -46,10 +46,10 @@ def revenue_by_last_touch(orders: DataFrame, hits: DataFrame) -> DataFrame:
         "paired_revenue": F.sum(F.when(has_both, F.col("revenue"))),
         "paired_units": F.sum(F.when(has_both, F.col("units"))),
     }
-    moments = orders.groupBy(*VISIT, "order_time").agg(
+    moments = orders.groupBy(*VISIT, F.col("order_time").alias("hit_time")).agg(
         *(amount.alias(name) for name, amount in amounts.items())
     )
-    methods = with_last_touch(moments, hits, "order_time").groupBy("disco_action")
+    methods = with_last_touch(moments, hits).groupBy("disco_action")
     return methods.agg(*sums(*amounts)).select(
         "disco_action",
         "orders",

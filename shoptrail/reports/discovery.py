@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_week
 from shoptrail.functions.values import at_step, maxima, sums
-from shoptrail.reports.funnel import STEP_SESSIONS, conversion_rate, funnel_counts, steps_reached
+from shoptrail.reports.funnel import conversion_rate, funnel_counts, steps_reached
 from shoptrail.vocabulary import PURCHASE
 
 # The session traits that the dashboard filters by, besides the discovery method.

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from shoptrail import vocabulary as V
 from shoptrail.functions.times import SECOND
-from shoptrail.functions.values import at_step, maxima
+from shoptrail.functions.values import at_step
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import MEDIAN, distribution, quantile
 from shoptrail.operators.sequences import pattern_counts, timelines
 from shoptrail.operators.timeline import later, with_running
-from shoptrail.plans.actions import action_hits, funnel_events, in_session, product_actions
-from shoptrail.plans.last_touch import with_last_touch
+from shoptrail.plans.actions import action_hits, in_session, product_actions
+from shoptrail.plans.last_touch import carry_last_touch, with_last_touch
 from shoptrail.sources.scratch import staged
 
 EXIT = "exit"
@@ -22,10 +22,11 @@ EXIT = "exit"
 def observed_flows(hits: DataFrame) -> DataFrame:
     """The moves that visits made between nodes, a node being a last touch and a funnel step."""
     order = ["hit_time", "funnel_action"]
-    steps = in_session(funnel_events(hits)).select(*V.VISIT, *order).distinct()
+    timeline = in_session(action_hits(hits)).select(*V.VISIT, *order, "disco_action").distinct()
     node = F.concat_ws(" ", "disco_action", "funnel_action").alias("from_node")
-    entries = staged(with_last_touch(steps, hits).select(*V.VISIT, *order, node))
-    followed = with_running(entries, V.VISIT, order, next=later(F.min, F.struct(*order, "from_node")))
+    entries = staged(carry_last_touch(timeline).select(*V.VISIT, *order, node))
+    following = later(F.min, F.struct(*order, "from_node"))
+    followed = with_running(entries, V.VISIT, order, next=following)
     links = (
         followed.withColumn("to_node", F.coalesce("next.from_node", F.lit(EXIT)))
         .where("from_node != to_node")

@@ -123,9 +123,9 @@ def persons(events: DataFrame) -> DataFrame:
     bridges = lookup(links.withColumnRenamed("node", "source"), anchors, ["user_pseudo_id"])
     components = connected_components(bridges.where("source != target"))
 
-    accounts = links.select("node").distinct()
+    both_kinds = browsers.unionByName(links.select("node").distinct(), allowMissingColumns=True)
     members = staged(
-        lookup(browsers.unionByName(accounts, allowMissingColumns=True), components, ["node"]).select(
+        lookup(both_kinds, components, ["node"]).select(
             "user_pseudo_id", F.coalesce("component", "node").alias("component")
         )
     )
