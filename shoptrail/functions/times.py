@@ -1,6 +1,6 @@
 """Time arithmetic in microseconds since 1970, which no session time zone can shift."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 
 EPOCH = date(1970, 1, 1)
 
@@ -38,11 +39,6 @@ def wall_clock_micros(name: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col(name))
 
 
-def date_at(micros: int) -> date:
-    """The UTC date of a time in microseconds, outside of a query."""
-    return EPOCH + timedelta(micros // DAY)
-
-
 def midnight(day: date) -> int:
     """Microseconds at the start of a UTC day."""
     return (day - EPOCH).days * DAY

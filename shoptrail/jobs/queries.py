@@ -1,4 +1,4 @@
-"""The batch jobs, ready to run on a data folder. Each returns what it stored, or a summary of it."""
+"""The batch jobs, ready to run on a data folder. Each returns what it stored, or a summary."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from shoptrail.plans.actions import read_hits
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources import export
 from shoptrail.sources.scratch import scratch_scope, staged
-from shoptrail.sources.tables import Table, output_folder
+from shoptrail.sources.tables import Table, output_folder, output_path
 
 
 def publish_report_tables(
@@ -43,7 +43,7 @@ def journey_refresh(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the journey table if there is none, and bring it up to date with the re-exports."""
-    journey = MaintainedJourney(spark, f"{output_folder(spark, output_dir)}/maintained", settings)
+    journey = MaintainedJourney(spark, output_path(spark, output_dir, "maintained"), settings)
     if not journey.hits.exists():
         with scratch_scope():
             journey.rebuild(staged(read_hits(spark, data_dir, settings)))
@@ -55,7 +55,7 @@ def shard_range_scan(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Write `event_shards`, with one folder per shard, and summarise the shards in range."""
-    table = shards.event_table(spark, f"{output_folder(spark, output_dir)}/event_shards")
+    table = shards.event_table(spark, output_path(spark, output_dir, "event_shards"))
     table.replace(export.web_events(spark, data_dir))
     return shards.shard_contents(table.read().where(settings.shards.contains()))
 
@@ -64,7 +64,7 @@ def merge_restated_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep `merged_events`, in which each shard holds its newest export, and summarise it."""
-    table = shards.event_table(spark, f"{output_folder(spark, output_dir)}/merged_events")
+    table = shards.event_table(spark, output_path(spark, output_dir, "merged_events"))
     if not table.exists():
         shards.store_first_export(table, export.web_events(spark, data_dir))
     shards.merge_exports(table, export.restated_events(spark, data_dir))
@@ -76,7 +76,7 @@ def intraday_fallback(
 ) -> DataFrame:
     """Write `current_events`, with intraday shards only for days that lack a daily one."""
     events = export.web_events(spark, data_dir)
-    table = shards.event_table(spark, f"{output_folder(spark, output_dir)}/current_events", "day")
+    table = shards.event_table(spark, output_path(spark, output_dir, "current_events"), "day")
     table.replace(shards.current_events(events))
     return shards.day_sources(table.read(), events)
 
@@ -104,6 +104,6 @@ def product_feed_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the catalogue's change log to `products`, batch by batch, and list the products."""
-    table = Table(spark, f"{output_folder(spark, output_dir)}/products")
+    table = Table(spark, output_path(spark, output_dir, "products"))
     products.apply_feed(table, export.product_feed(spark, data_dir))
     return products.read_products(table)

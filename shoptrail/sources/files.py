@@ -14,6 +14,10 @@ class Folder:
         self._location = self._to_hadoop(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path in a form that means the same to every application."""
+        return self._fs.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 

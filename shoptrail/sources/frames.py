@@ -1,4 +1,4 @@
-"""DataFrames of the handful of figures that describe a fitted model."""
+"""DataFrames of a handful of figures, such as those that describe a fitted model."""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,8 +8,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """Rows with the `columns` of a DDL string. Unlike a list, Arrow needs no Python workers."""
-    schema = StructType.fromDDL(columns)
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str
+) -> DataFrame:
+    """Rows with a schema or DDL string. Unlike a list, Arrow needs no Python workers."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
+    """A new folder that lasts as long as the enclosing `scratch_scope`, or else the application."""
     folder = NewFolder(spark, shared_folder(spark), "shoptrail-")
     made_in_scope = _scope.get()
     if made_in_scope is None:

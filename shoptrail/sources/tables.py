@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from shoptrail.operators.joins import lookup
 from shoptrail.sources.files import Folder, NewFolder
+from shoptrail.sources.frames import small_frame
 from shoptrail.sources.scratch import scratch_folder
 
 # The folder name that Spark gives to empty text in a partition column.
@@ -87,7 +87,7 @@ class Table:
             if partitions is None or _partition_of(folder) in partitions
         ]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_frame(self.spark, [], schema)
         rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
         if version.partition_by and schema[version.partition_by].dataType == StringType():
             rows = rows.fillna({version.partition_by: ""})
@@ -104,22 +104,14 @@ class Table:
         """Drop the named partitions and add `rows`."""
         self._commit(self.version(), rows, partitions, notes)
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, **notes) -> None:
-        """Delete the rows that match one of `keys` and add `rows`, which should be staged.
-
-        Only the partitions that lose or gain a row are rewritten. If the partition column is among
-        the keys, no other partition is even read.
-        """
-        if not self.exists():
-            self.append(rows, **notes)
-            return
-        outdated = keys
-        if self.partition_by not in keys.columns:
-            outdated = lookup(self.read(), keys, keys.columns, "left_semi", nulls_match=True)
-        changes = outdated.select(self.partition_by).union(rows.select(self.partition_by))
-        touched = partition_names(changes, self.partition_by)
-        kept = lookup(self.read(touched), keys, keys.columns, "left_anti", nulls_match=True)
-        self.replace_partitions(kept.unionByName(rows), touched, **notes)
+    def expose(self, view: str) -> None:
+        """Point a catalog view at the current rows, for SQL users and dashboard tools."""
+        version = self.version()
+        if version.partition_by or not version.folders:
+            raise ValueError(f"{self.path} is not a written table without partitions")
+        data = Folder(self.spark, self._data).uri().replace("`", "``")
+        parts = (f"SELECT * FROM parquet.`{data}/{folder}`" for folder in version.folders)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
 
     def superseded(self) -> list[str]:
         """The folders that only earlier versions use, for a retention job to expire."""
@@ -170,9 +162,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark)
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The place of one table within `output_folder`."""
+    return f"{output_folder(spark, output_dir)}/{name}"
+
+
 def save_table(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Create or replace the table `name`, and return the written rows."""
-    table = Table(rows.sparkSession, f"{output_folder(rows.sparkSession, output_dir)}/{name}")
+    table = Table(rows.sparkSession, output_path(rows.sparkSession, output_dir, name))
     table.replace(rows)
     return table.read()
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import named
-from shoptrail.functions.times import MINUTE, day_of_micros, floor_to
+from shoptrail.functions.times import MINUTE, floor_to
 from shoptrail.functions.values import sums
 from shoptrail.operators.joins import lookup
 from shoptrail.plans.actions import of_known_visitors
 from shoptrail.sources.scratch import staged
-from shoptrail.sources.tables import Table
+from shoptrail.sources.upserts import KeyedTable
 from shoptrail.streaming.job import StreamJob, lacks_batch
 
 # A longer pause than this ends a session.
@@ -23,13 +23,15 @@ COUNTED_EVENTS = {
 
 
 class ActivitySessions(StreamJob):
-    """Keeps `activity_sessions`, by the day on which they end. A late event can join two of them."""
+    """Keeps `activity_sessions`. A late event can extend one, or join two of them."""
 
     columns = ("event_timestamp", "user_pseudo_id", "event_name")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sessions = Table(spark, f"{folder}/activity_sessions", partition_by="last_day")
+        self.sessions = KeyedTable(
+            spark, f"{folder}/activity_sessions", ["user_pseudo_id", "first"], sort_by=["last"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return of_known_visitors(stream).select(
@@ -51,11 +53,7 @@ class ActivitySessions(StreamJob):
         if not lacks_batch(self.sessions, batch_id):
             return
         reopened = self._within_reach(batch) if self.sessions.exists() else batch.limit(0)
-        self.sessions.upsert(
-            staged(_joined(batch.unionByName(reopened))),
-            reopened.select("user_pseudo_id", "first", "last_day"),
-            batch_id=batch_id,
-        )
+        self.sessions.upsert(_joined(batch.unionByName(reopened)), reopened, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read().select(
@@ -69,9 +67,10 @@ class ActivitySessions(StreamJob):
     def _within_reach(self, spans: DataFrame) -> DataFrame:
         """The stored sessions that had not timed out when their visitor's new events began."""
         reach = spans.groupBy("user_pseudo_id").agg((F.min("first") - TIMEOUT).alias("reach"))
-        from_day = spans.agg(day_of_micros(F.min("first") - TIMEOUT).cast("string")).first()[0]
-        days = {day for day in self.sessions.partitions() if from_day and day >= from_day}
-        nearby = lookup(self.sessions.read(days), reach, ["user_pseudo_id"], "inner")
+        # As a constant, the earliest reach lets the scan skip the sessions that ended before it.
+        horizon = spans.agg(F.min("first") - TIMEOUT).first()[0]
+        recent = self.sessions.read().where(F.col("last") >= F.lit(horizon))
+        nearby = lookup(recent, reach, ["user_pseudo_id"], "inner")
         return staged(nearby.where("last >= reach").drop("reach"))
 
 
@@ -88,4 +87,4 @@ def _spans(parts: DataFrame) -> DataFrame:
     merged = parts.groupBy("user_pseudo_id", "span").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), *sums("events", *COUNTED_EVENTS)
     )
-    return merged.drop("span").withColumn("last_day", day_of_micros(F.col("last")))
+    return merged.drop("span")

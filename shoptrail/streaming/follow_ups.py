@@ -1,42 +1,45 @@
 """What a visitor does, or fails to do, within an hour of a promotion click or basket addition."""
 
 from abc import abstractmethod
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions import events as E
-from shoptrail.functions.times import HOUR, date_at, day_of_micros
+from shoptrail.functions.times import HOUR, WEEK, floor_to
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.timeline import from_here, later, with_running
 from shoptrail.plans.actions import of_known_visitors
 from shoptrail.sources.tables import Table
+from shoptrail.sources.upserts import KeyedTable
 from shoptrail.streaming.job import StreamJob, lacks_batch
 
 FOLLOW_UP_TIME = HOUR
 
+_VISITOR_HOUR = ["user_pseudo_id", "hour"]
+
 
 class FollowUp(StreamJob):
-    """Keeps the `signals` that matter, purchases and one other event, and the `outcomes`, by day.
+    """Keeps the `signals` that matter, purchases and one other event, and their `outcomes`.
 
-    An outcome depends only on the hour after it. So a batch, however late, has to redo only the
-    days on which one of its signals lies, or lies less than an hour ahead.
+    An outcome depends only on its visitor's next hour. So a signal, however late, makes the job
+    redo two hours of one visitor: the hour of the clock in which it lies, and the one before.
     """
 
     event_name: str
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.signals = Table(spark, f"{folder}/signals", partition_by="day")
-        self.outcomes = Table(spark, f"{folder}/outcomes", partition_by="day")
+        self.signals = Table(spark, f"{folder}/signals", "week", sort_by=["time"])
+        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", _VISITOR_HOUR, sort_by=["time"])
 
     @abstractmethod
     def detail(self) -> Column:
         """What to remember of a signal besides its visitor, time and kind."""
 
     @abstractmethod
-    def judge(self, signals: DataFrame, clock: int) -> DataFrame:
-        """The outcomes, each with its `time`, when the newest event of all is from `clock`."""
+    def outcomes_of(self, signals: DataFrame) -> DataFrame:
+        """What these signals amount to, each row with its visitor and `time`."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         signal = F.struct(
@@ -44,7 +47,7 @@ class FollowUp(StreamJob):
             F.col("event_timestamp").alias("time"),
             E.named("purchase").alias("is_purchase"),
             self.detail(),
-            day_of_micros(F.col("event_timestamp")).alias("day"),
+            floor_to(F.col("event_timestamp"), WEEK).alias("week"),
         )
         is_signal = E.named(self.event_name, "purchase") & F.isnotnull("user_pseudo_id")
         return stream.select(F.when(is_signal, signal).alias("signal"), "event_timestamp")
@@ -55,27 +58,20 @@ class FollowUp(StreamJob):
         return clocked.select("signal.*", "clock")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = of_known_visitors(batch).drop("clock")
         if lacks_batch(self.signals, batch_id):
-            self.signals.append(of_known_visitors(batch).drop("clock"), batch_id=batch_id)
-
-        hour_before = day_of_micros(F.col("time") - FOLLOW_UP_TIME)
-        touched = F.array_union(F.collect_set("day"), F.collect_set(hour_before))
-        days, clock = batch.agg(touched, F.max("clock")).first()
-        previous = self.outcomes.note("clock")
-        if previous is not None:
-            # The hour that was still running at the last batch may be over now.
-            days += [date_at(previous - FOLLOW_UP_TIME), date_at(previous)]
-            clock = previous if clock is None else max(clock, previous)
-        self._redo(days, clock)
-
-    def _redo(self, days: list[date], clock: int) -> None:
-        in_sight = {str(day + timedelta(ahead)) for day in days for ahead in (0, 1)}
-        outcomes = (
-            self.judge(self.signals.read(in_sight), clock)
-            .withColumn("day", day_of_micros(F.col("time")))
-            .where(F.col("day").isin(days))
-        )
-        self.outcomes.replace_partitions(outcomes, set(map(str, days)), clock=clock)
+            self.signals.append(arrived, batch_id=batch_id)
+
+        newest = F.greatest(F.max("clock"), F.lit(self.clock()))
+        weeks, clock = batch.agg(F.collect_set("week"), newest).first()
+        nearby = self.signals.read({str(week + n * WEEK) for week in weeks for n in (-1, 0, 1)})
+        in_sight = _within(nearby, _hours(arrived, -1, 0, 1))
+        redone = _hours(arrived, -1, 0)
+        self.outcomes.upsert(_within(self.outcomes_of(in_sight), redone), redone, clock=clock)
+
+    def clock(self) -> int | None:
+        """The time of the newest event of any kind that the job has seen."""
+        return self.outcomes.note("clock")
 
 
 class PromotionPurchases(FollowUp):
@@ -87,7 +83,7 @@ class PromotionPurchases(FollowUp):
     def detail(self) -> Column:
         return F.when(E.named("purchase"), F.col(E.REVENUE)).alias("revenue")
 
-    def judge(self, signals: DataFrame, clock: int) -> DataFrame:
+    def outcomes_of(self, signals: DataFrame) -> DataFrame:
         purchase = F.when(F.col("has_purchase"), F.struct("time", "revenue"))
         clicks = with_running(
             _instants(signals, F.max("revenue").alias("revenue")),
@@ -116,7 +112,7 @@ class AbandonedBaskets(FollowUp):
     def detail(self) -> Column:
         return F.when(E.named(self.event_name), F.array_min("items.item_id")).alias("sku")
 
-    def judge(self, signals: DataFrame, clock: int) -> DataFrame:
+    def outcomes_of(self, signals: DataFrame) -> DataFrame:
         additions = with_running(
             _instants(signals, F.min("sku").alias("sku")),
             ["user_pseudo_id"],
@@ -124,15 +120,28 @@ class AbandonedBaskets(FollowUp):
             purchase=from_here(F.min, F.when(F.col("has_purchase"), F.col("time"))),
             addition=later(F.min, F.when(F.col("has_other"), F.col("time"))),
         ).where("has_other")
-        # Until the clock has left the hour behind, the next event could still be a follow-up.
-        next_sign = F.least("purchase", "addition", F.lit(clock))
-        abandoned = additions.withColumn("next_sign", next_sign).where(~_follows("next_sign"))
-        return abandoned.select("user_pseudo_id", "time", "sku")
+        followed = F.coalesce(_follows("purchase") | _follows("addition"), F.lit(False))
+        return additions.where(~followed).select("user_pseudo_id", "time", "sku")
 
     def result(self) -> DataFrame:
-        return self.outcomes.read().select(
-            "user_pseudo_id", F.timestamp_micros("time").alias("added_at"), "sku"
-        )
+        """A stored flag counts once the clock has left its hour behind."""
+        is_due = F.col("time") + FOLLOW_UP_TIME < F.lit(self.clock())
+        flags = self.outcomes.read().where(is_due)
+        return flags.select("user_pseudo_id", F.timestamp_micros("time").alias("added_at"), "sku")
+
+
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hour", floor_to(F.col("time"), FOLLOW_UP_TIME))
+
+
+def _hours(signals: DataFrame, *steps: int) -> DataFrame:
+    """The visitors of these signals, with the hours that lie so many steps from a signal's own."""
+    hours = F.array(*(F.col("hour") + step * FOLLOW_UP_TIME for step in steps))
+    return _with_hour(signals).select("user_pseudo_id", F.explode(hours).alias("hour")).distinct()
+
+
+def _within(rows: DataFrame, hours: DataFrame) -> DataFrame:
+    return lookup(_with_hour(rows), hours, _VISITOR_HOUR, "left_semi")
 
 
 def _instants(signals: DataFrame, detail: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.export import export_lines, web_events
-from shoptrail.sources.tables import output_folder
+from shoptrail.sources.tables import output_path
 from shoptrail.streaming.activity import ActivitySessions
 from shoptrail.streaming.follow_ups import AbandonedBaskets, PromotionPurchases
 from shoptrail.streaming.ingest import LineIngest
@@ -18,7 +18,7 @@ def stream_export_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load arriving JSON lines exactly once, and count them per file and status."""
-    job = LineIngest(spark, f"{output_folder(spark, output_dir)}/stream_export_ingest")
+    job = LineIngest(spark, output_path(spark, output_dir, "stream_export_ingest"))
     return replay(job, export_lines(spark, data_dir), F.col("line_id"))
 
 
@@ -26,7 +26,7 @@ def stream_journey_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the journey table current, correcting earlier rows as later events arrive."""
-    job = LiveJourney(spark, f"{output_folder(spark, output_dir)}/stream_journey_table", settings)
+    job = LiveJourney(spark, output_path(spark, output_dir, "stream_journey_table"), settings)
     return replay(job, web_events(spark, data_dir), upload_time())
 
 
@@ -34,7 +34,7 @@ def stream_hourly_funnel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep hourly counts of the six funnel steps per device, with very late events apart."""
-    job = HourlyFunnel(spark, f"{output_folder(spark, output_dir)}/stream_hourly_funnel")
+    job = HourlyFunnel(spark, output_path(spark, output_dir, "stream_hourly_funnel"))
     return replay(job, web_events(spark, data_dir), upload_time())
 
 
@@ -42,7 +42,7 @@ def stream_activity_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Cut each visitor's events into sessions at pauses of more than 30 minutes."""
-    job = ActivitySessions(spark, f"{output_folder(spark, output_dir)}/stream_activity_sessions")
+    job = ActivitySessions(spark, output_path(spark, output_dir, "stream_activity_sessions"))
     return replay(job, web_events(spark, data_dir), upload_time())
 
 
@@ -50,7 +50,7 @@ def stream_order_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep daily revenue in which each transaction counts once."""
-    job = OrderRevenue(spark, f"{output_folder(spark, output_dir)}/stream_order_revenue")
+    job = OrderRevenue(spark, output_path(spark, output_dir, "stream_order_revenue"))
     return replay(job, web_events(spark, data_dir), upload_time())
 
 
@@ -58,7 +58,7 @@ def stream_promotion_purchases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match each promotion click with the same visitor's next purchase within an hour."""
-    job = PromotionPurchases(spark, f"{output_folder(spark, output_dir)}/stream_promotion_purchases")
+    job = PromotionPurchases(spark, output_path(spark, output_dir, "stream_promotion_purchases"))
     return replay(job, web_events(spark, data_dir), upload_time())
 
 
@@ -66,5 +66,5 @@ def stream_abandoned_baskets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Flag visitors who add to the basket and then neither add again nor buy for an hour."""
-    job = AbandonedBaskets(spark, f"{output_folder(spark, output_dir)}/stream_abandoned_baskets")
+    job = AbandonedBaskets(spark, output_path(spark, output_dir, "stream_abandoned_baskets"))
     return replay(job, web_events(spark, data_dir), upload_time())

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions import events as E
-from shoptrail.functions.times import HOUR, day_of_micros, floor_to, utc_day
+from shoptrail.functions.times import HOUR, day_of_micros, floor_to
 from shoptrail.functions.values import maxima, sums, total, usable
 from shoptrail.sources.scratch import staged
-from shoptrail.sources.tables import Table
+from shoptrail.sources.upserts import KeyedTable
 from shoptrail.streaming.job import StreamJob, lacks_batch
 from shoptrail.vocabulary import STEP_OF_EVENT
 
@@ -26,7 +26,9 @@ class HourlyFunnel(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = Table(spark, f"{folder}/hourly_funnel", partition_by="month")
+        self.counts = KeyedTable(
+            spark, f"{folder}/hourly_funnel", ["hour_start", "funnel_action", "category"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_late = F.coalesce(F.col("event_server_timestamp_offset") > LATENESS_LIMIT, F.lit(False))
@@ -42,14 +44,13 @@ class HourlyFunnel(StreamJob):
                 total(F.when(~is_late, E.item_count())).alias("item_entries"),
                 F.count_if(is_late).alias("too_late"),
             )
-            .withColumn("month", F.trunc(utc_day("hour_start"), "month"))
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(batch, batch.select("hour_start", "funnel_action", "category"))
+        self.counts.upsert(batch, replaced=batch)
 
     def result(self) -> DataFrame:
-        return self.counts.read().drop("month")
+        return self.counts.read()
 
 
 class OrderRevenue(StreamJob):
@@ -59,7 +60,7 @@ class OrderRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.orders = Table(spark, f"{folder}/orders", partition_by="day")
+        self.orders = KeyedTable(spark, f"{folder}/orders", ["transaction_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(E.named("purchase") & usable("ecommerce.transaction_id")).select(
@@ -77,10 +78,10 @@ class OrderRevenue(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(self.orders, batch_id):
             return
+        known = batch.limit(0)
         if self.orders.exists():
-            known = self.orders.read().join(batch, "transaction_id", "left_semi")
-            batch = staged(self.condense(known.unionByName(batch)))
-        self.orders.upsert(batch, batch.select("transaction_id"), batch_id=batch_id)
+            known = staged(self.orders.read().join(batch, "transaction_id", "left_semi"))
+        self.orders.upsert(self.condense(batch.unionByName(known)), known, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Orders and revenue per day, and the reports that were not counted again."""
