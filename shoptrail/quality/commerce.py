@@ -71,9 +71,8 @@ def flight_coverage(events: DataFrame, flights: DataFrame) -> DataFrame:
     """Per promotion, its bookings and the views and clicks inside and outside of them."""
     entries = (
         events.where(E.named("view_promotion", "select_promotion"))
-        .select(
-            "event_name", "event_timestamp", F.explode("items.promotion_name").alias("promotion_name")
-        )
+        .withColumn("promotion_name", F.explode("items.promotion_name"))
+        .select("event_name", "event_timestamp", "promotion_name")
         .dropna(subset="promotion_name")
     )
     checked = with_state_at(entries, _running_flights(flights), "promotion_name", "event_timestamp")

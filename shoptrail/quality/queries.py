@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.functions import events as E
 from shoptrail.jobs.shards import event_table
 from shoptrail.plans.actions import read_hits
-from shoptrail.quality import collection, commerce, sessions
+from shoptrail.quality import collection, commerce, delivery, sessions
 from shoptrail.settings import DEFAULTS, Settings
-from shoptrail.sources.export import product_feed, promotion_flights, web_events
-from shoptrail.sources.tables import output_folder, save_table
+from shoptrail.sources.export import product_feed, promotion_flights, restated_events, web_events
+from shoptrail.sources.tables import output_path, save_table
 
 
 def collection_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,11 +35,28 @@ def missing_upstream_steps(
     return collection.skipped_steps(read_hits(spark, data_dir, settings))
 
 
+def discovery_match_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many discovery actions the same-microsecond rule loses, per method and cause."""
+    return collection.unmatched_discoveries(read_hits(spark, data_dir, settings))
+
+
+def shard_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days it takes until the events of a day have all landed in a shard."""
+    return delivery.arrival_lags(web_events(spark, data_dir))
+
+
+def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and revenue that each re-export would add and drop, to check before merging."""
+    return delivery.export_changes(web_events(spark, data_dir), restated_events(spark, data_dir))
+
+
 def deduplicate_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write `unique_events`, without repeated deliveries, and list the copies that were kept."""
-    table = event_table(spark, f"{output_folder(spark, output_dir)}/unique_events")
+    table = event_table(spark, output_path(spark, output_dir, "unique_events"))
     table.replace(collection.without_repeats(web_events(spark, data_dir)))
     return table.read().select(
         "shard",

@@ -1,14 +1,17 @@
-"""The shop's pages as a graph, drawn from the moves that visitors make between them."""
+"""How visitors get around the shop: the graph of its pages, and the lists on those pages."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import named, page
-from shoptrail.functions.values import sums
+from shoptrail.functions.events import item_fields, named, page
+from shoptrail.functions.values import sums, total, usable
 from shoptrail.operators.graphs import page_rank, shortest_paths
-from shoptrail.operators.joins import with_share
+from shoptrail.operators.joins import lookup, with_share
+from shoptrail.operators.timeline import so_far, with_running
+from shoptrail.plans.actions import visit_events
 from shoptrail.settings import HOME_PAGE
 from shoptrail.sources.scratch import staged
+from shoptrail.vocabulary import VISIT
 
 
 def transitions(events: DataFrame, home_page: str = HOME_PAGE) -> DataFrame:
@@ -33,6 +36,45 @@ def click_depth(events: DataFrame, home_page: str = HOME_PAGE) -> DataFrame:
     return depths.withColumnRenamed("node", "page")
 
 
+def clicks_by_position(events: DataFrame) -> DataFrame:
+    """Impressions and clicks per product list and position in it, counted from 1.
+
+    A click goes to the place where its visit last saw the product, and to none if it never did. Of
+    several places at one microsecond, the greatest list name and then position wins.
+    """
+    product, place = [*VISIT, "item_id"], ["item_list_name", "position"]
+    shown = _listed_items(events, "view_item_list")
+    clicks = staged(
+        _listed_items(events, "select_item")
+        .groupBy(*product, "event_timestamp")
+        .agg(F.count("*").alias("clicks"))
+    )
+    # Most of what is shown is never clicked, and need not pass the window.
+    sightings = lookup(shown, clicks.select(*product).distinct(), product, "left_semi")
+    timeline = clicks.unionByName(sightings.distinct(), allowMissingColumns=True)
+    sighting = F.when(F.isnull("clicks"), F.struct("event_timestamp", *place))
+    credited = (
+        with_running(timeline, product, ["event_timestamp"], seen=so_far(F.max, sighting))
+        .dropna(subset=["clicks", "seen"])
+        .select("seen.item_list_name", "seen.position", "clicks")
+    )
+    return (
+        shown.select(*place)
+        .unionByName(credited, allowMissingColumns=True)
+        .groupBy(*place)
+        .agg(F.count_if(F.isnull("clicks")).alias("impressions"), total("clicks").alias("clicks"))
+        .withColumn("click_rate", F.col("clicks") / F.col("impressions"))
+    )
+
+
+def _listed_items(events: DataFrame, event_name: str) -> DataFrame:
+    entries = visit_events(events.where(named(event_name))).select(
+        *VISIT, "event_timestamp", F.posexplode(item_fields("item_id", "item_list_name"))
+    )
+    placed = entries.selectExpr(*VISIT, "event_timestamp", "col.*", "pos + 1 AS position")
+    return placed.where(usable("item_id"))
+
+
 def _page_graph(events: DataFrame, home_page: str) -> DataFrame:
     """Edges weighted by moves. A page view that was delivered twice is one move."""
     source, target = F.col("source"), F.col("target")

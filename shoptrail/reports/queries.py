@@ -138,6 +138,11 @@ def page_click_depth(
     return navigation.click_depth(web_events(spark, data_dir), settings.home_page)
 
 
+def list_position_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the click rate of a product depends on the list that shows it and its place there."""
+    return navigation.clicks_by_position(web_events(spark, data_dir))
+
+
 def sankey_observed_flows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
