@@ -69,19 +69,23 @@ def product_recommendations(
 def visitor_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Cluster visitors by their mix of discovery methods, and write `segment_centres`."""
+    """Write `visitor_segments` and `segment_centres`: audiences by mix of discovery methods."""
+    folder = output_folder(spark, output_dir)
     mixes = staged(segments.method_mixes(read_hits(spark, data_dir, settings)))
     found = segments.find_segments(mixes)
-    save_table(segments.describe(mixes, found), output_dir, "segment_centres")
-    return segments.assign(mixes, found)
+    save_table(segments.describe(mixes, found), folder, "segment_centres")
+    return save_table(segments.assign(mixes, found), folder, "visitor_segments")
 
 
 def personalization_policy(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """The discovery method to feature for each visitor. Writes `policy` and `policy_quality`."""
+    """Write `featured_methods`: the discovery method to feature for each visitor.
+
+    The learned rules go to `policy`, and their estimated worth on later visits to `policy_quality`.
+    """
     folder = output_folder(spark, output_dir)
     visits = staged(policy.trials(read_hits(spark, data_dir, settings), settings.cutoff))
     learned = save_table(policy.learn(visits.where("is_training")), folder, "policy")
     save_table(policy.evaluate(learned, visits.where("NOT is_training")), folder, "policy_quality")
-    return policy.advise(learned, visits)
+    return save_table(policy.advise(learned, visits), folder, "featured_methods")

@@ -1,7 +1,8 @@
 """What differs from one shop or reporting period to the next."""
 
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,11 +10,16 @@ from pyspark.sql import functions as F
 HOME_PAGE = "https://shop.quillmere.example/"
 
 
+class UnfitInput(ValueError):
+    """A job's settings or input were rejected before it wrote anything."""
+
+
 def shard_date(shard: str) -> date:
     """The day that a daily shard is named after."""
-    if len(shard) != 8 or not shard.isdigit():
-        raise ValueError(f"a daily shard is written YYYYMMDD, got {shard!r}")
-    return datetime.strptime(shard, "%Y%m%d").date()
+    if len(shard) == 8 and shard.isdigit():
+        with suppress(ValueError):
+            return date.fromisoformat(shard)
+    raise UnfitInput(f"a daily shard is a date written YYYYMMDD, got {shard!r}")
 
 
 @dataclass(frozen=True)
@@ -25,7 +31,7 @@ class ShardRange:
 
     def __post_init__(self) -> None:
         if shard_date(self.first) > shard_date(self.last):
-            raise ValueError(f"reversed shard range: {self.first} is after {self.last}")
+            raise UnfitInput(f"reversed shard range: {self.first} is after {self.last}")
 
     def contains(self) -> Column:
         """Row filter. Shards compare as text, which leaves the intraday ones out."""
