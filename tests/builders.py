@@ -155,7 +155,7 @@ def _awkward_event(rng: random.Random) -> dict:
         "total_item_quantity": pick(0, 1, 2, None),
         "transaction_id": pick(*[f"order-{rng.randrange(25)}"] * 5, "", "(not set)", None),
     }
-    source = {"name": pick("spring", "Spring", None), "medium": mostly("cpc"), "source": pick(*"ab")}
+    source = {"name": pick("fall", "Fall", None), "medium": mostly("cpc"), "source": pick(*"ab")}
     return event(
         pick(*STEP_OF_EVENT, *DISCOVERY_EVENTS, "session_start", "page_view", "Purchase"),
         time,

@@ -1,6 +1,8 @@
 """Running SQL definitions in DuckDB, and comparing results as multisets."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +20,19 @@ def defined(data_dir: str, name: str, select: str = "*", rest: str = "") -> pa.T
         return database.sql(f"SELECT {select} FROM ({definition(name)}) {rest}").to_arrow_table()
 
 
+def records(result: DataFrame) -> list[dict]:
+    """The rows as dictionaries."""
+    return result.toArrow().to_pylist()
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with times as microseconds."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
