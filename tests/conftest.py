@@ -54,6 +54,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A data folder of awkward rows only."""
+    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=2, size=600))
+
+
 @pytest.fixture(scope="session")
 def mixed_dir(data_root, tmp_path_factory) -> str:
     """The smallest sample, with awkward rows added."""
