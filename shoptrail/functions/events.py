@@ -10,6 +10,8 @@ from shoptrail.settings import Settings
 SESSION_PARAM = "ga_session_id"
 REVENUE = "ecommerce.purchase_revenue"
 
+_PROBED_ENTRIES = 7
+
 
 def param(key: str, slot: str = "string_value") -> Column:
     """One value slot of the first parameter with this key; null if there is none.
@@ -17,8 +19,7 @@ def param(key: str, slot: str = "string_value") -> Column:
     Searching the key list, unlike a lambda over the entries, stays inside generated code and lets
     the Parquet scan skip the other slots.
     """
-    position = F.array_position(F.col("event_params.key"), key).cast("int")
-    return F.get(F.col(f"event_params.value.{slot}"), position - 1)
+    return F.expr(_search(key, slot))
 
 
 def param_repeats(key: str) -> Column:
@@ -32,8 +33,14 @@ def named(*event_names: str) -> Column:
 
 
 def session_id() -> Column:
-    """The collected session id. One sent as text does not count."""
-    return param(SESSION_PARAM, "int_value")
+    """The collected session id. One sent as text does not count.
+
+    Nearly every query needs it of every event. So the first entries are probed in place, which is
+    about twice as fast as `param`, and only longer lists are searched.
+    """
+    entries = (f"get(event_params, {index})" for index in range(_PROBED_ENTRIES))
+    probes = (f"WHEN {e}.key = '{SESSION_PARAM}' THEN {e}.value.int_value" for e in entries)
+    return F.expr(f"CASE {' '.join(probes)} ELSE {_search(SESSION_PARAM, 'int_value')} END")
 
 
 def event_time() -> Column:
@@ -73,16 +80,22 @@ def session_traits() -> dict[str, Column]:
 
 def discovery_method(settings: Settings) -> Column:
     """The discovery action that an event is, or null. A landing needs a page title."""
-    on_listing = landing_text("page_title").contains(settings.listing_title.lower())
-    on_product = landing_text("page_location").contains(settings.product_url.lower())
+    on_listing = F.lower(param("page_title")).contains(settings.listing_title.lower())
+    on_product = F.lower(param("page_location")).contains(settings.product_url.lower())
+    landing = F.elt(
+        on_listing.cast("int") + 1, F.when(on_product, V.PRODUCT_LANDING), F.lit(V.LISTING_LANDING)
+    )
     return (
         F.when(named("select_promotion"), V.PROMOTION)
         .when(named("view_search_results"), V.SEARCH)
-        .when(on_listing, V.LISTING_LANDING)
-        .when(~on_listing & on_product, V.PRODUCT_LANDING)
+        .when(named("session_start"), landing)
     )
 
 
 def funnel_step() -> Column:
     """The funnel step of an event's items, or null."""
     return translate("event_name", V.STEP_OF_EVENT)
+
+
+def _search(key: str, slot: str) -> str:
+    return f"get(event_params.value.{slot}, int(array_position(event_params.key, {key!r})) - 1)"

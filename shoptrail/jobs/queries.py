@@ -10,10 +10,8 @@ from shoptrail.jobs.backfill import SankeyBackfill
 from shoptrail.jobs.lines import LineStore
 from shoptrail.jobs.publish import Publication
 from shoptrail.jobs.refresh import MaintainedJourney
-from shoptrail.plans.actions import read_hits
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources import export
-from shoptrail.sources.scratch import scratch_scope, staged
 from shoptrail.sources.tables import Table, output_folder, output_path
 
 
@@ -44,9 +42,8 @@ def journey_refresh(
 ) -> DataFrame:
     """Store the journey table if there is none, and bring it up to date with the re-exports."""
     journey = MaintainedJourney(spark, output_path(spark, output_dir, "maintained"), settings)
-    if not journey.hits.exists():
-        with scratch_scope():
-            journey.rebuild(staged(read_hits(spark, data_dir, settings)))
+    if not journey.table.exists():
+        journey.rebuild(export.web_events(spark, data_dir))
     journey.restate(export.restated_events(spark, data_dir))
     return journey.read()
 

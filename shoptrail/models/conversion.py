@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.values import at_step
-from shoptrail.plans.actions import action_hits
+from shoptrail.plans.actions import action_hits, in_visit
 from shoptrail.plans.paths import BOUGHT, LOST, START, path_moves
 from shoptrail.reports.funnel import steps_reached
 from shoptrail.sources.frames import small_frame
@@ -59,8 +59,7 @@ def purchase_odds(hits: DataFrame, penalty: float = 0.0005) -> DataFrame:
         in_time = first_use <= F.coalesce(bought_at, first_use)
         used.append(F.coalesce(in_time, F.lit(False)).alias(method))
     cells = (
-        action_hits(hits)
-        .dropna(subset=list(VISIT))
+        in_visit(action_hits(hits))
         .groupBy(*VISIT)
         .agg(*used, bought_at.isNotNull().alias("bought"))
         .groupBy(*DISCOVERY_METHODS, F.lit(True).alias("intercept"), "bought")

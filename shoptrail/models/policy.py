@@ -14,7 +14,7 @@ from shoptrail.functions.times import midnight
 from shoptrail.functions.values import at_step
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.timeline import earlier, with_running
-from shoptrail.plans.actions import action_hits
+from shoptrail.plans.actions import action_hits, in_visit
 from shoptrail.sources.scratch import staged
 from shoptrail.vocabulary import PURCHASE, VISIT
 
@@ -36,8 +36,7 @@ def trials(hits: DataFrame, cutoff: date) -> DataFrame:
     )
     bought_at = F.when(at_step(PURCHASE), time)
     visits = (
-        action_hits(hits)
-        .dropna(subset=list(VISIT))
+        in_visit(action_hits(hits))
         .groupBy(*VISIT)
         .agg(
             F.min(F.when(F.isnotnull("disco_action"), opening)).alias("opening"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.models import conversion, policy, propensity, recommendations, segments
 from shoptrail.plans.actions import read_hits
-from shoptrail.plans.journey import read_journey
+from shoptrail.plans.journey import read_labelled
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.export import web_events
 from shoptrail.sources.scratch import staged
@@ -19,7 +19,7 @@ def conversion_intervals(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bootstrap intervals that show whether the conversion ranking is more than noise."""
-    return conversion.bootstrap_intervals(read_journey(spark, data_dir, settings))
+    return conversion.bootstrap_intervals(read_labelled(spark, data_dir, settings))
 
 
 def conversion_drivers(
@@ -58,8 +58,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Write `recommendations`, ten new products per visitor, and `recommendation_quality`."""
     folder = output_folder(spark, output_dir)
-    hits = read_hits(spark, data_dir, settings)
-    pairs = staged(recommendations.interactions(hits, settings.cutoff))
+    pairs = staged(recommendations.interactions(web_events(spark, data_dir), settings))
     options = staged(recommendations.candidates(pairs.where("is_training")))
     lists = save_table(recommendations.best_by(options, "score"), folder, "recommendations")
     save_table(recommendations.hit_rates(lists, options, pairs), folder, "recommendation_quality")

@@ -1,81 +1,83 @@
-"""Products to recommend to each visitor, from what visitors with the same products went on to."""
+"""Products to recommend to each visitor, from their taste in categories and what others chose.
 
-from datetime import date
+A visitor is modelled as picking a category, and then a product by its popularity there. Their taste
+is the mix of categories in their history, smoothed towards the whole shop's mix.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import vocabulary as V
+from shoptrail.functions.events import item_fields, named
 from shoptrail.functions.times import midnight
-from shoptrail.functions.values import maxima, total
-from shoptrail.operators.cooccurrence import by_count, top_partners
+from shoptrail.functions.values import maxima, usable
 from shoptrail.operators.joins import expand_range, lookup
 from shoptrail.operators.ranking import top_k, with_position
-from shoptrail.plans.actions import of_known_visitors, product_actions
+from shoptrail.plans.actions import of_known_visitors, reported_events
+from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.scratch import staged
 
 LIST_LENGTH = 10
 
-# The model keeps this many nearest neighbours of each product.
-NEIGHBOURS = 20
-
-# A neighbour weighs the share of a product's visitors who also took to the neighbour. Chance
-# meetings are discounted, and rarely seen products are credited with extra visitors.
-CHANCE_MEETINGS = 0.9
-EXTRA_VISITORS = 10
+# In a visitor's taste, the shop's mix of categories weighs as much as this many own products.
+PRIOR_PRODUCTS = 3
 
 _PAIR = ["user_pseudo_id", "sku"]
 
 
-def interactions(hits: DataFrame, cutoff: date) -> DataFrame:
+def interactions(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The products that each visitor clicked, viewed, saved or bought.
 
-    `is_training` marks those first met before the cutoff. The others were new to the visitor then.
+    `is_training` marks those first met before the cutoff, and only these have a `category`. The
+    others were new to the visitor then.
     """
-    steps = (step for step in V.STEP_COLUMNS if step != V.IMPRESSION)
+    deliberate = (name for name, step in V.STEP_OF_EVENT.items() if step != V.IMPRESSION)
+    is_early = F.col("event_timestamp") < midnight(settings.cutoff)
     return (
-        of_known_visitors(product_actions(hits, *steps))
+        of_known_visitors(reported_events(events, settings))
+        .where(named(*deliberate))
+        .select("*", F.inline(item_fields("item_id", "item_category")).alias("sku", "category"))
+        .where(usable("sku"))
         .groupBy(*_PAIR)
-        .agg((F.unix_micros(F.min("hit_time")) < midnight(cutoff)).alias("is_training"))
+        .agg(
+            F.bool_or(is_early).alias("is_training"),
+            F.max(F.when(is_early, F.col("category"))).alias("category"),
+        )
     )
 
 
 def candidates(history: DataFrame) -> DataFrame:
-    """For staged, distinct visitors and SKUs: new products with their `popularity` and `score`.
+    """For staged `interactions`: each visitor's best new products, with `popularity` and `score`.
 
-    The score is the share of all visitors who took to the product, plus its mean weight as a
-    neighbour of the visitor's products. A product that neighbours none of them can thus only make
-    the list by being among the most popular new ones, so the candidates hold the true top of the
-    whole catalogue without pairing every visitor with every product.
+    Within a category, scores follow popularity. So a product can only make a visitor's list from
+    near the top of a chart: that of the shop, or of a category in their history. Reading each chart
+    down to ten new products gives the true top of the whole catalogue, without pairing every
+    visitor with every product.
     """
-    lengths = staged(history.groupBy("user_pseudo_id").agg(F.count("*").alias("length")))
-    visitors = lengths.agg(F.count("*")).scalar()
-    popularity = history.groupBy("sku").count().select(
-        "sku", (F.col("count") / visitors).alias("popularity")
+    charts = _charts(history)
+    spans = charts.groupBy("chart").agg(
+        F.min("position").alias("top"),
+        F.max("position").alias("bottom"),
+        F.sum("popularity").alias("chart_popularity"),
     )
-    charts = staged(with_position(popularity, [F.desc("popularity"), "sku"]))
-    places = expand_range(lengths, F.lit(1), F.col("length") + LIST_LENGTH, "position")
-    popular = lookup(places, charts, ["position"], "inner").select(*_PAIR)
-
-    weight = (F.col("shared") - CHANCE_MEETINGS) / (F.col("item_baskets") + EXTRA_VISITORS)
-    neighbours = staged(
-        top_partners(history.select(*_PAIR).toDF("basket", "item"), NEIGHBOURS, by_count).select(
-            F.col("item").alias("sku"), "partner", weight.alias("weight")
-        )
+    tastes = lookup(history, charts, ["sku"], "inner").groupBy("user_pseudo_id", "chart").count()
+    deepest = F.least(F.col("top") + F.col("count") + (LIST_LENGTH - 1), "bottom")
+    places = expand_range(
+        lookup(tastes, spans, ["chart"], nulls_match=True), F.col("top"), deepest, "position"
     )
-    related = lookup(lookup(history, lengths, ["user_pseudo_id"]), neighbours, ["sku"], "inner")
-    votes = related.selectExpr("user_pseudo_id", "partner AS sku", "weight / length AS affinity")
 
-    known = history.select(*_PAIR, F.lit(True).alias("is_known"))
-    new = (
-        votes.unionByName(popular, allowMissingColumns=True)
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(total("affinity").alias("affinity"), *maxima("is_known"))
-        .where("is_known IS NULL")
+    own_taste = F.when(F.isnull("chart"), 0).otherwise(F.col("count") / F.col("chart_popularity"))
+    common_taste = PRIOR_PRODUCTS / history.agg(F.count("*")).scalar()
+    score = F.col("popularity") * (own_taste + common_taste)
+    offers = lookup(places, charts.drop("chart"), ["position"], "inner").select(
+        *_PAIR, "popularity", score.alias("score")
     )
-    return lookup(new, charts, ["sku"], "inner").selectExpr(
-        *_PAIR, "popularity", "popularity + affinity AS score"
+    return (
+        offers.unionByName(history.select(*_PAIR), allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(*maxima("popularity", "score"), F.bool_or(F.isnull("score")).alias("is_known"))
+        .where("NOT is_known")
+        .drop("is_known")
     )
 
 
@@ -102,3 +104,16 @@ def hit_rates(lists: DataFrame, options: DataFrame, pairs: DataFrame) -> DataFra
         F.try_divide(F.count("score"), F.count("*")).alias("hit_rate"),
         F.try_divide(F.count("popularity"), F.count("*")).alias("popular_hit_rate"),
     )
+
+
+def _charts(history: DataFrame) -> DataFrame:
+    """Each product's `position` in its category's `chart` and in the shop's, whose name is null.
+
+    Positions run on from one chart to the next.
+    """
+    category = F.coalesce(F.mode("category", deterministic=True), F.lit(""))
+    products = history.groupBy("sku").agg(
+        F.count("*").alias("popularity"), F.array(category, F.lit(None)).alias("chart")
+    )
+    entries = products.withColumn("chart", F.explode("chart"))
+    return staged(with_position(entries, ["chart", F.desc("popularity"), "sku"]))

@@ -91,9 +91,9 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with a `component` that it shares with all nodes connected to it.
 
-    Every node merges into the neighbour that comes first in a pseudo-random order. That shrinks the
-    graph by a constant factor, so that even a long chain takes only logarithmically many passes
-    (randomised contraction, Bögeholz et al. 2020).
+    Every node points to the neighbour that comes first in a pseudo-random order, and merges into
+    the node three such steps away. That shrinks the graph by a constant factor, so that even a long
+    chain takes only logarithmically many passes (randomised contraction, Bögeholz et al. 2020).
     """
     remaining, merges = staged(edges.select("source", "target").distinct()), []
     while not merges or not remaining.isEmpty():
@@ -104,15 +104,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = remaining.select(
             F.explode(F.array("source", "target")).alias("node"), F.least(*drawn).alias("first")
         )
-        merge = staged(ends.groupBy("node").agg(F.min("first")["node"].alias("component")))
+        choices = staged(ends.groupBy("node").agg(F.min("first")["node"].alias("component")))
+        merge = staged(_renamed(_renamed(choices, "component", choices), "component", choices))
         merges.append(merge)
         contracted = _renamed(_renamed(remaining, "source", merge), "target", merge)
         remaining = staged(contracted.where("source != target").distinct())
 
     components = merges.pop()
     for merge in reversed(merges):
-        components = staged(_renamed(merge, "component", components))
-    return components
+        components = _renamed(merge, "component", components)
+    return staged(components)
 
 
 def _with_loops(edges: DataFrame) -> DataFrame:

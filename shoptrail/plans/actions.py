@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail import vocabulary as V
 from shoptrail.functions import events as E
 from shoptrail.functions.values import usable
+from shoptrail.operators.columns import computed_once
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.export import web_events
 
@@ -92,11 +93,6 @@ def read_hits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return to_hits(web_events(spark, data_dir), settings)
 
 
-def is_discovery() -> Column:
-    """Whether a hit is a discovery action. The test of the name can be pushed into the scan."""
-    return E.named(*V.DISCOVERY_EVENTS) & F.col("disco_action").isNotNull()
-
-
 def is_funnel() -> Column:
     """Whether a hit is a funnel event with at least one item."""
     return E.named(*V.STEP_OF_EVENT) & (F.size("skus") > 0)
@@ -104,12 +100,16 @@ def is_funnel() -> Column:
 
 def action_hits(hits: DataFrame) -> DataFrame:
     """The hits that are discovery actions or funnel events."""
-    return hits.where(is_discovery() | is_funnel())
+    candidates = hits.where(E.named(*V.DISCOVERY_EVENTS) | is_funnel())
+    return computed_once(candidates, "disco_action").where(
+        "disco_action IS NOT NULL OR funnel_action IS NOT NULL"
+    )
 
 
 def discoveries(hits: DataFrame) -> DataFrame:
     """One row per discovery action."""
-    return hits.where(is_discovery()).select(
+    candidates = computed_once(hits.where(E.named(*V.DISCOVERY_EVENTS)), "disco_action")
+    return candidates.where("disco_action IS NOT NULL").select(
         "user_pseudo_id", "session_id", "hit_time", "disco_action"
     )
 
@@ -123,7 +123,7 @@ def funnel_events(hits: DataFrame) -> DataFrame:
 
 def in_session(rows: DataFrame) -> DataFrame:
     """The rows that have a session id."""
-    return rows.where(F.col("session_id").isNotNull())
+    return computed_once(rows, "session_id").where("session_id IS NOT NULL")
 
 
 def of_known_visitors(rows: DataFrame) -> DataFrame:
@@ -131,6 +131,11 @@ def of_known_visitors(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("user_pseudo_id").isNotNull())
 
 
+def in_visit(rows: DataFrame) -> DataFrame:
+    """The rows that have both a visitor id and a session id."""
+    return in_session(of_known_visitors(rows))
+
+
 def per_item(rows: DataFrame) -> DataFrame:
     """One row per entry of `skus`, as `sku`."""
     return rows.withColumn("sku", F.explode("skus")).drop("skus")
@@ -163,4 +168,4 @@ def action_log(hits: DataFrame) -> DataFrame:
 
 def visit_events(events: DataFrame) -> DataFrame:
     """The events of all shards that belong to a visit, with their `session_id`."""
-    return in_session(of_known_visitors(events).withColumn("session_id", E.session_id()))
+    return in_visit(events.withColumn("session_id", E.session_id()))

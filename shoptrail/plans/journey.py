@@ -15,6 +15,7 @@ from shoptrail.plans.actions import (
     funnel_events,
     in_session,
     per_item,
+    read_hits,
     to_hits,
 )
 from shoptrail.plans.attribution import SESSION, label_funnel_events
@@ -58,18 +59,26 @@ def read_journey(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return build_journey(web_events(spark, data_dir), settings)
 
 
+def read_labelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The journey rows of a data folder, without step columns, traits and purchase totals."""
+    hits = read_hits(spark, data_dir, settings)
+    session = _session_key(settings.user_scoped)
+    return per_item(label_funnel_events(funnel_events(hits), discoveries(hits), session))
+
+
 def journey_from_hits(hits: DataFrame, found: DataFrame, user_scoped: bool = False) -> DataFrame:
     """The journey rows of the sessions in `hits`, given the discovery history of their visitors.
 
     Traits and purchase totals are unique per key, so Spark drops their scans and joins from any
     query that does not use their columns.
     """
-    session = VISIT if user_scoped else SESSION
+    session = _session_key(user_scoped)
     labelled = label_funnel_events(funnel_events(hits), found, session)
     # Joining on the day as well spreads a session that never ends over many tasks.
     traits = _daily_traits(hits, session)
     described = lookup(_with_day(labelled), traits, [*session, "day"], nulls_match=user_scoped)
-    bought = purchase_totals(hits, session).withColumnRenamed("item_id", "sku").dropna(subset="sku")
+    totals = purchase_totals(in_session(hits), session)
+    bought = totals.withColumnRenamed("item_id", "sku").dropna(subset="sku")
     rows = lookup(per_item(described), bought, [*session, "sku"], nulls_match=user_scoped)
     step_columns = (
         F.when(at_step(step), F.col("session_id")).alias(name)
@@ -96,6 +105,10 @@ def revenue_on_other_steps(journey: DataFrame) -> DataFrame:
     )
 
 
+def _session_key(user_scoped: bool) -> Sequence[str]:
+    return VISIT if user_scoped else SESSION
+
+
 def _daily_traits(hits: DataFrame, session: Sequence[str]) -> DataFrame:
     """The traits of the whole session, once for each day on which it has events."""
     days = session_attributes(_with_day(in_session(hits)), [*session, "day"])

@@ -8,7 +8,7 @@ from shoptrail.plans.actions import read_hits
 from shoptrail.quality import collection, commerce, delivery, sessions
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.export import product_feed, promotion_flights, restated_events, web_events
-from shoptrail.sources.tables import output_path, save_table
+from shoptrail.sources.tables import gathered, output_path, save_table
 
 
 def collection_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def deduplicate_events(
 ) -> DataFrame:
     """Write `unique_events`, without repeated deliveries, and list the copies that were kept."""
     table = event_table(spark, output_path(spark, output_dir, "unique_events"))
-    table.replace(collection.without_repeats(web_events(spark, data_dir)))
+    table.replace(gathered(collection.without_repeats(web_events(spark, data_dir)), "shard"))
     return table.read().select(
         "shard",
         "user_pseudo_id",

@@ -12,7 +12,7 @@ from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import MEDIAN, distribution, quantile
 from shoptrail.operators.sequences import pattern_counts, timelines
 from shoptrail.operators.timeline import later, with_running
-from shoptrail.plans.actions import action_hits, in_session, product_actions
+from shoptrail.plans.actions import action_hits, in_session, in_visit, product_actions
 from shoptrail.plans.last_touch import carry_last_touch, with_last_touch
 from shoptrail.sources.scratch import staged
 
@@ -44,7 +44,7 @@ def view_to_purchase_chains(hits: DataFrame) -> DataFrame:
     chain = [*V.VISIT, "sku"]
     # One row for each basket addition of a chain, and one for its views and purchases.
     parts = staged(
-        in_session(product_actions(hits, V.PRODUCT_VIEW, V.BASKET, V.PURCHASE))
+        product_actions(in_session(hits), V.PRODUCT_VIEW, V.BASKET, V.PURCHASE)
         .groupBy(*chain, _time_at(V.BASKET).alias("added_at"))
         .agg(
             F.min(_time_at(V.PRODUCT_VIEW)).alias("hit_time"),
@@ -105,14 +105,10 @@ def common_sequences(
 ) -> DataFrame:
     """The sequences of two or more actions that at least `min_support` of the visits contain."""
     symbols = [*V.DISCOVERY_METHODS, *V.STEP_COLUMNS]
-    actions = (
-        action_hits(hits)
-        .dropna(subset=list(V.VISIT))
-        .select(
-            *V.VISIT,
-            F.unix_micros("hit_time").alias("time"),
-            F.coalesce("disco_action", "funnel_action").alias("symbol"),
-        )
+    actions = in_visit(action_hits(hits)).select(
+        *V.VISIT,
+        F.unix_micros("hit_time").alias("time"),
+        F.coalesce("disco_action", "funnel_action").alias("symbol"),
     )
     visits = staged(timelines(actions, V.VISIT, symbols, max_length))
     all_visits = visits.agg(F.sum("count")).scalar()

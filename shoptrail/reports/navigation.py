@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import item_fields, named, page
 from shoptrail.functions.values import sums, total, usable
+from shoptrail.operators.columns import computed_once
 from shoptrail.operators.graphs import page_rank, shortest_paths
 from shoptrail.operators.joins import lookup, with_share
 from shoptrail.operators.timeline import so_far, with_running
@@ -84,6 +85,6 @@ def _page_graph(events: DataFrame, home_page: str) -> DataFrame:
         "user_pseudo_id",
         "event_timestamp",
     )
-    within_shop = source.startswith(home_page) & target.startswith(home_page)
-    moves = views.where(within_shop & (source != target)).distinct()
+    is_move = source.startswith(home_page) & target.startswith(home_page) & (source != target)
+    moves = computed_once(views, "source", "target").where(is_move).distinct()
     return staged(moves.groupBy("source", "target").agg(F.count("*").alias("weight")))

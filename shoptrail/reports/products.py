@@ -10,7 +10,7 @@ from shoptrail.operators.cooccurrence import by_cosine, by_count, cosine, top_pa
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_k
 from shoptrail.operators.timeline import from_here, with_running
-from shoptrail.plans.actions import product_actions, visit_events
+from shoptrail.plans.actions import in_visit, product_actions, visit_events
 from shoptrail.reports.funnel import STEP_SESSIONS, conversion_rate, funnel_counts
 from shoptrail.sources.scratch import staged
 from shoptrail.vocabulary import BASKET, PURCHASE, VISIT, WISHLIST
@@ -88,8 +88,7 @@ def save_outcomes(hits: DataFrame) -> DataFrame:
     """Per product, how many wishlist and basket additions were bought, recovered or abandoned."""
     is_purchase, time = at_step(PURCHASE), F.unix_micros("hit_time")
     moments = staged(
-        product_actions(hits, WISHLIST, BASKET, PURCHASE)
-        .dropna(subset=list(VISIT))
+        product_actions(in_visit(hits), WISHLIST, BASKET, PURCHASE)
         .groupBy(*VISIT, "sku", "funnel_action", F.when(is_purchase, time).alias("bought_at"))
         .agg(F.min(time).alias("time"))
     )
@@ -99,14 +98,14 @@ def save_outcomes(hits: DataFrame) -> DataFrame:
         ["time"],
         next_purchase=from_here(F.min, F.col("bought_at")),
     ).where(~is_purchase)
-    in_visit = moments.where(is_purchase).groupBy(*VISIT, "sku").agg(F.max("time").alias("last"))
+    purchases = moments.where(is_purchase).groupBy(*VISIT, "sku").agg(F.max("time").alias("last"))
     outcome = (
         F.when(F.col("last") >= F.col("time"), "bought")
         .when(F.col("next_purchase") - F.col("time") <= RECOVERY_TIME, "recovered")
         .otherwise("abandoned")
     )
     return (
-        lookup(saves, in_visit, [*VISIT, "sku"])
+        lookup(saves, purchases, [*VISIT, "sku"])
         .groupBy("sku", "funnel_action")
         .agg(
             F.count("*").alias("saves"),

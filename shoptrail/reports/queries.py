@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.plans.actions import read_hits
 from shoptrail.plans.catalogue import current_products
-from shoptrail.plans.journey import read_journey
+from shoptrail.plans.journey import read_journey, read_labelled
 from shoptrail.plans.orders import build_orders
 from shoptrail.reports import credit, discovery, flows, marketing, navigation, products, visitors
 from shoptrail.settings import DEFAULTS, Settings
@@ -16,21 +16,21 @@ def discovery_volume(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Which discovery method is behind the most activity."""
-    return discovery.volume(read_journey(spark, data_dir, settings))
+    return discovery.volume(read_labelled(spark, data_dir, settings))
 
 
 def discovery_funnel(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The sessions that reach each of the six funnel steps, by discovery method."""
-    return discovery.step_sessions(read_journey(spark, data_dir, settings))
+    return discovery.step_sessions(read_labelled(spark, data_dir, settings))
 
 
 def discovery_conversion(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Which discovery method turns product views into purchases best."""
-    return discovery.conversion(read_journey(spark, data_dir, settings))
+    return discovery.conversion(read_labelled(spark, data_dir, settings))
 
 
 def discovery_revenue_per_unit(
@@ -44,7 +44,7 @@ def discovery_weekly_trend(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Product views and conversion per discovery method from week to week."""
-    return discovery.weekly_trend(read_journey(spark, data_dir, settings))
+    return discovery.weekly_trend(read_labelled(spark, data_dir, settings))
 
 
 def dashboard_cube(
@@ -57,20 +57,20 @@ def dashboard_cube(
 
 def product_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The funnel of each product, by discovery method."""
-    return products.funnel_by_product(read_journey(spark, data_dir, settings))
+    return products.funnel_by_product(read_labelled(spark, data_dir, settings))
 
 
 def category_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The funnel down the catalogue hierarchy, with subtotals, by discovery method."""
     catalogue = current_products(product_feed(spark, data_dir))
-    return products.funnel_by_category(read_journey(spark, data_dir, settings), catalogue)
+    return products.funnel_by_category(read_labelled(spark, data_dir, settings), catalogue)
 
 
 def top_products_by_discovery(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The ten best-selling products of each discovery method."""
-    return products.best_sellers(read_journey(spark, data_dir, settings))
+    return products.best_sellers(read_labelled(spark, data_dir, settings))
 
 
 def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

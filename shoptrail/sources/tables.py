@@ -11,6 +11,7 @@ The same file carries a job's notes on its progress, so that data and bookkeepin
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -45,6 +46,9 @@ class Table:
         partition_by: A column without nulls whose values get a folder each. Partitions are named
             by that value as text.
         sort_by: The order of rows within the files of a partitioned table.
+
+    Rows are written from the tasks that hold them, which suits rows that arrive by day or shard.
+    Pass those that were shuffled through `gathered` first.
     """
 
     def __init__(
@@ -75,9 +79,11 @@ class Table:
     def partitions(self) -> set[str]:
         return {_partition_of(folder) for folder in self.version().folders}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, optionally of some partitions only. Later writes do not affect them."""
-        version = self.version()
+    def read(
+        self, partitions: Collection[str] | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """The rows, by default of all partitions and as of now. Later writes do not affect them."""
+        version = version or self.version()
         if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(version.schema)
@@ -104,6 +110,12 @@ class Table:
         """Drop the named partitions and add `rows`."""
         self._commit(self.version(), rows, partitions, notes)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        folders = Counter(map(_partition_of, self.version().folders))
+        if scattered := [partition for partition, count in folders.items() if count > 1]:
+            self.replace_partitions(self.read(scattered), scattered)
+
     def expose(self, view: str) -> None:
         """Point a catalog view at the current rows, for SQL users and dashboard tools."""
         version = self.version()
@@ -137,9 +149,7 @@ class Table:
         """Write rows where no reader looks yet, and return the folders that hold them."""
         writer = rows.write
         if self.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            balanced = rows.hint("rebalance", self.partition_by)
-            ordered = balanced.sortWithinPartitions(self.partition_by, *self.sort_by)
+            ordered = rows.sortWithinPartitions(self.partition_by, *self.sort_by)
             writer = ordered.write.partitionBy(self.partition_by)
         target = NewFolder(self.spark, self._data, "write=w")
         try:
@@ -152,6 +162,11 @@ class Table:
         return [f"{target.name}/{name}" for name in target.names()]
 
 
+def gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Move rows so that a small partition becomes one file, and a large one many."""
+    return rows.hint("rebalance", column)
+
+
 def partition_names(rows: DataFrame, column: str) -> set[str]:
     """The distinct values of a column of days or shards, as text."""
     return {row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()}
@@ -175,5 +190,5 @@ def save_table(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
 
 
 def _partition_of(folder: str) -> str:
-    value = folder.rpartition("=")[2]
+    value = folder.partition("/")[2].partition("=")[2]
     return "" if value == _BLANK_PARTITION else unquote(value)

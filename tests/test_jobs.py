@@ -130,7 +130,7 @@ def test_a_dropped_search_relabels_a_shared_session_on_another_day(spark, tmp_pa
     assert_rows(affected, [(1,), (3,)])
 
     journey = MaintainedJourney(spark, tmp_path)
-    journey.rebuild(hits)
+    journey.rebuild(export.web_events(spark, data_dir))
     with stopped_at("hits"):
         journey.restate(export.restated_events(spark, data_dir))
     for _ in range(2):

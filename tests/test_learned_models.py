@@ -10,9 +10,10 @@ import pytest
 
 from shoptrail import Table
 from shoptrail.functions.times import DAY, HOUR
-from shoptrail.models import propensity, queries, segments
+from shoptrail.models import propensity, queries, recommendations, segments
 from shoptrail.settings import DEFAULTS
 from shoptrail.sources.frames import small_frame
+from shoptrail.sources.scratch import staged
 from tests.builders import as_frame, event, write_folder
 from tests.results import assert_rows, defined, records, rows_of
 
@@ -114,6 +115,30 @@ def test_recommendations_hold_their_own_against_best_sellers(spark, data_root, t
     )
 
 
+def test_the_charts_lead_to_the_true_top_of_the_whole_catalogue(spark):
+    rng = random.Random(9)
+    category_of = {f"P{number:02}": rng.choice(["a", "a", "b", "c", None]) for number in range(80)}
+    known = {
+        f"u{number}": set(rng.choices(list(category_of), range(80, 0, -1), k=length))
+        for number, length in enumerate([1, 2, 5, 20] * 10 + [300])
+    }
+    rows = [(visitor, sku, category_of[sku]) for visitor, skus in known.items() for sku in skus]
+    visitors, in_category = Counter(row[1] for row in rows), Counter(row[2] for row in rows)
+
+    def score(visitor, sku):
+        own = sum(category_of[other] == category_of[sku] for other in known[visitor])
+        taste = own / in_category[category_of[sku]] + recommendations.PRIOR_PRODUCTS / len(rows)
+        return visitors[sku] * taste
+
+    def best(visitor):
+        ranked = sorted((-score(visitor, sku), sku) for sku in set(visitors) - known[visitor])
+        return [(visitor, place, sku, -loss) for place, (loss, sku) in enumerate(ranked[:10], 1)]
+
+    history = staged(small_frame(spark, rows, "user_pseudo_id string, sku string, category string"))
+    lists = recommendations.best_by(recommendations.candidates(history), "score")
+    assert_rows(lists, [row for visitor in known for row in best(visitor)])
+
+
 def test_recommendations_from_a_small_catalogue_list_all_that_is_new(spark, awkward_dir):
     known = products_by_visitor(awkward_dir, "<")
     assert checked_lists(queries.product_recommendations(spark, awkward_dir), known)
