@@ -15,14 +15,22 @@ from shoptrail.sources.tables import save_table
 def approx_funnel_sessions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimated sessions and visitors per discovery method, funnel step and device."""
+    """Estimated sessions and visitors per discovery method, funnel step and device.
+
+    Actions are exact. The distinct counts come from HyperLogLog sketches with a standard error of
+    0.8%.
+    """
     return audiences.funnel_audiences(read_journey(spark, data_dir, settings))
 
 
 def approx_rolling_reach(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `reach_sketches`, and estimate from it each step's visitors over 1, 7 and 28 days."""
+    """Write `reach_sketches`, and estimate from it each step's visitors over 1, 7 and 28 days.
+
+    The table has one small sketch per UTC day and step. Sketches merge, so any other span can be
+    answered without the events.
+    """
     sketches = audiences.daily_sketches(read_hits(spark, data_dir, settings))
     return audiences.rolling_reach(save_table(sketches, output_dir, "reach_sketches"))
 
@@ -30,19 +38,31 @@ def approx_rolling_reach(
 def approx_discovery_overlap(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """An estimate of how far the audiences of the discovery methods overlap."""
+    """An estimate of how far the audiences of the discovery methods overlap.
+
+    For each pair of methods, theta sketches give the visitors of either one, of both, and of the
+    two together.
+    """
     return audiences.audience_overlap(read_hits(spark, data_dir, settings))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of prices at each funnel event, to see where dear products drop out."""
+    """The estimated spread of prices at each funnel event, to see where dear products drop out.
+
+    Gives four quantiles of the finite prices per event name and item category, over all shards.
+    Each is a price that really occurred.
+    """
     return items.price_quantiles(web_events(spark, data_dir))
 
 
 def approx_dominant_skus(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The products that take up half a percent or more of a funnel step."""
+    """The products that take up half a percent or more of a funnel step.
+
+    None of them is missed. Products just below that share may be listed too, as counts can be off
+    by a twentieth of a percent of the step.
+    """
     return items.dominant_products(read_hits(spark, data_dir, settings))
 
 
@@ -53,7 +73,11 @@ def visitor_sample(
     rate: float = 0.1,
     seed: int = 0,
 ) -> DataFrame:
-    """Write `sampled_events`, all events of a repeatable share of the visitors, and list these."""
+    """Write `sampled_events`, all events of a repeatable share of the visitors, and list these.
+
+    Visitors are kept whole, so funnels and paths can be explored on the sample. Who is drawn
+    depends only on the id and `seed`.
+    """
     sample = audiences.sample_visitors(web_events(spark, data_dir), rate, seed)
     return (
         save_table(sample, output_dir, "sampled_events")

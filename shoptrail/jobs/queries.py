@@ -18,7 +18,12 @@ from shoptrail.sources.tables import Table, output_folder, output_path
 def publish_report_tables(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish both report tables in two runs, the second resuming the first; return the totals."""
+    """Publish both report tables in two runs, the second resuming the first; return the totals.
+
+    The first run stops after the journey table. The second skips it, adds the Sankey table, and
+    marks the publication complete only if actions, units and revenue agree between the two. The
+    `publish` command does the same in one go.
+    """
     source, folder = export.events_path(data_dir), output_folder(spark, output_dir)
     Publication(spark, source, folder, settings).run(max_tables=1)
     resumed = Publication(spark, source, folder, settings)
@@ -29,7 +34,11 @@ def publish_report_tables(
 def sankey_daily_backfill(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Backfill `sankey_daily` in two runs, the second resuming after the first chunk of days."""
+    """Backfill `sankey_daily` in two runs, the second resuming after the first chunk of days.
+
+    This is the Sankey table split by the UTC day of the action, for dashboards with a date filter.
+    Labels and totals come from the whole period, so the days add up to `sankey_table`.
+    """
     source, folder = export.events_path(data_dir), output_folder(spark, output_dir)
     SankeyBackfill(spark, source, folder, settings).run(max_chunks=1)
     resumed = SankeyBackfill(spark, source, folder, settings)
@@ -40,7 +49,11 @@ def sankey_daily_backfill(
 def journey_refresh(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the journey table if there is none, and bring it up to date with the re-exports."""
+    """Store the journey table if there is none, and bring it up to date with the re-exports.
+
+    Only sessions that a changed event can reach are recomputed, yet the rows equal those of a full
+    rebuild from the merged events.
+    """
     journey = MaintainedJourney(spark, output_path(spark, output_dir, "maintained"), settings)
     if not journey.table.exists():
         journey.rebuild(export.web_events(spark, data_dir))
@@ -51,7 +64,11 @@ def journey_refresh(
 def shard_range_scan(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `event_shards`, with one folder per shard, and summarise the shards in range."""
+    """Write `event_shards`, with one folder per shard, and summarise the shards in range.
+
+    Folders outside the range are not read. `other_day_events` counts the late arrivals that a shard
+    holds for another date.
+    """
     table = shards.event_table(spark, output_path(spark, output_dir, "event_shards"))
     table.replace(export.web_events(spark, data_dir))
     return shards.shard_contents(table.read().where(settings.shards.contains()))
@@ -60,7 +77,11 @@ def shard_range_scan(
 def merge_restated_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep `merged_events`, in which each shard holds its newest export, and summarise it."""
+    """Keep `merged_events`, in which each shard holds its newest export, and summarise it.
+
+    An export replaces its whole shard, unless the table already holds one as new. `exported_at` is
+    null for shards that were never replaced.
+    """
     table = shards.event_table(spark, output_path(spark, output_dir, "merged_events"))
     if not table.exists():
         shards.store_first_export(table, export.web_events(spark, data_dir))
@@ -71,7 +92,11 @@ def merge_restated_shards(
 def intraday_fallback(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `current_events`, with intraday shards only for days that lack a daily one."""
+    """Write `current_events`, with intraday shards only for days that lack a daily one.
+
+    The summary has one row per day: its `source`, its figures, and the provisional rows that a
+    daily shard `superseded`.
+    """
     events = export.web_events(spark, data_dir)
     table = shards.event_table(spark, output_path(spark, output_dir, "current_events"), "day")
     table.replace(shards.current_events(events))
@@ -81,7 +106,12 @@ def intraday_fallback(
 def load_export_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the JSON lines into `events` or `quarantine`, and list what became of each."""
+    """Load the JSON lines into `events` or `quarantine`, and list what became of each.
+
+    A line is `malformed` unless it is one JSON object, and `invalid` if that does not fit the event
+    schema. Both kinds keep their text in the quarantine. Lines that an earlier run stored are
+    skipped.
+    """
     store = LineStore(spark, output_folder(spark, output_dir))
     store.load(export.export_lines(spark, data_dir))
     return store.outcomes().select(
@@ -100,7 +130,11 @@ def load_export_lines(
 def product_feed_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the catalogue's change log to `products`, batch by batch, and list the products."""
+    """Apply the catalogue's change log to `products`, batch by batch, and list the products.
+
+    The revision that takes effect last wins, whenever it arrives. If that is a deletion, the
+    product is gone.
+    """
     table = Table(spark, output_path(spark, output_dir, "products"))
     products.apply_feed(table, export.product_feed(spark, data_dir))
     return products.read_products(table)

@@ -18,28 +18,44 @@ from shoptrail.sources.tables import output_folder, save_table
 def conversion_intervals(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bootstrap intervals that show whether the conversion ranking is more than noise."""
+    """Bootstrap intervals that show whether the conversion ranking is more than noise.
+
+    Per method, the rate is the share of viewing sessions that also bought under that method. `low`
+    and `high` bound its 95% percentile interval.
+    """
     return conversion.bootstrap_intervals(read_labelled(spark, data_dir, settings))
 
 
 def conversion_drivers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How each discovery method changes the odds of a purchase, with the others held fixed."""
+    """How each discovery method changes the odds of a purchase, with the others held fixed.
+
+    The odds ratios come from a lightly penalised logistic regression over visits. They are null
+    unless some visits bought and some did not.
+    """
     return conversion.purchase_odds(read_hits(spark, data_dir, settings))
 
 
 def markov_attribution(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Buyers credited to discovery methods by how far conversion would fall without each."""
+    """Buyers credited to discovery methods by how far conversion would fall without each.
+
+    Visitors' paths through the methods form a Markov chain. A method's `removal_effect` is the part
+    of the buying rate that is lost when entering it ends the path.
+    """
     return conversion.removal_effects(read_hits(spark, data_dir, settings))
 
 
 def purchase_propensity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn and save a purchase model, score the later visits, and write `propensity_quality`."""
+    """Learn and save a purchase model, score the later visits, and write `propensity_quality`.
+
+    A visit is scored at its first product view, from what was known by then. Training ends at
+    `settings.cutoff`; the scores, made with the reloaded model, go to `propensity_scores`.
+    """
     folder = output_folder(spark, output_dir)
     model_path = f"{folder}/propensity_models/{uuid4().hex}"
     visits = staged(propensity.viewing_visits(web_events(spark, data_dir), settings.cutoff))
@@ -56,7 +72,11 @@ def purchase_propensity(
 def product_recommendations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `recommendations`, ten new products per visitor, and `recommendation_quality`."""
+    """Write `recommendations`, ten new products per visitor, and `recommendation_quality`.
+
+    Lists are learned from before `settings.cutoff`. The quality table has the share of returning
+    visitors who later took to a listed product, beside that for the best sellers.
+    """
     folder = output_folder(spark, output_dir)
     pairs = staged(recommendations.interactions(web_events(spark, data_dir), settings))
     options = staged(recommendations.candidates(pairs.where("is_training")))
@@ -68,7 +88,11 @@ def product_recommendations(
 def visitor_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `visitor_segments` and `segment_centres`: audiences by mix of discovery methods."""
+    """Write `visitor_segments` and `segment_centres`: audiences by mix of discovery methods.
+
+    Visitors are clustered into four segments by each method's share of their discovery actions.
+    Segment 0 is the largest.
+    """
     folder = output_folder(spark, output_dir)
     mixes = staged(segments.method_mixes(read_hits(spark, data_dir, settings)))
     found = segments.find_segments(mixes)

@@ -9,6 +9,7 @@ from shoptrail.functions.values import usable
 from shoptrail.operators.columns import computed_once
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.export import web_events
+from shoptrail.sources.scratch import staged
 
 TRAITS = ("category", "region", "city", "source_medium", "campaign_name")
 
@@ -106,6 +107,11 @@ def action_hits(hits: DataFrame) -> DataFrame:
     )
 
 
+def staged_actions(hits: DataFrame) -> DataFrame:
+    """The action hits as a flat copy, for plans that would otherwise scan the export many times."""
+    return staged(action_hits(hits).drop("shard", *TRAITS))
+
+
 def discoveries(hits: DataFrame) -> DataFrame:
     """One row per discovery action."""
     candidates = computed_once(hits.where(E.named(*V.DISCOVERY_EVENTS)), "disco_action")

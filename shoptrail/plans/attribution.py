@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.values import translate
 from shoptrail.operators.joins import expand_range, lookup
 from shoptrail.operators.timeline import so_far, with_running
-from shoptrail.plans.actions import discoveries, funnel_events, in_session, per_item
+from shoptrail.plans.actions import discoveries, funnel_events, in_session, per_item, staged_actions
 from shoptrail.sources.scratch import staged
 from shoptrail.vocabulary import DISCOVERY_METHODS, NAVIGATION
 
@@ -49,7 +49,8 @@ def ranked_funnel(hits: DataFrame) -> DataFrame:
 
     An action that meets several discovery actions comes once for each of them.
     """
-    ranked = _with_rank(funnel_events(hits), _session_numbers(discoveries(hits)), SESSION)
+    actions = staged_actions(hits)
+    ranked = _with_rank(funnel_events(actions), _session_numbers(discoveries(actions)), SESSION)
     return _action_rows(ranked, "lvl_1_rank")
 
 

@@ -16,6 +16,7 @@ from shoptrail.plans.actions import (
     in_session,
     per_item,
     read_hits,
+    staged_actions,
     to_hits,
 )
 from shoptrail.plans.attribution import SESSION, label_funnel_events
@@ -51,7 +52,8 @@ def purchase_totals(hits: DataFrame, session: Sequence[str] = SESSION) -> DataFr
 def build_journey(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The journey rows of the reporting period, from raw events."""
     hits = to_hits(events, settings)
-    return journey_from_hits(hits, discoveries(hits), settings.user_scoped)
+    actions = staged_actions(hits)
+    return assemble_journey(hits, actions, discoveries(actions), settings.user_scoped)
 
 
 def read_journey(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,23 +63,30 @@ def read_journey(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def read_labelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The journey rows of a data folder, without step columns, traits and purchase totals."""
-    hits = read_hits(spark, data_dir, settings)
+    actions = staged_actions(read_hits(spark, data_dir, settings))
     session = _session_key(settings.user_scoped)
-    return per_item(label_funnel_events(funnel_events(hits), discoveries(hits), session))
+    return per_item(label_funnel_events(funnel_events(actions), discoveries(actions), session))
 
 
-def journey_from_hits(hits: DataFrame, found: DataFrame, user_scoped: bool = False) -> DataFrame:
-    """The journey rows of the sessions in `hits`, given the discovery history of their visitors.
+def assemble_journey(
+    hits: DataFrame, actions: DataFrame, found: DataFrame, user_scoped: bool = False
+) -> DataFrame:
+    """The journey rows of some sessions.
 
     Traits and purchase totals are unique per key, so Spark drops their scans and joins from any
     query that does not use their columns.
+
+    Args:
+        hits: All hits of the sessions, which give them their traits.
+        actions: At least the funnel events among those hits.
+        found: The whole discovery history of the sessions' visitors.
     """
     session = _session_key(user_scoped)
-    labelled = label_funnel_events(funnel_events(hits), found, session)
+    labelled = label_funnel_events(funnel_events(actions), found, session)
     # Joining on the day as well spreads a session that never ends over many tasks.
     traits = _daily_traits(hits, session)
     described = lookup(_with_day(labelled), traits, [*session, "day"], nulls_match=user_scoped)
-    totals = purchase_totals(in_session(hits), session)
+    totals = purchase_totals(actions, session)
     bought = totals.withColumnRenamed("item_id", "sku").dropna(subset="sku")
     rows = lookup(per_item(described), bought, [*session, "sku"], nulls_match=user_scoped)
     step_columns = (

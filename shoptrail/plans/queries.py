@@ -16,7 +16,13 @@ from shoptrail.sources.tables import save_table
 def journey_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `journey_grouped`: every item action with the discovery method behind it."""
+    """Write `journey_grouped`: every item action with the discovery method behind it.
+
+    A row is one item of a funnel event that has a session id. It carries the label that the
+    same-microsecond rule gives it (see `plans.attribution`), its session's device, place and
+    channel, and what the session spent on that product. The table is sorted by session and time,
+    and replaces its predecessor only once it is complete.
+    """
     rows = journey.read_journey(spark, data_dir, settings)
     return save_table(rows.orderBy(*journey.ROW_ORDER), output_dir, journey.TABLE_NAME)
 
@@ -24,7 +30,11 @@ def journey_table(
 def journey_user_scoped(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `journey_user_scoped`, in which visitors who share a session id stay apart."""
+    """Write `journey_user_scoped`, in which visitors who share a session id stay apart.
+
+    The rules are those of `journey_table`, but labels, traits and purchases belong to a visitor's
+    own share of a session id. Events without a visitor count as one visitor.
+    """
     rows = journey.read_journey(spark, data_dir, replace(settings, user_scoped=True))
     return save_table(rows, output_dir, "journey_user_scoped")
 
@@ -32,7 +42,11 @@ def journey_user_scoped(
 def journey_last_touch(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `journey_last_touch`: every item action with the latest discovery before it."""
+    """Write `journey_last_touch`: every item action with the latest discovery before it.
+
+    Unlike the same-microsecond rule, this loses no discovery action and multiplies no row. The
+    action must lie in the same visit; `disco_time` says when it happened.
+    """
     rows = last_touch_journey(actions.read_hits(spark, data_dir, settings))
     return save_table(rows, output_dir, "journey_last_touch")
 
@@ -44,72 +58,119 @@ def sankey_table(
     output_dir: str | None = None,
     labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Write `sankey_grouped`, the edge table of the Sankey diagram, straight from the events."""
+    """Write `sankey_grouped`, the edge table of the Sankey diagram, straight from the events.
+
+    An edge counts the journey rows of one product, method, step and set of session traits. It leads
+    from a product view to the basket, or from there to the purchase, whether or not visitors went
+    that way. Revenue is summed as the rows carry it, so an order counts several times. `labels`
+    overrides the captions of methods and steps.
+    """
     rows = sankey.build_sankey(journey.read_journey(spark, data_dir, settings), labels)
     return save_table(rows, output_dir, sankey.TABLE_NAME)
 
 
 def sankey_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The links that the Sankey diagram draws per device, and how much carries over each."""
+    """The links that the Sankey diagram draws per device, and how much carries over each.
+
+    `carry_rate` compares the volume of a link's target with that of its source. The two are counted
+    apart, so it can exceed 1; `sankey_observed_flows` has the real moves.
+    """
     return sankey.drawn_links(sankey.build_sankey(journey.read_journey(spark, data_dir, settings)))
 
 
 def clean_orders(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `orders`, with one row per order, so that revenue counts once."""
+    """Write `orders`, with one row per order, so that revenue counts once.
+
+    Reloaded receipts and retries report an order again. `reports` says how often that happened.
+    """
     return save_table(build_orders(web_events(spark, data_dir), settings), output_dir, "orders")
 
 
 def item_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The events flattened to one row per item."""
+    """The events flattened to one row per item.
+
+    Covers every kind of event in the period. `revenue` and `items` describe the whole order, and
+    are repeated on each of its items.
+    """
     return actions.item_rows(web_events(spark, data_dir), settings)
 
 
 def event_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The events flattened to session, landing page, device, place and traffic source."""
+    """The events flattened to session, landing page, device, place and traffic source.
+
+    One row per event of the period. Title and URL are lower-cased, and given on session starts
+    only.
+    """
     return actions.event_rows(web_events(spark, data_dir), settings)
 
 
 def action_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The four discovery actions and six funnel steps as one timeline."""
+    """The four discovery actions and six funnel steps as one timeline.
+
+    A discovery event is one row, and a funnel event one row per item. Repeats and rows without a
+    visitor or session are kept; columns that do not apply hold empty text.
+    """
     return actions.action_log(actions.read_hits(spark, data_dir, settings))
 
 
 def discovery_numbered(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each visitor's discovery actions, numbered in time order across sessions."""
+    """Each visitor's discovery actions, numbered in time order across sessions.
+
+    These numbers decide which action a later funnel event inherits.
+    """
     found = actions.discoveries(actions.read_hits(spark, data_dir, settings))
     return attribution.number_discoveries(found)
 
 
 def funnel_ranked(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each funnel action with the number of the discovery action in force."""
+    """Each funnel action with the number of the discovery action in force.
+
+    `lvl_1_rank` is the number of a discovery action at the same microsecond of the session, else
+    the largest one taken earlier in it, else 0.
+    """
     return attribution.ranked_funnel(actions.read_hits(spark, data_dir, settings))
 
 
 def attribution_fanout(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The funnel actions that count several times, as they meet several discovery actions."""
+    """The funnel actions that count several times, as they meet several discovery actions.
+
+    Each is listed once per discovery action at its microsecond; `discoveries` says how many there
+    are.
+    """
     return attribution.multiplied_actions(actions.read_hits(spark, data_dir, settings))
 
 
 def session_attributes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One device, place, channel and campaign per session id."""
+    """One device, place, channel and campaign per session id.
+
+    Each is the greatest value that the session reported, so they may come from different events.
+    Events without a session id share one row.
+    """
     return journey.session_attributes(actions.read_hits(spark, data_dir, settings))
 
 
 def purchase_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Purchases per session id and product, as the journey table carries them."""
+    """Purchases per session id and product, as the journey table carries them.
+
+    Each entry of a product adds its whole order's revenue, and 1 to `items` if the order states a
+    quantity.
+    """
     return journey.purchase_totals(actions.read_hits(spark, data_dir, settings))
 
 
 def revenue_on_other_steps(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The journey rows that carry revenue without being purchases, and so inflate totals."""
+    """The journey rows that carry revenue without being purchases, and so inflate totals.
+
+    A bought product's revenue is repeated on its impressions, clicks and views in that session.
+    """
     return journey.revenue_on_other_steps(journey.read_journey(spark, data_dir, settings))

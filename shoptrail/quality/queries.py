@@ -12,50 +12,79 @@ from shoptrail.sources.tables import gathered, output_path, save_table
 
 
 def collection_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write `collection_gaps`: missing visitors, sessions, items, SKUs and revenue per shard."""
+    """Write `collection_gaps`: missing visitors, sessions, items, SKUs and revenue per shard.
+
+    There is a row for each event name exactly as sent, so misspelt names show up. All shards count.
+    """
     return save_table(collection.gaps(web_events(spark, data_dir)), output_dir, "collection_gaps")
 
 
 def event_param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which parameters each event type sends, in which slots, and where a key comes twice."""
+    """Which parameters each event type sends, in which slots, and where a key comes twice.
+
+    `coverage` is the share of a type's events that send the key. All shards count.
+    """
     return collection.parameter_profile(web_events(spark, data_dir))
 
 
 def shard_volume_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Missing daily shards, and sudden drops in an event type."""
+    """Missing daily shards, and sudden drops in an event type.
+
+    Every day of the period gets a row per event name. A count is `low` below half the median of the
+    week before, provided that median is at least ten.
+    """
     return collection.shard_volumes(web_events(spark, data_dir), settings.shards)
 
 
 def missing_upstream_steps(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Tracking gaps: clicks, basket additions and purchases that lack the step before them."""
+    """Tracking gaps: clicks, basket additions and purchases that lack the step before them.
+
+    For the same product in the same visit, a click needs an impression, a basket addition a product
+    view, and a purchase a basket addition. Cases are counted on their UTC day.
+    """
     return collection.skipped_steps(read_hits(spark, data_dir, settings))
 
 
 def discovery_match_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How many discovery actions the same-microsecond rule loses, per method and cause."""
+    """How many discovery actions the same-microsecond rule loses, per method and cause.
+
+    An action is `effective` only if it has a session id, and that session an item event at the same
+    microsecond. The others never label a row of their own.
+    """
     return collection.unmatched_discoveries(read_hits(spark, data_dir, settings))
 
 
 def shard_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days it takes until the events of a day have all landed in a shard."""
+    """How many days it takes until the events of a day have all landed in a shard.
+
+    One row per event date and delay in days. Intraday shards are left out.
+    """
     return delivery.arrival_lags(web_events(spark, data_dir))
 
 
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events and revenue that each re-export would add and drop, to check before merging."""
+    """The events and revenue that each re-export would add and drop, to check before merging.
+
+    Compares each shard with its newest export. An event whose revenue alone was corrected counts as
+    neither added nor dropped.
+    """
     return delivery.export_changes(web_events(spark, data_dir), restated_events(spark, data_dir))
 
 
 def deduplicate_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `unique_events`, without repeated deliveries, and list the copies that were kept."""
+    """Write `unique_events`, without repeated deliveries, and list the copies that were kept.
+
+    Rows are one event if visitor, time, name, parameters and items agree. A daily shard's copy
+    beats an intraday one, and an earlier upload a later one.
+    """
     table = event_table(spark, output_path(spark, output_dir, "unique_events"))
     table.replace(gathered(collection.without_repeats(web_events(spark, data_dir)), "shard"))
     return table.read().select(
@@ -71,30 +100,54 @@ def deduplicate_events(
 
 
 def shared_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session ids that several visitors use, whose rows the journey table mixes."""
+    """The session ids that several visitors use, whose rows the journey table mixes.
+
+    `shared_instants` counts the microseconds at which two of these visitors were active, where they
+    can take each other's labels. All shards count.
+    """
     return sessions.shared_ids(web_events(spark, data_dir))
 
 
 def repair_missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A session id for the events that lack one, from the same visitor's neighbouring events."""
+    """A session id for the events that lack one, from the same visitor's neighbouring events.
+
+    The nearest event with an id of its own, at most 30 minutes away, lends it. `gap_micros` is
+    negative if that event came first; both are null without one.
+    """
     return sessions.repaired_sessions(web_events(spark, data_dir))
 
 
 def heavy_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visitor ids with implausibly many events, such as robots and cloned devices."""
+    """The visitor ids with implausibly many events, such as robots and cloned devices.
+
+    An id is listed from ten times the events of the median visitor. `peak_minute` is its busiest
+    stretch of 60 seconds. All shards count.
+    """
     return sessions.heavy_ids(web_events(spark, data_dir))
 
 
 def sku_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unknown SKUs and wrong prices, against the catalogue as it stood at each event."""
+    """Unknown SKUs and wrong prices, against the catalogue as it stood at each event.
+
+    Every item entry of every shard gets its first applicable finding: `missing_sku`, `unknown`,
+    `not_yet_listed`, `deleted`, `no_price`, `price_differs` or `ok`.
+    """
     return commerce.catalogue_findings(web_events(spark, data_dir), product_feed(spark, data_dir))
 
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase events whose order figures are missing or do not match their items."""
+    """The purchase events whose order figures are missing or do not match their items.
+
+    One row per event and problem, with the stated figures beside the sums over the items. Amounts
+    may differ by half a cent.
+    """
     return commerce.order_problems(web_events(spark, data_dir))
 
 
 def promotion_flight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promotion views and clicks inside and outside the booked running times."""
+    """Promotion views and clicks inside and outside the booked running times.
+
+    A flight includes its start but not its end. Promotions that were shown unbooked, or booked and
+    never shown, are listed too.
+    """
     return commerce.flight_coverage(web_events(spark, data_dir), promotion_flights(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import DAY, floor_to
 from shoptrail.functions.values import maxima, sums, total
 from shoptrail.operators.timeline import so_far, with_running
-from shoptrail.plans.actions import discoveries, funnel_events, of_known_visitors
+from shoptrail.plans.actions import discoveries, funnel_events, of_known_visitors, staged_actions
 from shoptrail.plans.attribution import label_funnel_events
 from shoptrail.plans.last_touch import with_last_touch
 from shoptrail.sources.scratch import staged
@@ -19,14 +19,15 @@ HALF_LIFE = 7 * DAY
 def rule_comparison(hits: DataFrame) -> DataFrame:
     """The journey's actions by step, same-microsecond label and last-touch label."""
     exact = ["funnel_action", "exact_label"]
+    actions = staged_actions(hits)
     instants = staged(
-        label_funnel_events(funnel_events(hits), discoveries(hits))
+        label_funnel_events(funnel_events(actions), discoveries(actions))
         .withColumnRenamed("disco_action", "exact_label")
         .groupBy(*VISIT, "hit_time", *exact)
         .agg(F.sum(F.size("skus")).alias("actions"))
     )
     pairs = (
-        with_last_touch(instants, hits)
+        with_last_touch(instants, actions)
         .groupBy(*exact, F.col("disco_action").alias("last_touch_label"))
         .agg(*sums("actions"), F.count_distinct("session_id").alias("sessions"))
     )

@@ -15,53 +15,84 @@ from shoptrail.sources.tables import save_table
 def discovery_volume(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Which discovery method is behind the most activity."""
+    """Which discovery method is behind the most activity.
+
+    Counts the journey's rows, sessions and visitors per method. A session with several methods
+    counts under each.
+    """
     return discovery.volume(read_labelled(spark, data_dir, settings))
 
 
 def discovery_funnel(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The sessions that reach each of the six funnel steps, by discovery method."""
+    """The sessions that reach each of the six funnel steps, by discovery method.
+
+    Steps are counted independently, so a later one can outnumber an earlier one.
+    """
     return discovery.step_sessions(read_labelled(spark, data_dir, settings))
 
 
 def discovery_conversion(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Which discovery method turns product views into purchases best."""
+    """Which discovery method turns product views into purchases best.
+
+    The rate is buying sessions over viewing sessions. Methods are ranked by it, and equal rates
+    share a rank.
+    """
     return discovery.conversion(read_labelled(spark, data_dir, settings))
 
 
 def discovery_revenue_per_unit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The journey table's revenue per unit and per purchasing session, by discovery method."""
+    """The journey table's revenue per unit and per purchasing session, by discovery method.
+
+    Only purchase rows count, but each still carries its whole order's revenue.
+    `order_revenue_by_discovery` counts an order once.
+    """
     return discovery.revenue_per_unit(read_journey(spark, data_dir, settings))
 
 
 def discovery_weekly_trend(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Product views and conversion per discovery method from week to week."""
+    """Product views and conversion per discovery method from week to week.
+
+    Weeks begin on Monday in UTC. Each row also has the rate of the week before, and the buying
+    sessions so far.
+    """
     return discovery.weekly_trend(read_labelled(spark, data_dir, settings))
 
 
 def dashboard_cube(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `dashboard_cube`: funnel counts for every combination of the dashboard's filters."""
+    """Write `dashboard_cube`: funnel counts for every combination of the dashboard's filters.
+
+    Distinct sessions cannot be added up in the dashboard, so all totals are stored. `rolled_up` has
+    the bits 8, 4, 2 and 1 for totals over method, device, region and channel, which tells them from
+    real nulls.
+    """
     cube = discovery.filter_cube(read_journey(spark, data_dir, settings))
     return save_table(cube, output_dir, "dashboard_cube")
 
 
 def product_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The funnel of each product, by discovery method."""
+    """The funnel of each product, by discovery method.
+
+    Counts sessions per step. Missing and placeholder SKUs are left out.
+    """
     return products.funnel_by_product(read_labelled(spark, data_dir, settings))
 
 
 def category_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The funnel down the catalogue hierarchy, with subtotals, by discovery method."""
+    """The funnel down the catalogue hierarchy, with subtotals, by discovery method.
+
+    Products are placed by the first two levels of their current category path, or under
+    `(unknown)`. A row without `level_2` is the subtotal of its `level_1`.
+    """
     catalogue = current_products(product_feed(spark, data_dir))
     return products.funnel_by_category(read_labelled(spark, data_dir, settings), catalogue)
 
@@ -69,110 +100,181 @@ def category_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def top_products_by_discovery(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The ten best-selling products of each discovery method."""
+    """The ten best-selling products of each discovery method.
+
+    Products are ranked by buying sessions. `sku_share` is the part of a product's sales that this
+    method accounts for.
+    """
     return products.best_sellers(read_labelled(spark, data_dir, settings))
 
 
 def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five products most often bought with each product."""
+    """The five products most often bought with each product.
+
+    An order is a transaction id, in any shard. `confidence` is the share of the product's orders
+    that hold the partner, and `lift` compares that with the partner's share of all orders.
+    """
     return products.bought_together(web_events(spark, data_dir))
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five products whose viewers overlap most with each product's."""
+    """The five products whose viewers overlap most with each product's.
+
+    Overlap is the cosine between the sets of visits, of any shard and length, that viewed two
+    products.
+    """
     return products.viewed_together(web_events(spark, data_dir))
 
 
 def saved_item_outcomes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How often wishlist and basket additions are bought at once, later or never."""
+    """How often wishlist and basket additions are bought at once, later or never.
+
+    A save is `bought` if its own visit goes on to buy the product, `recovered` if another visit of
+    that visitor does so within a week, and else `abandoned`.
+    """
     return products.save_outcomes(read_hits(spark, data_dir, settings))
 
 
 def landing_channel_drivers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The channels and campaigns behind listing and product landings, and how they convert."""
+    """The channels and campaigns behind listing and product landings, and how they convert.
+
+    Counts the sessions with each kind of landing, and those of them that bought anything.
+    """
     return marketing.landings_by_channel(read_hits(spark, data_dir, settings))
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounces, purchases and revenue of every landing page."""
+    """Bounces, purchases and revenue of every landing page.
+
+    A visit lands on the URL of its first session start, without query and fragment. It bounces
+    unless it views pages at two different times. All shards count.
+    """
     return marketing.landing_pages(web_events(spark, data_dir))
 
 
 def campaign_promotion_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The campaigns whose visitors convert worse than average after a promotion click."""
+    """The campaigns whose visitors convert worse than average after a promotion click.
+
+    Uses the journey rows credited to a promotion, and compares each campaign's buying sessions per
+    viewing session with the overall rate.
+    """
     return marketing.promotion_conversion_by_campaign(read_journey(spark, data_dir, settings))
 
 
 def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views, clicks and later purchases of each on-site promotion."""
+    """Views, clicks and later purchases of each on-site promotion.
+
+    Counts visits, in all shards. Any purchase after a visit's first click counts for that
+    promotion.
+    """
     return marketing.promotions(web_events(spark, data_dir))
 
 
 def search_term_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The site search terms that lead to product views and purchases."""
+    """The site search terms that lead to product views and purchases.
+
+    Terms are compared without case and surplus spaces. Whatever a visit views or buys from its
+    first search for a term on counts for that term. All shards count.
+    """
     return marketing.search_terms(web_events(spark, data_dir))
 
 
 def page_transitions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How visitors move between the shop's pages."""
+    """How visitors move between the shop's pages.
+
+    A move is a page view, in any shard, whose referrer is another page of the shop. Queries and
+    fragments are ignored, and `share` is relative to all moves that leave the page.
+    """
     return navigation.transitions(web_events(spark, data_dir), settings.home_page)
 
 
 def page_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The pages ranked by how much of the navigation flows through them."""
+    """The pages ranked by how much of the navigation flows through them.
+
+    The score is the PageRank in the graph of `page_transitions`, with links weighted by moves and a
+    damping of 0.85. Scores add up to 1.
+    """
     return navigation.importance(web_events(spark, data_dir), settings.home_page)
 
 
 def page_click_depth(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How many clicks each page lies from the home page, which reveals buried products."""
+    """How many clicks each page lies from the home page, which reveals buried products.
+
+    Only links that visitors really followed count. `via` is the busiest previous page on a shortest
+    way; unreachable pages have no depth.
+    """
     return navigation.click_depth(web_events(spark, data_dir), settings.home_page)
 
 
 def list_position_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the click rate of a product depends on the list that shows it and its place there."""
+    """How the click rate of a product depends on the list that shows it and its place there.
+
+    Counts the entries of item lists in visits of all shards. A click goes to the place where its
+    visit last saw the product.
+    """
     return navigation.clicks_by_position(web_events(spark, data_dir))
 
 
 def sankey_observed_flows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Sankey links from the moves that visitors really made, exits included."""
+    """Sankey links from the moves that visitors really made, exits included.
+
+    A node is a last-touch method and a funnel step. Staying at a node is no move, and every visit
+    ends with a move to `exit`.
+    """
     return flows.observed_flows(read_hits(spark, data_dir, settings))
 
 
 def ordered_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Product views that went on to basket and purchase, in that order, by discovery method."""
+    """Product views that went on to basket and purchase, in that order, by discovery method.
+
+    Follows each product within a visit from its first view, and credits the last touch before that
+    view.
+    """
     return flows.view_to_purchase_chains(read_hits(spark, data_dir, settings))
 
 
 def time_to_purchase(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How long a visit takes to reach its first purchase, by discovery method."""
+    """How long a visit takes to reach its first purchase, by discovery method.
+
+    The clock starts at the visit's first action, and the method is the last touch before the
+    purchase. Median and 90th percentile are exact.
+    """
     return flows.purchase_delays(read_hits(spark, data_dir, settings))
 
 
 def frequent_action_sequences(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The sequences of up to five actions that at least 2% of the visits have in common."""
+    """The sequences of up to five actions that at least 2% of the visits have in common.
+
+    Other actions may lie in between. Actions at the same microsecond have no order, and so form no
+    sequence.
+    """
     return flows.common_sequences(read_hits(spark, data_dir, settings))
 
 
 def user_discovery_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `visitor_profiles`: how each visitor finds products, as a basis for personalization."""
+    """Write `visitor_profiles`: how each visitor finds products, as a basis for personalization.
+
+    Holds the uses of each method, the favourite and the first one, and the visitor's sessions,
+    purchases and last action.
+    """
     profiles = visitors.profiles(read_hits(spark, data_dir, settings))
     return save_table(profiles, output_dir, "visitor_profiles")
 
@@ -180,33 +282,52 @@ def user_discovery_profile(
 def discovery_cohort_returns(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How often visitors return and buy in later weeks, by their first discovery method."""
+    """How often visitors return and buy in later weeks, by their first discovery method.
+
+    A cohort is the visitors who share their first UTC week and first method. `return_rate` is the
+    part of it that was active so many weeks later.
+    """
     return visitors.cohort_returns(read_hits(spark, data_dir, settings))
 
 
 def discovery_paths(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The sequences of discovery methods, across sessions, that end in a first purchase."""
+    """The sequences of discovery methods, across sessions, that end in a first purchase.
+
+    A path is a visitor's last five methods before buying, or in all if they never bought, with
+    immediate repeats merged.
+    """
     return visitors.paths_to_purchase(read_hits(spark, data_dir, settings))
 
 
 def identity_stitching(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write `persons`, which links the browsers that share signed-in accounts."""
+    """Write `persons`, which links the browsers that share signed-in accounts.
+
+    Browsers belong to one person if any chain of shared accounts connects them. The person is named
+    after their smallest browser id.
+    """
     return save_table(visitors.persons(web_events(spark, data_dir)), output_dir, "persons")
 
 
 def attribution_rule_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How much credit moves when last touch replaces the same-microsecond rule."""
+    """How much credit moves when last touch replaces the same-microsecond rule.
+
+    Counts the journey's rows per step and pair of labels. `share` says where the rows of each exact
+    label would go.
+    """
     return credit.rule_comparison(read_hits(spark, data_dir, settings))
 
 
 def order_revenue_by_discovery(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """True revenue, order value and revenue per unit by discovery method."""
+    """True revenue, order value and revenue per unit by discovery method.
+
+    Each order of `clean_orders` counts once, for the last touch of its visit.
+    """
     orders = build_orders(web_events(spark, data_dir), settings)
     return credit.revenue_by_last_touch(orders, read_hits(spark, data_dir, settings))
 
@@ -214,6 +335,10 @@ def order_revenue_by_discovery(
 def multi_touch_attribution(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Orders credited to 30 days of discovery actions: first, last, linear and time decay."""
+    """Orders credited to 30 days of discovery actions: first, last, linear and time decay.
+
+    Every model shares out each order once among its visitor's actions, in any session. Under time
+    decay a weight halves every week. Orders without such actions go to navigation.
+    """
     orders = build_orders(web_events(spark, data_dir), settings)
     return credit.multi_touch(orders, read_hits(spark, data_dir, settings))

@@ -17,7 +17,11 @@ from shoptrail.streaming.totals import HourlyFunnel, OrderRevenue
 def stream_export_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load arriving JSON lines exactly once, and count them per file and status."""
+    """Load arriving JSON lines exactly once, and count them per file and status.
+
+    Lines are judged as in `load_export_lines`, and appended to the shard of their date or to the
+    quarantine.
+    """
     job = LineIngest(spark, output_path(spark, output_dir, "stream_export_ingest"))
     return replay(job, export_lines(spark, data_dir), F.col("line_id"))
 
@@ -25,7 +29,11 @@ def stream_export_ingest(
 def stream_journey_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the journey table current, correcting earlier rows as later events arrive."""
+    """Keep the journey table current, correcting earlier rows as later events arrive.
+
+    After every batch the stored rows equal `journey_table` over the events so far, in whatever
+    order those came.
+    """
     job = LiveJourney(spark, output_path(spark, output_dir, "stream_journey_table"), settings)
     return replay(job, web_events(spark, data_dir), upload_time())
 
@@ -33,7 +41,10 @@ def stream_journey_table(
 def stream_hourly_funnel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly counts of the six funnel steps per device, with very late events apart."""
+    """Keep hourly counts of the six funnel steps per device, with very late events apart.
+
+    An event uploaded more than 72 hours after it happened only counts as `too_late`. Hours are UTC.
+    """
     job = HourlyFunnel(spark, output_path(spark, output_dir, "stream_hourly_funnel"))
     return replay(job, web_events(spark, data_dir), upload_time())
 
@@ -41,7 +52,11 @@ def stream_hourly_funnel(
 def stream_activity_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Cut each visitor's events into sessions at pauses of more than 30 minutes."""
+    """Cut each visitor's events into sessions at pauses of more than 30 minutes.
+
+    The collected session id plays no part. Sessions that are still open are included, and a late
+    event can extend or join stored ones.
+    """
     job = ActivitySessions(spark, output_path(spark, output_dir, "stream_activity_sessions"))
     return replay(job, web_events(spark, data_dir), upload_time())
 
@@ -49,7 +64,11 @@ def stream_activity_sessions(
 def stream_order_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep daily revenue in which each transaction counts once."""
+    """Keep daily revenue in which each transaction counts once.
+
+    An order belongs to the UTC day of its earliest report and has the greatest amount reported,
+    however far apart the reports arrive.
+    """
     job = OrderRevenue(spark, output_path(spark, output_dir, "stream_order_revenue"))
     return replay(job, web_events(spark, data_dir), upload_time())
 
@@ -57,7 +76,11 @@ def stream_order_revenue(
 def stream_promotion_purchases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Match each promotion click with the same visitor's next purchase within an hour."""
+    """Match each promotion click with the same visitor's next purchase within an hour.
+
+    Every click has a row, with nulls until a purchase turns up. The purchase may lie in another
+    session, and may arrive before its click.
+    """
     job = PromotionPurchases(spark, output_path(spark, output_dir, "stream_promotion_purchases"))
     return replay(job, web_events(spark, data_dir), upload_time())
 
@@ -65,6 +88,10 @@ def stream_promotion_purchases(
 def stream_abandoned_baskets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flag visitors who add to the basket and then neither add again nor buy for an hour."""
+    """Flag visitors who add to the basket and then neither add again nor buy for an hour.
+
+    The hour is measured against the newest event seen. A late purchase or addition withdraws the
+    flag.
+    """
     job = AbandonedBaskets(spark, output_path(spark, output_dir, "stream_abandoned_baskets"))
     return replay(job, web_events(spark, data_dir), upload_time())

@@ -56,10 +56,11 @@ def test_one_scan_and_no_join_suffice(spark, awkward_dir, build):
     assert len(event_scans(plan)) == 1 and "Join" not in plan
 
 
-def test_a_report_does_not_pay_for_the_journey_columns_that_it_ignores(spark, awkward_dir):
-    scans = event_scans(executed_plan(step_sessions(read_journey(spark, awkward_dir))))
-    assert len(scans) == 2
-    assert not re.search("geo|ecommerce|string_value", "".join(scans))
+def test_once_actions_are_staged_the_export_is_read_only_for_the_traits_in_use(spark, awkward_dir):
+    journey = read_journey(spark, awkward_dir)
+    assert event_scans(executed_plan(step_sessions(journey))) == []
+    (fields,) = event_scans(executed_plan(journey.select("category", "revenue")))
+    assert not re.search("geo|items|ecommerce|string_value", fields)
 
 
 def test_the_journey_stays_in_the_jvm_and_pairs_no_rows_blindly(spark, awkward_dir):

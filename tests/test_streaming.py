@@ -13,7 +13,7 @@ from shoptrail.streaming.ingest import LineIngest
 from shoptrail.streaming.journey import LiveJourney
 from shoptrail.streaming.queries import stream_order_revenue
 from shoptrail.streaming.totals import HourlyFunnel, OrderRevenue
-from tests.builders import as_arrow, event
+from tests.builders import as_arrow, event, write_folder
 from tests.faults import stopped_at
 from tests.results import assert_as_defined, assert_rows
 
@@ -94,3 +94,8 @@ def test_a_replay_that_broke_off_delivers_only_what_is_left(spark, awkward_dir,
         stream_order_revenue(spark, awkward_dir, tmp_path)
     result = stream_order_revenue(spark, awkward_dir, tmp_path)
     assert_as_defined(result, awkward_dir, "stream_order_revenue")
+
+
+def test_an_empty_history_gives_an_empty_result(spark, tmp_path):
+    data_dir = write_folder(tmp_path)
+    assert_as_defined(stream_order_revenue(spark, data_dir), data_dir, "stream_order_revenue")
