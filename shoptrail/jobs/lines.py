@@ -1,5 +1,7 @@
 """Loading JSON export lines into daily event shards, with a quarantine for the bad ones."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,8 @@ class LineStore:
 
     def load(self, lines: DataFrame) -> None:
         """Store the lines that neither table holds yet."""
-        for table in (self.events, self.quarantine):
-            if table.exists():
-                lines = lines.join(table.read(), ORIGIN, "left_anti")
         with scratch_scope():
-            for table, rows in self.destinations(staged(parse_lines(lines))):
+            for table, rows in self.destinations(staged(parse_lines(self._unseen(lines)))):
                 table.append(rows)
 
     def destinations(self, parsed: DataFrame) -> list[tuple[Table, DataFrame]]:
@@ -41,3 +40,12 @@ class LineStore:
         """One row per stored line: its origin and status and, if it was loaded, its event."""
         loaded = self.events.read().withColumn("status", F.lit(LOADED))
         return loaded.unionByName(self.quarantine.read(), allowMissingColumns=True)
+
+    def _unseen(self, lines: DataFrame) -> DataFrame:
+        """Only the stored lines of the same files are compared, not the whole history."""
+        tables = [table for table in (self.events, self.quarantine) if table.exists()]
+        if not tables:
+            return lines
+        stored = reduce(DataFrame.union, (table.read().select(*ORIGIN) for table in tables))
+        files = staged(lines.select("file_name").distinct())
+        return lines.join(stored.join(files, "file_name", "left_semi"), ORIGIN, "left_anti")

@@ -107,9 +107,9 @@ def action_hits(hits: DataFrame) -> DataFrame:
     )
 
 
-def staged_actions(hits: DataFrame) -> DataFrame:
+def staged_actions(hits: DataFrame, **added: Column) -> DataFrame:
     """The action hits as a flat copy, for plans that would otherwise scan the export many times."""
-    return staged(action_hits(hits).drop("shard", *TRAITS))
+    return staged(action_hits(hits).drop("shard", *TRAITS).withColumns(added))
 
 
 def discoveries(hits: DataFrame) -> DataFrame:
@@ -120,10 +120,10 @@ def discoveries(hits: DataFrame) -> DataFrame:
     )
 
 
-def funnel_events(hits: DataFrame) -> DataFrame:
+def funnel_events(hits: DataFrame, *further: str) -> DataFrame:
     """One row per funnel event, with its SKUs still in a list."""
     return hits.where(is_funnel()).select(
-        "user_pseudo_id", "session_id", "hit_time", "funnel_action", "skus"
+        "user_pseudo_id", "session_id", "hit_time", "funnel_action", "skus", *further
     )
 
 

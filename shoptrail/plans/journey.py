@@ -56,6 +56,18 @@ def build_journey(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return assemble_journey(hits, actions, discoveries(actions), settings.user_scoped)
 
 
+def sorted_journey(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The same rows, sorted by session and time.
+
+    A serial number tells the copies of an event apart, so that the sort can spread a flood of them
+    over many tasks. It is staged with the actions, and so stays the same when a task runs again.
+    """
+    hits = to_hits(events, settings)
+    actions = staged_actions(hits, serial=F.monotonically_increasing_id())
+    rows = assemble_journey(hits, actions, discoveries(actions), settings.user_scoped, ["serial"])
+    return rows.orderBy(*ROW_ORDER, "serial").drop("serial")
+
+
 def read_journey(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The journey rows of a data folder."""
     return build_journey(web_events(spark, data_dir), settings)
@@ -69,7 +81,11 @@ def read_labelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def assemble_journey(
-    hits: DataFrame, actions: DataFrame, found: DataFrame, user_scoped: bool = False
+    hits: DataFrame,
+    actions: DataFrame,
+    found: DataFrame,
+    user_scoped: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The journey rows of some sessions.
 
@@ -80,9 +96,10 @@ def assemble_journey(
         hits: All hits of the sessions, which give them their traits.
         actions: At least the funnel events among those hits.
         found: The whole discovery history of the sessions' visitors.
+        carried: Further columns of `actions` to keep.
     """
     session = _session_key(user_scoped)
-    labelled = label_funnel_events(funnel_events(actions), found, session)
+    labelled = label_funnel_events(funnel_events(actions, *carried), found, session)
     # Joining on the day as well spreads a session that never ends over many tasks.
     traits = _daily_traits(hits, session)
     described = lookup(_with_day(labelled), traits, [*session, "day"], nulls_match=user_scoped)
@@ -104,6 +121,7 @@ def assemble_journey(
         "sku",
         "revenue",
         "items",
+        *carried,
     )
 
 

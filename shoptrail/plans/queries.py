@@ -23,8 +23,8 @@ def journey_table(
     channel, and what the session spent on that product. The table is sorted by session and time,
     and replaces its predecessor only once it is complete.
     """
-    rows = journey.read_journey(spark, data_dir, settings)
-    return save_table(rows.orderBy(*journey.ROW_ORDER), output_dir, journey.TABLE_NAME)
+    rows = journey.sorted_journey(web_events(spark, data_dir), settings)
+    return save_table(rows, output_dir, journey.TABLE_NAME)
 
 
 def journey_user_scoped(

@@ -140,7 +140,8 @@ def _awkward_event(rng: random.Random) -> dict:
         + pick(0, 0, MINUTE, 10 * MINUTE, 30 * MINUTE, HOUR, -HOUR, -30 * MINUTE, 5 * HOUR)
         + pick(0, 0, 0, 0, 1, -1)
     )
-    visitor = rng.randrange(14)
+    # One visitor has over a third of the events.
+    visitor = pick(3, rng.randrange(14), rng.randrange(14))
     params = [
         param("ga_session_id", pick(*[visitor // 2] * 8, 50 + visitor, -7, "3", None)),
         param("page_title", pick(LISTING_TITLE, "Lamp", "Lamp", "", None)),

@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to hold up on a large export."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail import Settings, ShardRange, build_journey, read_events
 from shoptrail.functions.times import MINUTE
 from shoptrail.plans.actions import action_log, item_rows, read_hits, to_hits
-from shoptrail.plans.journey import purchase_totals, read_journey
+from shoptrail.plans.journey import purchase_totals, read_journey, sorted_journey
 from shoptrail.plans.last_touch import last_touch_journey
 from shoptrail.reports.discovery import step_sessions
 from shoptrail.sources.export import web_events
@@ -79,3 +80,9 @@ def test_one_endless_session_is_spread_over_the_tasks_of_each_join(spark, column
     tasks = journey.groupBy(F.spark_partition_id(), column).count().collect()
     assert sum(task["count"] for task in tasks) == 4000
     assert max(task["count"] for task in tasks) < 4000 / 3
+
+
+def test_the_sort_spreads_a_flood_of_identical_events(spark):
+    events = staged(as_frame(spark, [event("view_item", 0, "A")] * 4000))
+    tasks = sorted_journey(events).select(F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 4000 and max(Counter(tasks).values()) < 4000 / 3
