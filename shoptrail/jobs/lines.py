@@ -14,6 +14,11 @@ from shoptrail.sources.tables import Table
 ORIGIN = ["file_name", "line_id"]
 
 
+def triage(lines: DataFrame) -> DataFrame:
+    """Parse the lines, and keep the text only of those that go to the quarantine."""
+    return parse_lines(lines).withColumn("line", F.when(F.col("status") != LOADED, F.col("line")))
+
+
 class LineStore:
     """The tables `events` and `quarantine` under a folder. Every line ends up in one of them."""
 
@@ -24,11 +29,11 @@ class LineStore:
     def load(self, lines: DataFrame) -> None:
         """Store the lines that neither table holds yet."""
         with scratch_scope():
-            for table, rows in self.destinations(staged(parse_lines(self._unseen(lines)))):
+            for table, rows in self.destinations(staged(triage(self._unseen(lines)))):
                 table.append(rows)
 
     def destinations(self, parsed: DataFrame) -> list[tuple[Table, DataFrame]]:
-        """Each table with its share of the parsed lines."""
+        """Each table with its share of the lines that `triage` returned."""
         is_loaded = F.col("status") == LOADED
         shard = F.col("event.event_date").alias("shard")
         return [

@@ -12,7 +12,7 @@ from shoptrail.operators.joins import lookup
 from shoptrail.sources.scratch import staged
 
 # Steps that run as one Spark query before the state is staged and convergence is tested.
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 10
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def create(self) -> None:
         self._fs.mkdirs(self._location)
 
@@ -53,8 +56,7 @@ class Folder:
 
     def rename(self, old: str, new: str) -> None:
         """Rename an entry. Fails if the new name is taken."""
-        target = self._child(new)
-        if self._fs.exists(target) or not self._fs.rename(self._child(old), target):
+        if self.has(new) or not self._fs.rename(self._child(old), self._child(new)):
             raise FileExistsError(f"could not create {self.path}/{new}")
 
     def _child(self, name: str):

@@ -11,9 +11,11 @@ The same file carries a job's notes on its progress, so that data and bookkeepin
 """
 
 import json
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,11 +68,13 @@ class Table:
         self._versions = Folder(spark, f"{self.path}/versions")
 
     def version(self) -> Version:
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
+        """The latest version. Numbers have no gaps, so it is found without listing them all."""
+        beyond = next(2**power for power in count() if self._lacks(2**power))
+        latest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._lacks)
+        return self._load(latest) if latest else Version()
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return not self._lacks(1)
 
     def note(self, name: str, default=None):
         """What the latest write that passed this keyword recorded under it."""
@@ -113,7 +117,7 @@ class Table:
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders."""
         folders = Counter(map(_partition_of, self.version().folders))
-        if scattered := [partition for partition, count in folders.items() if count > 1]:
+        if scattered := [partition for partition, pieces in folders.items() if pieces > 1]:
             self.replace_partitions(self.read(scattered), scattered)
 
     def expose(self, view: str) -> None:
@@ -127,10 +131,15 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The folders that only earlier versions use, for a retention job to expire."""
-        history = [json.loads(self._versions.read_text(name)) for name in self._versions.names()]
-        earlier = {folder for version in history[:-1] for folder in version["folders"]}
-        current = history[-1]["folders"] if history else []
-        return sorted(f"{self._data}/{folder}" for folder in earlier.difference(current))
+        latest = self.version()
+        earlier = {folder for n in range(1, latest.number) for folder in self._load(n).folders}
+        return sorted(f"{self._data}/{folder}" for folder in earlier.difference(latest.folders))
+
+    def _lacks(self, number: int) -> bool:
+        return not self._versions.has(_version_file(number))
+
+    def _load(self, number: int) -> Version:
+        return Version(**json.loads(self._versions.read_text(_version_file(number))))
 
     def _commit(self, base: Version, rows: DataFrame, dropped: Collection[str], notes: dict):
         if base.folders and base.partition_by != self.partition_by:
@@ -143,7 +152,7 @@ class Table:
             folders=kept + self._write(rows),
             notes=base.notes | notes,
         )
-        self._versions.write_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions.write_text(_version_file(version.number), json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the folders that hold them."""
@@ -189,6 +198,10 @@ def save_table(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     return table.read()
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _partition_of(folder: str) -> str:
     value = folder.partition("/")[2].partition("=")[2]
     return "" if value == _BLANK_PARTITION else unquote(value)

@@ -12,7 +12,7 @@ from shoptrail.operators.timeline import from_here, later, with_running
 from shoptrail.plans.actions import of_known_visitors
 from shoptrail.sources.tables import Table
 from shoptrail.sources.upserts import KeyedTable
-from shoptrail.streaming.job import StreamJob, lacks_batch
+from shoptrail.streaming.job import ITEM_IDS, StreamJob, lacks_batch
 
 FOLLOW_UP_TIME = HOUR
 
@@ -106,7 +106,7 @@ class PromotionPurchases(FollowUp):
 class AbandonedBaskets(FollowUp):
     """Flags the basket additions after which an hour passed without a purchase or addition."""
 
-    columns = ("event_timestamp", "user_pseudo_id", "event_name", "items")
+    columns = ("event_timestamp", "user_pseudo_id", "event_name", ITEM_IDS)
     event_name = "add_to_cart"
 
     def detail(self) -> Column:

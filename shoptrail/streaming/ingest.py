@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import item_count
-from shoptrail.functions.json_events import LOADED, parse_lines
-from shoptrail.jobs.lines import LineStore
+from shoptrail.functions.json_events import LOADED
+from shoptrail.jobs.lines import LineStore, triage
 from shoptrail.sources import schemas
 from shoptrail.streaming.job import StreamJob, lacks_batch
 
@@ -21,7 +21,7 @@ class LineIngest(StreamJob):
         self.store = LineStore(spark, folder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_lines(stream)
+        return triage(stream)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         for table, rows in self.store.destinations(batch):

@@ -8,7 +8,7 @@ from shoptrail.functions.times import HOUR, day_of_micros, floor_to
 from shoptrail.functions.values import maxima, sums, total, usable
 from shoptrail.sources.scratch import staged
 from shoptrail.sources.upserts import KeyedTable
-from shoptrail.streaming.job import StreamJob, lacks_batch
+from shoptrail.streaming.job import ITEM_IDS, StreamJob, lacks_batch
 from shoptrail.vocabulary import STEP_OF_EVENT
 
 # Events that were uploaded later than this are counted apart.
@@ -22,7 +22,7 @@ class HourlyFunnel(StreamJob):
     the traffic. Each batch upserts the counts that changed.
     """
 
-    columns = ("event_timestamp", "event_name", "items", "device", "event_server_timestamp_offset")
+    columns = ("event_timestamp", "event_name", ITEM_IDS, "device", "event_server_timestamp_offset")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

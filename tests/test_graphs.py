@@ -6,7 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shoptrail.operators.graphs import connected_components, page_rank, shortest_paths
+from shoptrail.operators.graphs import (
+    STEPS_PER_PASS,
+    connected_components,
+    page_rank,
+    shortest_paths,
+)
 from shoptrail.reports import queries
 from shoptrail.settings import HOME_PAGE
 from shoptrail.sources.frames import small_frame
@@ -77,7 +82,7 @@ def test_page_importance(spark, mixed_dir, moves):
 
 @pytest.mark.parametrize("start", ["0", "absent"])
 def test_shortest_paths_have_no_depth_limit(spark, start):
-    edges = [(str(number), str(number + 1), 1) for number in range(19)]
+    edges = [(str(number), str(number + 1), 1) for number in range(2 * STEPS_PER_PASS + 3)]
     edges += [("0", "a", 1), ("0", "b", 1), ("a", "2", 4), ("b", "2", 4), ("9", "0", 7)]
     edges += [("island", "3", 9)]
     paths = shortest_paths(small_frame(spark, edges, EDGES), start)

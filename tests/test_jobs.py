@@ -140,3 +140,18 @@ def test_a_dropped_search_relabels_a_shared_session_on_another_day(spark, tmp_pa
         [(3, "landPLP"), (3, "clicked_promotion"), (4, "landPLP"), (5, "navigation")],
     )
     assert_as_defined(journey.read(), data_dir, "journey_refresh")
+
+
+def test_an_export_that_is_overtaken_during_a_stop_leaves_no_trace(spark, tmp_path):
+    genuine, spam = event("view_item", 0, "A"), event("view_item", 0, "B", session=2)
+
+    def exported(days, *rows):
+        stamped = [row | {"exported_at": ORIGIN + timedelta(days)} for row in rows]
+        return as_frame(spark, stamped, "restated_events")
+
+    journey = MaintainedJourney(spark, tmp_path)
+    journey.rebuild(as_frame(spark, [genuine]))
+    with stopped_at("hits"):
+        journey.restate(exported(1, genuine, spam))
+    journey.restate(exported(2, genuine))
+    assert_rows(journey.read().select("session_id", "sku"), [(1, "A")])

@@ -6,10 +6,12 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
+from shoptrail import Table
 from shoptrail.functions.times import HOUR, MINUTE
 from shoptrail.streaming.activity import ActivitySessions
 from shoptrail.streaming.follow_ups import AbandonedBaskets, PromotionPurchases
 from shoptrail.streaming.ingest import LineIngest
+from shoptrail.streaming.job import lacks_batch
 from shoptrail.streaming.journey import LiveJourney
 from shoptrail.streaming.queries import stream_order_revenue
 from shoptrail.streaming.totals import HourlyFunnel, OrderRevenue
@@ -99,3 +101,11 @@ def test_a_replay_that_broke_off_delivers_only_what_is_left(spark, awkward_dir,
 def test_an_empty_history_gives_an_empty_result(spark, tmp_path):
     data_dir = write_folder(tmp_path)
     assert_as_defined(stream_order_revenue(spark, data_dir), data_dir, "stream_order_revenue")
+
+
+def test_batches_of_a_replaced_checkpoint_are_not_skipped_in_silence(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.replace(spark.range(1), batch_id=5)
+    assert lacks_batch(table, 6) and not lacks_batch(table, 5)
+    with pytest.raises(RuntimeError, match="checkpoint was replaced"):
+        lacks_batch(table, 0)
