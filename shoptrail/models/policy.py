@@ -66,7 +66,8 @@ def learn(training: DataFrame) -> DataFrame:
     """Per context, the `featured` method with its `expected_rate`, and the `usual_rate`.
 
     The row with a null context applies to contexts that training never saw. A method is ranked by
-    its rate less one standard error, so that a lucky handful of visits does not win.
+    its rate less one standard error, so that a lucky handful of visits does not win. The usual rate
+    is the mean of the same smoothed rates, over the methods that visitors chose.
     """
     cells = staged(
         training.groupingSets([[*CONTEXT, "method"], ["method"]], *CONTEXT, "method").agg(
@@ -81,10 +82,11 @@ def learn(training: DataFrame) -> DataFrame:
         F.col("method").alias("featured"),
         rate.alias("expected_rate"),
     )
+    usual = F.sum(rate * F.col("visits")) / F.sum("visits")
     return (
         lookup(cells, general, ["method"])
         .groupBy(*CONTEXT)
-        .agg(F.max(option).alias("best"), (F.sum("rewards") / F.sum("visits")).alias("usual_rate"))
+        .agg(F.max(option).alias("best"), usual.alias("usual_rate"))
         .select(*CONTEXT, "best.featured", "best.expected_rate", "usual_rate")
     )
 

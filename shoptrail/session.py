@@ -1,34 +1,38 @@
-"""The Spark session that the command line and the tests run in."""
+"""The Spark session that the command line and the tests run in.
+
+No result depends on these settings, so the library works in any other session too.
+"""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results do not depend on these; they only make the jobs faster. Whatever spark-submit or
-# spark-defaults.conf sets takes precedence.
-RECOMMENDED = {
+# Settings that cannot be changed once Spark runs.
+AT_STARTUP = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Whatever spark-submit or spark-defaults.conf sets takes precedence over these.
+RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without `master`, the launcher's choice applies."""
-    conf = SparkConf().setAppName("shoptrail")
-    if master:
-        conf.setMaster(master)
-    conf.setAll(list((overrides or {}).items()))
+    """Start a session. Without `master`, the launcher's choice applies."""
+    chosen = {**AT_STARTUP, **(overrides or {})}
+    builder = SparkSession.builder.appName("shoptrail").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    launched_with = spark.sparkContext.getConf()
     for key, value in RECOMMENDED.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        if key not in chosen and not launched_with.contains(key):
+            spark.conf.set(key, value)
+    return spark
