@@ -77,6 +77,8 @@ def filter_cube(journey: DataFrame) -> DataFrame:
     A session has one value of each trait, so its counts add up across traits. Only across discovery
     methods must sessions be made distinct again, which doubles the sessions instead of copying
     every journey row 16 times. `rolled_up` has a bit for each filter that a row totals over.
+
+    In a user-scoped journey, a shared session id counts once for each set of traits that it has.
     """
     steps = ["pdp_sessions", "atb_sessions", "purchase_sessions"]
     sessions = (

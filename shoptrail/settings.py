@@ -51,7 +51,7 @@ class Settings:
             first entry.
         user_scoped: Key sessions by visitor and session id, so that visitors who happen to share
             an id do not share labels, attributes and revenue.
-        cutoff: Models learn from what happened before this day (UTC) and are judged on the rest.
+        cutoff: Models learn from what happened before this day (UTC) and are tested on the rest.
     """
 
     shards: ShardRange = ShardRange()

@@ -63,9 +63,11 @@ class FollowUp(StreamJob):
             self.signals.append(arrived, batch_id=batch_id)
 
         newest = F.greatest(F.max("clock"), F.lit(self.clock()))
-        weeks, clock = batch.agg(F.collect_set("week"), newest).first()
+        extent = batch.agg(F.collect_set("week"), F.min("time") - 2 * FOLLOW_UP_TIME, newest)
+        weeks, horizon, clock = extent.first()
         nearby = self.signals.read({str(week + n * WEEK) for week in weeks for n in (-1, 0, 1)})
-        in_sight = _within(nearby, _hours(arrived, -1, 0, 1))
+        recent = nearby.where(F.col("time") >= F.lit(horizon))
+        in_sight = _within(recent, _hours(arrived, -1, 0, 1))
         redone = _hours(arrived, -1, 0)
         self.outcomes.upsert(_within(self.outcomes_of(in_sight), redone), redone, clock=clock)
 

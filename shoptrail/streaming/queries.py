@@ -19,7 +19,7 @@ def stream_export_ingest(
 ) -> DataFrame:
     """Load arriving JSON lines exactly once, and count them per file and status.
 
-    Lines are judged as in `load_export_lines`, and appended to the shard of their date or to the
+    Lines are vetted as in `load_export_lines`, and appended to the shard of their date or to the
     quarantine.
     """
     job = LineIngest(spark, output_path(spark, output_dir, "stream_export_ingest"))

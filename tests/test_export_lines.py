@@ -90,7 +90,7 @@ def typed(value, kind):
     raise TypeError(f"{value!r} is no {kind}")
 
 
-def judged(line: str | None) -> tuple[str, dict | None]:
+def classified(line: str | None) -> tuple[str, dict | None]:
     try:
         parsed = json.loads(line or "", parse_constant=int)
     except ValueError:
@@ -110,12 +110,12 @@ def judged(line: str | None) -> tuple[str, dict | None]:
 def sample(data_root):
     """A data folder, and each of its lines with the status and event that Python finds."""
     lines = pq.read_table(data_root / "sf0.01" / "export_lines.parquet").to_pylist()
-    return str(data_root / "sf0.01"), [(line, *judged(line["line"])) for line in lines]
+    return str(data_root / "sf0.01"), [(line, *classified(line["line"])) for line in lines]
 
 
 def test_each_kind_of_line_gets_its_status(spark):
     expected = [(line, status) for status, lines in LINES.items() for line in lines]
-    assert [(line, judged(line)[0]) for line, _ in expected] == expected
+    assert [(line, classified(line)[0]) for line, _ in expected] == expected
     parsed = parse_lines(delivered(spark, [line for line, _ in expected]))
     assert_rows(parsed.select("line", "status"), expected)
 

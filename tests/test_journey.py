@@ -212,6 +212,16 @@ def test_the_first_entry_of_a_parameter_counts_even_if_it_is_null(spark):
     assert_rows(event_rows(events).select("session_id"), [(None,)])
 
 
+def test_the_session_id_is_found_at_any_place_of_a_long_list(spark):
+    def with_id_at(place: int) -> dict:
+        others = [None if number % 2 else param("other", 99) for number in range(place)]
+        sent = [*others, param("ga_session_id", place), param("ga_session_id", -1)]
+        return event("scroll", 0, event_params=sent)
+
+    events = staged(as_frame(spark, [with_id_at(place) for place in range(30)]))
+    assert_rows(event_rows(events).select("session_id"), zip(range(30)))
+
+
 @pytest.mark.parametrize(
     "row", [sent_twice("scroll", "ga_session_id"), sent_twice("session_start", "page_title")]
 )

@@ -1,4 +1,4 @@
-"""The learned models, judged on what happened after their training period."""
+"""The learned models, tested on what happened after their training period."""
 
 import math
 import random

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import Settings, ShardRange, build_journey, read_events
 from shoptrail.functions.times import MINUTE
+from shoptrail.jobs.shards import event_table
 from shoptrail.plans.actions import action_log, item_rows, read_hits, to_hits
 from shoptrail.plans.journey import purchase_totals, read_journey, sorted_journey
 from shoptrail.plans.last_touch import last_touch_journey
@@ -30,13 +31,18 @@ def event_scans(plan: str) -> list[str]:
     return re.findall(r"web_events\.parquet.*ReadSchema: (.*)", plan)
 
 
-def test_shards_outside_the_range_are_never_opened(spark, tmp_path):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_shards_outside_the_range_are_never_opened(spark, tmp_path, as_table):
     rows = [event("view_item", 0, "A", shard=shard) for shard in ("20201201", "20201202")]
-    as_frame(spark, rows).write.parquet(f"{tmp_path}/events", partitionBy="shard")
+    path = f"{tmp_path}/events"
+    if as_table:
+        event_table(spark, path).replace(as_frame(spark, rows))
+    else:
+        as_frame(spark, rows).write.parquet(path, partitionBy="shard")
     # This file is broken on purpose: opening it would fail the query.
-    (tmp_path / "events" / "shard=20201202" / "part-broken.parquet").write_text("no Parquet")
-    settings = Settings(ShardRange("20201101", "20201201"))
-    hits = to_hits(read_events(spark, f"{tmp_path}/events"), settings)
+    (outside,) = tmp_path.rglob("shard=20201202")
+    (outside / "part-broken.parquet").write_text("no Parquet")
+    hits = to_hits(read_events(spark, path), Settings(ShardRange("20201101", "20201201")))
     assert_rows(hits.select("shard", "skus"), [("20201201", ["A"])])
 
 

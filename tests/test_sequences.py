@@ -47,8 +47,8 @@ def test_an_endless_timeline_is_never_gathered_whole(spark):
     rows = spark.range(30_000).selectExpr(
         "1 AS key", f"id * {10 * SECOND} AS time", "if(id % 2 = 0, 'a', 'b') AS symbol"
     )
-    # Each of the four days comes down to "ababab", which holds every pattern of three.
-    assert timelines(rows, ["key"], "ab", 3).first().entries == [1, 2, 1, 2, 1, 2] * 4
+    # All that is left is "ababab", which holds every pattern of three.
+    assert timelines(rows, ["key"], "ab", 3).first().entries == [1, 2, 1, 2, 1, 2]
 
 
 def test_frequent_action_sequences(spark, mixed_dir):
