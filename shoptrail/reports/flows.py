@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import vocabulary as V
+from shoptrail.functions.events import named
 from shoptrail.functions.times import SECOND
 from shoptrail.functions.values import at_step
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import MEDIAN, distribution, quantile
 from shoptrail.operators.sequences import pattern_counts, timelines
 from shoptrail.operators.timeline import later, with_running
-from shoptrail.plans.actions import action_hits, in_session, in_visit, product_actions
+from shoptrail.plans.actions import action_hits, in_session, in_visit, product_actions, visit_events
 from shoptrail.plans.last_touch import carry_last_touch, with_last_touch
 from shoptrail.sources.scratch import staged
 
@@ -74,6 +75,42 @@ def view_to_purchase_chains(hits: DataFrame) -> DataFrame:
     )
 
 
+def checkout_progress(events: DataFrame) -> DataFrame:
+    """The visits that filled a basket, then began the checkout, then bought.
+
+    They are grouped by the device `category` of their first addition, the smallest if in doubt.
+    """
+    time = F.col("event_timestamp")
+    addition = F.struct(time.alias("time"), "device.category")
+    # One row for each checkout of a visit, and one for its additions and purchases.
+    parts = staged(
+        visit_events(events.where(named("add_to_cart", "begin_checkout", "purchase")))
+        .groupBy(*V.VISIT, F.when(named("begin_checkout"), time).alias("began_at"))
+        .agg(
+            F.min(F.when(named("add_to_cart"), addition)).alias("added"),
+            F.max(F.when(named("purchase"), time)).alias("bought_at"),
+        )
+    )
+    baskets = parts.dropna(subset="added").select(*V.VISIT, "added.*", "bought_at")
+    checkouts = parts.dropna(subset="began_at").select(*V.VISIT, "began_at")
+    progress = (
+        lookup(checkouts, baskets, V.VISIT, "inner")
+        .where("began_at >= time")
+        .groupBy(*V.VISIT, "category")
+        .agg(F.count_if(F.col("began_at") <= F.col("bought_at")).alias("completed"))
+    )
+    return (
+        baskets.unionByName(progress, allowMissingColumns=True)
+        .groupBy("category")
+        .agg(
+            F.count("time").alias("basket_visits"),
+            F.count("completed").alias("checkout_visits"),
+            F.count_if(F.col("completed") > 0).alias("purchase_visits"),
+        )
+        .withColumn("completion_rate", F.try_divide("purchase_visits", "checkout_visits"))
+    )
+
+
 def purchase_delays(hits: DataFrame) -> DataFrame:
     """Per last touch, the exact spread of the time from a visit's first action to its purchase."""
     visits = (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import events as E
 from shoptrail.functions.values import at_step, maxima, sums
 from shoptrail.operators.joins import lookup, with_share
+from shoptrail.operators.timeline import later, with_running
 from shoptrail.plans.actions import in_session, is_funnel, visit_events
 from shoptrail.reports.funnel import conversion_rate, funnel_counts
 from shoptrail.sources.scratch import staged
@@ -115,10 +116,9 @@ def promotions(events: DataFrame) -> DataFrame:
 
 def search_terms(events: DataFrame) -> DataFrame:
     """Per search term, ignoring case and spacing, the visits that went on to view and to buy."""
-    term = F.regexp_replace(F.trim(F.lower(E.param("search_term"))), " +", " ")
     searches = (
         visit_events(events.where(E.named("view_search_results")))
-        .withColumn("term", term)
+        .withColumn("term", _search_term())
         .where(F.col("term") != "")
         .groupBy(*VISIT, "term")
         .agg(
@@ -139,6 +139,32 @@ def search_terms(events: DataFrame) -> DataFrame:
     )
 
 
+def refined_searches(events: DataFrame) -> DataFrame:
+    """The pairs of different terms that a visit searched for in a row, with no product in between.
+
+    At one microsecond, searches come first and in alphabetical order.
+    """
+    order = ["event_timestamp", "is_product", "term"]
+    is_product = E.named("select_item", "view_item")
+    entries = (
+        visit_events(events.where(E.named("view_search_results") | is_product))
+        .withColumns({"is_product": is_product, "term": F.when(~is_product, _search_term())})
+        .where("is_product OR term != ''")
+        .select(*VISIT, *order)
+        .distinct()
+    )
+    return (
+        with_running(entries, VISIT, order, next=later(F.min, F.struct(*order)))
+        .where("term != next.term")
+        .groupBy("term", F.col("next.term").alias("next_term"))
+        .agg(F.count("*").alias("refinements"), F.count_distinct(*VISIT).alias("visits"))
+    )
+
+
+def _search_term() -> Column:
+    return F.regexp_replace(F.trim(F.lower(E.param("search_term"))), " +", " ")
+
+
 def _time_of(event_name: str) -> Column:
     return F.when(E.named(event_name), F.col("event_timestamp"))
 

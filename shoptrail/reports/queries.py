@@ -185,6 +185,15 @@ def search_term_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.search_terms(web_events(spark, data_dir))
 
 
+def search_refinements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search terms that visitors give up on, and what they try next.
+
+    A refinement is a search for another term before any product was clicked or viewed. Frequent
+    ones point to missing synonyms and spelling corrections. All shards count.
+    """
+    return marketing.refined_searches(web_events(spark, data_dir))
+
+
 def page_transitions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -245,6 +254,15 @@ def ordered_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return flows.view_to_purchase_chains(read_hits(spark, data_dir, settings))
 
 
+def checkout_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, whether baskets are lost before the checkout or within it.
+
+    Counts the visits, in all shards, that added to the basket, began the checkout after that, and
+    bought after that.
+    """
+    return flows.checkout_progress(web_events(spark, data_dir))
+
+
 def time_to_purchase(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -157,8 +157,9 @@ def _awkward_event(rng: random.Random) -> dict:
         "transaction_id": pick(*[f"order-{rng.randrange(25)}"] * 5, "", "(not set)", None),
     }
     source = {"name": pick("fall", "Fall", None), "medium": mostly("cpc"), "source": pick(*"ab")}
+    others = ("session_start", "page_view", "begin_checkout", "Purchase")
     return event(
-        pick(*STEP_OF_EVENT, *DISCOVERY_EVENTS, "session_start", "page_view", "Purchase"),
+        pick(*STEP_OF_EVENT, *DISCOVERY_EVENTS, *others),
         time,
         user={0: None, 1: "", 2: "ü"}.get(visitor, f"odd-{visitor}"),
         event_params=mostly(params),

@@ -92,3 +92,14 @@ def test_the_sort_spreads_a_flood_of_identical_events(spark):
     events = staged(as_frame(spark, [event("view_item", 0, "A")] * 4000))
     tasks = sorted_journey(events).select(F.spark_partition_id().alias("task")).collect()
     assert len(tasks) == 4000 and max(Counter(tasks).values()) < 4000 / 3
+
+
+def test_all_three_joins_of_the_journey_split_a_flood_of_identical_events(spark, set_conf):
+    set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    copies = as_frame(spark, [event("purchase", 0, "A", total_item_quantity=1)] * 40_000)
+    journey = build_journey(staged(copies.repartition(8)))
+    counts = journey.groupBy("disco_action", "category", "items").count()
+    assert executed_plan(counts).count("skew=true") == 3
+    assert_rows(counts, [("navigation", None, 40_000, 40_000)])
