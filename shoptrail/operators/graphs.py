@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.scratch import staged
+from shoptrail.sources.scratch import Relay, staged, staged_result
 
 # Steps that run as one Spark query before the state is staged and convergence is tested.
 STEPS_PER_PASS = 10
@@ -37,11 +37,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         F.col("source").alias("node"), F.lit(0.0).alias("rank"), F.lit(1.0).alias("residual_0")
     )
     residuals = [f"residual_{step}" for step in range(STEPS_PER_PASS + 1)]
-    least_mass = float("inf")
+    least_mass, relay = float("inf"), Relay()
     while True:
         for name in residuals[1:]:
             state = _pass_on(state, links, name)
-        state = staged(state)
+        state = relay.staged(state)
         products, mass, largest = _residual_summary(state, residuals)
         if largest <= tolerance:
             break
@@ -78,13 +78,14 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
         (~F.col("is_loop")).alias("is_new"),
     )
     best_route = F.min(F.when(F.col("depth").isNotNull(), route)).alias("route")
+    relay = Relay()
     while not state.where("is_new").isEmpty():
         for _ in range(STEPS_PER_PASS):
             offers = _along(links, state).where("is_loop OR is_new")
             state = offers.groupBy("node").agg(best_route).select(
                 "node", "route.depth", "route.via", "route.is_new"
             )
-        state = staged(state)
+        state = relay.staged(state)
     return state.drop("is_new")
 
 
@@ -93,26 +94,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every node merges into the neighbour that comes first in a pseudo-random order. That shrinks the
     graph by a constant factor, so that even a long chain takes only logarithmically many passes
-    (randomised contraction, Bögeholz et al. 2020).
+    (randomised contraction, Bögeholz et al. 2020). The first pass only merges into targets, so a
+    star whose edges lead to its centre is gone at once.
     """
-    remaining, merges = staged(edges.select("source", "target").distinct()), []
+    return staged_result(edges.sparkSession, lambda: _contracted(edges))
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    relay = Relay()
+    remaining, merges = relay.staged(edges.select("source", "target").distinct()), []
     while not merges or not remaining.isEmpty():
         drawn = [
             F.struct(F.xxhash64(F.lit(len(merges)), end).alias("lot"), F.col(end).alias("node"))
             for end in ("source", "target")
         ]
-        ends = remaining.select(
-            F.explode(F.array("source", "target")).alias("node"), F.least(*drawn).alias("first")
-        )
+        first = (F.least(*drawn) if merges else drawn[1]).alias("first")
+        ends = remaining.select(F.explode(F.array("source", "target")).alias("node"), first)
         merge = staged(ends.groupBy("node").agg(F.min("first")["node"].alias("component")))
         merges.append(merge)
         contracted = _renamed(_renamed(remaining, "source", merge), "target", merge)
-        remaining = staged(contracted.where("source != target").distinct())
+        remaining = relay.staged(contracted.where("source != target").distinct())
 
     components = merges.pop()
     for merge in reversed(merges):
         components = _renamed(merge, "component", components)
-    return staged(components)
+    return components
 
 
 def _with_loops(edges: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Most of a long timeline adds no short pattern that its beginning lacks. Dropping such entries
 leaves at most C(symbols + length, length) of them, 3,003 for ten symbols and patterns of five.
-Timelines are thinned in this way per second, then per hour, then as a whole. What is gathered at
-once is therefore bounded by the clock, however many rows a key has.
+Timelines are thinned in this way per second, hour and day, and then as a whole. What is gathered
+at once is therefore bounded by the clock, however many rows a key has.
 """
 
 from collections import defaultdict
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import HOUR, SECOND, floor_to
+from shoptrail.functions.times import DAY, HOUR, SECOND, floor_to
 from shoptrail.functions.values import translate
 
 # Shorter timelines are not worth thinning.
@@ -33,7 +33,8 @@ def timelines(
     pieces = rows.groupBy(*keys, "time").agg(F.array(F.bit_or(bit)).alias("entries"))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("time", "entries")))["entries"])
     thinned = _thinned(F.col("entries"), len(symbols), max_length)
-    for period in (floor_to(F.col("time"), SECOND), floor_to(F.col("time"), HOUR), F.lit(0)):
+    periods = [floor_to(F.col("time"), length) for length in (SECOND, HOUR, DAY)]
+    for period in (*periods, F.lit(0)):
         joined = pieces.groupBy(*keys, period.alias("time")).agg(in_order.alias("entries"))
         pieces = joined.withColumn("entries", thinned)
     return pieces.groupBy("entries").count()

@@ -1,7 +1,6 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -15,26 +14,14 @@ _scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
-    return context.getCheckpointDir()
+    """The folder that all executors can reach; if none is named, one in the warehouse."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/shoptrail-scratch"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that lasts as long as the enclosing `scratch_scope`, or else the application."""
-    folder = NewFolder(spark, shared_folder(spark), "shoptrail-")
-    made_in_scope = _scope.get()
-    if made_in_scope is None:
-        folder.remove_at_exit()
-    else:
-        made_in_scope.append(folder)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -58,6 +45,40 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     is not that of `rows`.
     """
     spark = spark or rows.sparkSession
+    return _written(rows, spark, scratch_folder(spark))
+
+
+def staged_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and free the scratch space that it needed on the way."""
     path = scratch_folder(spark)
+    with scratch_scope():
+        return _written(compute(), spark, path)
+
+
+class Relay:
+    """Stages the state of an iteration, and frees each state once the next one is written."""
+
+    def __init__(self) -> None:
+        self._latest: NewFolder | None = None
+
+    def staged(self, state: DataFrame) -> DataFrame:
+        earlier, self._latest = self._latest, _new_folder(state.sparkSession)
+        written = _written(state, state.sparkSession, self._latest.path)
+        if earlier:
+            earlier.remove()
+        return written
+
+
+def _new_folder(spark: SparkSession) -> NewFolder:
+    folder = NewFolder(spark, shared_folder(spark), "shoptrail-")
+    made_in_scope = _scope.get()
+    if made_in_scope is None:
+        folder.remove_at_exit()
+    else:
+        made_in_scope.append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
