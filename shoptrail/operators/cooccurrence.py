@@ -7,7 +7,7 @@ cohorts. So they are counted per pair of cohorts, and only the best few members
 enter anyone's list on that count alone. A single huge basket is one cohort and costs linear work.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_k
 from shoptrail.sources.scratch import staged
 
-# The numbers of distinct items at which the line between narrow and wide baskets may be drawn.
-NARROW_LIMITS = (64, 256, 1024, 4096)
+# A basket with more distinct items than this is wide, whatever the other baskets are like.
+NARROW_LIMIT = 64
 
 # Sort keys over the columns `shared` and `partner_baskets`, best partner first. A higher `shared`
 # must never rank a partner lower.
@@ -39,7 +39,7 @@ def by_cosine() -> list[Column]:
 
 
 def top_partners(
-    entries: DataFrame, k: int, ranking: Ranking, limits: Sequence[int] = NARROW_LIMITS
+    entries: DataFrame, k: int, ranking: Ranking, limit: int = NARROW_LIMIT
 ) -> DataFrame:
     """The `k` best partners of each item, from distinct, staged rows of `basket` and `item`.
 
@@ -47,11 +47,10 @@ def top_partners(
     `item_baskets` and `partner_baskets`. Ties go to the smaller partner.
     """
     widths = entries.groupBy("basket").agg(F.count("*").alias("width"))
-    large = staged(widths.where(F.col("width") > min(limits)))
-    sized = lookup(entries, large.where(F.col("width") > cheapest_limit(large, limits)), ["basket"])
+    sized = lookup(entries, staged(widths.where(F.col("width") > limit)), ["basket"])
     is_wide = F.col("width").isNotNull()
     items = staged(_items(sized, is_wide))
-    overlaps = staged(_cohort_overlaps(sized.where(is_wide), items, min(limits)))
+    overlaps = staged(_cohort_overlaps(sized.where(is_wide), items, limit))
     partners = items.toDF("partner", "partner_baskets", "partner_cohort")
     order = [*ranking(), "partner"]
 
@@ -77,26 +76,6 @@ def top_partners(
     return top_k(candidates, ["item"], order, k)
 
 
-def cheapest_limit(baskets: DataFrame, limits: Sequence[int]) -> int:
-    """The limit on the `width` of a narrow basket that leaves the fewest pairs to count.
-
-    Every wide basket can double the number of cohorts. So a crowd of middling baskets is better
-    counted directly, lest it splits the few huge ones into single items.
-    """
-    rounded_width = F.pow(2, F.ceil(F.log2("width")))
-    histogram = dict(baskets.groupBy(rounded_width).count().collect())
-
-    def pairs(limit: int) -> float:
-        wide = sum(count for width, count in histogram.items() if width > limit)
-        cohorts = 2 ** min(wide, 64)
-        return sum(
-            count * (min(width, cohorts) if width > limit else width) ** 2
-            for width, count in histogram.items()
-        )
-
-    return min(limits, key=pairs)
-
-
 def cosine() -> Column:
     """The cosine similarity of a row of `top_partners`."""
     return F.col("shared") / F.sqrt(F.col("item_baskets").cast("double") * F.col("partner_baskets"))
@@ -112,14 +91,17 @@ def _items(entries: DataFrame, is_wide: Column) -> DataFrame:
 
 
 def _narrow_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs are added up in the task that unfolds them, so only their counts are shuffled."""
+    """Equal baskets are unfolded once, and pairs are added up in the task that unfolds them."""
     return (
         entries.groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .select(F.explode("items").alias("item"), "items")
-        .select("item", F.explode(F.array_remove("items", F.col("item"))).alias("partner"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where("size(items) > 1")
+        .groupBy("items")
+        .count()
+        .withColumn("item", F.explode("items"))
+        .withColumn("partner", F.explode(F.array_remove("items", F.col("item"))))
         .groupBy("item", "partner")
-        .agg(F.count("*").alias("narrow"))
+        .agg(F.sum("count").alias("narrow"))
     )
 
 

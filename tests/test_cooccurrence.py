@@ -7,7 +7,7 @@ from itertools import permutations
 
 import pytest
 
-from shoptrail.operators.cooccurrence import by_cosine, by_count, cheapest_limit, top_partners
+from shoptrail.operators.cooccurrence import by_cosine, by_count, top_partners
 from shoptrail.sources.frames import small_frame
 from shoptrail.sources.scratch import staged
 from tests.results import assert_rows
@@ -39,7 +39,7 @@ def test_partners_are_exact_with_and_without_wide_baskets(spark, ranking, wide_s
     baskets += [rng.sample(range(60), size) for size in wide_sizes]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     entries = staged(small_frame(spark, rows, "basket int, item int"))
-    result = top_partners(entries, 3, ranking, limits=[6])
+    result = top_partners(entries, 3, ranking, limit=6)
     assert_rows(result.select(*RESULT), from_all_pairs(baskets, 3, ranking))
 
 
@@ -50,9 +50,7 @@ def test_a_basket_with_ten_billion_pairs_takes_linear_work(spark):
     assert_rows(result.select(*RESULT), expected)
 
 
-@pytest.mark.parametrize(
-    ("widths", "limit"), [([], 64), ([200, 10**6], 64), ([200] * 50 + [900, 10**6], 256)]
-)
-def test_middling_baskets_count_as_narrow_once_they_are_many(spark, widths, limit):
-    baskets = small_frame(spark, zip(widths), "width long")
-    assert cheapest_limit(baskets, [64, 256, 1024]) == limit
+def test_equal_baskets_all_count(spark):
+    entries = staged(spark.range(30_000).selectExpr("id div 3 AS basket", "id % 3 AS item"))
+    expected = [(0, 1, 1, 10_000), (1, 1, 0, 10_000), (2, 1, 0, 10_000)]
+    assert_rows(top_partners(entries, 1, by_count).select(*RESULT), expected)
