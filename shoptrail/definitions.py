@@ -22,15 +22,22 @@ def defined_names() -> list[str]:
 
 def definition(name: str) -> str:
     """One statement for `name` that needs only the input tables."""
-    stand_ins = re.findall(r"\A-- events: (\w+)", _statements()[name])
-    parts = [f"web_events AS ({definition(stand_in)})" for stand_in in stand_ins]
-    parts += [f"{part} AS MATERIALIZED (\n{_statements()[part]})" for part in _with_sources(name)]
+    parts = [f"web_events AS ({definition(stand_in)})" for stand_in in _stand_ins(name)]
+    for part in _with_sources(name):
+        body = definition(part) if part != name and _stand_ins(part) else _statements()[part]
+        parts.append(f"{part} AS MATERIALIZED (\n{body})")
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 
+def _stand_ins(name: str) -> list[str]:
+    return re.findall(r"\A-- events: (\w+)", _statements()[name])
+
+
 def _with_sources(name: str) -> list[str]:
-    """`name`, preceded by the definitions that it builds on."""
+    """`name`, preceded by the definitions that it builds on with the same events."""
     mentioned = re.findall(r"\b(?:FROM|JOIN) (\w+)", _statements()[name])
     sources = [source for source in mentioned if source in _statements()]
-    needed = [part for source in sources for part in _with_sources(source)]
+    needed = [
+        part for one in sources for part in ([one] if _stand_ins(one) else _with_sources(one))
+    ]
     return list(dict.fromkeys([*needed, name]))

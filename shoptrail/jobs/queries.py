@@ -7,6 +7,7 @@ from shoptrail.functions import events as E
 from shoptrail.functions.json_events import LOADED
 from shoptrail.jobs import products, shards
 from shoptrail.jobs.backfill import SankeyBackfill
+from shoptrail.jobs.catalog import replay_deliveries
 from shoptrail.jobs.lines import LineStore
 from shoptrail.jobs.publish import Publication
 from shoptrail.jobs.refresh import MaintainedJourney
@@ -46,18 +47,45 @@ def sankey_daily_backfill(
     return resumed.table.read()
 
 
+def dashboard_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    database: str = "shoptrail_dashboard",
+    first_delivery: str = "20201215",
+) -> DataFrame:
+    """Keep four report tables current in a SQL database while the export grows; report on them.
+
+    The export arrives in two deliveries, the first with the shards up to `first_delivery`. After
+    each, `journey_grouped`, `sankey_grouped`, `sankey_daily` and `daily_revenue` are updated, and
+    their rows, volume and revenue are read back by name. The `catalog` command is one such update.
+    """
+    folder, is_early = output_folder(spark, output_dir), F.col("shard") <= first_delivery
+    source = export.events_path(data_dir)
+    return replay_deliveries(spark, source, [is_early, ~is_early], folder, database, settings)
+
+
 def journey_refresh(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Store the journey table if there is none, and bring it up to date with the re-exports.
+    """Store the journey table if there is none for these settings, and bring it up to date.
 
-    Only sessions that a changed event can reach are recomputed, yet the rows equal those of a full
-    rebuild from the merged events.
+    It follows re-exports, and shards that were added to the events, changed or removed. Only
+    sessions that a changed event can reach are recomputed and only rows that differ are written,
+    yet the rows equal those of a full rebuild. A `database` gets a view of the table.
     """
     journey = MaintainedJourney(spark, output_path(spark, output_dir, "maintained"), settings)
-    if not journey.table.exists():
-        journey.rebuild(export.web_events(spark, data_dir))
-    journey.restate(export.restated_events(spark, data_dir))
+    events = export.web_events(spark, data_dir)
+    if not journey.has_these_settings():
+        journey.rebuild(events)
+    journey.restate(export.restated_events(spark, data_dir), events)
+    if database:
+        journey.table.expose(database)
     return journey.read()
 
 
@@ -80,12 +108,13 @@ def merge_restated_shards(
     """Keep `merged_events`, in which each shard holds its newest export, and summarise it.
 
     An export replaces its whole shard, unless the table already holds one as new. `exported_at` is
-    null for shards that were never replaced.
+    null for shards that were never replaced; these follow any change to the collected events.
     """
     table = shards.event_table(spark, output_path(spark, output_dir, "merged_events"))
+    events = export.web_events(spark, data_dir)
     if not table.exists():
-        shards.store_first_export(table, export.web_events(spark, data_dir))
-    shards.merge_exports(table, export.restated_events(spark, data_dir))
+        shards.store_first_export(table, events)
+    shards.merge_exports(table, export.restated_events(spark, data_dir), events)
     return shards.held_exports(table.read())
 
 

@@ -11,6 +11,7 @@ from shoptrail.functions.values import at_step, maxima
 from shoptrail.operators.joins import lookup
 from shoptrail.plans.actions import (
     TRAITS,
+    action_hits,
     discoveries,
     funnel_events,
     in_session,
@@ -22,6 +23,7 @@ from shoptrail.plans.actions import (
 from shoptrail.plans.attribution import SESSION, label_funnel_events
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.export import web_events
+from shoptrail.sources.scratch import staged
 from shoptrail.vocabulary import PURCHASE, STEP_COLUMNS, VISIT
 
 TABLE_NAME = "journey_grouped"
@@ -80,6 +82,25 @@ def read_labelled(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return per_item(label_funnel_events(funnel_events(actions), discoveries(actions), session))
 
 
+def read_labelled_events(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One row per funnel event and label, with its session's traits and its number of `entries`.
+
+    This is all that counts of sessions or actions need, and no SKU is stored or shuffled for it.
+    """
+    hits = read_hits(spark, data_dir, settings)
+    actions = staged(
+        action_hits(hits).select(
+            *VISIT, "hit_time", "disco_action", "funnel_action", F.size("skus").alias("entries")
+        )
+    )
+    funnel = actions.where("funnel_action IS NOT NULL").drop("disco_action")
+    found = actions.where("disco_action IS NOT NULL")
+    labelled = label_funnel_events(funnel, found, _session_key(settings.user_scoped))
+    return _with_traits(labelled, hits, settings.user_scoped)
+
+
 def assemble_journey(
     hits: DataFrame,
     actions: DataFrame,
@@ -100,9 +121,7 @@ def assemble_journey(
     """
     session = _session_key(user_scoped)
     labelled = label_funnel_events(funnel_events(actions, *carried), found, session)
-    # Joining on the day as well spreads a session that never ends over many tasks.
-    traits = _daily_traits(hits, session)
-    described = lookup(_with_day(labelled), traits, [*session, "day"], nulls_match=user_scoped)
+    described = _with_traits(labelled, hits, user_scoped)
     totals = purchase_totals(actions, session)
     bought = totals.withColumnRenamed("item_id", "sku").dropna(subset="sku")
     rows = lookup(per_item(described), bought, [*session, "sku"], nulls_match=user_scoped)
@@ -136,6 +155,13 @@ def _session_key(user_scoped: bool) -> Sequence[str]:
     return VISIT if user_scoped else SESSION
 
 
+def _with_traits(events: DataFrame, hits: DataFrame, user_scoped: bool) -> DataFrame:
+    """Joining on the day as well spreads a session that never ends over many tasks."""
+    session = _session_key(user_scoped)
+    traits = _daily_traits(hits, session)
+    return lookup(_with_day(events), traits, [*session, "day"], nulls_match=user_scoped)
+
+
 def _daily_traits(hits: DataFrame, session: Sequence[str]) -> DataFrame:
     """The traits of the whole session, once for each day on which it has events."""
     days = session_attributes(_with_day(in_session(hits)), [*session, "day"])

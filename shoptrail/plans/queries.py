@@ -10,21 +10,26 @@ from shoptrail.plans.last_touch import last_touch_journey
 from shoptrail.plans.orders import build_orders
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.export import web_events
-from shoptrail.sources.tables import save_table
+from shoptrail.sources.tables import save_named_table, save_table
 
 
 def journey_table(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Write `journey_grouped`: every item action with the discovery method behind it.
 
     A row is one item of a funnel event that has a session id. It carries the label that the
     same-microsecond rule gives it (see `plans.attribution`), its session's device, place and
     channel, and what the session spent on that product. The table is sorted by session and time,
-    and replaces its predecessor only once it is complete.
+    and replaces its predecessor only once it is complete. SQL reads it by name: in `database`, or
+    else in this session.
     """
     rows = journey.sorted_journey(web_events(spark, data_dir), settings)
-    return save_table(rows, output_dir, journey.TABLE_NAME)
+    return save_named_table(rows, output_dir, journey.TABLE_NAME, database)
 
 
 def journey_user_scoped(
@@ -57,16 +62,17 @@ def sankey_table(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     labels: Mapping[str, str] | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Write `sankey_grouped`, the edge table of the Sankey diagram, straight from the events.
 
     An edge counts the journey rows of one product, method, step and set of session traits. It leads
     from a product view to the basket, or from there to the purchase, whether or not visitors went
     that way. Revenue is summed as the rows carry it, so an order counts several times. `labels`
-    overrides the captions of methods and steps.
+    overrides the captions of methods and steps. SQL reads it by name, as it does the journey.
     """
     rows = sankey.build_sankey(journey.read_journey(spark, data_dir, settings), labels)
-    return save_table(rows, output_dir, sankey.TABLE_NAME)
+    return save_named_table(rows, output_dir, sankey.TABLE_NAME, database)
 
 
 def sankey_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,7 +81,7 @@ def sankey_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     `carry_rate` compares the volume of a link's target with that of its source. The two are counted
     apart, so it can exceed 1; `sankey_observed_flows` has the real moves.
     """
-    return sankey.drawn_links(sankey.build_sankey(journey.read_journey(spark, data_dir, settings)))
+    return sankey.drawn_links(journey.read_labelled_events(spark, data_dir, settings))
 
 
 def clean_orders(

@@ -4,10 +4,14 @@ An input can be one file, a folder of files, a folder of `shard=<name>` folders,
 one of the jobs wrote. With the last two layouts a shard range skips whole folders.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.sources import schemas
+from shoptrail.sources.files import Folder
+from shoptrail.sources.frames import small_frame
 from shoptrail.sources.tables import Table
 
 
@@ -51,6 +55,36 @@ def promotion_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, f"{data_dir}/promotion_flights.parquet", schemas.PROMOTION_FLIGHTS)
 
 
+def feature_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experiment's draws of a method to feature; no rows if the shop has no such log."""
+    path = f"{data_dir}/feature_log.parquet"
+    if not Folder(spark, path).exists():
+        return small_frame(spark, [], schemas.FEATURE_LOG)
+    return _read(spark, path, schemas.FEATURE_LOG)
+
+
+def source_file(rows: DataFrame) -> Column:
+    """The `path`, `size` and time `modified` of the file that holds each row of an input."""
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        # A stored table without rows has no files.
+        file = F.lit(None).cast(
+            "struct<file_path string, file_size long, file_modification_time timestamp>"
+        )
+    return F.struct(
+        file["file_path"].alias("path"),
+        file["file_size"].alias("size"),
+        file["file_modification_time"].alias("modified"),
+    )
+
+
+def shard_fingerprints(events: DataFrame) -> dict[str, int]:
+    """Per shard, a number that changes when a file with rows of it comes, goes or is rewritten."""
+    files = events.select("shard", source_file(events).alias("file")).distinct()
+    return dict(sorted(files.groupBy("shard").agg(F.bit_xor(F.xxhash64("file"))).collect()))
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     table = Table(spark, path)
     if table.exists():

@@ -71,8 +71,9 @@ class NewFolder(Folder):
         super().__init__(spark, f"{parent}/{self.name}")
         self.create()
 
-    def remove(self) -> None:
-        self._fs.delete(self._location, True)
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or one of its entries."""
+        self._fs.delete(self._child(name), True)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._location)

@@ -79,6 +79,15 @@ PROMOTION_FLIGHTS = record(
     ends_at=WALL_CLOCK,
 )
 
+FEATURE_LOG = record(
+    decision_id=INTEGER,
+    user_pseudo_id=TEXT,
+    session_id=INTEGER,
+    shown_at=WALL_CLOCK,
+    method=TEXT,
+    probability=NUMBER,
+)
+
 
 def leaf_types(kind: DataType, path: str = "") -> dict[str, DataType]:
     """The type of every leaf of a nested type, by dotted path."""

@@ -11,17 +11,19 @@ The same file carries a job's notes on its progress, so that data and bookkeepin
 """
 
 import json
+import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from shoptrail.settings import UnfitInput
 from shoptrail.sources.files import Folder, NewFolder
 from shoptrail.sources.frames import small_frame
 from shoptrail.sources.scratch import scratch_folder
@@ -29,6 +31,12 @@ from shoptrail.sources.scratch import scratch_folder
 # The folder name that Spark gives to empty text in a partition column.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Appends leave a partition in at most so many folders.
+MOST_PIECES = 8
+
+# The data folders that this application wrote, by path. No others are ever removed.
+_own_writes: dict[str, NewFolder] = {}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -48,6 +56,8 @@ class Table:
         partition_by: A column without nulls whose values get a folder each. Partitions are named
             by that value as text.
         sort_by: The order of rows within the files of a partitioned table.
+        kept_versions: How many replaced versions stay readable, for readers that are still at work.
+            Older ones are freed if this application wrote them; `superseded` lists the others.
 
     Rows are written from the tasks that hold them, which suits rows that arrive by day or shard.
     Pass those that were shuffled through `gathered` first.
@@ -58,14 +68,18 @@ class Table:
         spark: SparkSession,
         path: str,
         partition_by: str | None = None,
-        sort_by: Collection[str] = (),
+        sort_by: Sequence[Column | str] = (),
+        kept_versions: int = 0,
     ):
         self.spark = spark
         self.path = str(path)
         self.partition_by = partition_by
         self.sort_by = sort_by
+        self.kept_versions = kept_versions
+        self.name = self.path.rstrip("/").rpartition("/")[2]
         self._data = f"{self.path}/data"
         self._versions = Folder(spark, f"{self.path}/versions")
+        self._views = Folder(spark, f"{self.path}/views")
 
     def version(self) -> Version:
         """The latest version. Numbers have no gaps, so it is found without listing them all."""
@@ -108,32 +122,42 @@ class Table:
         self._commit(Version(self.version().number), rows, (), notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        self._commit(self.version(), rows, (), notes)
+        """Add rows, and merge the small folders of partitions that have got too many."""
+        pieces = _pieces(self._commit(self.version(), rows, (), notes))
+        crowded = (folders for folders in pieces if len(folders) > MOST_PIECES)
+        self._merge([folder for folders in crowded for folder in self._small_ones(folders)])
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
         """Drop the named partitions and add `rows`."""
-        self._commit(self.version(), rows, partitions, notes)
+        base = self.version()
+        dropped = {folder for folder in base.folders if _partition_of(folder) in partitions}
+        self._commit(base, rows, dropped, notes)
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders."""
-        folders = Counter(map(_partition_of, self.version().folders))
-        if scattered := [partition for partition, pieces in folders.items() if pieces > 1]:
-            self.replace_partitions(self.read(scattered), scattered)
-
-    def expose(self, view: str) -> None:
-        """Point a catalog view at the current rows, for SQL users and dashboard tools."""
-        version = self.version()
-        if version.partition_by or not version.folders:
-            raise ValueError(f"{self.path} is not a written table without partitions")
-        data = Folder(self.spark, self._data).uri().replace("`", "``")
-        parts = (f"SELECT * FROM parquet.`{data}/{folder}`" for folder in version.folders)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
+        scattered = (folders for folders in _pieces(self.version()) if len(folders) > 1)
+        self._merge([folder for folders in scattered for folder in folders])
+
+    def total_bytes(self) -> int:
+        return sum(map(self._bytes, self.version().folders))
+
+    def expose(self, database: str, select: str = "SELECT * FROM stored") -> None:
+        """Give SQL users a view, named after the table's folder, that follows every later write.
+
+        `select` says what the view shows of the rows, which it calls `stored`.
+        """
+        if not re.fullmatch(r"[A-Za-z]\w*", database):
+            raise UnfitInput(f"{database!r} is not the name of a database")
+        self._point(database, select, self.version())
+        if not self._views.has(database):
+            self._views.write_text(database, select)
 
     def superseded(self) -> list[str]:
-        """The folders that only earlier versions use, for a retention job to expire."""
-        latest = self.version()
+        """The remaining folders that only earlier versions use, for a retention job to expire."""
+        latest, data = self.version(), Folder(self.spark, self._data)
         earlier = {folder for n in range(1, latest.number) for folder in self._load(n).folders}
-        return sorted(f"{self._data}/{folder}" for folder in earlier.difference(latest.folders))
+        unused = filter(data.has, earlier.difference(latest.folders))
+        return sorted(f"{self._data}/{folder}" for folder in unused)
 
     def _lacks(self, number: int) -> bool:
         return not self._versions.has(_version_file(number))
@@ -141,10 +165,29 @@ class Table:
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._versions.read_text(_version_file(number))))
 
-    def _commit(self, base: Version, rows: DataFrame, dropped: Collection[str], notes: dict):
+    def _bytes(self, folder: str) -> int:
+        return Folder(self.spark, f"{self._data}/{folder}").total_bytes()
+
+    def _small_ones(self, folders: list[str]) -> list[str]:
+        """The newest two folders, and each before them that is no larger than they are together."""
+        sizes = [self._bytes(folder) for folder in folders]
+        first = len(folders) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return folders[first:]
+
+    def _merge(self, folders: list[str]) -> None:
+        if folders:
+            base = self.version()
+            part = Version(base.number, base.schema, base.partition_by, folders)
+            self._commit(base, self.read(version=part), set(folders), {})
+
+    def _commit(
+        self, base: Version, rows: DataFrame, dropped: Collection[str], notes: dict
+    ) -> Version:
         if base.folders and base.partition_by != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {base.partition_by}")
-        kept = [folder for folder in base.folders if _partition_of(folder) not in dropped]
+        kept = [folder for folder in base.folders if folder not in dropped]
         version = Version(
             number=base.number + 1,
             schema=rows.schema.jsonValue(),
@@ -153,6 +196,26 @@ class Table:
             notes=base.notes | notes,
         )
         self._versions.write_text(_version_file(version.number), json.dumps(asdict(version)))
+        for database in self._views.names():
+            self._point(database, self._views.read_text(database), version)
+        if (expired := version.number - self.kept_versions - 1) > 0:
+            self._free(set(self._load(expired).folders) - set(self._load(expired + 1).folders))
+        return version
+
+    def _free(self, folders: Collection[str]) -> None:
+        for write, _, partition in (folder.partition("/") for folder in folders):
+            own = _own_writes.get(f"{self._data}/{write}")
+            if own and partition in own.names():
+                own.remove(partition)
+            if own and not (partition and own.names()):
+                _own_writes.pop(own.path).remove()
+
+    def _point(self, database: str, select: str, version: Version) -> None:
+        if version.number:
+            stored = _as_sql(version, Folder(self.spark, self._data).uri())
+            view = f"{database}.`{self.name}`"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS WITH stored AS ({stored}) {select}")
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the folders that hold them."""
@@ -166,6 +229,7 @@ class Table:
         except Exception:
             target.remove()
             raise
+        _own_writes[target.path] = target
         if not self.partition_by:
             return [target.name]
         return [f"{target.name}/{name}" for name in target.names()]
@@ -198,6 +262,48 @@ def save_table(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     return table.read()
 
 
+def save_named_table(
+    rows: DataFrame, output_dir: str | None, name: str, database: str | None
+) -> DataFrame:
+    """Like `save_table`, and SQL finds the table by name: in a `database`, or in this session."""
+    folder = output_folder(rows.sparkSession, output_dir)
+    written = save_table(rows, folder, name)
+    if database:
+        Table(rows.sparkSession, f"{folder}/{name}").expose(database)
+    else:
+        written.createOrReplaceTempView(name)
+    return written
+
+
+def _as_sql(version: Version, data: str) -> str:
+    """A query for a version's rows, with one scan per write. Filters prune its partitions."""
+    schema, key = StructType.fromJson(version.schema), version.partition_by
+    kinds = {f"`{field.name}`": field.dataType.simpleString() for field in schema}
+    if not version.folders:
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in kinds.items())
+        return f"SELECT {', '.join(nulls)} LIMIT 0"
+    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items())
+    partitions = defaultdict(list)
+    for folder in version.folders:
+        # Spark guesses the type of a folder's name, so that 007 would come back as 7.
+        if key and not re.fullmatch(r"0|-?[1-9][\d-]*|[A-Za-z]\w*", _partition_of(folder)):
+            raise ValueError(f"a view cannot name the partition {folder}")
+        partitions[folder.partition("/")[0]].append(repr(_partition_of(folder)))
+    return " UNION ALL ".join(
+        f"SELECT {columns} FROM parquet.`{data.replace('`', '``')}/{write}`"
+        + (f" WHERE CAST(`{key}` AS STRING) IN ({', '.join(names)})" if key else "")
+        for write, names in partitions.items()
+    )
+
+
+def _pieces(version: Version) -> Collection[list[str]]:
+    """The folders of each partition, oldest first."""
+    folders = defaultdict(list)
+    for folder in version.folders:
+        folders[_partition_of(folder)].append(folder)
+    return folders.values()
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 

@@ -21,6 +21,14 @@ COUNTED_EVENTS = {
     "purchases": "purchase",
 }
 
+RESULT = (
+    "user_pseudo_id",
+    "timestamp_micros(first) AS start_time",
+    "timestamp_micros(last) AS end_time",
+    "events",
+    *COUNTED_EVENTS,
+)
+
 
 class ActivitySessions(StreamJob):
     """Keeps `activity_sessions`. A late event can extend one, or join two of them."""
@@ -56,13 +64,10 @@ class ActivitySessions(StreamJob):
         self.sessions.upsert(_joined(batch.unionByName(reopened)), reopened, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().select(
-            "user_pseudo_id",
-            F.timestamp_micros("first").alias("start_time"),
-            F.timestamp_micros("last").alias("end_time"),
-            "events",
-            *COUNTED_EVENTS,
-        )
+        return self.sessions.read().selectExpr(*RESULT)
+
+    def expose(self, database: str) -> None:
+        self.sessions.expose(database, RESULT)
 
     def _within_reach(self, spans: DataFrame) -> DataFrame:
         """The stored sessions that had not timed out when their visitor's new events began."""

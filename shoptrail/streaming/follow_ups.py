@@ -27,11 +27,12 @@ class FollowUp(StreamJob):
     """
 
     event_name: str
+    outcomes_name: str
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.signals = Table(spark, f"{folder}/signals", "week", sort_by=["time"])
-        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", _VISITOR_HOUR, sort_by=["time"])
+        self.outcomes = KeyedTable(spark, f"{folder}/{self.outcomes_name}", _VISITOR_HOUR, ["time"])
 
     @abstractmethod
     def detail(self) -> Column:
@@ -70,6 +71,10 @@ class FollowUp(StreamJob):
         in_sight = _within(recent, _hours(arrived, -1, 0, 1))
         redone = _hours(arrived, -1, 0)
         self.outcomes.upsert(_within(self.outcomes_of(in_sight), redone), redone, clock=clock)
+        self.after_redoing(_within(recent, redone))
+
+    def after_redoing(self, signals: DataFrame) -> None:
+        """Follow up on the new outcomes of these signals."""
 
     def clock(self) -> int | None:
         """The time of the newest event of any kind that the job has seen."""
@@ -81,6 +86,13 @@ class PromotionPurchases(FollowUp):
 
     columns = ("event_timestamp", "user_pseudo_id", "event_name", "ecommerce")
     event_name = "select_promotion"
+    outcomes_name = "promotion_purchases"
+    result_columns = (
+        "user_pseudo_id",
+        "timestamp_micros(time) AS click_time",
+        "timestamp_micros(purchase.time) AS purchase_time",
+        "purchase.revenue",
+    )
 
     def detail(self) -> Column:
         return F.when(E.named("purchase"), F.col(E.REVENUE)).alias("revenue")
@@ -97,19 +109,28 @@ class PromotionPurchases(FollowUp):
         return clicks.select("user_pseudo_id", "time", in_time.alias("purchase"))
 
     def result(self) -> DataFrame:
-        return self.outcomes.read().select(
-            "user_pseudo_id",
-            F.timestamp_micros("time").alias("click_time"),
-            F.timestamp_micros("purchase.time").alias("purchase_time"),
-            "purchase.revenue",
-        )
+        return self.outcomes.read().selectExpr(*self.result_columns)
+
+    def expose(self, database: str) -> None:
+        self.outcomes.expose(database, self.result_columns)
 
 
 class AbandonedBaskets(FollowUp):
-    """Flags the basket additions after which an hour passed without a purchase or addition."""
+    """Flags the basket additions after which an hour passed without a purchase or addition.
+
+    The outcomes are all additions that nothing has followed yet. Those whose hour is over are
+    copied to the table `abandoned_baskets`, which so holds exactly the current flags.
+    """
 
     columns = ("event_timestamp", "user_pseudo_id", "event_name", ITEM_IDS)
     event_name = "add_to_cart"
+    outcomes_name = "open_baskets"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.flags = KeyedTable(
+            spark, f"{folder}/abandoned_baskets", ["user_pseudo_id", "added_at"]
+        )
 
     def detail(self) -> Column:
         return F.when(E.named(self.event_name), F.array_min("items.item_id")).alias("sku")
@@ -125,11 +146,25 @@ class AbandonedBaskets(FollowUp):
         followed = F.coalesce(_follows("purchase") | _follows("addition"), F.lit(False))
         return additions.where(~followed).select("user_pseudo_id", "time", "sku")
 
+    def after_redoing(self, signals: DataFrame) -> None:
+        """Revise the flags of these signals, and add those that the clock has made due."""
+        earliest = signals.agg(F.min("time")).first()[0]
+        was_due = F.lit(self.flags.note("due_before"))
+        due_before = None if self.clock() is None else self.clock() - FOLLOW_UP_TIME
+        is_news = was_due.isNull() | (F.col("time") >= was_due)
+        due = self.outcomes.read().where(F.col("time") < F.lit(due_before))
+        earlier = due.where(~is_news & (F.col("time") >= F.lit(earliest)))
+        revised = _within(earlier, _hours(signals, 0))
+        flag = "user_pseudo_id", F.timestamp_micros("time").alias("added_at"), "sku"
+        flags = due.where(is_news).unionByName(revised).select(*flag)
+        withdrawn = signals.where(~F.col("is_purchase") & ~is_news).select(*flag)
+        self.flags.upsert(flags, withdrawn, due_before=due_before)
+
     def result(self) -> DataFrame:
-        """A stored flag counts once the clock has left its hour behind."""
-        is_due = F.col("time") + FOLLOW_UP_TIME < F.lit(self.clock())
-        flags = self.outcomes.read().where(is_due)
-        return flags.select("user_pseudo_id", F.timestamp_micros("time").alias("added_at"), "sku")
+        return self.flags.read()
+
+    def expose(self, database: str) -> None:
+        self.flags.expose(database)
 
 
 def _with_hour(rows: DataFrame) -> DataFrame:

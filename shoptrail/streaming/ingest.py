@@ -39,3 +39,7 @@ class LineIngest(StreamJob):
                 F.max("event_timestamp").alias("last_timestamp"),
             )
         )
+
+    def expose(self, database: str) -> None:
+        self.store.events.expose(database)
+        self.store.quarantine.expose(database)

@@ -11,7 +11,8 @@ from shoptrail.streaming.follow_ups import AbandonedBaskets, PromotionPurchases
 from shoptrail.streaming.ingest import LineIngest
 from shoptrail.streaming.journey import LiveJourney
 from shoptrail.streaming.replay import replay, upload_time
-from shoptrail.streaming.totals import HourlyFunnel, OrderRevenue
+from shoptrail.streaming.revenue import OrderRevenue
+from shoptrail.streaming.totals import HourlyFunnel
 
 
 def stream_export_ingest(

@@ -1,14 +1,13 @@
-"""Live funnel counts and revenue."""
+"""Live funnel counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions import events as E
-from shoptrail.functions.times import HOUR, day_of_micros, floor_to
-from shoptrail.functions.values import maxima, sums, total, usable
-from shoptrail.sources.scratch import staged
+from shoptrail.functions.times import HOUR, floor_to
+from shoptrail.functions.values import total
 from shoptrail.sources.upserts import KeyedTable
-from shoptrail.streaming.job import ITEM_IDS, StreamJob, lacks_batch
+from shoptrail.streaming.job import ITEM_IDS, StreamJob
 from shoptrail.vocabulary import STEP_OF_EVENT
 
 # Events that were uploaded later than this are counted apart.
@@ -52,45 +51,5 @@ class HourlyFunnel(StreamJob):
     def result(self) -> DataFrame:
         return self.counts.read()
 
-
-class OrderRevenue(StreamJob):
-    """Keeps `orders`, with one row per transaction however often and late it is reported."""
-
-    columns = ("event_timestamp", "event_name", "ecommerce")
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.orders = KeyedTable(spark, f"{folder}/orders", ["transaction_id"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(E.named("purchase") & usable("ecommerce.transaction_id")).select(
-            "ecommerce.transaction_id",
-            day_of_micros(F.col("event_timestamp")).alias("day"),
-            F.col(E.REVENUE).alias("amount"),
-            F.lit(1).alias("reports"),
-        )
-
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("transaction_id").agg(
-            F.min("day").alias("day"), *maxima("amount"), *sums("reports")
-        )
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks_batch(self.orders, batch_id):
-            return
-        known = batch.limit(0)
-        if self.orders.exists():
-            known = staged(self.orders.read().join(batch, "transaction_id", "left_semi"))
-        self.orders.upsert(self.condense(batch.unionByName(known)), known, batch_id=batch_id)
-
-    def result(self) -> DataFrame:
-        """Orders and revenue per day, and the reports that were not counted again."""
-        return (
-            self.orders.read()
-            .groupBy("day")
-            .agg(
-                F.count("*").alias("orders"),
-                F.sum("amount").alias("revenue"),
-                F.sum(F.col("reports") - 1).alias("extra_reports"),
-            )
-        )
+    def expose(self, database: str) -> None:
+        self.counts.expose(database)

@@ -20,6 +20,7 @@ TABLES = {
     "export_lines": schemas.EXPORT_LINES,
     "product_feed": schemas.PRODUCT_FEED,
     "promotion_flights": schemas.PROMOTION_FLIGHTS,
+    "feature_log": schemas.FEATURE_LOG,
 }
 
 # Times in tests are microseconds since this midnight.
@@ -57,6 +58,12 @@ def landing(time: int, title=LISTING_TITLE, url=HOME_PAGE, **options) -> dict:
     return event("session_start", time, params=page, **options)
 
 
+def revision(number: int, sku: str, day: int = -1, **columns) -> dict:
+    """One row of the catalogue's change log."""
+    known = {"revision_id": number, "item_id": sku, "updated_at": ORIGIN + timedelta(day)}
+    return known | {"status": "active"} | columns
+
+
 def as_arrow(rows: list[dict], table: str = "web_events") -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table]))
 
@@ -73,6 +80,17 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_shard(folder: Path, rows: list[dict]) -> str:
+    """Put the events of one shard into a data folder that has a folder per shard."""
+    if not folder.exists():
+        write_folder(folder)
+        (folder / "web_events.parquet").unlink()
+    shard = folder / "web_events.parquet" / f"shard={rows[0]['shard']}"
+    shard.mkdir(parents=True, exist_ok=True)
+    pq.write_table(as_arrow(rows).drop_columns("shard"), shard / "events.parquet")
+    return str(folder)
+
+
 def awkward_tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
     """Rows full of nulls, repeats, shared ids, ties and times exactly on a limit."""
     rng = random.Random(seed)

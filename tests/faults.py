@@ -1,7 +1,8 @@
-"""Stopping a job at a chosen write, as a lost application would."""
+"""Stopping a job at a chosen write, as a lost application would, and spoiling files."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -24,3 +25,11 @@ def stopped_at(table: str) -> Iterator[None]:
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield
+
+
+def break_files(folder: Path) -> None:
+    """Corrupt the Parquet files under a folder on purpose, so that opening one fails the test."""
+    files = list(folder.rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("no Parquet")

@@ -1,5 +1,6 @@
 """Batch jobs that are stopped, rerun and given their input in other orders."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -7,17 +8,19 @@ from pyspark.sql import functions as F
 
 from shoptrail import Settings, ShardRange, Table
 from shoptrail.functions.times import DAY
-from shoptrail.jobs import products, shards
+from shoptrail.jobs import products, queries, shards
 from shoptrail.jobs.backfill import SankeyBackfill
+from shoptrail.jobs.catalog import catalog_totals, update_catalog
 from shoptrail.jobs.dashboard import REPORTS, refresh_dashboard
 from shoptrail.jobs.publish import Publication, TotalsDisagree
-from shoptrail.jobs.refresh import MaintainedJourney, affected_sessions
-from shoptrail.plans.actions import discoveries, read_hits, to_hits
-from shoptrail.plans.queries import journey_table
+from shoptrail.jobs.refresh import MaintainedJourney, affected_sessions, visits_of
+from shoptrail.plans.actions import read_hits, to_hits
+from shoptrail.plans.queries import journey_table, sankey_table
 from shoptrail.settings import UnfitInput
 from shoptrail.sources import export
-from tests.builders import ORIGIN, as_frame, event, landing, write_folder
-from tests.faults import stopped_at
+from shoptrail.sources.scratch import staged
+from tests.builders import ORIGIN, as_frame, event, landing, write_folder, write_shard
+from tests.faults import break_files, stopped_at
 from tests.results import assert_as_defined, assert_rows
 
 
@@ -71,6 +74,81 @@ def test_the_journey_table_is_ordered_and_outlives_a_failed_run(spark, awkward_d
         journey_table(spark, awkward_dir, Settings(strict=True), tmp_path)
     kept = Table(spark, tmp_path / "journey_grouped").read()
     assert_as_defined(kept, awkward_dir, "journey_table")
+    assert_as_defined(spark.sql("SELECT * FROM journey_grouped"), awkward_dir, "journey_table")
+
+
+def test_equal_captions_share_a_row_of_the_named_sankey_table(spark, tmp_path):
+    events = [landing(0), event("view_search_results", 0, session=2)]
+    events += [event("view_item", 0, "A", session=session) for session in (1, 2)]
+    labels = {"landPLP": "Found", "search": "Found"}
+    sankey_table(spark, write_folder(tmp_path, web_events=events), labels=labels, database="named")
+    edges = spark.sql("SELECT from_variable, to_variable, action_units FROM named.sankey_grouped")
+    assert_rows(edges, [("Found pdpView", "Found atb", 2)])
+
+
+def test_progress_outlasts_a_new_shard_beyond_the_range_but_not_a_rewrite_in_it(spark, tmp_path):
+    def backfill():
+        return SankeyBackfill(spark, export.events_path(tmp_path / "data"), tmp_path)
+
+    write_shard(tmp_path / "data", [event("view_item", 0, "A")])
+    backfill().run()
+    (file,) = (tmp_path / "data").rglob("events.parquet")
+    write_shard(tmp_path / "data", [event("view_item", 90 * DAY, "A")])
+    assert backfill().finished_days() == {"2020-12-01"}
+    os.utime(file, (0, 0))
+    assert backfill().finished_days() == set()
+
+
+def test_the_catalog_follows_a_growing_export_and_outlives_a_failed_run(spark, tmp_path):
+    def update():
+        update_catalog(spark, export.events_path(tmp_path / "data"), tmp_path / "out", "growing")
+
+    def volumes():
+        return {row.volume for row in catalog_totals(spark, "growing").collect()}
+
+    write_shard(tmp_path / "data", [event("purchase", 0, "A", transaction_id="t1")])
+    update()
+    versions = set(tmp_path.rglob("versions/*.json"))
+    update()
+    assert set(tmp_path.rglob("versions/*.json")) == versions
+    write_shard(tmp_path / "data", [event("purchase", DAY, "B", transaction_id="t2")])
+    with stopped_at("journey_grouped"):
+        update()
+    assert volumes() == {1}
+    update()
+    assert volumes() == {2}
+
+
+def test_reruns_follow_new_shards_and_other_settings(spark, tmp_path):
+    def rerun(**options):
+        merged = queries.merge_restated_shards(spark, data_dir, tmp_path)
+        journey = queries.journey_refresh(spark, data_dir, output_dir=tmp_path, **options)
+        return merged.count(), sorted(row.sku for row in journey.collect())
+
+    data_dir = write_shard(tmp_path / "data", [event("view_item", 0, "A")])
+    assert rerun(database="refreshed") == (1, ["A"])
+    write_shard(tmp_path / "data", [event("view_item", 40 * DAY, "B")])
+    assert rerun() == (2, ["A", "B"])
+    assert rerun(settings=Settings(ShardRange("20210101", "20210131"))) == (2, ["B"])
+    assert_rows(spark.sql("SELECT sku FROM refreshed.journey_grouped"), [("B",)])
+
+
+def test_a_change_reads_its_own_shards_and_writes_its_own_rows(spark, tmp_path):
+    endless = [event("view_item", day * DAY, "AB"[day % 2], user="kiosk") for day in range(6)]
+    journey = MaintainedJourney(spark, tmp_path)
+    journey.rebuild(as_frame(spark, [*endless, event("view_item", 20 * DAY, "C", session=2)]))
+    break_files(*tmp_path.rglob("shard=20201221"))
+
+    def rows_written(name: str, *skus, **columns) -> int:
+        before = journey.table.stored.read(["row"]).count()
+        added = as_frame(spark, [event(name, 6 * DAY, *skus, user="kiosk", **columns)])
+        journey.add(staged(to_hits(added)))
+        return journey.table.stored.read(["row"]).count() - before
+
+    assert rows_written("scroll") == 0
+    assert rows_written("view_item", "D", "E") == 2
+    assert rows_written("purchase", "A", purchase_revenue=5.0) == 1 + 3
+    assert_rows(journey.read().groupBy("revenue").count(), [(5.0, 4), (None, 6)])
 
 
 def test_a_backfill_skips_finished_days_and_rewrites_one_alone(spark, awkward_dir, tmp_path):
@@ -92,14 +170,14 @@ def test_a_backfill_skips_finished_days_and_rewrites_one_alone(spark, awkward_di
 def test_exports_can_be_merged_in_any_order_and_after_a_stop(spark, awkward_dir, tmp_path):
     table = shards.event_table(spark, tmp_path / "merged")
     shards.store_first_export(table, export.web_events(spark, awkward_dir))
-    restated = export.restated_events(spark, awkward_dir)
+    restated, first = export.restated_events(spark, awkward_dir), set(table.version().folders)
     is_newest = F.col("exported_at") == restated.agg(F.max("exported_at")).scalar()
     with stopped_at("merged"):
         shards.merge_exports(table, restated.where(is_newest))
     assert shards.merge_exports(table, restated.where(is_newest)) == ["20201130", "20201208"]
     assert shards.merge_exports(table, restated.where(~is_newest)) == []
     assert shards.merge_exports(table, restated) == []
-    assert len(table.superseded()) == 2
+    assert len(first.difference(table.version().folders)) == 2
     assert_as_defined(shards.held_exports(table.read()), awkward_dir, "merge_restated_shards")
 
 
@@ -126,7 +204,7 @@ def test_a_dropped_search_relabels_a_shared_session_on_another_day(spark, tmp_pa
     data_dir = write_folder(tmp_path / "data", web_events=events, restated_events=restated)
 
     hits = read_hits(spark, data_dir)
-    affected = affected_sessions(discoveries(hits), to_hits(as_frame(spark, [dropped])))
+    affected = affected_sessions(visits_of(hits), visits_of(to_hits(as_frame(spark, [dropped]))))
     assert_rows(affected, [(1,), (3,)])
 
     journey = MaintainedJourney(spark, tmp_path)

@@ -12,6 +12,7 @@ from shoptrail.jobs.shards import event_table
 from shoptrail.plans.actions import action_log, item_rows, read_hits, to_hits
 from shoptrail.plans.journey import purchase_totals, read_journey, sorted_journey
 from shoptrail.plans.last_touch import last_touch_journey
+from shoptrail.registry import QUERIES
 from shoptrail.reports.discovery import step_sessions
 from shoptrail.sources.export import web_events
 from shoptrail.sources.scratch import staged
@@ -70,6 +71,12 @@ def test_once_actions_are_staged_the_export_is_read_only_for_the_traits_in_use(s
     assert not re.search("geo|items|ecommerce|string_value", fields)
 
 
+@pytest.mark.parametrize("name", ["sankey_links", "discovery_volume", "discovery_weekly_trend"])
+def test_counts_need_no_sku_and_only_their_own_traits(spark, awkward_dir, name):
+    plan = executed_plan(QUERIES[name](spark, awkward_dir))
+    assert not re.search("sku|item_id|geo|traffic_source", plan)
+
+
 def test_the_journey_stays_in_the_jvm_and_pairs_no_rows_blindly(spark, awkward_dir):
     plan = executed_plan(read_journey(spark, awkward_dir))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)

@@ -1,22 +1,25 @@
 """Streaming jobs whose events arrive in no order, and which die in the middle of a batch."""
 
+import math
 import random
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail import Table
-from shoptrail.functions.times import HOUR, MINUTE
+from shoptrail import Settings, Table
+from shoptrail.functions.times import DAY, HOUR, MINUTE
+from shoptrail.settings import UnfitInput
 from shoptrail.streaming.activity import ActivitySessions
 from shoptrail.streaming.follow_ups import AbandonedBaskets, PromotionPurchases
 from shoptrail.streaming.ingest import LineIngest
 from shoptrail.streaming.job import lacks_batch
 from shoptrail.streaming.journey import LiveJourney
 from shoptrail.streaming.queries import stream_order_revenue
-from shoptrail.streaming.totals import HourlyFunnel, OrderRevenue
-from tests.builders import as_arrow, event, write_folder
-from tests.faults import stopped_at
+from shoptrail.streaming.revenue import OrderRevenue
+from shoptrail.streaming.totals import HourlyFunnel
+from tests.builders import as_arrow, event, write_folder, write_shard
+from tests.faults import break_files, stopped_at
 from tests.results import assert_as_defined, assert_rows
 
 
@@ -35,20 +38,23 @@ def deliver(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("kind", "name"),
+    ("kind", "name", "view"),
     [
-        (LiveJourney, "stream_journey_table"),
-        (HourlyFunnel, "stream_hourly_funnel"),
-        (ActivitySessions, "stream_activity_sessions"),
-        (OrderRevenue, "stream_order_revenue"),
-        (PromotionPurchases, "stream_promotion_purchases"),
-        (AbandonedBaskets, "stream_abandoned_baskets"),
+        (LiveJourney, "stream_journey_table", "journey_grouped"),
+        (HourlyFunnel, "stream_hourly_funnel", "hourly_funnel"),
+        (ActivitySessions, "stream_activity_sessions", "activity_sessions"),
+        (OrderRevenue, "stream_order_revenue", "daily_revenue"),
+        (PromotionPurchases, "stream_promotion_purchases", "promotion_purchases"),
+        (AbandonedBaskets, "stream_abandoned_baskets", "abandoned_baskets"),
     ],
 )
-def test_shuffled_arrival_and_a_repeated_batch(spark, awkward_dir, tmp_path, deliver, kind, name):
+def test_shuffled_arrival_and_a_repeated_batch(
+    spark, awkward_dir, tmp_path, deliver, kind, name, view
+):
     events = pq.read_table(f"{awkward_dir}/web_events.parquet").to_pylist()
     random.Random(6).shuffle(events)
     job = kind(spark, tmp_path)
+    job.expose("streamed")
     deliver(job, events[:300])
 
     def absorb_and_die(batch, batch_id):
@@ -60,6 +66,7 @@ def test_shuffled_arrival_and_a_repeated_batch(spark, awkward_dir, tmp_path, del
     restarted = kind(spark, tmp_path)
     deliver(restarted, events[-25:])
     assert_as_defined(restarted.result(), awkward_dir, name)
+    assert_as_defined(spark.table(f"streamed.{view}"), awkward_dir, name)
 
 
 def test_lines_are_ingested_once_despite_a_stop_between_the_tables(spark, tmp_path, deliver):
@@ -84,7 +91,7 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path, deliver):
 def test_a_basket_is_flagged_when_its_hour_is_over_and_until_it_is_bought(spark, tmp_path, deliver):
     job, added_at = AbandonedBaskets(spark, tmp_path), 50 * MINUTE
     deliver(job, [event("add_to_cart", added_at, "B", "A"), event("scroll", added_at + HOUR)])
-    assert job.result().isEmpty()
+    assert job.result().isEmpty() and job.flags.stored.read().isEmpty()
     deliver(job, [event("scroll", added_at + HOUR + 1, user=None)])
     assert_rows(job.result().select("user_pseudo_id", "sku"), [("u1", "A")])
     deliver(job, [event("purchase", added_at + HOUR)])
@@ -98,6 +105,39 @@ def test_a_replay_that_broke_off_delivers_only_what_is_left(spark, awkward_dir,
     assert_as_defined(result, awkward_dir, "stream_order_revenue")
 
 
+def test_a_second_replay_takes_new_files_and_refuses_changed_ones(spark, tmp_path):
+    def orders_after(day: int, transaction: str) -> int:
+        bought = event("purchase", day * DAY, transaction_id=transaction)
+        days = stream_order_revenue(spark, write_shard(tmp_path / "data", [bought]), tmp_path)
+        return sum(row.orders for row in days.collect())
+
+    assert (orders_after(0, "t1"), orders_after(1, "t2")) == (1, 2)
+    with pytest.raises(UnfitInput, match="changed or went"):
+        orders_after(1, "t3")
+
+
+def test_a_journey_stream_refuses_other_settings(spark, tmp_path, deliver):
+    deliver(LiveJourney(spark, tmp_path), [event("scroll", 0)])
+    with pytest.raises(UnfitInput, match="other settings"):
+        LiveJourney(spark, tmp_path, Settings(user_scoped=True))
+
+
+def test_an_order_moves_to_an_earlier_day_without_the_orders_being_read(spark, tmp_path, deliver):
+    def report(day: int, transaction: str, amount: float | None) -> dict:
+        return event("purchase", day * DAY, transaction_id=transaction, purchase_revenue=amount)
+
+    job, amounts = OrderRevenue(spark, tmp_path), {
+        "a": 0.1, "b": None, "c": math.nan, "d": math.inf
+    }
+    deliver(job, [report(5, *order) for order in amounts.items()])
+    break_files(tmp_path / "orders")
+    deliver(job, [report(0, "a", 0.3), report(1, "c", 1.0), *[report(2, "d", None)] * 2])
+    assert_rows(
+        job.result().selectExpr("day(day)", "orders", "revenue", "extra_reports"),
+        [(1, 1, 0.3, 1), (2, 1, math.nan, 1), (3, 1, math.inf, 2), (6, 1, None, 0)],
+    )
+
+
 def test_an_empty_history_gives_an_empty_result(spark, tmp_path):
     data_dir = write_folder(tmp_path)
     assert_as_defined(stream_order_revenue(spark, data_dir), data_dir, "stream_order_revenue")
