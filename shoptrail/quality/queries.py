@@ -1,14 +1,16 @@
 """The audits and repairs, ready to run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.functions import events as E
 from shoptrail.jobs.shards import event_table
 from shoptrail.plans.actions import read_hits
-from shoptrail.quality import collection, commerce, delivery, sessions
+from shoptrail.quality import cleaning, collection, commerce, delivery, sessions, skus
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.export import product_feed, promotion_flights, restated_events, web_events
-from shoptrail.sources.tables import gathered, output_path, save_table
+from shoptrail.sources.scratch import staged
+from shoptrail.sources.tables import gathered, output_folder, output_path, save_table
 
 
 def collection_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,6 +137,39 @@ def sku_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return commerce.catalogue_findings(web_events(spark, data_dir), product_feed(spark, data_dir))
 
 
+def repair_missing_skus(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write `events_with_skus`, with missing and misspelt SKUs recovered from the catalogue.
+
+    Returns each collected pair of id and name, from all shards, with its `outcome`: `listed`,
+    `respelled` or `named` if just one product fits, and else `ambiguous` or `unresolved`.
+    """
+    events = web_events(spark, data_dir)
+    matches = staged(skus.match_entries(events, product_feed(spark, data_dir)))
+    table = event_table(spark, output_path(spark, output_dir, "events_with_skus"))
+    table.replace(gathered(skus.with_found_skus(events, matches).drop("new_skus"), "shard"))
+    return matches
+
+
+def clean_export(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Write `clean_events` and a quarantine, and show how cleaning changes each method's figures.
+
+    Every report can read the cleaned table in place of the export. The result has the journey's
+    volume and conversion per discovery method, in a `raw` and a `clean` version.
+    """
+    events = web_events(spark, data_dir)
+    export = cleaning.CleanExport(spark, output_folder(spark, output_dir))
+    export.rebuild(events, restated_events(spark, data_dir), product_feed(spark, data_dir))
+    raw, clean = (
+        cleaning.journey_figures(rows, settings).select(F.lit(version).alias("version"), "*")
+        for version, rows in (("raw", events), ("clean", export.events.read()))
+    )
+    return raw.union(clean)
+
+
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase events whose order figures are missing or do not match their items.
 

@@ -1,10 +1,13 @@
 """Who gets the credit for an order, under different attribution rules."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY, floor_to
 from shoptrail.functions.values import maxima, sums, total
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.timeline import so_far, with_running
 from shoptrail.plans.actions import discoveries, funnel_events, of_known_visitors, staged_actions
 from shoptrail.plans.attribution import label_funnel_events
@@ -67,7 +70,7 @@ def multi_touch(orders: DataFrame, hits: DataFrame) -> DataFrame:
         F.count("*").alias("orders"), total("revenue").alias("revenue")
     )
     # An order has a row per discovery method. Without any touch they all stand for navigation.
-    methods = _touches_in_lookback(moments, hits)
+    methods = _touches_in_lookback(moments, _touches(hits), ["user_pseudo_id"])
     order = Window.partitionBy("user_pseudo_id", "time")
     all_touches = F.sum("touches").over(order)
     is_touched = F.col("touches") > 0
@@ -97,7 +100,61 @@ def multi_touch(orders: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
-def _touches_in_lookback(moments: DataFrame, hits: DataFrame) -> DataFrame:
+def person_credit(orders: DataFrame, hits: DataFrame, persons: DataFrame) -> DataFrame:
+    """Each order with a row per discovery method among the touches of all its person's browsers.
+
+    Touches are counted once for the whole person, under a null `browser`, and once per browser.
+    """
+    persons = staged(persons.select("user_pseudo_id", "person_id"))
+    orders = staged(lookup(orders, persons, ["user_pseudo_id"]))
+    orders = orders.withColumn("time", F.unix_micros("order_time"))
+    keys, browser = ["person_id", "browser"], F.explode(F.array("user_pseudo_id", F.lit(None)))
+    touches = lookup(_touches(hits), persons, ["user_pseudo_id"]).withColumn("browser", browser)
+    moments = of_known_visitors(orders).withColumn("browser", browser).select(*keys, "time")
+    touches = touches.groupBy(*keys, "time", "disco_action").agg(*sums("copies"))
+    counted = staged(_touches_in_lookback(moments.distinct(), touches, keys).where("touches > 0"))
+
+    moment = Window.partitionBy("person_id", "time")
+    opening, closing = (F.struct(end, "disco_action") for end in ("first_touch", "last_touch"))
+    of_person = counted.where("browser IS NULL").withColumns(
+        {
+            "credit": F.col("touches") / F.sum("touches").over(moment),
+            "first_touch": opening == F.min(opening).over(moment),
+            "last_touch": closing == F.max(closing).over(moment),
+        }
+    )
+    of_browser = counted.selectExpr(
+        "browser AS user_pseudo_id", "time", "disco_action", "touches AS own"
+    )
+    rows = lookup(orders, of_person, ["person_id", "time"])
+    rows = lookup(rows, of_browser, ["user_pseudo_id", "time", "disco_action"])
+    untouched = {"disco_action": NAVIGATION, "credit": 1.0, "first_touch": True, "last_touch": True}
+    return rows.fillna(untouched | {"touches": 0, "own": 0}).selectExpr(
+        "transaction_id",
+        "user_pseudo_id",
+        "order_time",
+        "person_id",
+        "disco_action",
+        "touches",
+        "touches - own AS other_browser_touches",
+        "credit",
+        "credit * revenue AS revenue",
+        "first_touch",
+        "last_touch",
+    )
+
+
+def _touches(hits: DataFrame) -> DataFrame:
+    """The distinct discovery actions of known visitors."""
+    return (
+        of_known_visitors(discoveries(hits))
+        .select("user_pseudo_id", F.unix_micros("hit_time").alias("time"), "disco_action")
+        .distinct()
+        .withColumn("copies", F.lit(1))
+    )
+
+
+def _touches_in_lookback(moments: DataFrame, touches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per order moment and discovery method: its touches, their weight, the first and the last.
 
     Orders are never paired with touches. Time is cut into blocks as long as the lookback, so that a
@@ -108,13 +165,8 @@ def _touches_in_lookback(moments: DataFrame, hits: DataFrame) -> DataFrame:
     offset = F.col("time") - block
     # Weights are relative to the block of the order, which keeps them within a small range.
     age = F.when(F.col("backwards"), LOOKBACK - offset).otherwise(-offset)
-    touches = (
-        of_known_visitors(discoveries(hits))
-        .select("user_pseudo_id", F.unix_micros("hit_time").alias("time"), "disco_action")
-        .distinct()
-    )
     probes = moments.withColumn("disco_action", F.explode(F.lit(list(DISCOVERY_METHODS))))
-    is_touch = F.isnull("orders")
+    is_touch = F.isnotnull("copies")
     listed = (
         probes.unionByName(touches, allowMissingColumns=True)
         .withColumn("backwards", F.explode(F.lit([False, True])))
@@ -127,18 +179,18 @@ def _touches_in_lookback(moments: DataFrame, hits: DataFrame) -> DataFrame:
     )
     halves = with_running(
         listed,
-        ["user_pseudo_id", "disco_action", "block", "backwards"],
+        [*keys, "disco_action", "block", "backwards"],
         ["place"],
-        touches=so_far(F.sum, F.when(is_touch, 1)),
-        weight=so_far(F.sum, F.when(is_touch, F.pow(0.5, age / HALF_LIFE))),
+        touches=so_far(F.sum, F.col("copies")),
+        weight=so_far(F.sum, F.col("copies") * F.pow(0.5, age / HALF_LIFE)),
         first_touch=so_far(F.min, F.when(is_touch, F.col("time"))),
         last_touch=so_far(F.max, F.when(is_touch, F.col("time"))),
     )
     return (
         halves.where(~is_touch)
-        .groupBy("user_pseudo_id", "time", "disco_action")
+        .groupBy(*keys, "time", "disco_action")
         .agg(
-            *maxima("orders", "revenue", "last_touch"),
+            *maxima(*moments.drop(*keys, "time").columns, "last_touch"),
             *sums("touches", "weight"),
             F.min("first_touch").alias("first_touch"),
         )

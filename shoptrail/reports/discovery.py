@@ -12,9 +12,14 @@ from shoptrail.vocabulary import PURCHASE
 CUBE_TRAITS = ("category", "region", "source_medium")
 
 
-def volume(journey: DataFrame) -> DataFrame:
-    """Actions, sessions and visitors per discovery method, with its share and rank."""
-    visits = journey.groupBy("disco_action", "session_id", "user_pseudo_id").count()
+def volume(journey: DataFrame, weight: str = "1") -> DataFrame:
+    """Actions, sessions and visitors per discovery method, with its share and rank.
+
+    `weight` is the number of actions that a row stands for.
+    """
+    visits = journey.groupBy("disco_action", "session_id", "user_pseudo_id").agg(
+        F.sum(F.expr(weight)).alias("count")
+    )
     methods = visits.groupBy("disco_action").agg(
         F.sum("count").alias("actions"),
         F.count_distinct("session_id").alias("sessions"),

@@ -42,13 +42,12 @@ def landings_by_channel(hits: DataFrame) -> DataFrame:
 def promotion_conversion_by_campaign(journey: DataFrame) -> DataFrame:
     """Conversion after a promotion click per campaign, against that of all campaigns."""
     promoted = journey.where(F.col("disco_action") == PROMOTION)
-    campaigns = staged(
-        funnel_counts(promoted, "campaign_name").select(
-            "campaign_name", "sessions", "pdp_sessions", "purchase_sessions", conversion_rate()
-        )
+    steps = staged(promoted.select("campaign_name", "session_id", "funnel_action").distinct())
+    campaigns = funnel_counts(steps, "campaign_name").select(
+        "campaign_name", "sessions", "pdp_sessions", "purchase_sessions", conversion_rate()
     )
-    # A session has one campaign, so the campaigns' counts add up.
-    overall = campaigns.agg(*sums("pdp_sessions", "purchase_sessions")).select(conversion_rate())
+    # In a user-scoped journey a session id can have several campaigns, so theirs do not add up.
+    overall = funnel_counts(steps).select(conversion_rate())
     is_lower = F.col("conversion_rate") < F.col("overall_rate")
     return campaigns.withColumn("overall_rate", overall.scalar()).withColumn(
         "underperforming", F.coalesce(is_lower, F.lit(False))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.plans.actions import read_hits
 from shoptrail.plans.catalogue import current_products
-from shoptrail.plans.journey import read_journey, read_labelled
+from shoptrail.plans.journey import read_journey, read_labelled, read_labelled_events
 from shoptrail.plans.orders import build_orders
 from shoptrail.reports import credit, discovery, flows, marketing, navigation, products, visitors
 from shoptrail.settings import DEFAULTS, Settings
@@ -20,7 +20,7 @@ def discovery_volume(
     Counts the journey's rows, sessions and visitors per method. A session with several methods
     counts under each.
     """
-    return discovery.volume(read_labelled(spark, data_dir, settings))
+    return discovery.volume(read_labelled_events(spark, data_dir, settings), weight="entries")
 
 
 def discovery_funnel(
@@ -30,7 +30,7 @@ def discovery_funnel(
 
     Steps are counted independently, so a later one can outnumber an earlier one.
     """
-    return discovery.step_sessions(read_labelled(spark, data_dir, settings))
+    return discovery.step_sessions(read_labelled_events(spark, data_dir, settings))
 
 
 def discovery_conversion(
@@ -41,7 +41,7 @@ def discovery_conversion(
     The rate is buying sessions over viewing sessions. Methods are ranked by it, and equal rates
     share a rank.
     """
-    return discovery.conversion(read_labelled(spark, data_dir, settings))
+    return discovery.conversion(read_labelled_events(spark, data_dir, settings))
 
 
 def discovery_revenue_per_unit(
@@ -63,7 +63,7 @@ def discovery_weekly_trend(
     Weeks begin on Monday in UTC. Each row also has the rate of the week before, and the buying
     sessions so far.
     """
-    return discovery.weekly_trend(read_labelled(spark, data_dir, settings))
+    return discovery.weekly_trend(read_labelled_events(spark, data_dir, settings))
 
 
 def dashboard_cube(
@@ -360,3 +360,16 @@ def multi_touch_attribution(
     """
     orders = build_orders(web_events(spark, data_dir), settings)
     return credit.multi_touch(orders, read_hits(spark, data_dir, settings))
+
+
+def person_journey(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Write `person_orders`: each order credited to the discoveries of all its buyer's browsers.
+
+    Browsers form a person as in `identity_stitching`. An order has a row per method used in the 30
+    days before it, with that method's share of the touches, or else one row for navigation.
+    """
+    events, hits = web_events(spark, data_dir), read_hits(spark, data_dir, settings)
+    rows = credit.person_credit(build_orders(events, settings), hits, visitors.persons(events))
+    return save_table(rows, output_dir, "person_orders")

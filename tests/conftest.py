@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from shoptrail.registry import QUERIES
 from shoptrail.session import build_session
 from tests.builders import TABLES, awkward_tables, write_folder
 
@@ -70,3 +71,13 @@ def mixed_dir(data_root, tmp_path_factory) -> str:
         for name in TABLES
     }
     return write_folder(tmp_path_factory.mktemp("mixed"), **tables)
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """A function that runs a query by name on some events and, if given, other tables."""
+
+    def run(name: str, events: list[dict], **tables: list[dict]):
+        return QUERIES[name](spark, write_folder(tmp_path / "data", web_events=events, **tables))
+
+    return run
