@@ -1,132 +1,194 @@
 """Which discovery method to feature when a visitor comes back.
 
-Past visits are read as trials. The context is the device and the method that opened the visitor's
-previous visit, the choice is the method that opened this one, and the reward is a purchase.
-Visitors chose for themselves, so the uplift is a case for an experiment and not proof of an effect.
-"""
+A trial is a visit for which the shop's experiment drew a method to feature, and its reward is a
+purchase. A shop without such a log can only use the method that opened each visit; as visitors
+chose that themselves, the result is then a case for an experiment and not proof of an effect.
 
-from datetime import date
+Spark reduces the trials to a few hundred cells of context and method. Each method's purchase rate
+is fitted to those as a sum of effects of device, channel and habit. A context leaves the best
+constant method only for one that beats it by more than a standard error.
+"""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import midnight
-from shoptrail.functions.values import at_step
-from shoptrail.operators.joins import lookup
+from shoptrail.functions import events as E
+from shoptrail.functions.times import midnight, wall_clock_micros
+from shoptrail.operators.joins import lookup, with_share
 from shoptrail.operators.timeline import earlier, with_running
-from shoptrail.plans.actions import action_hits, in_visit
+from shoptrail.plans.actions import of_known_visitors
+from shoptrail.settings import Settings
+from shoptrail.sources.frames import small_frame
 from shoptrail.sources.scratch import staged
-from shoptrail.vocabulary import PURCHASE, VISIT
+from shoptrail.vocabulary import DISCOVERY_METHODS, NAVIGATION, VISIT
 
-CONTEXT = ["device", "previous_method"]
+CONTEXT = ["device", "channel", "previous_method"]
 
-# What a context holds for a visitor's first visit, and for a visit without a device.
-NO_METHOD, UNKNOWN_DEVICE = "none", "unknown"
+# What a context holds for a visitor's first visit, and for a rare or missing device or channel.
+NO_METHOD, OTHER = "none", "other"
+# So many of the commonest devices and channels are told apart, which bounds the number of cells.
+COMMON_VALUES = 8
+# Each effect is pulled towards none by this many trials.
+PRIOR_TRIALS = 20
 
-# A context's purchase rate is pulled towards the method's general one by this many visits.
-PRIOR_VISITS = 50
+QUALITY = (
+    "trials long, observed_rate double, policy_rate double, policy_error double, "
+    "constant_method string, constant_rate double, constant_error double, gain_error double"
+)
 
 
-def trials(hits: DataFrame, cutoff: date) -> DataFrame:
-    """One row per visit with a discovery action: its context, opening `method` and reward."""
-    time = F.unix_micros("hit_time")
-    device = F.coalesce(F.lower("category"), F.lit(UNKNOWN_DEVICE))
-    opening = F.struct(
-        time.alias("time"), F.col("disco_action").alias("method"), device.alias("device")
-    )
-    bought_at = F.when(at_step(PURCHASE), time)
-    visits = (
-        in_visit(action_hits(hits))
-        .groupBy(*VISIT)
+def visits_in_context(events: DataFrame, settings: Settings) -> DataFrame:
+    """One row per visit, with its context, the method that it `opened_with` and its purchases.
+
+    A visitor's events without a session id count as one more visit.
+    """
+    time, method = F.col("event_timestamp"), E.discovery_method(settings)
+    bought_at = F.when(E.named("purchase"), time)
+
+    def first(value: Column) -> Column:
+        return F.min(F.when(value.isNotNull(), F.struct(time, value.alias("value"))))["value"]
+
+    visits = staged(
+        of_known_visitors(events)
+        .groupBy(E.session_id().alias("session_id"), "user_pseudo_id")
         .agg(
-            F.min(F.when(F.isnotnull("disco_action"), opening)).alias("opening"),
+            F.min(time).alias("time"),
+            first(F.lower("device.category")).alias("device"),
+            first(F.lower("traffic_source.medium")).alias("channel"),
+            F.coalesce(first(method), F.lit(NAVIGATION)).alias("opened_with"),
             F.max(bought_at).alias("last_purchase"),
-            F.max(F.when(time < midnight(cutoff), bought_at)).alias("last_known_purchase"),
+            F.max(F.when(time < midnight(settings.cutoff), bought_at)).alias("last_known_purchase"),
         )
-        .dropna(subset="opening")
-    )
-    is_training = F.col("opening.time") < midnight(cutoff)
-    outcome = F.when(is_training, F.col("last_known_purchase")).otherwise(F.col("last_purchase"))
-    rewarded = visits.select(
-        *VISIT,
-        "opening.*",
-        is_training.alias("is_training"),
-        F.when(outcome >= F.col("opening.time"), 1).otherwise(0).alias("reward"),
     )
     order = ["time", "session_id"]
-    previous = earlier(F.max, F.struct(*order, "method"))
-    return (
-        with_running(rewarded, ["user_pseudo_id"], order, previous=previous)
-        .withColumn("previous_method", F.coalesce("previous.method", F.lit(NO_METHOD)))
-        .drop("previous")
-    )
+    previous = earlier(F.max, F.struct(*order, "opened_with"))
+    contexts = {name: _common(visits, name) for name in ("device", "channel")}
+    contexts["previous_method"] = F.coalesce("previous.opened_with", F.lit(NO_METHOD))
+    rows = with_running(visits, ["user_pseudo_id"], order, previous=previous)
+    return rows.withColumns(contexts).drop("previous")
 
 
-def learn(training: DataFrame) -> DataFrame:
-    """Per context, the `featured` method with its `expected_rate`, and the `usual_rate`.
+def trial_cells(visits: DataFrame, log: DataFrame, settings: Settings) -> pd.DataFrame:
+    """Per period, context, method and reward: the `trials`, and their `weight` and its `squares`.
 
-    The row with a null context applies to contexts that training never saw. A method is ranked by
-    its rate less one standard error, so that a lucky handful of visits does not win. The usual rate
-    is the mean of the same smoothed rates, over the methods that visitors chose.
+    A trial weighs the inverse of the chance that its method had. Only a visit's first draw counts.
     """
-    cells = staged(
-        training.groupingSets([[*CONTEXT, "method"], ["method"]], *CONTEXT, "method").agg(
-            F.count("*").alias("visits"), F.sum("reward").alias("rewards")
+    if log.isEmpty():
+        trials = visits.withColumn("method", F.col("opened_with"))
+        shares = with_share(trials.groupBy(*CONTEXT, "method").count(), CONTEXT, "count", "chance")
+        trials = lookup(trials, shares, [*CONTEXT, "method"])
+    else:
+        draw = F.struct(
+            wall_clock_micros("shown_at").alias("time"), "decision_id", "method", "chance"
         )
+        draws = log.withColumnRenamed("probability", "chance").groupBy(*VISIT)
+        draws = draws.agg(F.min(draw).alias("draw")).select(*VISIT, "draw.*")
+        is_valid = F.col("method").isin(*DISCOVERY_METHODS, NAVIGATION) & (F.col("chance") > 0)
+        trials = draws.where(is_valid & (F.col("chance") <= 1)).join(visits.drop("time"), [*VISIT])
+    is_training = F.col("time") < midnight(settings.cutoff)
+    outcome = F.when(is_training, F.col("last_known_purchase")).otherwise(F.col("last_purchase"))
+    reward = F.when(outcome >= F.col("time"), 1).otherwise(0)
+    cells = trials.groupBy(
+        is_training.alias("is_training"), *CONTEXT, "method", reward.alias("reward")
     )
-    general = cells.where("device IS NULL").selectExpr("method", "rewards / visits AS prior")
-    evidence = F.col("visits") + PRIOR_VISITS
-    rate = (F.col("rewards") + PRIOR_VISITS * F.col("prior")) / evidence
-    option = F.struct(
-        (rate - F.sqrt(0.25 / evidence)).alias("cautious_rate"),
-        F.col("method").alias("featured"),
-        rate.alias("expected_rate"),
+    totals = cells.agg(
+        F.count("*").alias("trials"),
+        F.sum(1 / F.col("chance")).alias("weight"),
+        F.sum(F.pow("chance", -2)).alias("squares"),
     )
-    usual = F.sum(rate * F.col("visits")) / F.sum("visits")
-    return (
-        lookup(cells, general, ["method"])
-        .groupBy(*CONTEXT)
-        .agg(F.max(option).alias("best"), usual.alias("usual_rate"))
-        .select(*CONTEXT, "best.featured", "best.expected_rate", "usual_rate")
+    return totals.toArrow().to_pandas()
+
+
+def learn(training: pd.DataFrame, visits: DataFrame) -> DataFrame:
+    """Per context: the `featured` and the best `constant_method`, with the rate of each."""
+    contexts = visits.select(*CONTEXT).distinct().toArrow().to_pandas()
+    design = np.column_stack([np.ones(len(contexts)), pd.get_dummies(contexts, dtype=float)])
+    rows = pd.MultiIndex.from_frame(contexts)
+    prior = np.diag([1e-6] + [PRIOR_TRIALS] * (design.shape[1] - 1))
+    overall, rates, variances = {}, {}, {}
+    for method, cells in training.groupby("method"):
+        features = design[rows.get_indexer(pd.MultiIndex.from_frame(cells[CONTEXT]))]
+        weights = (cells.weight * cells.weight.sum() / cells.squares.sum()).to_numpy()
+        spread = np.linalg.inv(features.T * weights @ features + prior)
+        # One buying and one idle trial more keep a handful of trials from looking certain.
+        mean = (weights @ cells.reward + 1) / (weights.sum() + 2)
+        overall[method] = mean - np.sqrt(mean * (1 - mean) / weights.sum())
+        rates[method] = np.clip(design @ spread @ (features.T * weights) @ cells.reward, 0, 1)
+        variances[method] = mean * (1 - mean) * (design @ spread * design).sum(axis=1)
+    constant = max(overall, key=overall.get, default=NAVIGATION)
+
+    def advice(row: int) -> tuple:
+        def cautious(method: str) -> float:
+            error = np.sqrt(variances[method][row] + variances[constant][row])
+            return rates[method][row] - error * (method != constant)
+
+        featured = max(rates, key=cautious, default=constant)
+        return featured, constant, *(
+            rates[one][row] if rates else None for one in (featured, constant)
+        )
+
+    columns = [f"{name} string" for name in (*CONTEXT, "featured", "constant_method")]
+    return small_frame(
+        visits.sparkSession,
+        [(*context, *advice(row)) for row, context in enumerate(rows)],
+        ", ".join([*columns, "expected_rate double", "constant_rate double"]),
     )
 
 
-def advise(policy: DataFrame, visits: DataFrame) -> DataFrame:
-    """The method to feature at each visitor's next visit, should it be on the same device."""
-    latest = F.max(F.struct("time", "session_id", "device", "method")).alias("latest")
-    contexts = (
+def next_visits(visits: DataFrame) -> DataFrame:
+    """Each visitor's context, should they come back on the same device and channel."""
+    latest = F.max(F.struct("time", "session_id", "device", "channel", "opened_with"))
+    return (
         visits.groupBy("user_pseudo_id")
-        .agg(latest)
-        .selectExpr("user_pseudo_id", "latest.device", "latest.method AS previous_method")
+        .agg(latest.alias("latest"))
+        .select("user_pseudo_id", "latest.*")
+        .select(
+            "user_pseudo_id", "device", "channel", F.col("opened_with").alias("previous_method")
+        )
     )
-    advice = _apply(policy, contexts)
-    return advice.withColumn("uplift", F.col("expected_rate") - F.col("usual_rate"))
 
 
-def evaluate(policy: DataFrame, held_out: DataFrame) -> DataFrame:
-    """One row: the purchase rate of later visits, and an estimate of that under the policy.
+def advise(policy: DataFrame, upcoming: DataFrame) -> DataFrame:
+    """The method to feature at each visit, and its `uplift` over the best constant method."""
+    uplift = (F.col("expected_rate") - F.col("constant_rate")).alias("uplift")
+    advice = lookup(upcoming, policy, CONTEXT)
+    return advice.select(*upcoming.columns, "featured", "expected_rate", uplift)
 
-    The estimate uses the visits that happened to open with the featured method, each weighted by
-    how rarely its context does so (self-normalised inverse propensity scoring).
+
+def evaluate(policy: DataFrame, held_out: pd.DataFrame) -> DataFrame:
+    """One row, unless there are no trials: the purchase rate as observed and under two policies.
+
+    The learned policy and the best constant one are estimated alike, from the trials that drew
+    their method (self-normalised inverse propensity scoring). The errors are standard errors, and
+    `gain_error` is that of the difference.
     """
-    cells = held_out.groupBy(*CONTEXT, "method").agg(
-        F.count("*").alias("visits"), F.avg("reward").alias("rate")
-    )
-    in_context = F.sum("visits").over(Window.partitionBy(*CONTEXT))
-    weighted = _apply(policy, cells.withColumn("in_context", in_context)).withColumn(
-        "weight", F.when(F.col("method") == F.col("featured"), F.col("in_context"))
-    )
-    return weighted.selectExpr(
-        "sum(visits) AS visits",
-        "try_divide(sum(rate * visits), sum(visits)) AS observed_rate",
-        "try_divide(sum(rate * weight), sum(weight)) AS policy_rate",
+    cells = held_out.merge(policy.toArrow().to_pandas(), on=CONTEXT)
+    if cells.empty:
+        return small_frame(policy.sparkSession, [], QUALITY)
+
+    def estimate(choice: str) -> tuple[float, pd.Series]:
+        """The rate, and each trial's influence on it per unit of weight."""
+        share = (cells.method == cells[choice]) / cells.weight[cells.method == cells[choice]].sum()
+        rate = (share * cells.weight) @ cells.reward
+        return rate, share * (cells.reward - rate)
+
+    def error(influence: pd.Series) -> float:
+        return np.sqrt(influence**2 @ cells.squares)
+
+    (rate, influence), (plain_rate, plain) = estimate("featured"), estimate("constant_method")
+    row = (
+        cells.trials.sum(),
+        np.average(cells.reward, weights=cells.trials),
+        *(rate, error(influence)),
+        *(cells.constant_method.iloc[0], plain_rate, error(plain)),
+        error(influence - plain),
     )
+    return small_frame(policy.sparkSession, [[None if pd.isna(x) else x for x in row]], QUALITY)
 
 
-def _apply(policy: DataFrame, rows: DataFrame) -> DataFrame:
-    advice = F.struct("featured", "expected_rate", "usual_rate").alias("advice")
-    general = policy.where("device IS NULL").select(advice).scalar()
-    matched = lookup(rows, policy.select(*CONTEXT, advice), CONTEXT)
-    return matched.withColumn("advice", F.coalesce("advice", general)).select(
-        *rows.columns, "advice.*"
-    )
+def _common(visits: DataFrame, name: str) -> Column:
+    counts = visits.dropna(subset=name).groupBy(name).count().orderBy(F.desc("count"), name)
+    values = [row[name] for row in counts.limit(COMMON_VALUES).collect()]
+    return F.when(F.col(name).isin(values), F.col(name)).otherwise(OTHER)

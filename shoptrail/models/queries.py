@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.models import conversion, policy, propensity, recommendations, segments
 from shoptrail.plans.actions import read_hits
-from shoptrail.plans.journey import read_labelled
+from shoptrail.plans.journey import read_labelled_events
 from shoptrail.settings import DEFAULTS, Settings
-from shoptrail.sources.export import web_events
+from shoptrail.sources.export import feature_log, web_events
 from shoptrail.sources.scratch import staged
 from shoptrail.sources.tables import output_folder, save_table
 
@@ -23,7 +23,7 @@ def conversion_intervals(
     Per method, the rate is the share of viewing sessions that also bought under that method. `low`
     and `high` bound its 95% percentile interval.
     """
-    return conversion.bootstrap_intervals(read_labelled(spark, data_dir, settings))
+    return conversion.bootstrap_intervals(read_labelled_events(spark, data_dir, settings))
 
 
 def conversion_drivers(
@@ -74,12 +74,15 @@ def product_recommendations(
 ) -> DataFrame:
     """Write `recommendations`, ten new products per visitor, and `recommendation_quality`.
 
-    Lists are learned from before `settings.cutoff`. The quality table has the share of returning
-    visitors who later took to a listed product, beside that for the best sellers.
+    Lists are learned, and their one weight chosen, from before `settings.cutoff`. The quality table
+    has the share of returning visitors who later took to a listed product, beside that for the best
+    sellers.
     """
     folder = output_folder(spark, output_dir)
-    pairs = staged(recommendations.interactions(web_events(spark, data_dir), settings))
-    options = staged(recommendations.candidates(pairs.where("is_training")))
+    events = web_events(spark, data_dir)
+    pairs = staged(recommendations.interactions(events, settings))
+    prior = recommendations.best_prior(events, settings)
+    options = staged(recommendations.candidates(pairs.where("is_training"), prior))
     lists = save_table(recommendations.best_by(options, "score"), folder, "recommendations")
     save_table(recommendations.hit_rates(lists, options, pairs), folder, "recommendation_quality")
     return lists
@@ -105,10 +108,14 @@ def personalization_policy(
 ) -> DataFrame:
     """Write `featured_methods`: the discovery method to feature for each visitor.
 
-    The learned rules go to `policy`, and their estimated worth on later visits to `policy_quality`.
+    It is learned from the experiment in `feature_log`, up to `settings.cutoff`. The rules go to
+    `policy`. `policy_quality` compares them, on later trials, with featuring one method for all.
     """
     folder = output_folder(spark, output_dir)
-    visits = staged(policy.trials(read_hits(spark, data_dir, settings), settings.cutoff))
-    learned = save_table(policy.learn(visits.where("is_training")), folder, "policy")
-    save_table(policy.evaluate(learned, visits.where("NOT is_training")), folder, "policy_quality")
-    return save_table(policy.advise(learned, visits), folder, "featured_methods")
+    visits = staged(policy.visits_in_context(web_events(spark, data_dir), settings))
+    upcoming = staged(policy.next_visits(visits))
+    cells = policy.trial_cells(visits, feature_log(spark, data_dir), settings)
+    contexts = visits.unionByName(upcoming, allowMissingColumns=True)
+    learned = save_table(policy.learn(cells[cells.is_training], contexts), folder, "policy")
+    save_table(policy.evaluate(learned, cells[~cells.is_training]), folder, "policy_quality")
+    return save_table(policy.advise(learned, upcoming), folder, "featured_methods")

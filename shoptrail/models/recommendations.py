@@ -4,6 +4,9 @@ A visitor is modelled as picking a category, and then a product by its popularit
 is the mix of categories in their history, smoothed towards the whole shop's mix.
 """
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,10 @@ LIST_LENGTH = 10
 # In a visitor's taste, the shop's mix of categories weighs as much as this many own products.
 PRIOR_PRODUCTS = 3
 
+# The weights that are tried on the last days before the cutoff. The first one wins a tie.
+PRIORS = (PRIOR_PRODUCTS, 1, 10, 30, 100)
+VALIDATION_PERIOD = timedelta(days=21)
+
 _PAIR = ["user_pseudo_id", "sku"]
 
 
@@ -46,7 +53,28 @@ def interactions(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def candidates(history: DataFrame) -> DataFrame:
+def best_prior(events: DataFrame, settings: Settings = DEFAULTS) -> int:
+    """The weight whose lists had the most hits in the last days before the cutoff."""
+    known = events.where(F.col("event_timestamp") < midnight(settings.cutoff))
+    pairs = staged(
+        interactions(known, replace(settings, cutoff=settings.cutoff - VALIDATION_PERIOD))
+    )
+    history, later = pairs.where("is_training"), pairs.where("NOT is_training")
+    returned = later.select("user_pseudo_id").distinct()
+    options = lookup(candidates(history, prior=0), returned, _PAIR[:1], "left_semi")
+    common = F.col("prior") * F.col("popularity") / history.agg(F.count("*")).scalar()
+    lists = top_k(
+        options.withColumn("prior", F.explode(F.lit(list(PRIORS)))),
+        ["prior", "user_pseudo_id"],
+        [(F.col("score") + common).desc(), "sku"],
+        LIST_LENGTH,
+    )
+    hit = lists.join(later, _PAIR, "left_semi").groupBy("prior")
+    hits = dict(hit.agg(F.count_distinct("user_pseudo_id")).collect())
+    return max(PRIORS, key=lambda prior: hits.get(prior, 0))
+
+
+def candidates(history: DataFrame, prior: int = PRIOR_PRODUCTS) -> DataFrame:
     """For staged `interactions`: each visitor's best new products, with `popularity` and `score`.
 
     Within a category, scores follow popularity. So a product can only make a visitor's list from
@@ -67,7 +95,7 @@ def candidates(history: DataFrame) -> DataFrame:
     )
 
     own_taste = F.when(F.isnull("chart"), 0).otherwise(F.col("count") / F.col("chart_popularity"))
-    common_taste = PRIOR_PRODUCTS / history.agg(F.count("*")).scalar()
+    common_taste = prior / history.agg(F.count("*")).scalar()
     score = F.col("popularity") * (own_taste + common_taste)
     offers = lookup(places, charts.drop("chart"), ["position"], "inner").select(
         *_PAIR, "popularity", score.alias("score")

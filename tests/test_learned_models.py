@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from shoptrail.models import propensity, queries, recommendations, segments
 from shoptrail.settings import DEFAULTS
 from shoptrail.sources.frames import small_frame
 from shoptrail.sources.scratch import staged
-from tests.builders import as_frame, event, write_folder
+from tests.builders import ORIGIN, as_frame, event, write_folder
 from tests.results import assert_rows, defined, records, rows_of
 
 CUTOFF = 31 * DAY
@@ -139,6 +140,21 @@ def test_the_charts_lead_to_the_true_top_of_the_whole_catalogue(spark):
     assert_rows(lists, [row for visitor in known for row in best(visitor)])
 
 
+def test_the_recommenders_weight_is_chosen_before_the_cutoff(spark):
+    # Made up: two visitors keep to a niche, in a shop whose best sellers are all elsewhere.
+    def view(user: str, day: int, sku: str) -> dict:
+        return event(
+            "view_item", day * DAY, user=user, items=[{"item_id": sku, "item_category": sku[0]}]
+        )
+
+    history = [view(f"u{n}", 0, f"B{sku}") for n in range(30) for sku in range(10)]
+    history += [view("collector", 0, f"N{sku}") for sku in range(6)] + [view("fan", 0, "N0")]
+    for day, prior in ((25, 1), (35, recommendations.PRIOR_PRODUCTS)):
+        assert recommendations.best_prior(
+            as_frame(spark, [*history, view("fan", day, "N1")])
+        ) == prior
+
+
 def test_recommendations_from_a_small_catalogue_list_all_that_is_new(spark, awkward_dir):
     known = products_by_visitor(awkward_dir, "<")
     assert checked_lists(queries.product_recommendations(spark, awkward_dir), known)
@@ -207,3 +223,33 @@ def test_the_policy_finds_what_works_on_each_device(spark, tmp_path):
     )
     worth = Table(spark, tmp_path / "policy_quality").read().first()
     assert (worth.observed_rate, worth.policy_rate) == pytest.approx((0.25, 0.4), abs=0.06)
+
+
+def test_one_dominant_method_is_featured_for_every_visitor(spark, tmp_path):
+    # A made-up experiment in which featuring the search sells best everywhere.
+    rng, events, log = random.Random(8), [event("scroll", 0, user="idle", session=None)], []
+    for number in range(3000):
+        day, method = number % 50, rng.choice(["search", "landPLP", "navigation"])
+        visit = {"user": f"u{number}", "device": {"category": rng.choice(["mobile", "desktop"])}}
+        events.append(event("page_view", day * DAY, **visit))
+        if rng.random() < (0.5 if method == "search" else 0.1):
+            events.append(event("purchase", day * DAY + HOUR, **visit))
+        drawn = {"shown_at": ORIGIN + timedelta(day), "method": method, "probability": 1 / 3}
+        log.append({"decision_id": number, "user_pseudo_id": f"u{number}", "session_id": 1} | drawn)
+
+    data_dir = write_folder(tmp_path / "data", web_events=events, feature_log=log)
+    advice = queries.personalization_policy(spark, data_dir, output_dir=tmp_path)
+    assert_rows(advice.groupBy("featured", "uplift").count(), [("search", 0.0, 3001)])
+    worth = Table(spark, tmp_path / "policy_quality").read().first()
+    assert (worth.constant_method, worth.policy_rate) == ("search", worth.constant_rate)
+    assert worth.constant_rate == pytest.approx(0.5, abs=3 * worth.constant_error)
+    assert worth.constant_error == pytest.approx(math.sqrt(0.25 / (worth.trials / 3)), rel=0.1)
+
+
+def test_the_policy_beats_the_best_constant_method_on_later_trials(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.1")
+    advice = queries.personalization_policy(spark, data_dir, output_dir=tmp_path)
+    visitors = defined(data_dir, "flat_events", "DISTINCT user_pseudo_id").drop_null()
+    assert_rows(advice.dropna().select("user_pseudo_id"), rows_of(visitors))
+    worth = Table(spark, tmp_path / "policy_quality").read().first()
+    assert worth.policy_rate - worth.constant_rate > 2 * worth.gain_error
