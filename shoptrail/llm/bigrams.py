@@ -30,7 +30,7 @@ SHORT_CODES = 1 << 20
 
 
 class Dealt(NamedTuple):
-    """Distinct `keys` sorted by shelf, the `index` of each given key among them, and the shelves."""
+    """Distinct `keys` by shelf, the `index` of each given key among them, and the shelves."""
 
     keys: np.ndarray
     index: np.ndarray

@@ -1,7 +1,7 @@
 """Finding personal data with checked patterns and a conditional random field.
 
 The patterns find well-formed e-mail addresses, IP addresses, card numbers and phone numbers. The
-field learns from a small labelled table what patterns cannot state, such as names, street addresses,
+field learns from a small labelled table what patterns cannot state, such as names, addresses,
 secrets and mistyped or disguised forms. It sees the shape of each token and of its neighbours, and
 nearby cue words. Every line of every text is decoded, in one scan and without a shuffle.
 """
@@ -103,7 +103,7 @@ def fit_tagger(labelled: DataFrame, most_chars: int = 1_000_000, caution: float
     total = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     sample = rows.where(F.pmod(F.xxhash64("text", "spans"), F.lit(total)) < most_chars).collect()
     sample.sort(key=repr)
-    marked = [[span for span in row.spans or [] if span and None not in span] for row in sample]
+    marked = [[one for one in row.spans or [] if one and None not in [*one]] for row in sample]
     kinds = tuple(sorted({span.kind for spans in marked for span in spans}))
 
     tokens = tokenize([row.text for row in sample])
@@ -111,8 +111,8 @@ def fit_tagger(labelled: DataFrame, most_chars: int = 1_000_000, caution: float
     for row, spans, offset in zip(sample, marked, tokens.text_starts):
         for kind, *edges in spans:
             start, end = np.clip(edges, 0, len(row.text)) + offset
-            inside = labels[np.searchsorted(tokens.ends, start, "right") :]
-            inside = inside[: np.sum((tokens.ends > start) & (tokens.starts < end))]
+            first = np.searchsorted(tokens.ends, start, side="right")
+            inside = labels[first : np.searchsorted(tokens.starts, end)]
             if not inside.any():
                 inside[:] = 2 * kinds.index(kind) + 2
                 inside[:1] -= 1

@@ -93,7 +93,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of the patterns' matches, and all spans of personal data."""
+    """Every document's spans of personal data, with counts and a digest of the patterns' ones."""
     tagger = fit_tagger(starter_examples(spark))
     found = find_personal_data(read_table(spark, data_dir, "documents"), tagger)
     matches = F.filter("spans", lambda span: span["by_pattern"])

@@ -115,7 +115,7 @@ def reshard(
 
     Args:
         capacities: The relative size of each new shard. Old shards beyond these are emptied.
-        output: The folder in which a new one is made for the rewritten files and the `_manifest`.
+        output: The folder in which a new one is made for the rewritten `data` and the `manifest`.
         costs: The cost of a byte from each old to each new shard; by default 1 unless it stays.
     """
     old_shards = max((file.shard for file in layout.files), default=0) + 1
@@ -131,14 +131,14 @@ def reshard(
 
     folder = NewFolder(layout.spark, output, "shards-")
     untouched = [file for number, file in enumerate(layout.files) if number not in losses]
-    rewritten = _rewrite(layout, sorted(losses), moves, folder.path) if losses else ()
+    rewritten = _rewrite(layout, sorted(losses), moves, f"{folder.path}/data") if losses else ()
     result = Layout(layout.spark, layout.schema, (*untouched, *rewritten), sum(losses.values()))
-    result.manifest().write.parquet(f"{folder.path}/_manifest")
+    result.manifest().write.parquet(f"{folder.path}/manifest")
     return result
 
 
 def cheapest_transfers(supply: np.ndarray, room: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The amounts from each supply to each room at least total cost, by successive shortest paths."""
+    """The cheapest amounts to send from each supply to each room, by successive shortest paths."""
     supply, room, flow = supply.copy(), room.copy(), np.zeros(costs.shape, np.int64)
     while supply.any():
         to_old, to_new = np.where(supply > 0, 0.0, np.inf), np.full(len(room), np.inf)
@@ -241,7 +241,7 @@ def _rewrite(layout: Layout, numbers: list[int], moves: DataFrame, path: str) ->
     targets = moves.select("shard", "slot", "target")
     routed = layout.read(numbers).join(targets, ["shard", "slot"], "left")
     routed = routed.select("document.*", F.coalesce("target", "shard").alias(key))
-    routed.write.mode("append").partitionBy(key).parquet(path)
+    routed.write.partitionBy(key).parquet(path)
     written = sorted(layout.spark.read.schema(routed.schema).parquet(path).inputFiles())
     shard_of = {file: int(file.split("/")[-2].partition("=")[2]) for file in written}
     return Layout.of(layout.spark, layout.schema, shard_of).files

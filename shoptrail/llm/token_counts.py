@@ -3,7 +3,7 @@
 A pre-token is a stretch of text that no piece of the vocabulary reaches out of. The corpus is
 reduced to its distinct pre-tokens, each is given its number of pieces, and these numbers are joined
 to every document's pre-token frequencies. The most frequent pre-tokens, a table of bounded size,
-are joined inside the scan. All others go through a shuffle, in which no key is hot any more.
+are joined inside the scan. All others go through a shuffle, which the hot keys so avoid.
 """
 
 from collections.abc import Iterator
