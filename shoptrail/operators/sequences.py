@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY, HOUR, SECOND, floor_to
-from shoptrail.functions.values import translate
+from shoptrail.functions.values import sums, translate
 
 # Shorter timelines are not worth thinning.
 _THIN_FROM = 32
@@ -30,12 +30,17 @@ def timelines(
     `max_length` symbols as the full timeline. `count` is the number of keys with these entries.
     """
     bit = translate("symbol", {symbol: 1 << index for index, symbol in enumerate(symbols)})
-    pieces = rows.groupBy(*keys, "time").agg(F.array(F.bit_or(bit)).alias("entries"))
+    pieces = rows.groupBy(*keys, "time").agg(
+        F.array(F.bit_or(bit)).alias("entries"), F.lit(1).alias("instants")
+    )
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("time", "entries")))["entries"])
-    thinned = _thinned(F.col("entries"), len(symbols), max_length)
+    thinned = F.when(F.col("instants") < _THIN_FROM, F.col("entries")).otherwise(
+        _thinned(F.col("entries"), len(symbols), max_length)
+    )
     periods = [floor_to(F.col("time"), length) for length in (SECOND, HOUR, DAY)]
     for period in (*periods, F.lit(0)):
-        joined = pieces.groupBy(*keys, period.alias("time")).agg(in_order.alias("entries"))
+        joined = pieces.groupBy(*keys, period.alias("time"))
+        joined = joined.agg(in_order.alias("entries"), *sums("instants"))
         pieces = joined.withColumn("entries", thinned)
     return pieces.groupBy("entries").count()
 
@@ -99,6 +104,4 @@ def _thinned(entries: Column, alphabet: int, max_length: int) -> Column:
     start = F.struct(F.array_repeat(F.lit(1), alphabet), F.array()).cast(
         "struct<shortest: array<int>, kept: array<int>>"
     )
-    return F.when(F.size(entries) < _THIN_FROM, entries).otherwise(
-        F.aggregate(entries, start, visit).kept
-    )
+    return F.aggregate(entries, start, visit).kept
