@@ -4,10 +4,11 @@ A signature is two collections of m half keys, and every pair of a left and a ri
 of one table (Andoni and Indyk 2006; Christiani 2019). That gives m² tables from 2m halves. A half
 that no other document has cannot be part of a shared key, so most documents form no keys at all.
 
-Candidates are never listed as pairs. Documents with equal sets are first reduced to one. Each of the
-rest is verified against one leader, which settles a large group of near copies in linear work. What
-is still unsettled in a bucket is verified in tiles of bounded size, which return only the links
-that connect something.
+Candidates are never listed as pairs. Documents with equal sets are first reduced to one. Each of
+the rest is verified against one leader, which settles a large group of near copies in linear work.
+Then documents with too few shingles in common with any others drop out, which settles those that
+merely share a passage. What is left in a bucket is verified in tiles of bounded size, which return
+only the links that connect something. None of these steps can lose a candidate's link.
 """
 
 import math
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import GOLDEN, bounds_of, from_binary, mix, ranges, segment_sums
+from shoptrail.llm.arrays import GOLDEN, bounds_of, mix, ranges, segment_sums
 from shoptrail.llm.texts import chunks, texts_of, word_hashes
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import lookup
@@ -75,27 +76,27 @@ def group_near_duplicates(
     linkable = signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = staged(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     originals = linkable.join(firsts, ["doc_id", "digest"], "left_semi")
-    copies = linkable.select("digest", F.col("doc_id").alias("copy")).join(firsts, "digest")
+    copies = linkable.select("digest", F.col("doc_id").alias("source")).join(firsts, "digest")
 
     members = _shared_buckets(originals, likeness.halves)
     involved = staged(members.select("doc_id").distinct())
     sets = staged(
         texts.join(involved, "doc_id", "left_semi").mapInArrow(
             lambda batches: _signatures(batches, likeness, with_sets=True),
-            "doc_id long, n_shingles long, digest binary, halves array<long>, shingles binary",
+            "doc_id long, n_shingles long, digest binary, halves array<long>, shingles array<long>",
         )
     )
     followers = staged(_follow_leaders(members, sets, likeness))
-    led = followers.select(F.col("doc_id").alias("source"), F.col("anchor").alias("target"))
-    tiled = _unsettled(members, followers, tile_shingles).join(sets, "doc_id")
-    links = tiled.groupBy("low", "high").applyInArrow(
-        lambda rows: _spanning_links(rows, likeness), "source long, target long"
+    seats = _unsettled_seats(members, followers, sets, likeness)
+    tiled = _visits(seats, tile_shingles).join(sets, "doc_id").groupBy("low", "high")
+    links = (
+        tiled.applyInArrow(lambda rows: _spanning_links(rows, likeness), "source long, target long")
+        .union(followers.select("doc_id", "anchor"))
+        .union(copies.select("source", "doc_id"))
     )
-    groups = connected_components(led.union(links).where("source != target"))
-    smallest = groups.groupBy("component").agg(F.min("node").alias("smallest"))
-    groups = lookup(groups, smallest, ["component"]).select(F.col("node").alias("doc_id"), "smallest")
-    reached = copies.join(groups, "doc_id", "left").groupBy(F.col("copy").alias("doc_id"))
-    reached = reached.agg(F.min(F.coalesce("smallest", "doc_id")).alias("component_id"))
+    groups = connected_components(links.where("source != target"))
+    smallest = groups.groupBy("component").agg(F.min("node").alias("component_id"))
+    reached = lookup(groups, smallest, ["component"]).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component_id", "doc_id")
     return signatures.join(reached, "doc_id", "left").select(
         "doc_id",
@@ -119,14 +120,12 @@ def _signatures(batches, likeness: Likeness, with_sets: bool = False) -> Iterato
                 permuted += lower
                 key = (key + np.minimum.reduceat(permuted, bounds[filled])) * GOLDEN
             halves[filled, half] = key
-        sets = [_distinct(part).tobytes() for part in np.split(shingles, bounds[1:-1])]
+        sets = [_distinct(part) for part in np.split(shingles.view(np.int64), bounds[1:-1])]
         columns = {
             "doc_id": chunk["doc_id"],
-            "n_shingles": [len(one) // 8 for one in sets],
+            "n_shingles": [len(one) for one in sets],
             "digest": [xxhash.xxh3_128_digest(one) for one in sets],
-            "halves": pa.ListArray.from_arrays(
-                np.arange(len(chunk) + 1) * len(seeds), halves.view(np.int64).ravel()
-            ),
+            "halves": list(halves.view(np.int64)),
         }
         yield pa.record_batch(columns | ({"shingles": sets} if with_sets else {}))
 
@@ -172,75 +171,86 @@ def _shared_buckets(signatures: DataFrame, size: int) -> DataFrame:
 
 
 def _follow_leaders(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each document's `leader`, and as `anchor` that leader if they are linked, or else itself.
+    """Each document's `anchor`: its leader if they are linked, or else itself.
 
     A bucket is headed by the member with the most company over all its buckets, which lies near the
-    centre of its group. A document's leader is the head of most of its buckets.
+    centre of its group. A document's leader is the head of most of its buckets, and its `centre` is
+    the head with the most company.
     """
     company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
-    standing = F.struct("company", F.col("doc_id").alias("leader"))
+    standing = F.struct("company", F.col("doc_id").alias("id"))
     heads = members.join(company, "doc_id").groupBy("bucket").agg(F.max(standing).alias("head"))
     votes = lookup(members, heads, ["bucket"], "inner").groupBy("doc_id", "head").count()
-    chosen = F.max(F.struct("count", "head"))["head"]["leader"]
-    leaders = votes.groupBy("doc_id").agg(chosen.alias("leader"))
+    leaders = votes.groupBy("doc_id").agg(
+        F.max(F.struct("count", "head"))["head"]["id"].alias("leader"),
+        F.max("head")["id"].alias("centre"),
+    )
     theirs = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("theirs"))
     pairs = leaders.join(sets, "doc_id").join(theirs, "leader")
+    pairs = pairs.withColumn("common", F.size(F.array_intersect("shingles", "theirs")).cast("long"))
+    is_linked = likeness.holds(F.col("common"), F.col("n_shingles"), F.size("theirs"))
+    anchor = F.when(is_linked, F.col("leader")).otherwise(F.col("doc_id"))
+    return pairs.select("doc_id", "n_shingles", "centre", anchor.alias("anchor"))
 
-    def verify(batches):
-        for batch in batches:
-            linked = []
-            for pair in zip(batch["shingles"], batch["theirs"]):
-                own, other = (np.frombuffer(one.as_buffer(), np.uint64) for one in pair)
-                common = len(np.intersect1d(own, other, assume_unique=True))
-                linked.append(likeness.holds(common, len(own), len(other)))
-            anchor = np.where(linked, batch["leader"].to_numpy(), batch["doc_id"].to_numpy())
-            yield batch.drop_columns(["shingles", "theirs"]).append_column("anchor", anchor)
-
-    return pairs.select("doc_id", "n_shingles", "leader", "shingles", "theirs").mapInArrow(
-        verify, "doc_id long, n_shingles long, leader long, anchor long"
-    )
 
+def _among_strangers(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is also that of a row with another `anchor`."""
+    keys = rows.groupBy(key).agg((F.min("anchor") != F.max("anchor")).alias("is_mixed"))
+    return rows.join(staged(keys.where("is_mixed").select(key)), key, "left_semi")
+
+
+def _unsettled_seats(
+    members: DataFrame, followers: DataFrame, sets: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """The followers in each bucket in which they may still be linked to another anchor's.
 
-def _unsettled(members: DataFrame, followers: DataFrame, tile_shingles: int) -> DataFrame:
+    Such a link needs most of a document's shingles to occur under other anchors.
+    """
+    seats = _among_strangers(members.drop("count").join(followers, "doc_id"), "bucket")
+    unsettled = seats.select("doc_id", "anchor").distinct().join(sets, "doc_id")
+    shingles = unsettled.select("doc_id", "anchor", F.explode("shingles").alias("shingle"))
+    shared = _among_strangers(shingles, "shingle").groupBy("doc_id").count()
+    is_hopeful = 100 * F.col("count") >= likeness.percent * F.col("n_shingles")
+    hopeful = staged(followers.join(shared, "doc_id").where(is_hopeful).drop("count"))
+    return _among_strangers(members.drop("count").join(hopeful, "doc_id"), "bucket")
+
+
+def _visits(seats: DataFrame, tile_shingles: int) -> DataFrame:
     """Each document once for every pair of tiles, `low` and `high`, in which it has candidates.
 
-    A tile holds part of one leader's linked followers, or of its other followers. A document visits
-    a tile that shares a bucket with it, unless all of the tile's members there have its own anchor.
+    A tile holds some of the documents around one centre: those anchored to it, or the others. A
+    document visits a tile that shares a bucket with it, unless all there have its own anchor.
     """
+    crews = seats.withColumn("crew", F.xxhash64("centre", F.col("anchor") == F.col("centre")))
     # The least weight bounds the documents in a tile, as the limit bounds their shingles.
-    weight = F.greatest("n_shingles", F.lit(500))
-    crews = followers.withColumn("crew", F.xxhash64("leader", F.col("anchor") == F.col("leader")))
-    tiles = crews.groupBy("crew").agg(F.ceil(F.sum(weight) / tile_shingles).alias("tiles"))
-    tile = F.xxhash64("crew", F.pmod(F.xxhash64("doc_id"), "tiles"))
-    placed = lookup(crews, tiles, ["crew"]).select("doc_id", "anchor", tile.alias("tile"))
-    seats = members.select("doc_id", "bucket").join(placed, "doc_id")
-
-    is_mixed = F.min("anchor") != F.max("anchor")
-    mixed = seats.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed")
-    seats = staged(lookup(seats, mixed.select("bucket"), ["bucket"], "inner"))
-    hosts = seats.groupBy("bucket", F.col("tile").alias("host")).agg(
-        is_mixed.alias("is_mixed"), F.min("anchor").alias("host_anchor")
+    weights = crews.select("crew", "doc_id", F.greatest("n_shingles", F.lit(500)).alias("weight"))
+    tiles = F.ceil(F.sum("weight") / tile_shingles).alias("tiles")
+    tile = F.xxhash64("crew", F.pmod(F.xxhash64("doc_id"), "tiles")).alias("tile")
+    crews = lookup(crews, weights.distinct().groupBy("crew").agg(tiles), ["crew"])
+    seats = staged(crews.select("doc_id", "bucket", "anchor", tile))
+
+    sole_anchor = F.when(F.min("anchor") == F.max("anchor"), F.min("anchor")).alias("sole_anchor")
+    hosts = seats.groupBy("bucket", F.col("tile").alias("host")).agg(sole_anchor)
+    # Most tables bring the same tiles together, so buckets with equal hosts count as one.
+    kinds = hosts.groupBy("bucket").agg(F.bit_xor(F.xxhash64("host", "sole_anchor")).alias("kind"))
+    seats, hosts = (
+        lookup(rows, kinds, ["bucket"]).drop("bucket").distinct() for rows in (seats, hosts)
     )
-    # Tiles of one anchor are passed over together, so a large settled group is not squared.
-    kind = ["bucket", "is_mixed", "host_anchor"]
-    wanted = lookup(seats, hosts.select(*kind).distinct(), ["bucket"], "inner")
-    visits = lookup(wanted.where("is_mixed OR anchor != host_anchor"), hosts, kind, "inner")
-    return visits.select(
-        F.least("tile", "host").alias("low"),
-        F.greatest("tile", "host").alias("high"),
-        "doc_id",
-        "anchor",
-        "tile",
-    ).distinct()
+    # The tiles of one anchor are passed over together, so a large settled group is not squared.
+    offers = lookup(seats, hosts.drop("host").distinct(), ["kind"], "inner")
+    wanted = offers.where("NOT anchor <=> sole_anchor")
+    visits = lookup(wanted, hosts, ["kind", "sole_anchor"], "inner", nulls_match=True)
+    pair = F.least("tile", "host").alias("low"), F.greatest("tile", "host").alias("high")
+    return visits.select(*pair, "doc_id", "anchor", "tile").distinct()
 
 
 def _spanning_links(rows: pa.Table, likeness: Likeness) -> pa.Table:
     """Verify the candidates between two tiles, or within one, skipping those already connected."""
     ids, tiles, sizes = (rows[name].to_numpy() for name in ("doc_id", "tile", "n_shingles"))
-    shingles, bounds = from_binary(rows["shingles"], np.uint64)
+    shingles = rows["shingles"].combine_chunks().flatten().to_numpy()
     _, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     is_shared = holders[codes] > 1
-    shared = segment_sums(is_shared, bounds)
+    shared = segment_sums(is_shared, bounds_of(sizes))
     sets = np.split(codes[is_shared], np.cumsum(shared)[:-1])
     halves = rows["halves"].combine_chunks().flatten().to_numpy().reshape(len(ids), 2, -1)
     groups, marks = rows["anchor"].to_numpy().copy(), np.zeros(len(holders), bool)
