@@ -5,7 +5,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import run_bounds
@@ -73,6 +73,14 @@ def most_frequent(counted: DataFrame, limit: int) -> pa.Table:
     return counted.where(grade >= F.lit(lowest)).toArrow()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished queries now, instead of some time later.
+
+    Its cleaner only acts on what the garbage collector of the application's JVM has found.
+    """
+    spark._jvm.System.gc()
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not among the unwanted ones. Null is an id like any other.
 

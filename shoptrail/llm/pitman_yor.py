@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -23,13 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.values import total
 from shoptrail.llm.arrays import from_binary, mix, pack, segment_sums, to_binary, unpack
 from shoptrail.llm.bigrams import Counts, Shelving, count_bigrams, read_pairs, sums_by, text_bytes
-from shoptrail.llm.exchange import Answer, serve
+from shoptrail.llm.exchange import Answer, release_shuffles, serve
 from shoptrail.llm.seating import draw_tables
 from shoptrail.llm.texts import chunks, texts_of
 from shoptrail.sources.frames import small_frame
-from shoptrail.sources.scratch import staged
+from shoptrail.sources.scratch import staged, staged_result
 
 REPORTS = "shelf int, origin int, codes binary, tables binary"
 SWEPT = (
@@ -93,31 +95,22 @@ def fit_language_model(
         strength: The concentration of every restaurant.
         task_tokens: About the most tokens that a task holds at once.
     """
+    if min(burn_in, samples) < 1 or strength <= 0:
+        raise ValueError("need a sweep of burn-in, a sample and a positive strength")
     counts = count_bigrams(texts_of(documents).select("text"), task_tokens)
     discounts = map(_discount, (counts.rare_pairs, counts.rare_words))
     prior = Prior(counts.shelving, *discounts, strength, 1 / (counts.vocabulary + 1), seed)
-    offers = small_frame(documents.sparkSession, [], "shelf int")
-    random, tables = np.random.default_rng(seed), counts.vocabulary
-    kept = []
-    for sweep in range(burn_in + samples):
-        pull = prior.parent_discount * random.gamma(strength / prior.parent_discount + tables)
-        swept = _sweep(counts, offers, prior, sweep, pull)
-        totals = swept.agg(F.sum("customers"), F.sum("tables"), F.sum("mass")).first()
-        customers, tables, mass = (total or 0 for total in totals)
-        seatings = swept.where("seating IS NOT NULL").select("shelf", "sweep", "seating")
-        kept.append((offers, seatings, (customers, tables)))
-        # The parent's mass for new tables is spread over the words by its mean, the base.
-        spare = random.gamma(strength + prior.parent_discount * tables)
-        offers = swept.where("offers IS NOT NULL").select(
-            "shelf",
-            "origin",
-            "offers",
-            "sweep",
-            F.lit(spare * prior.base).alias("floor"),
-            F.lit(mass / 1000 + spare).alias("mass"),
-        )
-    offers, seatings, parents = zip(*kept[burn_in:])
-    stock = _stock(counts, *(reduce(DataFrame.union, x) for x in (offers, seatings)), prior)
+    spark, parents = documents.sparkSession, []
+
+    def sample() -> DataFrame:
+        offers, seatings, totals = zip(*islice(_sweeps(counts, prior), burn_in, burn_in + samples))
+        parents.extend(totals)
+        offers, seatings = reduce(DataFrame.union, offers), reduce(DataFrame.union, seatings)
+        return _shelved(counts, offers, seatings, prior)
+
+    lone = counts.pairs.selectExpr("shelf", "lone_contexts AS contexts", "lone_words AS words")
+    stock = staged_result(spark, sample).unionByName(lone, allowMissingColumns=True)
+    release_shuffles(spark)
     return LanguageModel(prior, stock, np.array(parents), counts.tokens, task_tokens)
 
 
@@ -174,13 +167,29 @@ def _repeated(counts: Counts):
     return counts.pairs.select("shelf", "contexts", "words", "counts").groupBy("shelf")
 
 
-def _sweep(counts: Counts, offers: DataFrame, prior: Prior, sweep: int, pull: float) -> DataFrame:
-    """Reseat all pairs and the parent. Gives new `offers`, and a `seating` with totals per shelf."""
-    reports = _repeated(counts).cogroup(offers.groupBy("shelf"))
-    reports = reports.applyInArrow(lambda pairs, own: _report_tables(pairs, own, prior), REPORTS)
-    words = counts.words.groupBy("shelf").cogroup(reports.groupBy("shelf"))
-    swept = words.applyInArrow(lambda own, told: _seat_words(own, told, prior, sweep, pull), SWEPT)
-    return staged(swept).withColumn("sweep", F.lit(sweep))
+def _sweeps(counts: Counts, prior: Prior) -> Iterator[tuple[DataFrame, DataFrame, tuple]]:
+    """Per sweep: the offers that pairs took up, the words' seatings, and the parent's totals."""
+    spark, random = counts.pairs.sparkSession, np.random.default_rng(prior.seed)
+    offers, tables = small_frame(spark, [], "shelf int"), counts.vocabulary
+    for sweep in count():
+        release_shuffles(spark)
+        pull = prior.parent_discount * random.gamma(prior.strength / prior.parent_discount + tables)
+        pairs = _repeated(counts).cogroup(offers.groupBy("shelf"))
+        reports = pairs.applyInArrow(lambda own, taken: _report_tables(own, taken, prior), REPORTS)
+        words = counts.words.groupBy("shelf").cogroup(reports.groupBy("shelf"))
+        swept = words.applyInArrow(
+            lambda own, told: _seat_words(own, told, prior, sweep, pull), SWEPT
+        )
+        swept = staged(swept).withColumn("sweep", F.lit(sweep))
+        customers, tables, mass = swept.agg(*map(total, ("customers", "tables", "mass"))).first()
+        seatings = swept.where("seating IS NOT NULL").select("shelf", "sweep", "seating")
+        yield offers, seatings, (customers, tables)
+
+        # The parent's mass for new tables is spread over the words by its mean, the base.
+        spare = random.gamma(prior.strength + prior.parent_discount * tables)
+        terms = {"floor": F.lit(spare * prior.base), "mass": F.lit(mass / 1000 + spare)}
+        offers = swept.where("offers IS NOT NULL").select("shelf", "origin", "offers", "sweep")
+        offers = offers.withColumns(terms)
 
 
 def _seat_pairs(pairs: pa.Table, offers: pa.Table, prior: Prior):
@@ -245,7 +254,7 @@ def _seat_words(
     return pa.concat_tables([pa.table(replies), pa.table(summary)], promote_options="default")
 
 
-def _stock(counts: Counts, offers: DataFrame, seatings: DataFrame, prior: Prior) -> DataFrame:
+def _shelved(counts: Counts, offers: DataFrame, seatings: DataFrame, prior: Prior) -> DataFrame:
     """Shelve the samples. The pairs' tables are drawn again from the same offers and seeds."""
 
     def of_pairs(pairs: pa.Table, own: pa.Table) -> pa.Table:
@@ -269,9 +278,7 @@ def _stock(counts: Counts, offers: DataFrame, seatings: DataFrame, prior: Prior)
 
     pairs = _repeated(counts).cogroup(offers.groupBy("shelf")).applyInArrow(of_pairs, STOCK)
     words = counts.words.groupBy("shelf").cogroup(seatings.groupBy("shelf"))
-    lone = counts.pairs.selectExpr("shelf", "lone_contexts AS contexts", "lone_words AS words")
-    sampled = staged(pairs.union(words.applyInArrow(of_words, STOCK)))
-    return sampled.unionByName(lone, allowMissingColumns=True)
+    return pairs.union(words.applyInArrow(of_words, STOCK))
 
 
 def _requests(rows: pa.Table, shelving: Shelving) -> pa.Table:
