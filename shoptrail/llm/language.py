@@ -93,16 +93,26 @@ def _sample(texts: DataFrame, most_texts: int, most_bytes: int) -> DataFrame:
     """The `label` and `lot` of the texts to fit on."""
     size = F.octet_length("text")
     usable = F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}") & (size <= most_bytes)
-    candidates = texts.where(usable).select("label", "lot", size.alias("size")).distinct()
-    drawn = top_k(candidates, ["label"], ["lot"], most_texts)
-    drawn = drawn.where(F.col("position") % RESERVED != 0)
+    candidates = staged(texts.where(usable).select("label", "lot", size.alias("size")).distinct())
+    counts = candidates.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    # Each language is thinned to about twice its sample before it meets in one task.
+    thinned = candidates.where(F.pmod("lot", _by_language("label", counts)) < 2 * most_texts)
+    drawn = top_k(thinned, ["label"], ["lot"], most_texts).where(F.col("position") % RESERVED != 0)
     spent = F.sum("size").over(Window.partitionBy("label").orderBy("lot"))
     sample = staged(drawn.withColumn("spent", spent).where(F.col("spent") <= most_bytes))
-    if sample.where("position = 1").count() > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     return F.broadcast(sample.select("label", "lot"))
 
 
+def _by_language(column: str, values: list[tuple]) -> Column:
+    """The value for each row's language, or null."""
+    if not values:
+        return F.lit(None).cast("long")
+    table = F.create_map(*(F.lit(part) for pair in values for part in pair))
+    return F.try_element_at(table, F.col(column))
+
+
 def _fit(sample: DataFrame, order: int) -> dict[str, list[Level]]:
     def count(batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -211,8 +221,7 @@ def _is_unusual(unseen: DataFrame, false_rejections: float) -> Column:
     means = unseen.groupBy("lang_pred").agg(F.round(F.avg("bits"), 6)).collect()
     if not means:
         return F.lit(False)
-    usual = F.create_map(*(F.lit(value) for mean in means for value in mean))
-    excess = F.col("bits") - F.try_element_at(usual, F.col("lang_pred"))
+    excess = F.col("bits") - _by_language("lang_pred", means)
     brevity = F.try_divide(F.lit(1), "length")
     fits = (F.round(fit(excess * excess, brevity), 6) for fit in (F.regr_intercept, F.regr_slope))
     lasting, fading = unseen.agg(*fits).first()
