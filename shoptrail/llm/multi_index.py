@@ -10,7 +10,7 @@ pages. A query is sent only to the pages of its cells.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from heapq import heappop, heappush
 
@@ -29,7 +29,6 @@ MOST_CENTROIDS = 1024
 ENTRIES_PER_CELL = 12
 KMEANS_PASSES = 12
 
-REQUESTS = "page long, vec_id long, vector array<double>, cells array<int>"
 NEIGHBOURS = "query_id long, vec_id long, cell int, score double"
 
 
@@ -83,10 +82,7 @@ def build_index(
     """
     lengths = _usable(embeddings).groupBy(F.size("vector").alias("length")).count()
     dimensions, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    # Ties go to the smaller id, so of equal vectors only the first k + 1 can ever be an answer.
-    copies = _usable(embeddings, dimensions).distinct()
-    vectors = staged(top_k(copies, ["vector"], ["vec_id"], k + 1).drop("position"))
-
+    vectors = _without_surplus_copies(_usable(embeddings, dimensions), k + 1)
     lot = F.xxhash64("vec_id", "vector")
     drawn = vectors.where(F.pmod(lot, F.lit(max(size, 1))) < 2 * sample_rows)
     sample = drawn.orderBy(lot).limit(sample_rows).toArrow()
@@ -103,7 +99,7 @@ def search(index: MultiIndex, queries: DataFrame) -> DataFrame:
     Queries have a `vec_id` and an `embedding`, and take part on the same terms as entries. Returns
     `query_id`, `rank` from 1, `vec_id` and the exact cosine as `score`; ties go to the smaller id.
     """
-    cells, wanted = index.cells, index.candidates
+    cells, wanted, dimensions, k = index.cells, index.candidates, index.dimensions, index.k
 
     def route(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array]]:
         sizes, starts = cells.sizes.tolist(), bounds_of(cells.sizes)
@@ -122,8 +118,18 @@ def search(index: MultiIndex, queries: DataFrame) -> DataFrame:
             cuts = run_bounds(pages)
             yield pages[cuts[:-1]], pa.ListArray.from_arrays(cuts, np.repeat(visited, spanned))
 
-    found = _nearest(index, _usable(queries, index.dimensions), route)
-    return found.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    def ask(batches):
+        for batch in _blocks(batches, cells.page_rows):
+            for row, (pages, visited) in enumerate(route(_matrix(batch["vector"], dimensions))):
+                asked = batch.take(np.full(len(pages), row)).append_column("cells", visited)
+                yield asked.append_column("page", pa.array(pages, pa.int64()))
+
+    queries = _usable(queries, dimensions)
+    requests = queries.mapInArrow(ask, f"{queries.schema.toDDL()}, cells array<int>, page long")
+    found = serve(
+        index.entries, requests, ["page"], lambda page: _ranker(page, dimensions, k), NEIGHBOURS
+    )
+    return _best(found, k).select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
 def cells_by_distance(left: np.ndarray, right: np.ndarray) -> Iterator[int]:
@@ -142,9 +148,10 @@ def cells_by_distance(left: np.ndarray, right: np.ndarray) -> Iterator[int]:
 
 
 def _usable(embeddings: DataFrame, dimensions: int | None = None) -> DataFrame:
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     vectors = embeddings.select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.col("embedding").cast("array<double>").alias("vector"),
+        F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("vector"),
     )
     is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     has_direction = F.exists("vector", lambda component: component != 0)
@@ -152,10 +159,23 @@ def _usable(embeddings: DataFrame, dimensions: int | None = None) -> DataFrame:
     return usable if dimensions is None else usable.where(F.size("vector") == dimensions)
 
 
+def _without_surplus_copies(vectors: DataFrame, kept: int) -> DataFrame:
+    """Ties go to the smaller id, so only the first few of equal vectors can ever be an answer."""
+    vectors = vectors.withColumn("digest", F.xxhash64("vector"))
+    firsts = top_k(vectors.select("digest", "vec_id").distinct(), ["digest"], ["vec_id"], kept)
+    limits = staged(firsts.where(F.col("position") == kept).selectExpr("digest", "vec_id AS last"))
+    limited = vectors.join(limits, "digest", "left").where("last IS NULL OR vec_id <= last")
+    return limited.select("vec_id", "vector")
+
+
+def _blocks(batches, rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """The vectors as rows, each scaled by a power of two: exactly, and so that no square is lost."""
+    """The vectors as rows, each scaled exactly, by a power of two, so that its square is safe."""
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    vectors = values.flatten().to_numpy().reshape(-1, dimensions)
+    vectors = values.flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -187,35 +207,22 @@ def _paged(vectors: DataFrame, cells: Cells, dimensions: int) -> tuple[DataFrame
     """The vectors with their `cell` and `page`, and the cells with their sizes."""
 
     def quantise(batches):
-        for batch in batches:
+        for batch in _blocks(batches, cells.page_rows):
             nearest = cells.nearest(_matrix(batch["vector"], dimensions))
             yield batch.append_column("cell", pa.array(nearest))
 
-    entries = staged(vectors.mapInArrow(quantise, "vec_id long, vector array<double>, cell int"))
+    entries = staged(vectors.mapInArrow(quantise, f"{vectors.schema.toDDL()}, cell int"))
     counts = entries.groupBy("cell").count().toArrow().sort_by("cell")
     sizes = np.zeros(math.prod(map(len, cells.codebooks)), np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
     starts = pa.array(bounds_of(counts["count"].to_numpy())[:-1])
     directory = vectors.sparkSession.createDataFrame(counts.append_column("start", starts))
     page = F.expr(f"(start + pmod(xxhash64(vec_id, vector), count)) div {cells.page_rows}")
-    paged = entries.join(F.broadcast(directory), "cell").select(*entries.columns, page.alias("page"))
-    return paged, replace(cells, sizes=sizes)
-
-
-def _nearest(index: MultiIndex, queries: DataFrame, route: Callable) -> DataFrame:
-    """Rank the cells that `route` gives each query by page. No list of cells means a whole page."""
-    dimensions, k = index.dimensions, index.k
+    paged = entries.join(F.broadcast(directory), "cell")
+    return paged.select(*entries.columns, page.alias("page")), replace(cells, sizes=sizes)
 
-    def ask(batches):
-        for batch in batches:
-            for row, (pages, cells) in enumerate(route(_matrix(batch["vector"], dimensions))):
-                asked = batch.take(np.full(len(pages), row)).append_column("cells", cells)
-                yield asked.add_column(0, "page", pa.array(pages, pa.int64()))
 
-    requests = queries.mapInArrow(ask, REQUESTS)
-    found = serve(
-        index.entries, requests, ["page"], lambda page: _ranker(page, dimensions, k), NEIGHBOURS
-    )
+def _best(found: DataFrame, k: int) -> DataFrame:
     best = found.groupBy("query_id", "vec_id").agg(
         F.max("score").alias("score"), F.max_by("cell", "score").alias("cell")
     )
@@ -223,6 +230,7 @@ def _nearest(index: MultiIndex, queries: DataFrame, route: Callable) -> DataFram
 
 
 def _ranker(page: pa.Table, dimensions: int, k: int) -> Answer:
+    """Find each request's best entries in its `cells` of the page; without a list, in all of it."""
     page = page.sort_by("cell")
     ids, cells = page["vec_id"].to_numpy(), page["cell"].to_numpy()
     vectors = _matrix(page["vector"], dimensions)
@@ -254,18 +262,19 @@ def _ranker(page: pa.Table, dimensions: int, k: int) -> Answer:
 
 def _candidates_for(index: MultiIndex, trials: pa.Table, recall: float) -> int:
     """How many entries a walk must meet to reach that share of the trials' true neighbours."""
-    cells = index.cells
-    pages = np.arange(math.ceil(cells.sizes.sum() / cells.page_rows))
+    cells, dimensions, k = index.cells, index.dimensions, index.k
+    requests = trials.append_column("cells", pa.nulls(len(trials))).combine_chunks().to_batches()
 
-    def everywhere(vectors: np.ndarray) -> list[tuple[np.ndarray, pa.Array]]:
-        return [(pages, pa.nulls(len(pages), pa.list_(pa.int32())))] * len(vectors)
+    def scan(batches):
+        for block in _blocks(batches, cells.page_rows):
+            for request in requests:
+                yield from _ranker(pa.table(block), dimensions, k)(request)
 
-    queries = index.entries.sparkSession.createDataFrame(trials)
-    truth = _nearest(index, queries, everywhere).toArrow()
+    truth = _best(index.entries.mapInArrow(scan, NEIGHBOURS), k).toArrow()
     askers, true_cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
-    distances = cells.distances(_matrix(trials["vector"], index.dimensions))
+    distances = cells.distances(_matrix(trials["vector"], dimensions))
     passed = [0]
     for asker, left, right in zip(trials["vec_id"].to_numpy(), *distances):
         sums = (left[:, None] + right).ravel()
         passed += [cells.sizes[sums < sums[cell]].sum() for cell in true_cells[askers == asker]]
-    return max(int(np.quantile(passed, recall, method="higher")), index.k) + 1
+    return max(int(np.quantile(passed, recall, method="higher")), k) + 1
