@@ -13,6 +13,12 @@ from shoptrail.llm.arrays import bounds_of, mix, ranges, run_bounds
 
 SPACE = ord(" ")
 
+# Spark's own limit lets a batch of texts take several times 64 MB outside the JVM's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
+# The arrays for so much text still fit into the processor's cache.
+CACHE_BYTES = 1 << 18
+
 # What a row weighs besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 16
 _FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
@@ -24,7 +30,13 @@ def valid_text(column: str = "text") -> Column:
 
 
 def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
-    """Only `doc_id` and the valid `text`, so that no other column can clash with an operator's."""
+    """Only `doc_id` and the valid `text`, so that no other column can clash with an operator's.
+
+    Unless the session has a limit of its own on the size of Arrow batches, this sets one.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     return documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"), *more
     )
