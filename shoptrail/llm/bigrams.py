@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import mix, pack, run_bounds, unpack
 from shoptrail.llm.exchange import most_frequent
-from shoptrail.llm.texts import chunks, word_hashes
+from shoptrail.llm.texts import CACHE_BYTES, chunks, word_hashes
 from shoptrail.sources.scratch import staged
 
 # The token that ends a text, and the context of its first word.
@@ -64,18 +64,15 @@ class Shelving:
         index, distinct = pd.factorize(codes, sort=True)
         return _dealt(distinct, index, self.word_shelf(distinct))
 
-    def deal_pairs(self, codes: np.ndarray) -> tuple[Dealt, dict[str, pa.Array]]:
-        """The pairs of neighbours in a run of whole texts, and their keys as a row per shelf."""
-        word, vocabulary = pd.factorize(codes, sort=True)
-        line = self.word_shelf(vocabulary) % self.side
-        distinct, index = np.unique((np.roll(word, 1) << 32) | word, return_inverse=True)
-        shelves = line[distinct >> 32] * self.side + line[distinct & 0xFFFFFFFF]
-        pairs = _dealt(distinct, index, shelves)
-        return pairs, {
-            "shelf": pa.array(pairs.shelves),
-            "contexts": pack(vocabulary[pairs.keys >> 32], pairs.bounds, rising=True),
-            "words": pack(vocabulary[pairs.keys & 0xFFFFFFFF], pairs.bounds),
-        }
+    def deal_pairs(self, words: Dealt) -> Dealt:
+        """The pairs of neighbours among the words of whole texts, keyed by their codes' ranks."""
+        by_code = np.argsort(words.keys)
+        rank = np.argsort(by_code)[words.index]
+        line = self.word_shelf(words.keys[by_code]) % self.side
+        distinct, index = np.unique((np.roll(rank, 1) << 32) | rank, return_inverse=True)
+        return _dealt(
+            distinct, index, line[distinct >> 32] * self.side + line[distinct & 0xFFFFFFFF]
+        )
 
 
 @dataclass(frozen=True)
@@ -115,8 +112,13 @@ def count_bigrams(texts: DataFrame, task_tokens: int) -> Counts:
     def count_pairs(batches):
         encode = shelving.encoder()
         for chunk in chunks(batches, text_bytes(task_tokens)):
-            pairs, keys = shelving.deal_pairs(encode(chunk["text"])[0])
-            yield pa.record_batch(keys | {"counts": pack(np.bincount(pairs.index), pairs.bounds)})
+            codes = np.concatenate(
+                [encode(part["text"])[0] for part in chunks([chunk], CACHE_BYTES)]
+            )
+            words = shelving.deal_words(codes)
+            pairs = shelving.deal_pairs(words)
+            counts = pack(np.bincount(pairs.index), pairs.bounds)
+            yield pa.record_batch(pair_columns(words, pairs) | {"counts": counts})
 
     counted = "shelf int, contexts binary, words binary, counts binary"
     merged = f"{counted}, lone_contexts binary, lone_words binary, once long, twice long"
@@ -134,6 +136,16 @@ def text_bytes(tokens: int) -> int:
     return 6 * tokens
 
 
+def pair_columns(words: Dealt, pairs: Dealt) -> dict[str, pa.Array]:
+    """Each `shelf` of some pairs, with their first and second words."""
+    codes = np.sort(words.keys)
+    return {
+        "shelf": pa.array(pairs.shelves),
+        "contexts": pack(codes[pairs.keys >> 32], pairs.bounds, rising=True),
+        "words": pack(codes[pairs.keys & 0xFFFFFFFF], pairs.bounds),
+    }
+
+
 def read_pairs(rows: pa.Table | pa.RecordBatch, prefix: str = "") -> tuple[np.ndarray, np.ndarray]:
     """The first and second words of the pairs in some rows."""
     return unpack(rows[f"{prefix}contexts"], rising=True)[0], unpack(rows[f"{prefix}words"])[0]
@@ -158,7 +170,8 @@ def _dealt(distinct: np.ndarray, index: np.ndarray, shelves: np.ndarray) -> Deal
 def _tally(batches, task_tokens: int) -> Iterator[pa.RecordBatch]:
     """Word counts by hash, with the ends of texts under a null hash."""
     for chunk in chunks(batches, text_bytes(task_tokens)):
-        hashes, counts = np.unique(word_hashes(chunk["text"])[0], return_counts=True)
+        words = [word_hashes(part["text"])[0] for part in chunks([chunk], CACHE_BYTES)]
+        hashes, counts = np.unique(np.concatenate(words), return_counts=True)
         yield pa.record_batch({"hash": hashes.view(np.int64), "count": counts})
         yield pa.record_batch({"hash": pa.nulls(1, pa.int64()), "count": [len(chunk)]})
 

@@ -24,12 +24,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.values import total
+from shoptrail.functions.values import sums, total
 from shoptrail.llm.arrays import from_binary, mix, pack, segment_sums, to_binary, unpack
-from shoptrail.llm.bigrams import Counts, Shelving, count_bigrams, read_pairs, sums_by, text_bytes
+from shoptrail.llm.bigrams import (
+    Counts,
+    Shelving,
+    count_bigrams,
+    pair_columns,
+    read_pairs,
+    sums_by,
+    text_bytes,
+)
 from shoptrail.llm.exchange import Answer, release_shuffles, serve
 from shoptrail.llm.seating import draw_tables
 from shoptrail.llm.texts import chunks, texts_of
+from shoptrail.operators.joins import expand_range
 from shoptrail.sources.frames import small_frame
 from shoptrail.sources.scratch import staged, staged_result
 
@@ -38,7 +47,9 @@ SWEPT = (
     "shelf int, origin int, offers binary, seating binary, customers long, tables long, mass long"
 )
 STOCK = "shelf int, contexts binary, words binary, facts binary"
-SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+SCORES = (
+    "doc_id long, n_tokens long, n_known long, unigram_score double, score double, repeats long"
+)
 
 
 @dataclass(frozen=True)
@@ -132,13 +143,16 @@ def score_texts(model: LanguageModel, documents: DataFrame) -> DataFrame:
     def encode(batches):
         encoder = shelving.encoder()
         for chunk in chunks(batches):
-            yield chunk.drop_columns("text").append_column("codes", pack(*encoder(chunk["text"])))
+            rows = chunk.drop_columns("text").append_column("codes", pack(*encoder(chunk["text"])))
+            merged = pa.table(rows).group_by(rows.schema.names).aggregate([([], "count_all")])
+            yield from merged.rename_columns({"count_all": "repeats"}).to_batches()
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
     coded = texts.withColumn("block", block).mapInArrow(
-        encode, "doc_id long, block long, codes binary"
+        encode, "doc_id long, block long, codes binary, repeats long"
     )
-    by_block = coded.repartition("block").groupBy("block")
+    distinct = coded.repartition("block").groupBy("block", "doc_id", "codes").agg(*sums("repeats"))
+    by_block = distinct.groupBy("block")
     requests = by_block.applyInArrow(
         lambda rows: _requests(rows, shelving),
         "shelf int, contexts binary, words binary, block long",
@@ -155,6 +169,7 @@ def score_texts(model: LanguageModel, documents: DataFrame) -> DataFrame:
     scores = by_block.cogroup(replies.groupBy("block")).applyInArrow(
         lambda rows, facts: _scores(rows, facts, prior, parents, tokens), SCORES
     )
+    scores = expand_range(scores, F.lit(1), F.col("repeats"), "repeat").drop("repeat", "repeats")
     return scores.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
 
 
@@ -209,13 +224,13 @@ def _seat_pairs(pairs: pa.Table, offers: pa.Table, prior: Prior):
 def _report_tables(pairs: pa.Table, offers: pa.Table, prior: Prior) -> pa.Table:
     """Tell each word's shelf of the tables in its restaurant, and of those that serve it."""
     words, tables = _seat_pairs(pairs, offers, prior)
-    sums = [sums_by(index, tables, len(words.keys)) for index in np.split(words.index, 2)]
+    by_word = [sums_by(index, tables, len(words.keys)) for index in np.split(words.index, 2)]
     return pa.table(
         {
             "shelf": words.shelves,
             "origin": pa.repeat(pairs["shelf"][0], len(words.shelves)),
             "codes": pack(words.keys, words.bounds, rising=True),
-            "tables": pack(np.column_stack(sums).ravel(), 2 * words.bounds),
+            "tables": pack(np.column_stack(by_word).ravel(), 2 * words.bounds),
         }
     )
 
@@ -282,14 +297,14 @@ def _shelved(counts: Counts, offers: DataFrame, seatings: DataFrame, prior: Prio
 
 
 def _requests(rows: pa.Table, shelving: Shelving) -> pa.Table:
-    codes = unpack(rows["codes"])[0]
-    words = shelving.deal_words(codes)
+    words = shelving.deal_words(unpack(rows["codes"])[0])
     about_words = {
         "shelf": ~words.shelves,
         "contexts": pack(words.keys, words.bounds, rising=True),
         "words": pack(0 * words.keys, words.bounds),
     }
-    asked = pa.concat_tables([pa.table(about_words), pa.table(shelving.deal_pairs(codes)[1])])
+    about_pairs = pair_columns(words, shelving.deal_pairs(words))
+    asked = pa.concat_tables([pa.table(about_words), pa.table(about_pairs)])
     return asked.append_column("block", pa.repeat(rows["block"][0], len(asked)))
 
 
@@ -323,12 +338,12 @@ def _scores(
     codes, bounds = unpack(rows["codes"])
     about_words = replies.filter(pc.field("shelf") < 0).sort_by([("shelf", "descending")])
     about_pairs = replies.filter(pc.field("shelf") >= 0).sort_by("shelf")
-    pair = prior.shelving.deal_pairs(codes)[0].index
+    words = prior.shelving.deal_words(codes)
+    word, context = words.index, np.roll(words.index, 1)
+    pair = prior.shelving.deal_pairs(words).index
     customers, tables = unpack(about_pairs["facts"])[0].reshape(-1, 2).T
     mass = (customers - prior.discount * tables / len(parents))[pair]
 
-    word = prior.shelving.deal_words(codes).index
-    context = np.roll(word, 1)
     facts = unpack(about_words["facts"])[0].reshape(-1, 1 + 3 * len(parents)).T
     counts, seatings = facts[0], (facts[0] - facts[1:]).reshape(len(parents), 3, -1)
     for (own_tables, customers, tables), (all_customers, all_tables) in zip(seatings, parents):
@@ -346,5 +361,6 @@ def _scores(
             "n_known": segment_sums((counts > 0)[word], bounds),
             "unigram_score": segment_sums(add_one[word], bounds),
             "score": segment_sums(np.log10(mass / (prior.strength + counts)[context]), bounds),
+            "repeats": rows["repeats"],
         }
     )
