@@ -1,14 +1,17 @@
 """Conversations as token ids with a loss mask, aligned by character offsets.
 
 A conversation is rendered as one text and encoded once. The tokens under the mask are found by
-binary search of the turns' spans among the tokens' spans. A turn reads `<turn>role<say>text</turn>`.
-The three markers are tokens of their own, numbered after the vocabulary, so no token straddles the
-edge of a text.
+binary search of the turns' spans among the tokens' spans. The markers in a turn, which reads
+`<turn>role<say>text</turn>`, are tokens of their own, numbered after the vocabulary. So no token
+straddles the edge of a text.
 """
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,10 +24,15 @@ from tokenizers import Tokenizer
 
 from shoptrail.llm.exchange import runs
 from shoptrail.llm.texts import valid_text
+from shoptrail.operators.joins import lookup
+from shoptrail.sources.scratch import staged
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>"
 
 PART = "conv_id long, section long, part int"
+DIGESTS = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
 BATCH_CHARS = 1 << 20
 
 Turn = tuple[str, str]
@@ -45,11 +53,11 @@ class ChatTemplate:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        inside = [f"(?<={re.escape(one[0])})(?={re.escape(one[1:])})" for one in controls]
-        self._escaped_place = re.compile("|".join([r"(?=\\)", *inside]))
+        openings = [f"{re.escape(one[0])}(?={re.escape(one[1:])})" for one in controls]
+        self._needs_backslash = re.compile("|".join([r"\\", *openings]))
 
     def escape(self, text: str) -> str:
-        return self._escaped_place.sub(r"\\", text)
+        return self._needs_backslash.sub(r"\g<0>\\", text)
 
     @staticmethod
     def unescape(text: str) -> str:
@@ -66,12 +74,11 @@ class ChatTemplate:
             length += len(pieces[-1])
         rendered = "".join(pieces)
         encoding = self.tokenizer.encode(rendered, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).T
-        starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
-        mask = np.zeros(len(encoding), bool)
-        firsts = np.searchsorted(token_ends, starts, side="right")
-        for first, last in zip(firsts, np.searchsorted(token_starts, ends)):
-            mask[first:last] = True
+        tokens, offsets = range(len(encoding)), encoding.token_to_chars
+        mask = np.zeros(len(tokens), bool)
+        for start, end in spans:
+            first = bisect_right(tokens, start, key=lambda token: offsets(token)[1])
+            mask[first : bisect_left(tokens, end, key=lambda token: offsets(token)[0])] = True
         return {"text": rendered, "token_ids": np.array(encoding.ids, np.int32), "loss_mask": mask}
 
     def decode(self, token_ids: np.ndarray) -> str:
@@ -89,7 +96,7 @@ def format_conversations(
     section_turns: int = 4096,
     part_chars: int = 1 << 20,
 ) -> DataFrame:
-    """Rows of `conv_id`, `section`, `part`, `text`, `token_ids` and `loss_mask`.
+    """Rows of `conv_id`, `section`, `part`, `is_whole`, `text`, `token_ids` and `loss_mask`.
 
     The input has `conv_id`, `turn`, `role` and `text`. Turns are ordered by number, null last, and
     then by role and text. A repeated row is a further turn, a null role or text is empty, and the
@@ -107,91 +114,87 @@ def format_conversations(
         valid_text("role").alias("role"),
         valid_text().alias("text"),
     )
+    has_sections = (F.min(F.struct("section")) != F.max(F.struct("section"))).alias("has_sections")
+    sectioned = staged(turns.groupBy("conv_id").agg(has_sections).where("has_sections"))
+    sectioned = sectioned.withColumn("has_sections", F.lit(1))
+    turns = lookup(turns, sectioned, ["conv_id"], nulls_match=True)
 
     def encode(batches):
-        template = ChatTemplate(definition)
-        for (conv_id, section), pieces in runs(batches, ["conv_id", "section"]):
-            for part, said in enumerate(_parts(pieces, part_chars)):
-                encoded = template.encode(said, learned_roles)
-                yield {"conv_id": conv_id, "section": section, "part": part, **encoded}
+        template, keys = ChatTemplate(definition), ["conv_id", "section", "has_sections"]
+        for (conv_id, section, has_others), pieces in runs(batches, keys):
+            for part, (said, is_last) in enumerate(_parts(pieces, part_chars)):
+                is_whole = is_last and not part and not has_others
+                place = {"conv_id": conv_id, "section": section, "part": part, "is_whole": is_whole}
+                yield place | template.encode(said, learned_roles)
 
     in_order = turns.repartition("conv_id", "section").sortWithinPartitions(
         "conv_id", "section", F.asc_nulls_last("turn"), "role", "text"
     )
-    columns = f"{PART}, text string, token_ids array<int>, loss_mask array<boolean>"
-    return _map_records(in_order, encode, columns)
+    encoded = "text string, token_ids array<int>, loss_mask array<boolean>"
+    return _map_records(in_order, encode, f"{PART}, is_whole boolean, {encoded}")
 
 
 def audit_formatted(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     """Digests of what the token ids and masks of each conversation decode to.
 
     Returns `conv_id`, `n_turns`, `turns_sha256` (of each role and text, followed by line breaks),
-    `loss_chars` and `loss_sha256` (of the text under the mask) and `formatted_chars`. Parts are
-    decoded where they are. A digest has to read them in order, which it does as a stream.
+    `loss_chars` and `loss_sha256` (of the text under the mask) and `formatted_chars`. Rows are
+    decoded in place. Only the parts of a huge conversation move on, to be digested as a stream.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def decode(batches):
         template = ChatTemplate(definition)
         for batch in batches:
-            keys = batch.select(["conv_id", "section", "part"]).to_pylist()
+            keys = batch.select(["conv_id", "section", "part", "is_whole"]).to_pylist()
             for key, ids, mask in zip(keys, batch["token_ids"], batch["loss_mask"]):
                 ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
                 rendered = template.decode(ids)
                 turns = template.turns(rendered)
-                yield key | {
+                part = {
                     "n_turns": len(turns),
                     "text": "".join(f"{role}\n{text}\n" for role, text in turns),
                     "learned": template.unescape(template.decode(ids[mask])),
                     "formatted_chars": len(rendered),
                 }
+                yield key | (_digests([part]) if key["is_whole"] else part)
 
-    decoded = _map_records(
-        formatted.drop("text"),
-        decode,
-        f"{PART}, n_turns long, text string, learned string, formatted_chars long",
-    )
+    def conclude(batches):
+        for _, pieces in runs(batches, ["conv_id"]):
+            parts = (part for piece in pieces for part in piece.to_pylist())
+            first = next(parts)
+            yield first if first["turns_sha256"] else first | _digests(chain([first], parts))
+
+    columns = f"{PART}, {DIGESTS}, text string, learned string"
+    decoded = _map_records(formatted.drop("text"), decode, columns)
     in_order = decoded.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_last("section"), "part"
     )
-    return _map_records(
-        in_order,
-        _digests,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long",
-    )
+    return _map_records(in_order, conclude, f"conv_id long, {DIGESTS}")
 
 
-def _parts(pieces: Iterable[pa.RecordBatch], limit: int) -> Iterator[list[Turn]]:
+def _parts(pieces: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[list[Turn], bool]]:
+    """The turns of each part, and whether it is the last."""
     part, size = [], 0
     for piece in pieces:
         for role, text in zip(piece["role"].to_pylist(), piece["text"].to_pylist()):
             if size >= limit:
-                yield part
+                yield part, False
                 part, size = [], 0
             part.append((role, text))
             size += len(OPEN + role + SAY + CLOSE) + len(text)
-    yield part
-
-
-def _digests(batches) -> Iterator[dict]:
-    for (conv_id,), pieces in runs(batches, ["conv_id"]):
-        said, learned = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for part in (part for piece in pieces for part in piece.to_pylist()):
-            said.update(part["text"].encode())
-            learned.update(part["learned"].encode())
-            n_turns += part["n_turns"]
-            loss_chars += len(part["learned"])
-            formatted_chars += part["formatted_chars"]
-        yield {
-            "conv_id": conv_id,
-            "n_turns": n_turns,
-            "turns_sha256": said.hexdigest(),
-            "loss_chars": loss_chars,
-            "loss_sha256": learned.hexdigest(),
-            "formatted_chars": formatted_chars,
-        }
+    yield part, True
+
+
+def _digests(parts: Iterable[dict]) -> dict:
+    said, learned, sizes = hashlib.sha256(), hashlib.sha256(), Counter()
+    for part in parts:
+        said.update(part["text"].encode())
+        learned.update(part["learned"].encode())
+        sizes["n_turns"] += part["n_turns"]
+        sizes["loss_chars"] += len(part["learned"])
+        sizes["formatted_chars"] += part["formatted_chars"]
+    return {**sizes, "turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest()}
 
 
 def _map_records(rows: DataFrame, records_of, columns: str) -> DataFrame:
@@ -203,7 +206,7 @@ def _map_records(rows: DataFrame, records_of, columns: str) -> DataFrame:
         records, size = [], 0
         for record in records_of(batches):
             records.append(record)
-            size += len(record.get("text", "")) + 200
+            size += len(record.get("text") or "") + 200
             if size >= BATCH_CHARS:
                 yield pa.RecordBatch.from_pylist(records, arrow_schema)
                 records, size = [], 0
