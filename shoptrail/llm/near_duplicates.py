@@ -27,6 +27,8 @@ from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import lookup
 from shoptrail.sources.scratch import staged
 
+SIGNATURE = "doc_id long, n_shingles long, digest binary, halves array<long>"
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -44,6 +46,12 @@ class Likeness:
     miss: float = 1e-5
     half_key: int = 3
 
+    def __post_init__(self) -> None:
+        if not (
+            0 < self.percent <= 100 and 0 < self.miss < 1 and min(self.words, self.half_key) > 0
+        ):
+            raise ValueError(f"{self} is out of range")
+
     @property
     def halves(self) -> int:
         """The half keys in each collection. A pair is missed if either has no equal one."""
@@ -51,6 +59,7 @@ class Likeness:
         return math.ceil(math.log(self.miss / 2) / math.log(unequal)) if unequal else 1
 
     def holds(self, common, size, other_size):
+        """Whether sets of these sizes, as arrays or columns, have enough in common."""
         return 100 * common >= self.percent * (size + other_size - common)
 
 
@@ -67,26 +76,23 @@ def group_near_duplicates(
     `tile_shingles` bounds a task's memory and changes no result.
     """
     texts = texts_of(documents)
-    signatures = staged(
-        texts.mapInArrow(
-            lambda batches: _signatures(batches, likeness),
-            "doc_id long, n_shingles long, digest binary, halves array<long>",
-        )
-    )
+    signatures = staged(texts.mapInArrow(lambda batches: _signatures(batches, likeness), SIGNATURE))
     linkable = signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = staged(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    originals = linkable.join(firsts, ["doc_id", "digest"], "left_semi")
-    copies = linkable.select("digest", F.col("doc_id").alias("source")).join(firsts, "digest")
-
-    members = _shared_buckets(originals, likeness.halves)
-    involved = staged(members.select("doc_id").distinct())
-    sets = staged(
-        texts.join(involved, "doc_id", "left_semi").mapInArrow(
-            lambda batches: _signatures(batches, likeness, with_sets=True),
-            "doc_id long, n_shingles long, digest binary, halves array<long>, shingles array<long>",
+    originals = staged(
+        linkable.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"), F.first("halves").alias("halves")
         )
     )
-    followers = staged(_follow_leaders(members, sets, likeness))
+    copies = linkable.select("digest", F.col("doc_id").alias("source")).join(originals, "digest")
+
+    members = staged(_shared_buckets(originals, likeness.halves))
+    company = staged(members.groupBy("doc_id").agg(F.sum("count").alias("company")))
+    sets = texts.join(company, "doc_id", "left_semi").mapInArrow(
+        lambda batches: _signatures(batches, likeness, with_sets=True),
+        f"{SIGNATURE}, shingles array<long>",
+    )
+    sets = staged(sets.dropDuplicates(["doc_id", "digest"]))
+    followers = staged(_follow_leaders(members, company, sets, likeness))
     seats = _unsettled_seats(members, followers, sets, likeness)
     tiled = _visits(seats, tile_shingles).join(sets, "doc_id").groupBy("low", "high")
     links = (
@@ -158,26 +164,25 @@ def _shared_buckets(signatures: DataFrame, size: int) -> DataFrame:
     """The `doc_id`s in every table `bucket` that has several, and their `count`."""
     halves = signatures.select("doc_id", F.posexplode("halves").alias("place", "half"))
     is_left = F.col("place") < size
-    shared = _shared(halves, "half").groupBy("doc_id")
-    shared = staged(
-        shared.agg(
-            F.collect_set(F.when(is_left, F.col("half"))).alias("lefts"),
-            F.collect_set(F.when(~is_left, F.col("half"))).alias("rights"),
-        )
+    by_document = _shared(halves, "half").groupBy("doc_id")
+    shared = by_document.agg(
+        F.collect_set(F.when(is_left, F.col("half"))).alias("lefts"),
+        F.collect_set(F.when(~is_left, F.col("half"))).alias("rights"),
     )
     keys = shared.withColumn("left", F.explode("lefts")).withColumn("right", F.explode("rights"))
     keys = keys.select("doc_id", F.xxhash64("left", "right").alias("bucket"))
-    return staged(_shared(keys, "bucket"))
+    return _shared(keys, "bucket")
 
 
-def _follow_leaders(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _follow_leaders(
+    members: DataFrame, company: DataFrame, sets: DataFrame, likeness: Likeness
+) -> DataFrame:
     """Each document's `anchor`: its leader if they are linked, or else itself.
 
     A bucket is headed by the member with the most company over all its buckets, which lies near the
     centre of its group. A document's leader is the head of most of its buckets, and its `centre` is
     the head with the most company.
     """
-    company = members.groupBy("doc_id").agg(F.sum("count").alias("company"))
     standing = F.struct("company", F.col("doc_id").alias("id"))
     heads = members.join(company, "doc_id").groupBy("bucket").agg(F.max(standing).alias("head"))
     votes = lookup(members, heads, ["bucket"], "inner").groupBy("doc_id", "head").count()
@@ -202,7 +207,7 @@ def _among_strangers(rows: DataFrame, key: str) -> DataFrame:
 def _unsettled_seats(
     members: DataFrame, followers: DataFrame, sets: DataFrame, likeness: Likeness
 ) -> DataFrame:
-    """The followers in each bucket in which they may still be linked to another anchor's.
+    """The buckets of the followers that may still be linked to those of another anchor.
 
     Such a link needs most of a document's shingles to occur under other anchors.
     """
@@ -212,7 +217,7 @@ def _unsettled_seats(
     shared = _among_strangers(shingles, "shingle").groupBy("doc_id").count()
     is_hopeful = 100 * F.col("count") >= likeness.percent * F.col("n_shingles")
     hopeful = staged(followers.join(shared, "doc_id").where(is_hopeful).drop("count"))
-    return _among_strangers(members.drop("count").join(hopeful, "doc_id"), "bucket")
+    return members.drop("count").join(hopeful, "doc_id")
 
 
 def _visits(seats: DataFrame, tile_shingles: int) -> DataFrame:
