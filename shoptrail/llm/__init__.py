@@ -1,7 +1,8 @@
 """Preparing text corpora for language model training. Nothing else in the library depends on it.
 
-Operators take DataFrames with fixed column names, such as `doc_id` and `text`, and ignore or carry
-along any other column, whatever its name.
+Operators take DataFrames with fixed column names, such as an integer `doc_id` and `text`, and
+ignore or carry along any other column, whatever its name. No text is ever cut, so a task needs
+memory for a bounded chunk of rows plus its longest text.
 """
 
 import sys

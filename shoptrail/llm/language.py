@@ -57,7 +57,8 @@ def identify_languages(
         order: The length of the character n-grams.
         sample_texts: The most distinct texts per language to fit its model on.
         sample_bytes: The most bytes per language to fit on, which bounds the model's size.
-        false_rejections: The share of the labelled rows outside the sample that may be rejected.
+        false_rejections: The share that may be rejected of the distinct labelled texts that lie
+            outside the sample and are predicted rightly.
 
     Returns:
         For every input row, repeats and null ids included: `doc_id`, `lang_pred`, `score` (its
@@ -85,6 +86,7 @@ def identify_languages(
         )
     )
     unseen = scored.where("label = lang_pred AND bits IS NOT NULL").join(sample, "lot", "left_anti")
+    unseen = staged(unseen.select("lot", "lang_pred", "bits", "length").dropDuplicates(["lot"]))
     rejected = F.col("bits").isNull() | _is_unusual(unseen, false_rejections)
     return scored.select("doc_id", "lang_pred", "score", "bits", rejected.alias("rejected"))
 

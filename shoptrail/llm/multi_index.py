@@ -124,7 +124,7 @@ def search(index: MultiIndex, queries: DataFrame) -> DataFrame:
                 asked = batch.take(np.full(len(pages), row)).append_column("cells", visited)
                 yield asked.append_column("page", pa.array(pages, pa.int64()))
 
-    queries = _usable(queries, dimensions)
+    queries = _usable(queries, dimensions).distinct()
     requests = queries.mapInArrow(ask, f"{queries.schema.toDDL()}, cells array<int>, page long")
     found = serve(
         index.entries, requests, ["page"], lambda page: _ranker(page, dimensions, k), NEIGHBOURS

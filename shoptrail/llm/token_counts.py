@@ -19,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from shoptrail.llm.arrays import bounds_of, owners, segment_sums, to_binary
 from shoptrail.llm.exchange import most_frequent
 from shoptrail.llm.texts import SPACE, chunks, texts_of
+from shoptrail.operators.joins import expand_range
 from shoptrail.sources.scratch import staged
 
 # How SentencePiece writes a space.
@@ -63,7 +64,7 @@ def count_tokens(documents: DataFrame, model_path: str, broadcast_rows: int = 1
         F.max("n_bytes").alias("n_bytes"),
         F.count("n_bytes").alias("copies"),
     )
-    each_copy = totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    each_copy = expand_range(totals, F.lit(1), F.col("copies"), "copy")
     return each_copy.select("doc_id", "n_bytes", F.expr("sum div copies").alias("n_tokens"))
 
 

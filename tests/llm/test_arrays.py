@@ -31,9 +31,8 @@ def test_packed_integers_come_back(lists, rising):
 
 
 def test_empty_segments_add_up_to_zero():
-    assert segment_sums(
-        np.array([1, 2, 4]), np.array([0, 0, 2, 2, 3, 3])
-    ).tolist() == [0, 3, 0, 4, 0]
+    sums = segment_sums(np.array([1, 2, 4]), np.array([0, 0, 2, 2, 3, 3]))
+    assert sums.tolist() == [0, 3, 0, 4, 0]
 
 
 @unhurried

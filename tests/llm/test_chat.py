@@ -50,9 +50,8 @@ def test_tokens_restore_the_turns_and_the_mask_covers_just_the_assistant(templat
     learned = "".join(text for role, text in turns if role == "assistant")
     assert template.unescape(template.decode(ids[mask])) == learned
     controls = template.tokenizer.get_added_tokens_decoder()
-    assert [
-        controls[one].content for one in ids if one in controls
-    ] == [OPEN, SAY, CLOSE] * len(turns)
+    markers = [controls[one].content for one in ids if one in controls]
+    assert markers == [OPEN, SAY, CLOSE] * len(turns)
 
 
 def test_odd_rows(spark):
@@ -85,6 +84,7 @@ def test_a_huge_conversation_is_split_without_changing_a_token(spark, tokenizer,
     parts = records(formatted.orderBy("section", "part"))
     whole = template.encode(turns, ["assistant"])
     assert len({part["section"] for part in parts}) == 5
+    assert not any(part["is_whole"] for part in parts)
     assert max(len(part["text"]) for part in parts) < 2300
     for column in ("token_ids", "loss_mask"):
         assert [value for part in parts for value in part[column]] == whole[column].tolist()

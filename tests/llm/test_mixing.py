@@ -58,9 +58,8 @@ def test_a_partial_epoch_takes_whole_blocks_but_one(spark):
     everything = uses(mix_sources(corpus(spark, ROWS), target_bits=0))
     half = uses(mix_sources(corpus(spark, ROWS), target_bits=0, budget=int(SUPPLY.sum()) // 2))
     assert sorted(everything.doc_id) == [row[0] for row in ROWS]
-    taken = half.groupby(
-        ["source", "block"]
-    ).size() / everything.groupby(["source", "block"]).size()
+    blocks = ["source", "block"]
+    taken = half.groupby(blocks).size() / everything.groupby(blocks).size()
     assert ((taken < 1).groupby("source").sum() <= 1).all()
 
 

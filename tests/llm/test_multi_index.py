@@ -52,9 +52,8 @@ def test_clustered_vectors_need_few_candidates_over_many_pages(spark):
     rows = embeddings(spark, enumerate(vectors.tolist()))
     index = build_index(rows, k=3, page_rows=100)
     assert index.candidates < 300
-    assert recall(
-        search(index, rows.where("vec_id % 20 = 0")), vectors, range(0, 3000, 20), 3
-    ) >= 0.9
+    found = search(index, rows.where("vec_id % 20 = 0"))
+    assert recall(found, vectors, range(0, 3000, 20), 3) >= 0.9
 
 
 def test_a_crowded_cell_is_spread_over_pages(spark):

@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from shoptrail.definitions import definition
+from shoptrail.llm import near_duplicates
 from shoptrail.llm.near_duplicates import Likeness, group_near_duplicates
 from shoptrail.llm.queries import near_duplicate_groups
 from tests.llm.corpus import corpus, odd_rows, words
@@ -74,6 +75,18 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark):
     assert_rows(group_near_duplicates(copies).groupBy("component_id").count(), [(0, 10_000)])
 
 
+def test_a_passage_in_every_document_sends_none_to_the_tiles(spark, monkeypatch):
+    def unexpected(rows, likeness):
+        raise AssertionError("a tile was verified")
+
+    monkeypatch.setattr(near_duplicates, "_spanning_links", unexpected)
+    own_words = "array_join(transform(sequence(1, 25), n -> concat(id, '-', n)), ' ')"
+    rows = spark.range(3000).selectExpr(
+        "id AS doc_id", f"concat('{numbered(0, 70)} ', {own_words}) AS text"
+    )
+    assert_rows(group_near_duplicates(rows).groupBy("kept").count(), [(True, 3000)])
+
+
 def test_tensoring_needs_far_fewer_minhashes_than_plain_banding():
     likeness = Likeness(85, miss=1e-5)
     assert 2 * (1 - 0.85**likeness.half_key) ** likeness.halves <= 1e-5

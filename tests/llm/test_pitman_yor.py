@@ -59,9 +59,8 @@ def test_sampled_predictions_match_the_mean_over_all_seatings(spark):
 
     def likelihood(customers: dict, tables: dict, discount: float) -> float:
         ways = math.exp(sum(log_stirling(9, discount)[customers[w], tables[w]] for w in tables))
-        return ways * rising(
-            1, discount, sum(tables.values())
-        ) / rising(1, 1, sum(customers.values()))
+        ways *= rising(1, discount, sum(tables.values()))
+        return ways / rising(1, 1, sum(customers.values()))
 
     def predicted(word, customers: dict, tables: dict, discount: float, base: float) -> float:
         own = customers.get(word, 0) - discount * tables.get(word, 0)
@@ -146,6 +145,11 @@ def test_held_out_text_is_likelier_than_under_word_counts(spark, data_root):
     assert (held_out.score > held_out.base_score).mean() > 0.8
 
 
+def test_a_flood_of_one_row_is_scored_once_and_returned_whole(spark, model):
+    flood = spark.range(60_000).selectExpr("7 AS doc_id", "'kalo mine' AS text")
+    assert_rows(score_texts(model, flood).groupBy("n_tokens").count(), [(3, 60_000)])
+
+
 def test_empty_tables(spark, model):
     assert score_texts(model, corpus(spark, [])).count() == 0
     untrained = fit_language_model(corpus(spark, []), burn_in=1, samples=1)
