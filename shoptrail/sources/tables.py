@@ -31,6 +31,8 @@ from shoptrail.sources.scratch import scratch_folder
 # The folder name that Spark gives to empty text in a partition column.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+KEPT_VERSIONS_SETTING = "spark.shoptrail.keptVersions"
+
 # Appends leave a partition in at most so many folders.
 MOST_PIECES = 8
 
@@ -56,8 +58,9 @@ class Table:
         partition_by: A column without nulls whose values get a folder each. Partitions are named
             by that value as text.
         sort_by: The order of rows within the files of a partitioned table.
-        kept_versions: How many replaced versions stay readable, for readers that are still at work.
-            Older ones are freed if this application wrote them; `superseded` lists the others.
+        kept_versions: How many replaced versions stay readable, for readers that are still at work;
+            by default `spark.shoptrail.keptVersions`, or none. Older ones are freed if this
+            application wrote them, and `superseded` lists the others.
 
     Rows are written from the tasks that hold them, which suits rows that arrive by day or shard.
     Pass those that were shuffled through `gathered` first.
@@ -69,13 +72,14 @@ class Table:
         path: str,
         partition_by: str | None = None,
         sort_by: Sequence[Column | str] = (),
-        kept_versions: int = 0,
+        kept_versions: int | None = None,
     ):
         self.spark = spark
         self.path = str(path)
         self.partition_by = partition_by
         self.sort_by = sort_by
-        self.kept_versions = kept_versions
+        usual_versions = int(spark.conf.get(KEPT_VERSIONS_SETTING, "0"))
+        self.kept_versions = usual_versions if kept_versions is None else kept_versions
         self.name = self.path.rstrip("/").rpartition("/")[2]
         self._data = f"{self.path}/data"
         self._versions = Folder(spark, f"{self.path}/versions")
@@ -100,7 +104,7 @@ class Table:
     def read(
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
-        """The rows, by default of all partitions and as of now. Later writes do not affect them."""
+        """The rows, by default of all partitions and as of now. They stay those of that version."""
         version = version or self.version()
         if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")

@@ -150,9 +150,8 @@ def test_the_recommenders_weight_is_chosen_before_the_cutoff(spark):
     history = [view(f"u{n}", 0, f"B{sku}") for n in range(30) for sku in range(10)]
     history += [view("collector", 0, f"N{sku}") for sku in range(6)] + [view("fan", 0, "N0")]
     for day, prior in ((25, 1), (35, recommendations.PRIOR_PRODUCTS)):
-        assert recommendations.best_prior(
-            as_frame(spark, [*history, view("fan", day, "N1")])
-        ) == prior
+        events = as_frame(spark, [*history, view("fan", day, "N1")])
+        assert recommendations.best_prior(events) == prior
 
 
 def test_recommendations_from_a_small_catalogue_list_all_that_is_new(spark, awkward_dir):

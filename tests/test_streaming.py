@@ -9,6 +9,7 @@ import pytest
 
 from shoptrail import Settings, Table
 from shoptrail.functions.times import DAY, HOUR, MINUTE
+from shoptrail.registry import QUERIES
 from shoptrail.settings import UnfitInput
 from shoptrail.streaming.activity import ActivitySessions
 from shoptrail.streaming.follow_ups import AbandonedBaskets, PromotionPurchases
@@ -18,9 +19,9 @@ from shoptrail.streaming.journey import LiveJourney
 from shoptrail.streaming.queries import stream_order_revenue
 from shoptrail.streaming.revenue import OrderRevenue
 from shoptrail.streaming.totals import HourlyFunnel
-from tests.builders import as_arrow, event, write_folder, write_shard
+from tests.builders import as_arrow, event, write_folder
 from tests.faults import break_files, stopped_at
-from tests.results import assert_as_defined, assert_rows
+from tests.results import assert_as_defined, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -105,15 +106,26 @@ def test_a_replay_that_broke_off_delivers_only_what_is_left(spark, awkward_dir,
     assert_as_defined(result, awkward_dir, "stream_order_revenue")
 
 
-def test_a_second_replay_takes_new_files_and_refuses_changed_ones(spark, tmp_path):
-    def orders_after(day: int, transaction: str) -> int:
-        bought = event("purchase", day * DAY, transaction_id=transaction)
-        days = stream_order_revenue(spark, write_shard(tmp_path / "data", [bought]), tmp_path)
-        return sum(row.orders for row in days.collect())
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_a_second_replay_takes_new_files_and_refuses_changed_ones(spark, tmp_path, name):
+    names = ["select_promotion", "add_to_cart", "purchase"]
+    tables = {
+        "web_events": [event(kind, 0, "A", transaction_id="t1") for kind in names],
+        # Three made-up, broken lines.
+        "export_lines": [{"line_id": number, "file_name": "a", "line": "{"} for number in range(3)],
+    }
+
+    def replay_with(file: str, rows: slice):
+        for table, content in tables.items():
+            (folder := tmp_path / "growing" / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(as_arrow(content[rows], table), folder / file)
+        return QUERIES[name](spark, f"{tmp_path}/growing", output_dir=tmp_path)
 
-    assert (orders_after(0, "t1"), orders_after(1, "t2")) == (1, 2)
+    replay_with("first.parquet", slice(2))
+    grown = replay_with("second.parquet", slice(2, 3))
+    assert_rows(grown, rows_of(QUERIES[name](spark, write_folder(tmp_path / "whole", **tables))))
     with pytest.raises(UnfitInput, match="changed or went"):
-        orders_after(1, "t3")
+        replay_with("first.parquet", slice(1))
 
 
 def test_a_journey_stream_refuses_other_settings(spark, tmp_path, deliver):
