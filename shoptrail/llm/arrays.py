@@ -22,7 +22,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def bounds_of(sizes) -> np.ndarray:
     """The bounds of consecutive segments of these sizes."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    bounds[1:] = sizes
+    return np.cumsum(bounds, out=bounds)
 
 
 def owners(bounds: np.ndarray) -> np.ndarray:
@@ -51,6 +53,23 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of integers from 0, and the index of each among them.
+
+    Where a key and its position fit into one integer, a plain sort does this three times as fast.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    tagged = (keys << bits) | np.arange(len(keys))
+    tagged.sort()
+    ordered, index = tagged >> bits, np.empty(len(keys), np.int32)
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    index[tagged & ((1 << bits) - 1)] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered.compress(is_first), index
+
+
 def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The position of each key in a sorted array, or -1."""
     if not len(table):
@@ -79,7 +98,7 @@ def pack(values: np.ndarray, bounds: np.ndarray | None = None, rising: bool = Fa
     Segments that are `rising` are stored as their steps, which are smaller.
     """
     bounds = np.array([0, len(values)]) if bounds is None else bounds
-    rest = values.astype(np.int64)
+    rest = values.astype(np.int64, copy=rising)
     if rising:
         firsts = bounds[:-1][np.diff(bounds) > 0]
         rest[1:] -= values[:-1]
@@ -93,7 +112,7 @@ def pack(values: np.ndarray, bounds: np.ndarray | None = None, rising: bool = Fa
         goes_on = rest > 127
         data[at] = rest.astype(np.uint8) | (goes_on.view(np.uint8) << 7)
         longer = np.flatnonzero(goes_on)
-        at, rest = at[longer] + 1, rest[longer] >> 7
+        at, rest = at.take(longer) + 1, rest.take(longer) >> 7
     return to_binary(data, starts[bounds])
 
 
@@ -102,14 +121,18 @@ def unpack(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ragged array that `pack` stored."""
     data, byte_bounds = from_binary(column, np.uint8)
-    at = np.flatnonzero(data < 128)
-    values, bounds = data[at].astype(np.int64), np.searchsorted(at, byte_bounds)
-    longer = np.flatnonzero(data[at - 1] > 127)
-    at = at[longer] - 1
+    goes_on = data > 127
+    values, inner = data.compress(~goes_on).astype(np.int64), np.flatnonzero(goes_on)
+    bounds = byte_bounds - np.searchsorted(inner, byte_bounds)
+    # The longer values are completed backwards, from the byte before their last one.
+    passed = np.flatnonzero(~goes_on[1:].take(inner))
+    at = inner.take(passed)
+    longer = at - passed
     while len(longer):
-        values[longer] = (values[longer] << 7) | (data[at] & 127)
-        still = np.flatnonzero(data[at - 1] > 127)
-        longer, at = longer[still], at[still] - 1
+        values[longer] = (values.take(longer) << 7) | (data.take(at) & 127)
+        at -= 1
+        still = np.flatnonzero(goes_on.take(at))
+        longer, at = longer.take(still), at.take(still)
     if rising:
         sums = bounds_of(values)
         values = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))

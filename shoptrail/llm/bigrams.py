@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import mix, pack, run_bounds, unpack
+from shoptrail.llm.arrays import distinct, mix, pack, run_bounds, unpack
 from shoptrail.llm.exchange import most_frequent
 from shoptrail.llm.texts import CACHE_BYTES, chunks, word_hashes
 from shoptrail.sources.scratch import staged
@@ -61,18 +61,18 @@ class Shelving:
         return (mix(codes) % np.uint64(self.side**2)).astype(np.int32)
 
     def deal_words(self, codes: np.ndarray) -> Dealt:
-        index, distinct = pd.factorize(codes, sort=True)
-        return _dealt(distinct, index, self.word_shelf(distinct))
+        index, keys = _ranked(codes)
+        return _dealt(keys, index, self.word_shelf(keys))
 
     def deal_pairs(self, words: Dealt) -> Dealt:
         """The pairs of neighbours among the words of whole texts, keyed by their codes' ranks."""
         by_code = np.argsort(words.keys)
-        rank = np.argsort(by_code)[words.index]
+        rank = np.argsort(by_code).take(words.index)
         line = self.word_shelf(words.keys[by_code]) % self.side
-        distinct, index = np.unique((np.roll(rank, 1) << 32) | rank, return_inverse=True)
-        return _dealt(
-            distinct, index, line[distinct >> 32] * self.side + line[distinct & 0xFFFFFFFF]
-        )
+        bits = len(line).bit_length()
+        keys, index = distinct((np.roll(rank, 1) << bits) | rank)
+        shelves = line.take(keys >> bits) * self.side + line.take(keys & ((1 << bits) - 1))
+        return _dealt(keys, index, shelves)
 
 
 @dataclass(frozen=True)
@@ -138,11 +138,11 @@ def text_bytes(tokens: int) -> int:
 
 def pair_columns(words: Dealt, pairs: Dealt) -> dict[str, pa.Array]:
     """Each `shelf` of some pairs, with their first and second words."""
-    codes = np.sort(words.keys)
+    codes, bits = np.sort(words.keys), len(words.keys).bit_length()
     return {
         "shelf": pa.array(pairs.shelves),
-        "contexts": pack(codes[pairs.keys >> 32], pairs.bounds, rising=True),
-        "words": pack(codes[pairs.keys & 0xFFFFFFFF], pairs.bounds),
+        "contexts": pack(codes.take(pairs.keys >> bits), pairs.bounds, rising=True),
+        "words": pack(codes.take(pairs.keys & ((1 << bits) - 1)), pairs.bounds),
     }
 
 
@@ -158,13 +158,18 @@ def sums_by(index: np.ndarray, values: np.ndarray | int, size: int) -> np.ndarra
     return sums
 
 
-def _dealt(distinct: np.ndarray, index: np.ndarray, shelves: np.ndarray) -> Dealt:
+def _ranked(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each code among the distinct ones, and those. Most are repeats."""
+    return pd.factorize(codes, sort=True, size_hint=len(codes) // 4 + 1)
+
+
+def _dealt(keys: np.ndarray, index: np.ndarray, shelves: np.ndarray) -> Dealt:
     order = np.argsort(shelves.astype(np.min_scalar_type(shelves.max(initial=0))), kind="stable")
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order), dtype=np.int32)
-    shelves = shelves[order]
+    shelves = shelves.take(order)
     bounds = run_bounds(shelves)
-    return Dealt(distinct[order], place[index], shelves[bounds[:-1]], bounds)
+    return Dealt(keys.take(order), place.take(index), shelves[bounds[:-1]], bounds)
 
 
 def _tally(batches, task_tokens: int) -> Iterator[pa.RecordBatch]:
@@ -177,12 +182,12 @@ def _tally(batches, task_tokens: int) -> Iterator[pa.RecordBatch]:
 
 
 def _merge_pairs(rows: pa.Table) -> pa.Table:
-    contexts, words = read_pairs(rows)
-    context, contexts = pd.factorize(contexts, sort=True)
-    word, words = pd.factorize(words, sort=True)
-    keys, index = np.unique((context << 32) | word, return_inverse=True)
+    (context, contexts), (word, words) = map(_ranked, read_pairs(rows))
+    bits = len(words).bit_length()
+    keys, index = distinct((context << bits) | word)
     counts = sums_by(index, unpack(rows["counts"])[0], len(keys))
-    contexts, words, is_lone = contexts[keys >> 32], words[keys & 0xFFFFFFFF], counts == 1
+    contexts, words = contexts.take(keys >> bits), words.take(keys & ((1 << bits) - 1))
+    is_lone = counts == 1
     return pa.table(
         {
             "shelf": rows["shelf"][:1],

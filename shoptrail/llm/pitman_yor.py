@@ -37,7 +37,7 @@ from shoptrail.llm.bigrams import (
 )
 from shoptrail.llm.exchange import Answer, release_shuffles, serve
 from shoptrail.llm.seating import draw_tables
-from shoptrail.llm.texts import chunks, texts_of
+from shoptrail.llm.texts import CACHE_BYTES, chunks, texts_of
 from shoptrail.operators.joins import expand_range
 from shoptrail.sources.frames import small_frame
 from shoptrail.sources.scratch import staged, staged_result
@@ -142,7 +142,7 @@ def score_texts(model: LanguageModel, documents: DataFrame) -> DataFrame:
 
     def encode(batches):
         encoder = shelving.encoder()
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, CACHE_BYTES):
             rows = chunk.drop_columns("text").append_column("codes", pack(*encoder(chunk["text"])))
             merged = pa.table(rows).group_by(rows.schema.names).aggregate([([], "count_all")])
             yield from merged.rename_columns({"count_all": "repeats"}).to_batches()
@@ -311,12 +311,12 @@ def _requests(rows: pa.Table, shelving: Shelving) -> pa.Table:
 def _clerk(stock: pa.Table, samples: int) -> Answer:
     """Answer with the facts of each key: zeros if it is unknown, one table if it is a lone pair."""
 
-    def keys_of(rows) -> np.ndarray:
-        contexts, words = read_pairs(rows)
-        return mix(contexts) + words.view(np.uint64)
+    def keys_of(rows) -> tuple[np.ndarray, np.ndarray]:
+        words, bounds = unpack(rows["words"])
+        return mix(unpack(rows["contexts"], rising=True)[0]) + words.view(np.uint64), bounds
 
     sampled, lone = (stock.filter(test(stock["facts"])) for test in (pc.is_valid, pc.is_null))
-    known = pd.Index(np.concatenate([keys_of(sampled), keys_of(lone)]))
+    known = pd.Index(np.concatenate([keys_of(sampled)[0], keys_of(lone)[0]]))
     listed = unpack(sampled["facts"])[0]
 
     def answer(requests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -324,10 +324,13 @@ def _clerk(stock: pa.Table, samples: int) -> Answer:
         defaults = [[0] * (1 + 3 * samples)] if is_about_words else [[1, samples], [0, 0]]
         width = len(defaults[0])
         facts = np.vstack([listed.reshape(-1, width), defaults])
-        for chunk in chunks([requests], 1 << 20, "words"):
-            found = np.minimum(known.get_indexer(keys_of(chunk)), len(listed) // width)
-            packed = pack(facts.take(found, axis=0).ravel(), width * unpack(chunk["words"])[1])
-            yield chunk.select(["block", "shelf"]).append_column("facts", packed)
+        packed = pack(facts.ravel(), width * np.arange(len(facts) + 1))
+        for chunk in chunks([requests], CACHE_BYTES, "words"):
+            keys, bounds = keys_of(chunk)
+            found = known.get_indexer(keys)
+            found = np.where(found < 0, len(facts) - 1, np.minimum(found, len(listed) // width))
+            replies = pc.binary_join(pa.ListArray.from_arrays(bounds, packed.take(found)), b"")
+            yield chunk.select(["block", "shelf"]).append_column("facts", replies)
 
     return answer
 
@@ -339,28 +342,31 @@ def _scores(
     about_words = replies.filter(pc.field("shelf") < 0).sort_by([("shelf", "descending")])
     about_pairs = replies.filter(pc.field("shelf") >= 0).sort_by("shelf")
     words = prior.shelving.deal_words(codes)
-    word, context = words.index, np.roll(words.index, 1)
-    pair = prior.shelving.deal_pairs(words).index
     customers, tables = unpack(about_pairs["facts"])[0].reshape(-1, 2).T
-    mass = (customers - prior.discount * tables / len(parents))[pair]
-
-    facts = unpack(about_words["facts"])[0].reshape(-1, 1 + 3 * len(parents)).T
-    counts, seatings = facts[0], (facts[0] - facts[1:]).reshape(len(parents), 3, -1)
-    for (own_tables, customers, tables), (all_customers, all_tables) in zip(seatings, parents):
-        spare = (prior.strength + prior.parent_discount * all_tables) * prior.base
-        parent = (customers - prior.parent_discount * tables + spare) / (
-            prior.strength + all_customers
-        )
-        escape = (prior.strength + prior.discount * own_tables) / len(parents)
-        mass += escape[context] * parent[word]
+    seated = customers - prior.discount / len(parents) * tables
+
+    # From here on, a column is a sample.
+    facts = unpack(about_words["facts"])[0].reshape(-1, 1 + 3 * len(parents))
+    counts = facts[:, :1]
+    own_tables, customers, tables = (counts - facts[:, first::3] for first in (1, 2, 3))
+    all_customers, all_tables = parents.T
+    spare = (prior.strength + prior.parent_discount * all_tables) * prior.base
+    parent = (customers - prior.parent_discount * tables + spare) / (prior.strength + all_customers)
+    escape = (prior.strength + prior.discount * own_tables) / len(parents)
+
+    word, counts = words.index.astype(np.intp), counts.ravel()
+    context = np.roll(word, 1)
+    chance = np.einsum("ij,ij->i", escape.take(context, axis=0), parent.take(word, axis=0))
+    chance += seated.take(prior.shelving.deal_pairs(words).index)
+    chance /= (prior.strength + counts).take(context)
     add_one = np.log10((counts + 1) / (tokens + round(1 / prior.base)))
     return pa.table(
         {
             "doc_id": rows["doc_id"],
             "n_tokens": np.diff(bounds),
-            "n_known": segment_sums((counts > 0)[word], bounds),
-            "unigram_score": segment_sums(add_one[word], bounds),
-            "score": segment_sums(np.log10(mass / (prior.strength + counts)[context]), bounds),
+            "n_known": segment_sums((counts > 0).take(word), bounds),
+            "unigram_score": segment_sums(add_one.take(word), bounds),
+            "score": segment_sums(np.log10(chance), bounds),
             "repeats": rows["repeats"],
         }
     )
