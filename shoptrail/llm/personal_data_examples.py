@@ -55,6 +55,7 @@ SENTENCES = (
     "The name of the town is {place}.",
     "They met at {place} and went from {place} to {place}.",
     "Read more at {link}",
+    "Copy {files} into the folder.",
     'title = "{place}"',
     "size: {count}",
     "{date}",
@@ -83,6 +84,7 @@ HARMLESS_FORMATS = {
     "count": ("#", "##", "###", "####"),
     "place": ("&", "& &", "& & &"),
     "heading": ("& & & & & &", "& & & & & & & & & & & & & & & &", "^^^ ^^^^^ ^^ ^^^^^^^"),
+    "files": ("*.*", "*.* *.*", "*.* *.* *.* *.* *.* *.* *.* *.*"),
     "link": ("www.*.com/*", "https://*.org/*-*"),
 }
 FORMATS = PERSONAL_FORMATS | HARMLESS_FORMATS
