@@ -75,7 +75,7 @@ PERSONAL_FORMATS = {
     "card": ("################", "################", "#### #### #### ####", "####-####-####-####"),
     "ip": ("###.##.#.###", "##.###.###.##", "###.###.##.#"),
     "account": ("^^## #### #### #### #### ##", "^^####################", "###-##-####"),
-    "secret": ("%" * 32, "%" * 40, "?" * 28, "?" * 44),
+    "secret": ("%" * 20, "%" * 32, "%" * 40, "?" * 14, "?" * 28, "?" * 44),
 }
 HARMLESS_FORMATS = {
     "version": ("#.#", "#.##.#", "#"),
