@@ -8,11 +8,9 @@ straddles the edge of a text.
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
+from shoptrail.llm.encoders import TokenizerFile
 from shoptrail.llm.exchange import runs
 from shoptrail.llm.texts import valid_text
 from shoptrail.operators.joins import lookup
@@ -39,20 +37,15 @@ Turn = tuple[str, str]
 
 
 class ChatTemplate:
-    """Renders, encodes and reads back turns, given a `tokenizers` file's content.
+    """Renders, encodes and reads back turns.
 
     A backslash in a role or text is doubled, and one is put after the first character of a marker
     or special token. So no control string can come from a speaker, and the text can be restored.
     """
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.add_special_tokens([OPEN, SAY, CLOSE])
-        # A post-processor may trim spaces off the offsets.
-        self.tokenizer.post_processor = None
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, tokenizer: TokenizerFile):
+        self.encoder = tokenizer.encoder([OPEN, SAY, CLOSE])
+        controls = self.encoder.controls.values()
         openings = [f"{re.escape(one[0])}(?={re.escape(one[1:])})" for one in controls]
         self._needs_backslash = re.compile("|".join([r"\\", *openings]))
 
@@ -73,16 +66,14 @@ class ChatTemplate:
             pieces.append(head + body + CLOSE)
             length += len(pieces[-1])
         rendered = "".join(pieces)
-        encoding = self.tokenizer.encode(rendered, add_special_tokens=False)
-        tokens, offsets = range(len(encoding)), encoding.token_to_chars
-        mask = np.zeros(len(tokens), bool)
+        tokens = self.encoder.encode(rendered)
+        mask = np.zeros(len(tokens.ids), bool)
         for start, end in spans:
-            first = bisect_right(tokens, start, key=lambda token: offsets(token)[1])
-            mask[first : bisect_left(tokens, end, key=lambda token: offsets(token)[0])] = True
-        return {"text": rendered, "token_ids": np.array(encoding.ids, np.int32), "loss_mask": mask}
+            mask[tokens.ends.searchsorted(start, "right") : tokens.starts.searchsorted(end)] = True
+        return {"text": rendered, "token_ids": tokens.ids, "loss_mask": mask}
 
     def decode(self, token_ids: np.ndarray) -> str:
-        return self.tokenizer.decode(token_ids.tolist(), skip_special_tokens=False)
+        return self.encoder.decode(token_ids)
 
     def turns(self, rendered: str) -> list[Turn]:
         found = re.findall(f"{OPEN}(.*?){SAY}(.*?){CLOSE}", rendered, flags=re.DOTALL)
@@ -104,9 +95,11 @@ def format_conversations(
 
     A conversation is one row unless it is huge: each `section_turns` turn numbers go to a task of
     their own, and a new part begins once one has `part_chars` characters. No turn is cut, and the
-    rows of a conversation, in order, hold exactly the tokens of the whole.
+    rows of a conversation, in order, hold exactly the tokens of the whole. No rows give no rows.
+
+    The tokenizer is a `.json` file or a `.tiktoken` rank file; the second is several times faster.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer = TokenizerFile.read(tokenizer_path)
     turns = conversations.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.floor(F.col("turn") / section_turns).cast("long").alias("section"),
@@ -120,7 +113,7 @@ def format_conversations(
     turns = lookup(turns, sectioned, ["conv_id"], nulls_match=True)
 
     def encode(batches):
-        template, keys = ChatTemplate(definition), ["conv_id", "section", "has_sections"]
+        template, keys = ChatTemplate(tokenizer), ["conv_id", "section", "has_sections"]
         for (conv_id, section, has_others), pieces in runs(batches, keys):
             for part, (said, is_last) in enumerate(_parts(pieces, part_chars)):
                 is_whole = is_last and not part and not has_others
@@ -141,10 +134,10 @@ def audit_formatted(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     `loss_chars` and `loss_sha256` (of the text under the mask) and `formatted_chars`. Rows are
     decoded in place. Only the parts of a huge conversation move on, to be digested as a stream.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer = TokenizerFile.read(tokenizer_path)
 
     def decode(batches):
-        template = ChatTemplate(definition)
+        template = ChatTemplate(tokenizer)
         for batch in batches:
             keys = batch.select(["conv_id", "section", "part", "is_whole"]).to_pylist()
             for key, ids, mask in zip(keys, batch["token_ids"], batch["loss_mask"]):

@@ -57,7 +57,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations for training, and digest what their tokens and masks read back as."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    tokenizer = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     return audit_formatted(format_conversations(conversations, tokenizer), tokenizer)
 
 

@@ -1,13 +1,13 @@
 """Formatted conversations, read back. All turns are made up."""
 
 from hashlib import sha256
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoptrail.llm.chat import CLOSE, OPEN, SAY, ChatTemplate, audit_formatted, format_conversations
+from shoptrail.llm.encoders import TokenizerFile
 from shoptrail.llm.inputs import tokenizer_file
 from shoptrail.llm.queries import chat_digests
 from shoptrail.sources.frames import small_frame
@@ -18,14 +18,14 @@ TRICKY = [OPEN, SAY, CLOSE, "<|endoftext|>", "\\", "<", "/turn>", " ", "\n", "a"
 sayings = st.lists(st.sampled_from(TRICKY), max_size=8).map("".join)
 
 
-@pytest.fixture(scope="module")
-def tokenizer() -> str:
-    return tokenizer_file("byte_bpe_50k.json")
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "byte_bpe_50k.tiktoken"])
+def tokenizer(request) -> str:
+    return tokenizer_file(request.param)
 
 
 @pytest.fixture(scope="module")
 def template(tokenizer) -> ChatTemplate:
-    return ChatTemplate(Path(tokenizer).read_text(encoding="utf-8"))
+    return ChatTemplate(TokenizerFile.read(tokenizer))
 
 
 def conversations(spark, rows):
@@ -49,8 +49,8 @@ def test_tokens_restore_the_turns_and_the_mask_covers_just_the_assistant(templat
     assert template.turns(template.decode(ids)) == turns
     learned = "".join(text for role, text in turns if role == "assistant")
     assert template.unescape(template.decode(ids[mask])) == learned
-    controls = template.tokenizer.get_added_tokens_decoder()
-    markers = [controls[one].content for one in ids if one in controls]
+    controls = template.encoder.controls
+    markers = [controls[one] for one in ids if one in controls]
     assert markers == [OPEN, SAY, CLOSE] * len(turns)
 
 
