@@ -16,11 +16,12 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import bounds_of, ranges, run_bounds
 from shoptrail.llm.exchange import Answer, serve
+from shoptrail.llm.stored import fetch, store
 from shoptrail.operators.ranking import top_k
 from shoptrail.sources.scratch import staged
 
@@ -59,6 +60,18 @@ class MultiIndex:
     k: int
     candidates: int
 
+    def save(self, folder: str) -> None:
+        """Keep the index for later applications; until then it lies in scratch space."""
+        facts = {"dimensions": self.dimensions, "k": self.k, "candidates": self.candidates}
+        store(folder, "entries", self.entries, facts | {"cells": vars(self.cells)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "MultiIndex":
+        entries, facts = fetch(spark, folder, "entries")
+        cells = facts.pop("cells")
+        codebooks, sizes = tuple(map(np.array, cells["codebooks"])), np.array(cells["sizes"])
+        return cls(entries, Cells(codebooks, cells["page_rows"], sizes), **facts)
+
 
 def build_index(
     embeddings: DataFrame,

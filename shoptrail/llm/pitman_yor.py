@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.values import sums, total
@@ -37,6 +37,7 @@ from shoptrail.llm.bigrams import (
 )
 from shoptrail.llm.exchange import Answer, release_shuffles, serve
 from shoptrail.llm.seating import draw_tables
+from shoptrail.llm.stored import fetch, store
 from shoptrail.llm.texts import CACHE_BYTES, chunks, texts_of
 from shoptrail.operators.joins import expand_range
 from shoptrail.sources.frames import small_frame
@@ -86,6 +87,21 @@ class LanguageModel:
     tokens: int
     task_tokens: int
 
+    def save(self, folder: str) -> None:
+        """Keep the model for later applications; until then it lies in scratch space."""
+        side, frequent = self.prior.shelving.side, self.prior.shelving.frequent.value
+        facts = {"parents": self.parents, "tokens": self.tokens, "task_tokens": self.task_tokens}
+        prior = vars(self.prior) | {"shelving": {"side": side, "frequent": frequent}}
+        store(folder, "stock", self.stock, facts | {"prior": prior})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        stock, facts = fetch(spark, folder, "stock")
+        shelving = facts["prior"].pop("shelving")
+        frequent = spark.sparkContext.broadcast(np.array(shelving["frequent"], np.uint64))
+        prior = Prior(Shelving(shelving["side"], frequent), **facts["prior"])
+        return cls(prior, stock, np.array(facts["parents"]), facts["tokens"], facts["task_tokens"])
+
 
 def fit_language_model(
     documents: DataFrame,

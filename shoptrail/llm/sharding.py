@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.llm.stored import fetch, store
 from shoptrail.operators.timeline import so_far, with_running
 from shoptrail.sources.files import NewFolder
 from shoptrail.sources.frames import small_frame
@@ -39,12 +40,25 @@ class ShardFile(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """Parquet files of one schema, each in a shard. `moved_bytes` is what making it cost."""
+    """Parquet files of one schema, each in a shard.
+
+    Of a layout that `reshard` made, `moved_bytes` is what it cost and `folder` is where to `load`
+    it from.
+    """
 
     spark: SparkSession
     schema: StructType
     files: tuple[ShardFile, ...]
     moved_bytes: int = 0
+    folder: str | None = None
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Layout":
+        """The layout that an earlier `reshard` left in a folder, without opening its files."""
+        manifest, facts = fetch(spark, folder, "manifest")
+        entries = manifest.orderBy("file").select(*ShardFile._fields).collect()
+        files = tuple(ShardFile(*entry) for entry in entries)
+        return cls(spark, StructType.fromJson(facts["schema"]), files, facts["moved_bytes"], folder)
 
     @classmethod
     def of(cls, spark: SparkSession, schema: StructType, shard_of: dict[str, int]) -> "Layout":
@@ -132,8 +146,10 @@ def reshard(
     folder = NewFolder(layout.spark, output, "shards-")
     untouched = [file for number, file in enumerate(layout.files) if number not in losses]
     rewritten = _rewrite(layout, sorted(losses), moves, f"{folder.path}/data") if losses else ()
-    result = Layout(layout.spark, layout.schema, (*untouched, *rewritten), sum(losses.values()))
-    result.manifest().write.parquet(f"{folder.path}/manifest")
+    files, moved = (*untouched, *rewritten), sum(losses.values())
+    result = Layout(layout.spark, layout.schema, files, moved, folder.path)
+    facts = {"schema": layout.schema.jsonValue(), "moved_bytes": moved}
+    store(folder.path, "manifest", result.manifest(), facts)
     return result
 
 

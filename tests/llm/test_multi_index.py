@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail.llm.multi_index import build_index, cells_by_distance, search
+from shoptrail.llm.multi_index import MultiIndex, build_index, cells_by_distance, search
 from shoptrail.llm.queries import nearest_neighbours
 from shoptrail.sources.frames import small_frame
 from tests.llm.corpus import with_clashes
@@ -82,3 +82,11 @@ def test_odd_vectors_take_no_part(spark):
 @pytest.mark.parametrize("rows", [[], [(1, [2.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     assert search(build_index(embeddings(spark, rows), k=5), embeddings(spark, rows)).count() == 0
+
+
+def test_a_saved_index_gives_the_same_answers(spark, tmp_path):
+    vectors = np.random.default_rng(2).normal(size=(300, 7))
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    index = build_index(rows, k=3, page_rows=64)
+    index.save(str(tmp_path))
+    assert_rows(search(MultiIndex.load(spark, str(tmp_path)), rows), rows_of(search(index, rows)))

@@ -7,8 +7,9 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
-from shoptrail.llm.pitman_yor import fit_language_model, score_texts
+from shoptrail.llm.pitman_yor import LanguageModel, fit_language_model, score_texts
 from shoptrail.llm.queries import language_model_scores
 from shoptrail.llm.seating import draw_tables, log_stirling
 from tests.llm.corpus import corpus, odd_rows, prose
@@ -154,3 +155,12 @@ def test_empty_tables(spark, model):
     assert score_texts(model, corpus(spark, [])).count() == 0
     untrained = fit_language_model(corpus(spark, []), burn_in=1, samples=1)
     assert_rows(score_texts(untrained, corpus(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0, 1.0)])
+
+
+def test_a_saved_model_scores_alike_and_is_not_overwritten(spark, training, model, tmp_path):
+    texts = corpus(spark, [*training[:20], (-1, "words that were never seen")])
+    model.save(str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert_rows(score_texts(loaded, texts), rows_of(score_texts(model, texts)))

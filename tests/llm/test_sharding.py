@@ -99,3 +99,11 @@ def test_the_sample_gets_eight_shards_of_nearly_one_size(spark, data_root):
 def test_capacities_without_room_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="some room"):
         reshard(stored(spark, tmp_path, [1]), [0, 0], tmp_path)
+
+
+def test_a_layout_is_loaded_from_its_folder_and_resharded_again(spark, tmp_path):
+    halves = reshard(stored(spark, tmp_path, [60, 60]), [1, 1], tmp_path)
+    loaded = Layout.load(spark, halves.folder)
+    assert loaded == halves
+    thirds = reshard(loaded, [1, 1, 1], tmp_path)
+    assert placed(thirds).groupby("shard").size().tolist() == [40] * 3 and thirds.moved_bytes == 400
