@@ -7,44 +7,46 @@ are joined inside the scan. All others go through a shuffle, which the hot keys
 """
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from shoptrail.llm.arrays import bounds_of, owners, segment_sums, to_binary
+from shoptrail.llm.arrays import owners, segment_sums
 from shoptrail.llm.exchange import most_frequent
-from shoptrail.llm.texts import SPACE, chunks, texts_of
+from shoptrail.llm.pretokens import Pretokenizer, pretokenizer_of
+from shoptrail.llm.texts import chunks, texts_of
 from shoptrail.operators.joins import expand_range
 from shoptrail.sources.scratch import staged
 
-# How SentencePiece writes a space.
-BLANK = "▁"
-
 CHUNK_BYTES = 8 << 20
 LONGEST_BROADCAST_BYTES = 32
 
 
-def count_tokens(documents: DataFrame, model_path: str, broadcast_rows: int = 1 << 20) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, tokenizer_path: str, broadcast_rows: int = 1 << 20
+) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens` of every row, without begin or end tokens.
 
     A null or empty text has no tokens. Null ids and repeated rows are kept as they are.
 
     Args:
-        model_path: A SentencePiece model that keeps texts as they are and falls back on bytes.
+        tokenizer_path: A `.model`, `.json` or `.tiktoken` file. A special token's string in a text
+            is one token for a `.json` file, and ordinary text for the others.
         broadcast_rows: The most pre-tokens to join without a shuffle. It changes no result.
     """
-    model = _separable_model(model_path)
+    pretokenizer = pretokenizer_of(tokenizer_path)
     texts = texts_of(documents)
-    seen = texts.select("text").mapInArrow(_tally, "pretoken binary, count long")
+    seen = texts.select("text").mapInArrow(
+        lambda batches: _tally(batches, pretokenizer), "pretoken binary, count long"
+    )
     distinct = seen.groupBy("pretoken").agg(F.sum("count").alias("count"))
     vocabulary = staged(
         distinct.mapInArrow(
-            lambda batches: _with_pieces(batches, model), "pretoken binary, count long, pieces long"
+            lambda batches: _with_pieces(batches, pretokenizer),
+            "pretoken binary, count long, pieces long",
         )
     )
     short = vocabulary.where(F.octet_length("pretoken") <= LONGEST_BROADCAST_BYTES)
@@ -53,7 +55,7 @@ def count_tokens(documents: DataFrame, model_path: str, broadcast_rows: int = 1
 
     # The checksum tells apart different texts under one id.
     frequencies = texts.withColumn("checksum", F.hash("text")).mapInArrow(
-        lambda batches: _frequencies(batches, shared.value),
+        lambda batches: _frequencies(batches, pretokenizer, shared.value),
         "doc_id long, checksum int, pretoken binary, frequency long, n_bytes long",
     )
     is_subtotal = F.col("n_bytes").isNotNull()
@@ -68,56 +70,27 @@ def count_tokens(documents: DataFrame, model_path: str, broadcast_rows: int = 1
     return each_copy.select("doc_id", "n_bytes", F.expr("sum div copies").alias("n_tokens"))
 
 
-def _separable_model(path: str) -> bytes:
-    """The model file, once it is certain that its counts add up over pre-tokens."""
-    model = Path(path).read_bytes()
-    tokenizer = SentencePieceProcessor(model_proto=model)
-    pieces = tokenizer.id_to_piece(list(range(tokenizer.vocab_size())))
-    probe = "  " + "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x10000)])) + "  "
-    if (
-        any("\n" in piece or BLANK in piece.lstrip(BLANK) for piece in pieces)
-        or "<0x0A>" not in pieces
-        or tokenizer.normalize(probe) != BLANK + probe.replace(" ", BLANK)
-    ):
-        raise ValueError(f"{path} rewrites texts or has pieces that span words")
-    return model
-
-
-def _pretokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Each text with the tokenizer's leading space, cut before line breaks and runs of spaces."""
-    raw = texts.cast(pa.binary()).to_pylist()
-    spaced = [text and b" " + text.replace(BLANK.encode(), b" ") for text in raw]
-    data = np.frombuffer(b"".join(spaced) + b"\n", np.uint8)
-    starts = bounds_of([len(text) for text in spaced])
-    is_space, is_cut = data == SPACE, data == ord("\n")
-    is_cut[1:] |= is_space[1:] & ~is_space[:-1]
-    is_cut[starts] = True
-    cuts = np.flatnonzero(is_cut)
-    return to_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, starts)
-
-
-def _tally(batches) -> Iterator[pa.RecordBatch]:
+def _tally(batches, pretokenizer: Pretokenizer) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, CHUNK_BYTES):
-        pretokens, _ = _pretokens(chunk["text"])
+        pretokens, _ = pretokenizer.cut(chunk["text"])
         counts = np.bincount(pretokens.indices.to_numpy())
         yield pa.record_batch({"pretoken": pretokens.dictionary, "count": counts})
 
 
-def _with_pieces(batches, model: bytes) -> Iterator[pa.RecordBatch]:
-    """A line break in front takes up the leading space and merges with nothing."""
-    tokenizer = SentencePieceProcessor(model_proto=model)
-    in_front = len(tokenizer.encode("\n"))
+def _with_pieces(batches, pretokenizer: Pretokenizer) -> Iterator[pa.RecordBatch]:
+    count = pretokenizer.counter()
     for chunk in chunks(batches, column="pretoken"):
-        lines = ["\n" + pretoken.decode() for pretoken in chunk["pretoken"].to_pylist()]
-        pieces = [len(ids) - in_front for ids in tokenizer.encode(lines, num_threads=1)]
+        pieces = count([pretoken.decode() for pretoken in chunk["pretoken"].to_pylist()])
         yield chunk.append_column("pieces", pa.array(pieces, pa.int64()))
 
 
-def _frequencies(batches, frequent: pa.Table) -> Iterator[pa.RecordBatch]:
+def _frequencies(
+    batches, pretokenizer: Pretokenizer, frequent: pa.Table
+) -> Iterator[pa.RecordBatch]:
     """Per document, a row for each rare pre-token and one with the subtotal of all others."""
     pieces = np.append(frequent["pieces"].to_numpy(), 0)
     for chunk in chunks(batches, CHUNK_BYTES):
-        pretokens, bounds = _pretokens(chunk["text"])
+        pretokens, bounds = pretokenizer.cut(chunk["text"])
         found = pc.index_in(pretokens.dictionary, frequent["pretoken"]).fill_null(-1).to_numpy()
         cells = (owners(bounds) << 32) | pretokens.indices.to_numpy()
         cells, frequency = np.unique(cells, return_counts=True)

@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from shoptrail.llm.inputs import tokenizer_file
 from shoptrail.llm.queries import document_token_counts
@@ -48,3 +49,26 @@ def test_the_sample(spark, model, data_root):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_text(spark, model, rows):
     assert_rows(count_tokens(corpus(spark, rows), model), [(1, 0, 0)] * len(rows))
+
+
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "word_bpe_49k.json"]
+)
+def test_counts_of_the_other_kinds_of_file_are_exact(spark, name):
+    whole = Tokenizer.from_file(tokenizer_file(name.replace(".tiktoken", ".json")))
+    whole.encode_special_tokens = name.endswith(".tiktoken")
+    parts = [*TRICKY, " ", "'s", "\xa0", "\u3000", "\x85", "\x1c", "à", "\u0301", "<|endoftext|>"]
+    chance = random.Random(4)
+    rows = [(n, "".join(chance.choices(parts, k=n % 14))) for n in range(3000)] + odd_rows()
+    assert_rows(
+        count_tokens(corpus(spark, rows), tokenizer_file(name), 30).drop("n_bytes"),
+        [(n, len(whole.encode(text or "", add_special_tokens=False))) for n, text in rows],
+    )
+
+
+def test_a_tokenizer_with_a_token_across_words_is_refused(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens(["New York"])
+    tokenizer.save(f"{tmp_path}/phrases.json")
+    with pytest.raises(ValueError, match="span words"):
+        count_tokens(corpus(spark, []), f"{tmp_path}/phrases.json")
