@@ -41,6 +41,9 @@ MARKS = "@.-+()/:_=\",[]'"
 SIZES = (1, 2, 3, 4, 5, 6, 9, 13, 24)
 SHAPES = 2 * (16 * len(SIZES) + len(MARKS) + 1) + 1
 
+# A word this long hardly ever recurs, so it goes by its first characters. These give away a key.
+LONG_WORD, PREFIX = 20, 4
+
 # The neighbours whose shapes and words are features of a token.
 SHAPE_SHIFTS = (-2, -1, 0, 1, 2)
 WORD_SHIFTS = (-3, -2, -1, 0, 1, 2)
@@ -175,7 +178,8 @@ def tokenize(texts: list[str]) -> Tokens:
     shapes = 2 * shapes + (classes[starts - 1] != BLANK) + 1
     breaks = np.searchsorted(starts, np.append(0, np.flatnonzero(points == ord("\n"))))
     lines = breaks[run_bounds(breaks)[:-1]]
-    words = span_hashes(lowered, starts, ends)
+    is_long = ends - starts >= LONG_WORD
+    words = span_hashes(lowered, starts, np.where(is_long, starts + PREFIX, ends)) + is_long
     return Tokens(starts, ends, shapes.astype(np.int32), words, lines, text_starts)
 
 

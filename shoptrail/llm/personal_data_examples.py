@@ -41,6 +41,12 @@ SENTENCES = (
     "secret: {secret}",
     "password={secret}",
     "Authorization: Bearer {secret}",
+    "{key}",
+    "{key} or {key}",
+    "The script sends {key} with each call, and {key} if that fails.",
+    "Use {key} to sign in.",
+    "login({key})",
+    'value: "{key}"',
     "{email}",
     "{phone}",
     "{card}",
@@ -55,6 +61,8 @@ SENTENCES = (
     "The name of the town is {place}.",
     "They met at {place} and went from {place} to {place}.",
     "Read more at {link}",
+    "Fixed in commit {checksum}.",
+    "{checksum}",
     "Copy {files} into the folder.",
     'title = "{place}"',
     "size: {count}",
@@ -65,8 +73,8 @@ SENTENCES = (
     "{heading}, {heading}",
 )
 
-# In a format, # is a digit, % a hexadecimal digit, ? a letter or digit, ^ a capital letter, * an
-# invented word and & a capitalised one.
+# In a format, # is a digit, % a hexadecimal digit, ? a letter or digit, ^ a capital letter, ! a
+# capital letter or digit, * an invented word and & a capitalised one.
 PERSONAL_FORMATS = {
     "name": ("& &", "& &", "&", "& ^. &", "& &-&"),
     "address": ("## & Street", "### & Road", "#### & & Avenue", "# & Lane"),
@@ -76,6 +84,8 @@ PERSONAL_FORMATS = {
     "ip": ("###.##.#.###", "##.###.###.##", "###.###.##.#"),
     "account": ("^^## #### #### #### #### ##", "^^####################", "###-##-####"),
     "secret": ("%" * 20, "%" * 32, "%" * 40, "?" * 14, "?" * 28, "?" * 44),
+    # Access keys that begin with a prefix which their issuer has published.
+    "key": ("AKIA" + "!" * 16, "AIza" + "?" * 35, "ghp_" + "?" * 36, "sk_live_" + "?" * 24),
 }
 HARMLESS_FORMATS = {
     "version": ("#.#", "#.##.#", "#"),
@@ -85,6 +95,7 @@ HARMLESS_FORMATS = {
     "place": ("&", "& &", "& & &"),
     "heading": ("& & & & & &", "& & & & & & & & & & & & & & & &", "^^^ ^^^^^ ^^ ^^^^^^^"),
     "files": ("*.*", "*.* *.*", "*.* *.* *.* *.* *.* *.* *.* *.*"),
+    "checksum": ("%" * 32, "%" * 40, "%" * 64),
     "link": ("www.*.com/*", "https://*.org/*-*"),
 }
 FORMATS = PERSONAL_FORMATS | HARMLESS_FORMATS
@@ -115,6 +126,7 @@ def _filled(form: str, chance: random.Random) -> str:
         "%": "0123456789abcdef",
         "?": string.ascii_letters + string.digits,
         "^": string.ascii_uppercase,
+        "!": string.ascii_uppercase + string.digits,
     }
 
     def value(match: re.Match) -> str:
@@ -123,7 +135,7 @@ def _filled(form: str, chance: random.Random) -> str:
         word = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 9)))
         return word.capitalize() if match[0] == "&" else word
 
-    return re.sub(r"[#%?^*&]", value, form)
+    return re.sub(r"[#%?^!*&]", value, form)
 
 
 def _prose(chance: random.Random, most_words: int) -> str:
