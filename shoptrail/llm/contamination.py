@@ -30,6 +30,8 @@ MATCHES = "doc_id long, window string, edits int, start long, end long"
 SLOT_BITS = 22
 # The most shared q-grams that are sorted into bands at once.
 MOST_HITS = 1 << 21
+# The most bands that are aligned at once.
+MOST_BANDS = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -130,19 +132,23 @@ class WindowIndex:
         self.allowed = budget.allowed(self.lengths)
         self.needed = self.lengths + 1 - self.q * (self.allowed + 1)
         places = ranges(np.arange(len(windows)) * budget.window, self.lengths - self.q + 1)
-        slots = self._slots(self.symbols.ravel())[places]
+        hashes = self._hashes(self.symbols.ravel())[places]
+        slots = hashes >> (32 - SLOT_BITS)
         self.window, self.offset = np.divmod(places[np.argsort(slots)], budget.window)
         self.bounds = bounds_of(np.bincount(slots, minlength=1 << SLOT_BITS)).astype(np.int32)
-        self.is_used = np.diff(self.bounds) > 0
+        # This sieve stays sparse however full the table is, and turns most q-grams away.
+        self.sieve_bits = min(max(SLOT_BITS, (8 * len(hashes)).bit_length()), 32)
+        self.is_used = np.zeros(1 << self.sieve_bits, bool)
+        self.is_used[hashes >> (32 - self.sieve_bits)] = True
 
     def occurrences(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Arrays of the windows that occur, their edits and their ends.
 
         `text` must begin and end with two windows' length of symbols that no window has.
         """
-        slots = self._slots(text)
-        places = np.flatnonzero(self.is_used.take(slots))
-        slots = slots[places]
+        hashes = self._hashes(text)
+        places = np.flatnonzero(self.is_used.take(hashes >> (32 - self.sieve_bits)))
+        slots = hashes[places] >> (32 - SLOT_BITS)
         firsts = self.bounds[slots]
         sizes = self.bounds[slots + 1] - firsts
         cuts = run_bounds(np.cumsum(sizes) // MOST_HITS)
@@ -152,16 +158,17 @@ class WindowIndex:
             entries = ranges(firsts[slab], sizes[slab])
             diagonals = np.repeat(places[slab], sizes[slab]) - self.offset[entries]
             windows, lowest = self._full_bands(self.window[entries], diagonals)
-            if len(windows):
-                yield self._aligned(text, windows, lowest)
+            for first in range(0, len(windows), MOST_BANDS):
+                some = slice(first, first + MOST_BANDS)
+                yield self._aligned(text, windows[some], lowest[some])
 
-    def _slots(self, symbols: np.ndarray) -> np.ndarray:
+    def _hashes(self, symbols: np.ndarray) -> np.ndarray:
         size = len(symbols) - self.q + 1
         hashes = np.zeros(size, np.uint32)
         for shift in range(self.q):
             hashes += symbols[shift : shift + size]
             hashes *= np.uint32(0x9E3779B1)
-        return hashes >> (32 - SLOT_BITS)
+        return hashes
 
     def _full_bands(self, windows: np.ndarray, diagonals: np.ndarray):
         """The window and lowest diagonal of each band with enough hits.
@@ -183,22 +190,19 @@ class WindowIndex:
         """Edit distances within the bands, for all candidates at once, one window symbol a step."""
         width = 2 * self.stride
         regions = text.take(np.arange(self.budget.window + width)[:, None] + lowest, mode="clip")
-        steps = np.arange(width, dtype=np.int16)[:, None]
+        symbols, lengths = self.symbols[windows].T.copy(), self.lengths[windows]
         costs = np.zeros((width, len(windows)), np.int16)
-        final = np.full(costs.shape, self.stride, np.int16)
-        alive = np.arange(len(windows))
-        for row in range(self.budget.window):
-            own = windows[alive]
-            best = costs + (regions[row : row + width, alive] != self.symbols[own, row])
-            np.minimum(best[:-1], costs[1:] + 1, out=best[:-1])
-            costs = np.minimum.accumulate(best - steps) + steps
-            is_done = self.lengths[own] == row + 1
-            final[:, alive[is_done]] = costs[:, is_done]
-            goes_on = ~is_done & (costs.min(axis=0) <= self.allowed[own])
-            alive, costs = alive[goes_on], costs[:, goes_on]
-            if not len(alive):
-                break
-        edits, ends = final.min(axis=0), lowest + final.argmin(axis=0) + self.lengths[windows]
+        final = np.empty_like(costs)
+        # Any run of insertions within the budget is a sum of some of these.
+        skips = [1 << bit for bit in range(self.budget.edits.bit_length())]
+        for row in range(lengths.max()):
+            above, costs = costs, costs + (regions[row : row + width] != symbols[row])
+            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+            for skip in skips:
+                np.minimum(costs[skip:], costs[:-skip] + skip, out=costs[skip:])
+            done = np.flatnonzero(lengths == row + 1)
+            final[:, done] = costs[:, done]
+        edits, ends = final.min(axis=0), lowest + final.argmin(axis=0) + lengths
         found = edits <= self.allowed[windows]
         return windows[found], edits[found], ends[found]
 

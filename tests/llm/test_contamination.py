@@ -1,6 +1,7 @@
 """Benchmark passages against a full edit distance table. All items are made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -99,3 +100,15 @@ def test_the_sample_flags_just_the_documents_that_quote_an_item(spark, data_root
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts]
     assert sum(quotes for _, quotes in expected) > 10
     assert_rows(benchmark_contamination(spark, data_dir).drop("n_items"), expected)
+
+
+def test_a_text_that_fills_every_band_is_aligned_in_bounded_memory():
+    # Each window is so short that one shared q-gram makes a candidate.
+    windows = ["a" * 10 + prose(seed, 20)[:30] for seed in range(8)]
+    index, gap = WindowIndex(windows, Budget()), "\0" * 160
+    text = np.array([*map(ord, gap + "a" * 200_000 + windows[3] + gap)], np.uint32)
+    tracemalloc.start()
+    found = [number for numbers, _, _ in index.occurrences(text) for number in numbers]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert set(found) == {3} and peak < 100 << 20
