@@ -23,6 +23,8 @@ from shoptrail.sources.scratch import staged
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
+# A task holds the probabilities of a chunk's n-grams for so many languages at a time.
+LANGUAGES_AT_ONCE = 8
 
 # A character that a model has never seen is one of about this many.
 ALPHABET = 1 << 16
@@ -175,6 +177,12 @@ def probabilities(models: list[list[Level]], grams: np.ndarray) -> np.ndarray:
     return chances[:, which]
 
 
+def _costs(models: list[list[Level]], grams: np.ndarray) -> Iterator[np.ndarray]:
+    """For each model in turn, the bits that each n-gram's last character takes."""
+    for first in range(0, len(models), LANGUAGES_AT_ONCE):
+        yield from -np.log2(probabilities(models[first : first + LANGUAGES_AT_ONCE], grams))
+
+
 def _keys(grams: np.ndarray) -> np.ndarray:
     keys = np.zeros(len(grams), np.uint64)
     for symbols in grams.T:
@@ -198,7 +206,7 @@ def _grams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.nda
 def _predictions(chunk: pa.RecordBatch, models: dict, order: int) -> pa.RecordBatch:
     texts = chunk["text"].to_pylist()
     grams, which, bounds = _grams(texts, order)
-    costs = -np.log2(probabilities(list(models.values()), grams))
+    costs = _costs(list(models.values()), grams)
     totals = np.array([segment_sums(cost.take(which), bounds) for cost in costs])
     totals = totals if models else np.zeros((1, len(texts)))
     unknown = np.array([not (models and any(map(str.isalpha, text))) for text in texts])

@@ -102,3 +102,10 @@ def test_a_tie_goes_to_the_first_name(spark):
 def test_with_nothing_to_learn_all_is_undetermined(spark, rows):
     found = identify_languages(corpus(spark, rows), F.col("lang"))
     assert_rows(found, [(1, "und", 0.0, None, True)] * len(rows))
+
+
+def test_more_languages_than_a_task_scores_at_once(spark):
+    alphabets = [" ".join(chr(0x4E00 + 5 * lang + n) for n in range(5)) for lang in range(19)]
+    rows = [(n, prose(n, 30, syllables=alphabets[n % 19]), f"lang{n % 19}") for n in range(190)]
+    found = identify_languages(corpus(spark, rows), F.when(F.col("doc_id") < 95, F.col("lang")))
+    assert_rows(found.select("doc_id", "lang_pred"), [(n, lang) for n, _, lang in rows])
