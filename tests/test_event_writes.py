@@ -44,3 +44,8 @@ def test_more_folders_than_open_files_are_written_whole(spark, tmp_path, set_con
 def test_cleaning_leaves_sound_events_where_they_are(spark, arrivals_dir, tmp_path):
     QUERIES["clean_export"](spark, arrivals_dir, output_dir=tmp_path)
     assert_as_arrived(tmp_path / "clean_events")
+
+
+def test_current_events_are_written_without_a_sort(spark, arrivals_dir, tmp_path):
+    QUERIES["intraday_fallback"](spark, arrivals_dir, output_dir=tmp_path)
+    assert_as_arrived(tmp_path / "current_events")
