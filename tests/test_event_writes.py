@@ -49,3 +49,8 @@ def test_cleaning_leaves_sound_events_where_they_are(spark, arrivals_dir, tmp_pa
 def test_current_events_are_written_without_a_sort(spark, arrivals_dir, tmp_path):
     QUERIES["intraday_fallback"](spark, arrivals_dir, output_dir=tmp_path)
     assert_as_arrived(tmp_path / "current_events")
+
+
+def test_events_delivered_once_are_not_shuffled(spark, arrivals_dir, tmp_path):
+    QUERIES["deduplicate_events"](spark, arrivals_dir, output_dir=tmp_path)
+    assert_as_arrived(tmp_path / "unique_events")
