@@ -54,3 +54,8 @@ def test_current_events_are_written_without_a_sort(spark, arrivals_dir, tmp_path
 def test_events_delivered_once_are_not_shuffled(spark, arrivals_dir, tmp_path):
     QUERIES["deduplicate_events"](spark, arrivals_dir, output_dir=tmp_path)
     assert_as_arrived(tmp_path / "unique_events")
+
+
+def test_shard_folders_are_written_without_a_sort(spark, arrivals_dir, tmp_path):
+    QUERIES["shard_range_scan"](spark, arrivals_dir, output_dir=tmp_path)
+    assert_as_arrived(tmp_path / "event_shards")
