@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import DAY
 from shoptrail.registry import QUERIES
 from shoptrail.sources.partitions import MOST_OPEN_FILES, OPEN_FILES_SETTING, write_partitioned
-from tests.builders import event, write_folder
+from tests.builders import ORIGIN, event, write_folder
 from tests.results import assert_rows, rows_of
 
 # Two shards take turns and time runs backwards, so any sort or shuffle would disturb the order.
@@ -59,3 +59,10 @@ def test_events_delivered_once_are_not_shuffled(spark, arrivals_dir, tmp_path):
 def test_shard_folders_are_written_without_a_sort(spark, arrivals_dir, tmp_path):
     QUERIES["shard_range_scan"](spark, arrivals_dir, output_dir=tmp_path)
     assert_as_arrived(tmp_path / "event_shards")
+
+
+def test_first_and_later_exports_are_written_without_a_sort(spark, tmp_path):
+    restated = [row | {"exported_at": ORIGIN} for row in ARRIVALS[1::2]]
+    data_dir = write_folder(tmp_path / "data", web_events=ARRIVALS[:-1], restated_events=restated)
+    QUERIES["merge_restated_shards"](spark, data_dir, output_dir=tmp_path)
+    assert_as_arrived(tmp_path / "merged_events")
