@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import DAY, floor_to
 from shoptrail.functions.values import maxima, sums, total
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.timeline import so_far, with_running
+from shoptrail.operators.timeline import by_time, so_far, with_running
 from shoptrail.plans.actions import discoveries, funnel_events, of_known_visitors, staged_actions
 from shoptrail.plans.attribution import label_funnel_events
 from shoptrail.plans.last_touch import with_last_touch
@@ -154,6 +154,14 @@ def _touches(hits: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(touches: DataFrame, moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The touches from a lookback before their key's first order moment up to its last one."""
+    spans = moments.groupBy(*keys).agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    is_reached = F.col("time").between(F.col("first") - LOOKBACK, F.col("last"))
+    of_buyers = lookup(touches, spans, keys, "inner", nulls_match=True)
+    return of_buyers.where(is_reached).drop("first", "last")
+
+
 def _touches_in_lookback(moments: DataFrame, touches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per order moment and discovery method: its touches, their weight, the first and the last.
 
@@ -168,7 +176,7 @@ def _touches_in_lookback(moments: DataFrame, touches: DataFrame, keys: Sequence[
     probes = moments.withColumn("disco_action", F.explode(F.lit(list(DISCOVERY_METHODS))))
     is_touch = F.isnotnull("copies")
     listed = (
-        probes.unionByName(touches, allowMissingColumns=True)
+        probes.unionByName(_within_reach(touches, moments, keys), allowMissingColumns=True)
         .withColumn("backwards", F.explode(F.lit([False, True])))
         .withColumns(
             {
@@ -177,9 +185,11 @@ def _touches_in_lookback(moments: DataFrame, touches: DataFrame, keys: Sequence[
             }
         )
     )
+    timeline = [*keys, "disco_action", "block", "backwards"]
+    # Tasks were sized for the moments, which are listed eight times, so the slices are dealt anew.
     halves = with_running(
-        listed,
-        [*keys, "disco_action", "block", "backwards"],
+        listed.repartition(*timeline, by_time(F.col("place"))),
+        timeline,
         ["place"],
         touches=so_far(F.sum, F.col("copies")),
         weight=so_far(F.sum, F.col("copies") * F.pow(0.5, age / HALF_LIFE)),
