@@ -66,3 +66,9 @@ def test_first_and_later_exports_are_written_without_a_sort(spark, tmp_path):
     data_dir = write_folder(tmp_path / "data", web_events=ARRIVALS[:-1], restated_events=restated)
     QUERIES["merge_restated_shards"](spark, data_dir, output_dir=tmp_path)
     assert_as_arrived(tmp_path / "merged_events")
+
+
+def test_deliveries_are_stored_without_a_sort(spark, arrivals_dir, tmp_path):
+    options = {"output_dir": str(tmp_path), "database": "arrivals", "first_delivery": "20201201"}
+    QUERIES["dashboard_catalog"](spark, arrivals_dir, **options)
+    assert_as_arrived(tmp_path / "delivered_events")
