@@ -4,13 +4,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY
 from shoptrail.registry import QUERIES
-from shoptrail.sources.partitions import MOST_OPEN_FILES, OPEN_FILES_SETTING, write_partitioned
+from shoptrail.sources.partitions import (
+    MOST_OPEN_FILES,
+    OPEN_FILES_SETTING,
+    write_in_passes,
+    write_partitioned,
+)
 from tests.builders import ORIGIN, event, write_folder
-from tests.results import assert_rows, rows_of
+from tests.results import assert_as_defined, assert_rows, rows_of
 
 # Two shards take turns and time runs backwards, so any sort or shuffle would disturb the order.
 ARRIVALS = [
@@ -18,12 +24,34 @@ ARRIVALS = [
     for n in range(40)
 ]
 
+# One file holds more shards than a task may have files open, and comes back to each of them.
+MANY_DAYS = [
+    event(name, day * DAY, "A", user=f"u{day}", session=day)
+    for name in ("view_item", "purchase")
+    for day in range(MOST_OPEN_FILES + 6)
+]
+
 
 @pytest.fixture
 def arrivals_dir(tmp_path) -> str:
     return write_folder(tmp_path / "data", web_events=ARRIVALS)
 
 
+@pytest.fixture
+def folders_met(monkeypatch) -> list[int]:
+    """For each partitioned write, the most folders that one of its tasks meets."""
+    met, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, path, **options):
+        if column := options.get("partitionBy"):
+            tasks = writer._df.groupBy(F.spark_partition_id()).agg(F.count_distinct(column))
+            met.append(max((folders for _, folders in tasks.collect()), default=0))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return met
+
+
 def assert_as_arrived(table: Path) -> None:
     for shard in ("20201201", "20201202"):
         (file,) = table.rglob(f"*={shard}/*.parquet")
@@ -72,3 +100,46 @@ def test_deliveries_are_stored_without_a_sort(spark, arrivals_dir, tmp_path):
     options = {"output_dir": str(tmp_path), "database": "arrivals", "first_delivery": "20201201"}
     QUERIES["dashboard_catalog"](spark, arrivals_dir, **options)
     assert_as_arrived(tmp_path / "delivered_events")
+
+
+@pytest.mark.parametrize(
+    ("own_limit", "folders", "tasks", "expected"),
+    [
+        (4, 0, 1, [0]),
+        (4, 3, 1, [3]),
+        (4, 4, 1, [2, 2]),
+        (4, 11, 1, [3, 3, 3, 2]),
+        (4, 15, 5, [3]),
+        (0, 5, 1, [5]),
+    ],
+)
+def test_passes_keep_tasks_below_the_open_files(
+    spark, tmp_path, set_conf, folders_met, own_limit, folders, tasks, expected
+):
+    set_conf(OPEN_FILES_SETTING, own_limit)
+    rows = spark.range(2 * folders, numPartitions=tasks).selectExpr("id", "string(id div 2) AS key")
+    write_in_passes(rows, str(tmp_path), "key")
+    assert_rows(spark.read.schema(rows.schema).parquet(str(tmp_path)), rows_of(rows))
+    assert folders_met == expected
+
+
+@pytest.mark.parametrize(("folders", "writes"), [(7, 3), (13, 1)])
+def test_passes_and_the_shuffle_beyond_them_lose_no_row(
+    spark, tmp_path, set_conf, folders_met, folders, writes
+):
+    set_conf(OPEN_FILES_SETTING, 4)
+    set_conf("spark.sql.shuffle.partitions", 32)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    key = f"nullif(id % {folders + 1}, 0) AS key"
+    rows = spark.range(60, numPartitions=1).selectExpr("id % 2 AS value", key)
+    write_in_passes(rows, str(tmp_path), "key")
+    assert_rows(spark.read.parquet(str(tmp_path)), rows_of(rows))
+    assert len(folders_met) == writes and max(folders_met) < 4
+
+
+def test_many_days_of_current_events_need_no_sort(spark, tmp_path, folders_met):
+    intraday = [event("purchase", 0, shard=f"intraday_{day}") for day in ("20201130", "20201201")]
+    data_dir = write_folder(tmp_path / "data", web_events=MANY_DAYS + intraday)
+    days = QUERIES["intraday_fallback"](spark, data_dir)
+    assert_as_defined(days, data_dir, "intraday_fallback")
+    assert max(folders_met) < MOST_OPEN_FILES
