@@ -143,3 +143,12 @@ def test_many_days_of_current_events_need_no_sort(spark, tmp_path, folders_met):
     days = QUERIES["intraday_fallback"](spark, data_dir)
     assert_as_defined(days, data_dir, "intraday_fallback")
     assert max(folders_met) < MOST_OPEN_FILES
+
+
+def test_many_shard_folders_need_no_sort(spark, tmp_path, folders_met):
+    data_dir = write_folder(tmp_path / "data", web_events=MANY_DAYS)
+    in_range = QUERIES["shard_range_scan"](spark, data_dir, output_dir=tmp_path)
+    assert_as_defined(in_range, data_dir, "shard_range_scan")
+    folders = [file.parent.name for file in (tmp_path / "event_shards").rglob("*.parquet")]
+    assert sorted(folders) == sorted({f"shard={row['shard']}" for row in MANY_DAYS})
+    assert max(folders_met) < MOST_OPEN_FILES
