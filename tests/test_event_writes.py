@@ -1,6 +1,8 @@
 """Events that need no change go from the scan to their files without a sort or a shuffle."""
 
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +17,7 @@ from shoptrail.sources.partitions import (
     write_in_passes,
     write_partitioned,
 )
+from shoptrail.sources.tables import Table
 from tests.builders import ORIGIN, event, write_folder
 from tests.results import assert_as_defined, assert_rows, rows_of
 
@@ -152,3 +155,27 @@ def test_many_shard_folders_need_no_sort(spark, tmp_path, folders_met):
     folders = [file.parent.name for file in (tmp_path / "event_shards").rglob("*.parquet")]
     assert sorted(folders) == sorted({f"shard={row['shard']}" for row in MANY_DAYS})
     assert max(folders_met) < MOST_OPEN_FILES
+
+
+def test_many_restated_shards_need_no_sort_and_survive_a_stop(spark, tmp_path, folders_met):
+    restated = [row | {"exported_at": ORIGIN} for row in MANY_DAYS[-MOST_OPEN_FILES:]]
+    first_dir = write_folder(tmp_path / "first", web_events=MANY_DAYS)
+    data_dir = write_folder(tmp_path / "data", web_events=MANY_DAYS, restated_events=restated)
+    merge = partial(QUERIES["merge_restated_shards"], spark, output_dir=tmp_path)
+    table = Table(spark, f"{tmp_path}/merged_events")
+    merge(first_dir)
+    stored, write = rows_of(table.read()), DataFrameWriter.parquet
+
+    def first_pass_only(writer, path, **options):
+        if any(Path(path).rglob("*.parquet")):
+            raise OSError("stopped by the test")
+        write(writer, path, **options)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", first_pass_only),
+        pytest.raises(OSError, match="stopped by the test"),
+    ):
+        merge(data_dir)
+    assert_rows(table.read(), stored)
+    assert_as_defined(merge(data_dir), data_dir, "merge_restated_shards")
+    assert max(folders_met) < MOST_OPEN_FILES
