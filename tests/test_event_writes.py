@@ -18,7 +18,7 @@ from shoptrail.sources.partitions import (
     write_partitioned,
 )
 from shoptrail.sources.tables import Table
-from tests.builders import ORIGIN, event, write_folder
+from tests.builders import ORIGIN, as_arrow, event, write_folder
 from tests.results import assert_as_defined, assert_rows, rows_of
 
 # Two shards take turns and time runs backwards, so any sort or shuffle would disturb the order.
@@ -34,6 +34,9 @@ MANY_DAYS = [
     for day in range(MOST_OPEN_FILES + 6)
 ]
 
+# With four open files, these are more shards than the passes can take as ranges.
+HISTORY = [event("purchase", day * DAY, "A", user=f"u{day}") for day in range(20)]
+
 
 @pytest.fixture
 def arrivals_dir(tmp_path) -> str:
@@ -55,6 +58,23 @@ def folders_met(monkeypatch) -> list[int]:
     return met
 
 
+@pytest.fixture
+def spread_folder(tmp_path, set_conf):
+    """A function that makes a data folder of which each task gets five rows and four open files."""
+    set_conf(OPEN_FILES_SETTING, 4)
+    set_conf("spark.sql.files.maxPartitionBytes", "1m")
+
+    def write(**tables: list[dict]) -> str:
+        for name, rows in tables.items():
+            folder = tmp_path / "spread" / f"{name}.parquet"
+            folder.mkdir(parents=True)
+            for start in range(0, len(rows), 5):
+                pq.write_table(as_arrow(rows[start : start + 5], name), folder / f"{start}.parquet")
+        return str(tmp_path / "spread")
+
+    return write
+
+
 def assert_as_arrived(table: Path) -> None:
     for shard in ("20201201", "20201202"):
         (file,) = table.rglob(f"*={shard}/*.parquet")
@@ -179,3 +199,34 @@ def test_many_restated_shards_need_no_sort_and_survive_a_stop(spark, tmp_path, f
     assert_rows(table.read(), stored)
     assert_as_defined(merge(data_dir), data_dir, "merge_restated_shards")
     assert max(folders_met) < MOST_OPEN_FILES
+
+
+@pytest.mark.parametrize(
+    ("key", "tasks", "expected"),
+    [
+        ("id", 3, [3, 3]),
+        ("id", 12, [3, 3]),
+        ("nullif(id, 17)", 3, [2, 2, 2]),
+        ("id div 12 * 12 + id % 6 * 2 + id div 6 % 2", 4, [2, 2, 2]),
+    ],
+)
+def test_passes_follow_what_a_task_meets_however_many_folders_there_are(
+    spark, tmp_path, set_conf, folders_met, key, tasks, expected
+):
+    set_conf(OPEN_FILES_SETTING, 4)
+    rows = spark.range(6 * tasks, numPartitions=tasks).selectExpr("id", f"{key} AS key")
+    write_in_passes(rows, str(tmp_path), "key")
+    assert_rows(spark.read.parquet(str(tmp_path)), rows_of(rows))
+    assert folders_met == expected
+
+
+def test_a_long_history_of_shards_is_stored_without_a_shuffle(
+    spark, tmp_path, spread_folder, folders_met
+):
+    data_dir = write_folder(tmp_path / "data", web_events=HISTORY)
+    spread_dir = spread_folder(web_events=HISTORY)
+    in_range = QUERIES["shard_range_scan"](spark, spread_dir, output_dir=tmp_path)
+    assert_as_defined(in_range, data_dir, "shard_range_scan")
+    folders = [file.parent.name for file in (tmp_path / "event_shards").rglob("*.parquet")]
+    assert sorted(folders) == [f"shard={row['shard']}" for row in HISTORY]
+    assert folders_met == [3, 3]
