@@ -230,3 +230,16 @@ def test_a_long_history_of_shards_is_stored_without_a_shuffle(
     folders = [file.parent.name for file in (tmp_path / "event_shards").rglob("*.parquet")]
     assert sorted(folders) == [f"shard={row['shard']}" for row in HISTORY]
     assert folders_met == [3, 3]
+
+
+def test_a_long_history_of_exports_is_merged_without_a_shuffle(
+    spark, tmp_path, spread_folder, folders_met
+):
+    older = [row | {"exported_at": ORIGIN} for row in HISTORY[5:10] * 2]
+    newer = [row | {"exported_at": ORIGIN.replace(hour=1)} for row in HISTORY[5:]]
+    tables = {"web_events": HISTORY[:15], "restated_events": newer + older}
+    data_dir, spread_dir = write_folder(tmp_path / "data", **tables), spread_folder(**tables)
+    for _ in range(2):
+        merged = QUERIES["merge_restated_shards"](spark, spread_dir, output_dir=tmp_path)
+        assert_as_defined(merged, data_dir, "merge_restated_shards")
+        assert folders_met == [3, 3, 3, 3]
