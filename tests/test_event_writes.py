@@ -13,10 +13,12 @@ from shoptrail.functions.times import DAY
 from shoptrail.registry import QUERIES
 from shoptrail.sources.partitions import (
     MOST_OPEN_FILES,
+    MOST_PASSES,
     OPEN_FILES_SETTING,
     write_in_passes,
     write_partitioned,
 )
+from shoptrail.sources.scratch import shared_folder
 from shoptrail.sources.tables import Table
 from tests.builders import ORIGIN, as_arrow, event, write_folder
 from tests.results import assert_as_defined, assert_rows, rows_of
@@ -243,3 +245,59 @@ def test_a_long_history_of_exports_is_merged_without_a_shuffle(
         merged = QUERIES["merge_restated_shards"](spark, spread_dir, output_dir=tmp_path)
         assert_as_defined(merged, data_dir, "merge_restated_shards")
         assert folders_met == [3, 3, 3, 3]
+
+
+@pytest.mark.parametrize(
+    ("key", "tasks"),
+    [
+        ("id % 21", 1),
+        ("string(id % 25)", 3),
+        ("date_add(date'2020-12-01', int(id % 23))", 3),
+        ("nullif(id % 22, 0)", 2),
+    ],
+)
+def test_folders_beyond_the_passes_are_staged_by_range(
+    spark, tmp_path, set_conf, folders_met, key, tasks
+):
+    set_conf(OPEN_FILES_SETTING, 6)
+    rows = spark.range(150, numPartitions=tasks).selectExpr("id % 2 AS value", f"{key} AS key")
+    write_in_passes(rows, str(tmp_path), "key")
+    assert_rows(spark.read.schema(rows.schema).parquet(str(tmp_path)), rows_of(rows))
+    assert folders_met == [5, 5]
+
+
+def test_files_that_mix_a_long_history_are_merged_without_a_shuffle(spark, tmp_path, folders_met):
+    days = range(MOST_PASSES * MOST_OPEN_FILES)
+    events = [event("purchase", day * DAY, "A", user=f"u{day}") for day in days] * 2
+    restated = [row | {"exported_at": ORIGIN} for row in events[1 : len(days)]]
+    data_dir = write_folder(tmp_path / "data", web_events=events, restated_events=restated)
+    merged = QUERIES["merge_restated_shards"](spark, data_dir, output_dir=tmp_path)
+    assert_as_defined(merged, data_dir, "merge_restated_shards")
+    assert folders_met == [5, 52, 5, 51]
+
+
+def test_a_stop_after_staging_changes_nothing_and_frees_the_scratch_files(
+    spark, tmp_path, set_conf
+):
+    set_conf(OPEN_FILES_SETTING, 6)
+    rows = spark.range(50, numPartitions=1).selectExpr("id", "id % 25 AS key")
+    table = Table(spark, tmp_path, "key", in_passes=True)
+    table.replace(rows.limit(1))
+    scratch, write = Path(shared_folder(spark)), DataFrameWriter.parquet
+    earlier = set(scratch.iterdir())
+
+    def staging_only(writer, path, **options):
+        if not Path(path).is_relative_to(scratch):
+            assert set(scratch.iterdir()) > earlier
+            raise OSError("stopped by the test")
+        write(writer, path, **options)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", staging_only),
+        pytest.raises(OSError, match="stopped by the test"),
+    ):
+        table.replace(rows)
+    assert_rows(table.read(), [(0, 0)])
+    table.replace(rows)
+    assert_rows(table.read(), rows_of(rows))
+    assert set(scratch.iterdir()) == earlier
